@@ -1,0 +1,89 @@
+"""Folder operations on any file system that Spark can reach."""
+
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Folder:
+    """A folder, which need not exist yet. ``folder / name`` is a folder inside it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._system.exists(self._location)
+
+    def create(self) -> "Folder":
+        """Make the folder and its parents where they are missing."""
+        self._system.mkdirs(self._location)
+        return self
+
+    def names(self) -> list[str]:
+        """The sorted names in the folder, without those that Spark treats as hidden."""
+        if not self.exists():
+            return []
+        found = (status.getPath().getName() for status in self._system.listStatus(self._location))
+        return sorted(name for name in found if not name.startswith(("_", ".")))
+
+    def size(self) -> int:
+        """The bytes held by all files below the folder."""
+        return self._system.getContentSummary(self._location).getLength()
+
+    def file_count(self) -> int:
+        """The number of files below the folder."""
+        return self._system.getContentSummary(self._location).getFileCount()
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to a path that is still free."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._system.mkdirs(target._location.getParent())
+        if not self._system.rename(self._location, target._location):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def scratch(self, label: str) -> "Folder":
+        """Make a new, uniquely named folder in this one that lasts until the application ends."""
+        made = (self / f"{label}-{uuid.uuid4().hex}").create()
+        self._system.deleteOnExit(made._location)
+        return made
+
+    def commit(self, rows: DataFrame, name: str) -> None:
+        """Write rows as Parquet to the subfolder ``name``, which appears whole or not at all.
+
+        If the subfolder is already there it stays as it is, so a retried write changes nothing.
+        The rows are computed even then, because a stateful stream must see its batch consumed.
+        """
+        with self._staging() as staged:
+            rows.write.parquet(staged.path)
+            staged._move_unless_taken(self / name)
+
+    def commit_parts(self, rows: DataFrame, column: str, name_of: Callable[[str], str]) -> None:
+        """Like :meth:`commit`, with one subfolder ``name_of(value)`` per value of a column."""
+        with self._staging() as staged:
+            rows.write.partitionBy(column).parquet(staged.path)
+            for part in staged.names():
+                value = part.removeprefix(f"{column}=")
+                (staged / part)._move_unless_taken(self / name_of(value))
+
+    def _move_unless_taken(self, target: "Folder") -> None:
+        if not target.exists():
+            self.move_to(target)
+
+    @contextmanager
+    def _staging(self) -> Iterator["Folder"]:
+        """A new hidden folder for one write; whatever that write leaves in it is discarded."""
+        staged = self / f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield staged
+        finally:
+            self._system.delete(staged._location, True)

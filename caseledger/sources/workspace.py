@@ -1,0 +1,34 @@
+"""Working space on storage that every executor shares, so no result dies with one of them."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from caseledger.session import is_local
+from caseledger.sources.files import Folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def workspace(spark: SparkSession, label: str) -> str:
+    """A new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
+    return Folder(spark, _shared_folder(spark)).scratch(label).path
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows to a workspace and read them back, which cuts their lineage."""
+    spark = rows.sparkSession
+    path = f"{workspace(spark, label)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not is_local(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="caseledger-"))
+    return context.getCheckpointDir()
