@@ -1,0 +1,360 @@
+"""The jobs as commands: each wires a job to the folders, topics and tables that it is given."""
+
+import inspect
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from caseledger import plans, schemas
+from caseledger.defaults import (
+    CHANGE_TOPIC_PREFIX,
+    OBSERVATION_TOPIC,
+    REPORT_CUTOFF,
+    REPORT_TABLE,
+    REPORT_TOPIC,
+    SCHEMA_HISTORY_TOPIC,
+    WATCHED_TABLE,
+)
+from caseledger.jobs import end_to_end, exports, report_stores
+from caseledger.operators.changes import ROW_KEY, include_tables
+from caseledger.operators.documents import Route
+from caseledger.operators.report import rate_report
+from caseledger.sources.database import Database
+from caseledger.sources.tables import AppendTable
+from caseledger.sources.topics import Broker
+from caseledger.sources.workspace import workspace
+from caseledger.streaming import (
+    capture,
+    console,
+    document_sinks,
+    evolving_replicas,
+    monitors,
+    replicas,
+    report_loads,
+    topic_copies,
+    totals,
+)
+from caseledger.streaming import ingest as ingests
+from caseledger.streaming.control import stop_after
+
+ALL: list[Callable] = []
+
+
+def _command(function: Callable) -> Callable:
+    ALL.append(function)
+    return function
+
+
+def _feed(spark: SparkSession, folder: str, schema: StructType = schemas.ROW_CHANGE) -> DataFrame:
+    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
+def _frames(spark: SparkSession, paths: Sequence[tuple[str, str]]) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(path) for name, path in paths}
+
+
+@_command
+def ingest(
+    spark: SparkSession,
+    folder: str,
+    broker: Broker,
+    checkpoint: str,
+    topic: str = OBSERVATION_TOPIC,
+    max_files: int = 1,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Stream CSV files into a topic, one JSON message per line."""
+    return ingests.ingest(spark, folder, broker, checkpoint, topic, max_files, interval=interval)
+
+
+@_command
+def load_report(
+    spark: SparkSession,
+    broker: Broker,
+    database: Database,
+    checkpoint: str,
+    topic: str = OBSERVATION_TOPIC,
+    table: str = REPORT_TABLE,
+    cutoff: date = REPORT_CUTOFF,
+    exactly_once: bool = False,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Derive the rate report from a topic and append it to a table."""
+    job = report_loads.load_report_exactly_once if exactly_once else report_loads.load_report
+    return job(broker, database, checkpoint, topic, table, cutoff, interval=interval)
+
+
+@_command
+def export_report(
+    spark: SparkSession,
+    database: Database,
+    broker: Broker,
+    table: str = REPORT_TABLE,
+    topic: str = REPORT_TOPIC,
+) -> None:
+    """Publish every row of the report table to a topic."""
+    exports.export_table(database, broker, table, topic)
+
+
+@_command
+def tail(
+    spark: SparkSession, broker: Broker, topic: str = REPORT_TOPIC, wait: float | None = None
+) -> None:
+    """Show a topic from its beginning, until it is drained or the wait is over."""
+    interval = "1 second" if wait else None
+    stop_after(console.tail_topic(broker, workspace(spark, "tail"), topic, interval=interval), wait)
+
+
+@_command
+def run_all(
+    spark: SparkSession,
+    folder: str,
+    broker: Broker,
+    database: Database,
+    checkpoint: str,
+    topic: str = OBSERVATION_TOPIC,
+    table: str = REPORT_TABLE,
+    report_topic: str = REPORT_TOPIC,
+    max_files: int = 1,
+    timeout: float | None = None,
+) -> None:
+    """Run ingest, load-report, export-report and tail, each drained before the next."""
+    names = (topic, table, report_topic)
+    end_to_end.run_all_stages(
+        spark, folder, broker, database, checkpoint, *names, max_files, timeout=timeout
+    )
+
+
+@_command
+def ingest_checked(
+    spark: SparkSession,
+    folder: str,
+    broker: Broker,
+    output: str,
+    checkpoint: str,
+    check: str = "headers",
+    topic: str = OBSERVATION_TOPIC,
+    max_files: int = 0,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Ingest CSV files, quarantining files with a wrong header or lines that do not fit."""
+    rest = (checkpoint, topic, max_files, interval)
+    if check == "lines":
+        return ingests.ingest_strictly(spark, folder, broker, AppendTable(spark, output), *rest)
+    audit = ingests.HeaderAudit(spark, output)
+    return ingests.ingest_checking_headers(spark, folder, broker, audit, *rest)
+
+
+@_command
+def convert_by_header(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    checkpoint: str,
+    max_files: int = 0,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Convert CSV files with drifting columns into one typed table."""
+    return ingests.convert_by_header(spark, folder, output, checkpoint, max_files, interval)
+
+
+# The jobs that keep a folder current from one topic, and what opens that folder.
+TOPIC_VIEWS = {
+    "report": (report_loads.upsert_report, report_loads.current_report),
+    "accounted-report": (report_loads.load_report_with_quarantine, report_loads.AccountedLoad),
+    "weekly-totals": (totals.maintain_weekly_totals, totals.WeeklyTotals),
+    "late-arrivals": (monitors.monitor_late_arrivals, monitors.LateArrivals),
+    "mirror": (document_sinks.mirror_table, document_sinks.mirror_collection),
+}
+
+# The same for jobs that work on the messages of any number of topics.
+MESSAGE_VIEWS = {
+    "throughput": (monitors.monitor_throughput, monitors.throughput_table),
+    "sessions": (monitors.monitor_sessions, monitors.DeliverySessions),
+    "replicas": (evolving_replicas.maintain_evolving_replicas, evolving_replicas.EvolvingReplicas),
+}
+
+# The same for jobs that start from a table's snapshot and follow its changes.
+TABLE_VIEWS = {
+    "report": (replicas.maintain_report, replicas.report_by_row),
+    "location-totals": (totals.maintain_location_totals, totals.LocationTotals),
+}
+
+
+@_command
+def follow_topic(
+    spark: SparkSession,
+    topic_view: str,
+    broker: Broker,
+    output: str,
+    checkpoint: str,
+    topic: str = OBSERVATION_TOPIC,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep a report, totals, a monitor or a replica current from a topic."""
+    if topic_view in MESSAGE_VIEWS:
+        job, store = MESSAGE_VIEWS[topic_view]
+        return job(broker.subscribe(topic), store(spark, output), checkpoint, interval)
+    job, store = TOPIC_VIEWS[topic_view]
+    return job(broker, store(spark, output), checkpoint, topic, interval=interval)
+
+
+@_command
+def follow_table(
+    spark: SparkSession,
+    table_view: str,
+    changes: str,
+    snapshot: str,
+    output: str,
+    checkpoint: str,
+    table: str = WATCHED_TABLE,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep the report or location totals current from a table's snapshot and changes."""
+    job, store = TABLE_VIEWS[table_view]
+    log, rows = include_tables(_feed(spark, changes), [table]), spark.read.parquet(snapshot)
+    return job(log, rows, store(spark, output), checkpoint, interval=interval)
+
+
+@_command
+def replay(
+    spark: SparkSession,
+    broker: Broker,
+    start: datetime,
+    target: str,
+    checkpoint: str,
+    topic: str = OBSERVATION_TOPIC,
+) -> StreamingQuery:
+    """Copy a topic to another from a point in time on."""
+    history = broker.read(topic)
+    return topic_copies.replay_from_time(broker, history, start, broker, target, checkpoint, topic)
+
+
+@_command
+def dedupe_topic(
+    spark: SparkSession,
+    broker: Broker,
+    target: str,
+    checkpoint: str,
+    topic: str = OBSERVATION_TOPIC,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Copy each distinct value of a topic to another once."""
+    return topic_copies.dedupe_topic(broker, broker, target, checkpoint, topic, interval)
+
+
+@_command
+def backfill(spark: SparkSession, observations: str, output: str) -> None:
+    """Merge observations into the report folder, rewriting only the months that they touch."""
+    report = report_stores.monthly_report(spark, output)
+    report_stores.backfill(spark.read.parquet(observations), report)
+
+
+@_command
+def export_report_changes(
+    spark: SparkSession, snapshot: str, broker: Broker, checkpoint: str, topic: str = REPORT_TOPIC
+) -> None:
+    """Publish the rows of a snapshot's report that changed since the last export."""
+    report = rate_report(spark.read.parquet(snapshot), keep=ROW_KEY)
+    exports.IncrementalExport(spark, checkpoint).export(report, broker, topic)
+
+
+@_command
+def capture_tables(
+    spark: SparkSession,
+    changes: str,
+    broker: Broker,
+    checkpoint: str,
+    tables: Sequence[str] = (WATCHED_TABLE,),
+    snapshots: Sequence[tuple[str, str]] = (),
+    prefix: str = CHANGE_TOPIC_PREFIX,
+    suffix: str | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Publish tables as keyed change topics: first their snapshots, then their changes."""
+    log, initial = _feed(spark, changes), _frames(spark, snapshots)
+    return capture.capture_tables(
+        log, initial, broker, checkpoint, tables, prefix, suffix, interval
+    )
+
+
+@_command
+def replicate(
+    spark: SparkSession,
+    changes: str,
+    output: str,
+    checkpoint: str,
+    snapshots: Sequence[tuple[str, str]] = (),
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep replicas of all captured tables current."""
+    log, initial = _feed(spark, changes), _frames(spark, snapshots)
+    table = replicas.replica_table(spark, output)
+    return replicas.maintain_replicas(log, initial, table, checkpoint, interval)
+
+
+@_command
+def schema_history(
+    spark: SparkSession, broker: Broker, topic: str, target: str = SCHEMA_HISTORY_TOPIC
+) -> None:
+    """Publish when each field appeared in a change topic."""
+    exports.export_schema_history(broker.read(topic), broker, target)
+
+
+@_command
+def sink_documents(
+    spark: SparkSession,
+    messages: str,
+    topics: Sequence[str],
+    default: Route,
+    output: str,
+    checkpoint: str,
+    overrides: Sequence[tuple[str, Route]] = (),
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Stream keyed messages into document collections."""
+    feed = _feed(spark, messages, schemas.DOCUMENT_MESSAGE)
+    store = document_sinks.DocumentStore(spark, output)
+    return document_sinks.sink_documents(
+        feed, store, checkpoint, topics, default, dict(overrides), interval
+    )
+
+
+@_command
+def publish_document_changes(
+    spark: SparkSession,
+    changes: str,
+    documents: str,
+    namespace: str,
+    broker: Broker,
+    checkpoint: str,
+    prefix: str | None = None,
+    suffix: str | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Publish a collection's changes, with the full document attached to each update."""
+    feed, stored = _feed(spark, changes, schemas.DOCUMENT_CHANGE), spark.read.parquet(documents)
+    return capture.publish_document_changes(
+        feed, stored, broker, checkpoint, namespace, prefix, suffix, interval
+    )
+
+
+@_command
+def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
+    """Run a ready-made query on a dataset, and show its first rows or write all as Parquet."""
+    result = plans.catalog()[name](spark, data)
+    if output is None:
+        result.show(truncate=False)
+    else:
+        result.write.parquet(output)
+
+
+def describe_queries() -> str:
+    """Each ready-made query's name and purpose."""
+    return "\n".join(
+        f"  {name}\n      {inspect.getdoc(function).splitlines()[0]}"
+        for name, function in plans.catalog().items()
+    )

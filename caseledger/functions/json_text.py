@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from caseledger.schemas import BOOLEAN, STRING, record
 
 _PARSE_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "mistyped"}
-_QUOTED = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
+_REST_OF_STRING = r'([^"\\]*+(?:\\.[^"\\]*+)*+")'
 
 # JSON types by the first character of a value; "s" is the mark that `members` gives strings.
 _TYPE_BY_INITIAL = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
@@ -50,7 +50,8 @@ def members(raw: Column) -> Column:
     Null unless the input is a well-formed object. Of a repeated name only the last value counts.
     Spark reads ``12`` and ``"12"`` as the same text, so every string is first given a leading mark.
     """
-    marked = F.regexp_replace(F.try_validate_utf8(raw.cast("string")), _QUOTED, '"s$1')
+    text = F.try_validate_utf8(raw.cast("string"))
+    marked = F.regexp_replace(text, f'"{_REST_OF_STRING}', '"s$1')
     parsed = F.array(parse_object(marked, T.MapType(STRING, STRING)))
     entries = F.transform(parsed, lambda once: _last_entries(body_of(once)))[0]
     return F.transform(entries, _described)
@@ -72,8 +73,11 @@ def _described(entry: Column) -> Column:
     json_type = F.when(value.isNull(), "null")
     for initial, name in _TYPE_BY_INITIAL.items():
         json_type = json_type.when(value.startswith(initial), name)
+    unmarked = F.when(value.startswith("s"), F.substr(value, F.lit(2))).otherwise(
+        F.regexp_replace(value, f'"s{_REST_OF_STRING}', '"$1')
+    )
     return F.struct(
         F.substr(entry["key"], F.lit(2)).alias("name"),
         json_type.otherwise("number").alias("json_type"),
-        F.when(value.startswith("s"), F.substr(value, F.lit(2))).otherwise(value).alias("text"),
+        unmarked.alias("text"),
     )

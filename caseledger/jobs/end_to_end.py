@@ -49,19 +49,21 @@ def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
     if seconds is None:
         yield
         return
-    context, tag, expired = spark.sparkContext, uuid.uuid4().hex, threading.Event()
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    finished, expired = threading.Event(), threading.Event()
 
-    def expire() -> None:
-        expired.set()
-        context.cancelJobsWithTag(tag)
+    def watch() -> None:
+        # The block may be between two jobs when time runs out, so cancelling is repeated.
+        while not finished.wait(1 if expired.is_set() else seconds):
+            expired.set()
+            context.cancelJobsWithTag(tag)
 
-    timer = threading.Timer(seconds, expire)
     context.addJobTag(tag)
-    timer.start()
+    threading.Thread(target=watch, daemon=True).start()
     try:
         yield
     finally:
-        timer.cancel()
+        finished.set()
         context.removeJobTag(tag)
         if expired.is_set():
             raise TimeoutError(f"the stage did not finish within {seconds} seconds")

@@ -1,22 +1,25 @@
 """What the newest case counts will be once late reports and revisions are in.
 
-A day counts as settled ``horizon`` days after its date. Settled days show, for every age, how the
-figure known at that age related to the final one. For a day that was ``reported`` that figure is
-its count so far; for a day still ``awaited`` it is the mean of the location's preceding week.
-The same ratios are then applied to the days that are not settled yet.
+A day counts as settled ``horizon`` days after its date. Settled days show how the final count
+related to what was known earlier, and the same ratios are applied to the days not yet settled.
+For a day that has been ``reported``, the ratio is to its count so far and depends on its age. For
+a day still ``awaited``, it is to the mean of the week up to the location's last report and depends
+on how far back that report lies.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseledger.functions.numbers import finite
+from caseledger.functions.numbers import is_finite, or_zero
 from caseledger.models.linear import clamp
-from caseledger.operators.series import calendar_span, located
+from caseledger.operators.series import by_date, calendar_span, located
 from caseledger.sources.workspace import materialize
 
-_MAX_LOG_RATIO = 5
+# A location that stays silent for longer than this is taken to have stopped reporting.
+_MAX_SILENCE = 7
+_MAX_LOG_RATIO = 20
 
 
 def nowcast(
@@ -28,41 +31,40 @@ def nowcast(
     in, which is today while the feed is live. Negative counts are corrections and stay as they are.
     """
     loaded_on = F.col("loaded_at").cast("date")
-    loads = located(observations).where(finite(F.col("new_cases")).isNotNull() & (loaded_on >= F.col("date")))
+    loads = located(observations).where(is_finite(F.col("new_cases")) & (loaded_on >= F.col("date")))
     if as_of is None:
-        newest_first = F.struct(-F.unix_date("date"), loaded_on)
-        as_of = loads.agg(F.min_by(loaded_on, newest_first)).first()[0]
+        arrivals = loads.groupBy("date").agg(F.min(loaded_on).alias("first_loaded"))
+        as_of = arrivals.agg(F.max_by("first_loaded", "date")).first()[0]
     today = F.lit(as_of).cast("date")
     age = F.datediff(today, "date")
 
     days = materialize(_histories(loads.where(loaded_on <= today), horizon), "report-histories")
-    ratios = _ratios_by_age(days.where(age >= horizon), horizon, coverage)
-    pending = _pending_days(days.where(age < horizon + 7), today).where(age < horizon)
-
-    # At most two statuses times `horizon` ages.
-    joined = pending.withColumn("age_days", age).join(F.broadcast(ratios), ["status", "age_days"], "left")
+    ratios = _ratios(days.where(age >= horizon), horizon, coverage)
+    pending = _pending_days(days.where(age < horizon + _MAX_SILENCE), today).where(age < horizon)
     basis = F.col("basis")
 
     def scaled(ratio: str) -> Column:
         estimate = F.greatest((basis + 1) * F.coalesce(ratio, F.lit(1.0)) - 1, F.lit(0.0))
         return F.when(basis < 0, basis).otherwise(F.round(estimate, 2))
 
-    return joined.select(
+    # There is one row of ratios per age below the horizon, and one per day of silence.
+    return pending.join(F.broadcast(ratios), ["status", "elapsed"], "left").select(
         "location",
         "date",
-        "age_days",
+        age.alias("age_days"),
         "status",
         "reported",
         scaled("mean").alias("expected"),
         F.least(scaled("lower"), scaled("mean")).alias("low"),
         F.greatest(scaled("upper"), scaled("mean")).alias("high"),
-        F.coalesce("examples", F.lit(0)).alias("examples"),
+        or_zero(F.col("examples")).alias("examples"),
     )
 
 
 def _histories(loads: DataFrame, horizon: int) -> DataFrame:
-    """Per location and day, its ``versions``: the count as it stood at each age, up to the horizon."""
+    """Per location and day: its count at each age up to the horizon, and its week's ``level``."""
     age = F.least(F.datediff(F.col("loaded_at").cast("date"), "date"), F.lit(horizon))
+    counted = F.when(F.col("reported") >= 0, F.col("reported"))
     return (
         loads.groupBy("location", "date", age.alias("age"))
         .agg(F.max_by("new_cases", "obs_id").alias("cases"))
@@ -70,62 +72,69 @@ def _histories(loads: DataFrame, horizon: int) -> DataFrame:
         .groupBy("location", "date")
         .agg(F.sort_array(F.collect_list(F.struct("age", "cases"))).alias("versions"))
         .withColumn("reported", F.element_at("versions.cases", -1))
+        .withColumn("level", F.avg(counted).over(calendar_span(-6, 0)))
     )
 
 
-def _recent_level() -> Column:
-    return F.avg(F.when(F.col("reported") >= 0, F.col("reported"))).over(calendar_span(-7, -1))
-
+def _revision_examples(settled: DataFrame, horizon: int) -> DataFrame:
+    """Each version of a day's count, with the ``first`` and ``last`` age at which it stood."""
+    versions = settled.select("*", F.posexplode("versions").alias("index", "version"))
+    replaced_at = F.coalesce(F.get("versions.age", F.col("index") + 1), F.lit(horizon))
+    return versions.select(
+        F.lit("reported").alias("status"),
+        F.col("version.age").alias("first"),
+        (replaced_at - 1).alias("last"),
+        F.col("version.cases").alias("basis"),
+        "reported",
+    )
 
-def _ratios_by_age(settled: DataFrame, horizon: int, coverage: float) -> DataFrame:
-    """Per status and age, the mean and range of (final + 1) / (figure at that age + 1)."""
 
-    def stage(status: str, start: Column, end: Column, basis: Column) -> Column:
-        return F.struct(
-            F.lit(status).alias("status"), start.alias("start"), end.alias("end"), basis.alias("basis")
-        )
+def _silence_examples(settled: DataFrame) -> DataFrame:
+    """Each day as if it had been awaited since each of the reports just before it."""
+    earlier = F.collect_list(F.struct("date", "level")).over(calendar_span(-_MAX_SILENCE, -1))
+    pairs = settled.withColumn("earlier", earlier).withColumn("earlier", F.explode("earlier"))
+    silence = F.datediff("date", "earlier.date")
+    return pairs.select(F.lit("awaited"), silence, silence, "earlier.level", "reported")
 
-    def reported_stage(version: Column, index: Column) -> Column:
-        end = F.coalesce(F.get("versions.age", index + 1), F.lit(horizon))
-        return stage("reported", version["age"], end, version["cases"])
 
-    awaited_stage = stage("awaited", F.lit(0), F.col("versions.age")[0], F.col("level"))
+def _ratios(settled: DataFrame, horizon: int, coverage: float) -> DataFrame:
+    """Per status and days ``elapsed``, the mean and range of (final + 1) / (basis + 1)."""
     log_ratio = clamp(F.log1p("reported") - F.log1p("basis"), -_MAX_LOG_RATIO, _MAX_LOG_RATIO)
     # A histogram of bounded size comes first, so that the history is not copied once per age.
     histogram = (
-        settled.withColumn("level", _recent_level())
-        .select("reported", F.inline(F.array_append(F.transform("versions", reported_stage), awaited_stage)))
-        .where((F.col("start") < F.col("end")) & (F.col("basis") >= 0) & (F.col("reported") >= 0))
-        .groupBy("status", "start", "end", F.exp(F.round(log_ratio, 2)).alias("ratio"))
+        _revision_examples(settled, horizon)
+        .union(_silence_examples(settled))
+        .where((F.col("first") <= F.col("last")) & (F.col("basis") >= 0) & (F.col("reported") >= 0))
+        .groupBy("status", "first", "last", (F.rint(log_ratio * 100) / 100).alias("log_ratio"))
         .agg(F.count("*").alias("days"), F.sum(F.sqrt(F.col("basis") + 1)).alias("weight"))
     )
-    tail = (1 - coverage) / 2
+    ratio, tail = F.exp("log_ratio"), (1 - coverage) / 2
     return (
-        histogram.withColumn("age_days", F.explode(F.sequence("start", F.col("end") - 1)))
-        .groupBy("status", "age_days")
+        histogram.withColumn("elapsed", F.explode(F.sequence("first", "last")))
+        .groupBy("status", "elapsed")
         .agg(
-            (F.sum(F.col("ratio") * F.col("weight")) / F.sum("weight")).alias("mean"),
-            F.percentile("ratio", tail, F.col("days")).alias("lower"),
-            F.percentile("ratio", 1 - tail, F.col("days")).alias("upper"),
+            (F.sum(ratio * F.col("weight")) / F.sum("weight")).alias("mean"),
+            F.percentile(ratio, tail, F.col("days")).alias("lower"),
+            F.percentile(ratio, 1 - tail, F.col("days")).alias("upper"),
             F.sum("days").alias("examples"),
         )
     )
 
 
 def _pending_days(recent: DataFrame, today: Column) -> DataFrame:
-    """Recent days, and the missing ones up to a week after a report, each with its ``basis``."""
-    next_report = F.lead("date").over(Window.partitionBy("location").orderBy("date"))
-    last_missing = F.least(F.date_sub(F.coalesce(next_report, today), 1), F.date_add("date", 7))
-    is_reported = F.col("day") == F.col("date")
+    """Recent days, and the missing ones that follow them before today, each with its ``basis``."""
+    missing = F.datediff(F.coalesce(F.lead("date").over(by_date()), today), "date") - 1
+    is_reported = F.col("silence") == 0
     return (
-        recent.withColumn("until", F.greatest("date", last_missing))
-        .withColumn("day", F.explode(F.sequence("date", "until")))
+        recent.withColumn("missing", clamp(missing, 0, _MAX_SILENCE).cast("int"))
+        .withColumn("silence", F.explode(F.sequence(F.lit(0), "missing")))
         .select(
             "location",
-            F.col("day").alias("date"),
+            F.date_add("date", "silence").alias("date"),
             F.when(is_reported, "reported").otherwise("awaited").alias("status"),
+            F.when(is_reported, F.datediff(today, "date")).otherwise(F.col("silence")).alias("elapsed"),
             F.when(is_reported, F.col("reported")).alias("reported"),
+            F.when(is_reported, F.col("reported")).otherwise(F.col("level")).alias("basis"),
         )
-        .withColumn("basis", F.coalesce("reported", _recent_level()))
         .dropna(subset="basis")
     )

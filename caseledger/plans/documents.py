@@ -53,19 +53,15 @@ def sink_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_document_changes(
-    spark: SparkSession, data_dir: str, database: str = "test", collection: str = "source"
+    spark: SparkSession, data_dir: str, namespace: str = "test.source"
 ) -> DataFrame:
     """Publish the collection's changes with their full documents; return the topic, decoded."""
     box = Sandbox(spark, "publish-documents")
     stored = load(spark, data_dir, "stored_docs")
-    for changes in unordered_deliveries(spark, data_dir, "doc_changes"):
-        drain(
-            capture.publish_document_changes(
-                changes, stored, box.broker, box.checkpoint, database, collection
-            )
-        )
+    for feed in unordered_deliveries(spark, data_dir, "doc_changes"):
+        drain(capture.publish_document_changes(feed, stored, box.broker, box.checkpoint, namespace))
     copied = types_of(DOCUMENT_CHANGE, ["seq", "doc_id", "op", "ts", "removed"])
-    messages = box.broker.read(f"{database}.{collection}")
+    messages = box.broker.read(namespace)
     events = decode_json(messages, record(**copied, full_document=DOCUMENT), keep=["topic"])
     return events.select("seq", "topic", "doc_id", "op", "ts", "removed", "full_document")
 

@@ -46,6 +46,7 @@ def capture_tables(
     checkpoint: str,
     tables: Sequence[str] = (WATCHED_TABLE,),
     prefix: str | None = CHANGE_TOPIC_PREFIX,
+    suffix: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Publish each listed table's snapshot as inserts, and after that each of its changes once.
@@ -55,7 +56,7 @@ def capture_tables(
 
     def messages(events: DataFrame, is_snapshot: bool) -> DataFrame:
         flagged = events.withColumn("is_snapshot", F.lit(is_snapshot))
-        return encode_changes(route_changes(flagged, prefix))
+        return encode_changes(route_changes(flagged, prefix, suffix))
 
     published = Folder(changes.sparkSession, checkpoint) / "snapshots"
     for table in tables:
@@ -71,14 +72,16 @@ def publish_document_changes(
     documents: DataFrame,
     broker: Broker,
     checkpoint: str,
-    database: str,
-    collection: str,
+    namespace: str,
     prefix: str | None = None,
     suffix: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Publish each change of a collection once, with the full document looked up for updates."""
-    topic = topic_name(prefix, database, collection, suffix)
+    """Publish each change of a collection once, with the full document looked up for updates.
+
+    ``namespace``, such as ``test.source``, names the database and the collection.
+    """
+    topic = topic_name(prefix, namespace, suffix)
 
     def publish(batch: DataFrame, token: str) -> None:
         with cached(batch):

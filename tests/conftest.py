@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from caseledger.session import build_session
+from tests.awkward import write_awkward_dataset
+from tests.support import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +27,19 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def dataset(request):
+    """The recorded tables, and then the hand-built awkward ones."""
+    return request.getfixturevalue(request.param)

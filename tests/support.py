@@ -1,8 +1,10 @@
 """Helpers to build small inputs and to compare results."""
 
 import importlib
+import io
 import json
 import math
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,8 +14,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from caseledger.schemas import OBSERVATION_FIELDS
 from caseledger.sources.dataset import TABLES
 
+HEADER = ",".join(OBSERVATION_FIELDS)
 NOON = datetime(2021, 7, 2, 12)
 
 
@@ -38,6 +42,19 @@ def table_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def csv_line(location, **fields):
+    given = {"location": location, "date": "2021-01-02", **fields}
+    return ",".join(given.get(name, "") for name in OBSERVATION_FIELDS)
+
+
+def land(parent, name, *lines):
+    """Put a file in the landing folder below ``parent``, and return that folder."""
+    folder = parent / "landing"
+    folder.mkdir(exist_ok=True)
+    (folder / name).write_text("".join(f"{line}\n" for line in lines))
+    return str(folder)
+
+
 def message(offset, value, **overrides):
     """A topic message whose value is given as bytes, text or a dict."""
     if isinstance(value, dict):
@@ -79,6 +96,24 @@ class Inbox:
         return self.stream
 
 
+@contextmanager
+def settings(spark, values):
+    """Session settings that are otherwise at their defaults, changed for one block."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+def physical_plan(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def sql_rows(data_dir, statement):
     """The rows of a DuckDB statement over a dataset's tables."""
     with duckdb.connect() as connection:
