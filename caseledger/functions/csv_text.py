@@ -1,15 +1,18 @@
-"""Single CSV lines whose number of fields is not known in advance."""
+"""Single CSV lines: comma-separated, optionally double-quoted and never trimmed."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
-from caseledger.functions.dates import iso_date
 from caseledger.functions.numbers import is_finite
+from caseledger.schemas import DOUBLE
 
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD_AND_COMMA = rf'("{_INSIDE_QUOTES}"|[^,]*+),'
-_DECIMAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
+# Options for Spark's CSV parser: quotes are escaped by doubling, and dates are written in full.
+DIALECT = {"escape": '"', "dateFormat": "yyyy-MM-dd", "enableDateTimeParsingFallback": "false"}
+
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+'
+_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_PLAIN_NUMBER = r"-?\d{1,30}+(?:\.\d++)?"
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -18,9 +21,14 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
+def parse_line(line: Column, schema: StructType) -> Column:
+    """A line's fields bound by position; those that are empty, missing or unparsable are null."""
+    return F.from_csv(line, schema.simpleString(), DIALECT)
+
+
 def split_fields(line: Column) -> Column:
-    """The untrimmed fields of a line, split at commas outside double quotes and unquoted."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    """The unquoted fields of a line, however many it has."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(line.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(line, ","))
 
 
@@ -29,18 +37,26 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def join_fields(fields: Column) -> Column:
+    """The line that holds an array of fields; null ones are left empty."""
+    escaped = F.transform(fields, lambda field: F.replace(field, F.lit('"'), F.lit('""')))
+    return F.concat(F.lit('"'), F.array_join(escaped, '","', ""), F.lit('"'))
+
+
 def header_names(header: Column) -> Column:
     """The column names of a header line, with ASCII letters in lower case."""
     return split_fields(F.translate(header, _ASCII_UPPER, _ASCII_UPPER.lower()))
 
 
-def typed_field(field: Column, kind: T.DataType) -> Column:
-    """A field as a value of its type; null if it is empty or does not parse."""
-    if isinstance(kind, T.DateType):
-        return iso_date(field)
-    return F.when(field != "", field).try_cast(kind)
+def first_bad_number(line: Column, schema: StructType) -> Column:
+    """The name of the first double field that is neither empty nor a finite decimal number."""
+    names = [field.name if field.dataType == DOUBLE else None for field in schema]
 
+    def name_if_bad(text: Column, name: Column) -> Column:
+        is_decimal = text.rlike(_DECIMAL) & is_finite(text.try_cast("double"))
+        return F.when((text != "") & ~is_decimal, name)
 
-def is_decimal(field: Column) -> Column:
-    """Whether a field is a finite decimal number, with optional sign and exponent."""
-    return field.rlike(_DECIMAL) & is_finite(field.try_cast("double"))
+    # One pattern clears nearly every line, so that few are checked field by field.
+    plain = ",".join(f"(?:{_PLAIN_NUMBER})?+" if name else f"(?>{_FIELD})" for name in names)
+    bad = F.array_compact(F.zip_with(split_fields(line), F.lit(names), name_if_bad))
+    return F.when(~line.rlike(rf"\A{plain}\z"), F.get(bad, 0))

@@ -45,16 +45,16 @@ def text_only(member: Column) -> Column:
 
 
 def members(raw: Column) -> Column:
-    """The top-level members of a JSON object, as an array of ``name``, ``json_type``, ``text``.
+    """The top-level members of a JSON object, or null if the input is anything else.
 
-    Null unless the input is a well-formed object. Of a repeated name only the last value counts.
-    Spark reads ``12`` and ``"12"`` as the same text, so every string is first given a leading mark.
+    Of a repeated name only the last value counts. Spark reads ``12`` and ``"12"`` as the same text,
+    so every string is given a leading mark first. Read the array's items with the ``member_``
+    functions, which know about the mark.
     """
     text = F.try_validate_utf8(raw.cast("string"))
     marked = F.regexp_replace(text, f'"{_REST_OF_STRING}', '"s$1')
     parsed = F.array(parse_object(marked, T.MapType(STRING, STRING)))
-    entries = F.transform(parsed, lambda once: _last_entries(body_of(once)))[0]
-    return F.transform(entries, _described)
+    return F.transform(parsed, lambda once: _last_entries(body_of(once)))[0]
 
 
 def _last_entries(pairs: Column) -> Column:
@@ -68,16 +68,21 @@ def _last_entries(pairs: Column) -> Column:
     return F.when(all_distinct, entries).otherwise(F.filter(entries, is_last))
 
 
-def _described(entry: Column) -> Column:
-    value = entry["value"]
-    json_type = F.when(value.isNull(), "null")
+def member_name(member: Column) -> Column:
+    """A member's name."""
+    return F.substr(member["key"], F.lit(2))
+
+
+def member_type(member: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``, as written."""
+    json_type = F.when(member["value"].isNull(), "null")
     for initial, name in _TYPE_BY_INITIAL.items():
-        json_type = json_type.when(value.startswith(initial), name)
-    unmarked = F.when(value.startswith("s"), F.substr(value, F.lit(2))).otherwise(
-        F.regexp_replace(value, f'"s{_REST_OF_STRING}', '"$1')
-    )
-    return F.struct(
-        F.substr(entry["key"], F.lit(2)).alias("name"),
-        json_type.otherwise("number").alias("json_type"),
-        unmarked.alias("text"),
-    )
+        json_type = json_type.when(member["value"].startswith(initial), name)
+    return json_type.otherwise("number")
+
+
+def member_text(member: Column) -> Column:
+    """The content of a string member, and the JSON text of any other but a null one."""
+    value = member["value"]
+    unmarked = F.regexp_replace(value, f'"s{_REST_OF_STRING}', '"$1')
+    return F.when(value.startswith("s"), F.substr(value, F.lit(2))).otherwise(unmarked)

@@ -5,25 +5,19 @@ A file's header is its first non-blank line, and its data lines are the non-blan
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseledger.functions.csv_text import (
-    header_names,
-    is_blank,
-    is_decimal,
-    split_fields,
-    typed_field,
-)
+from caseledger.functions import csv_text
 from caseledger.functions.dates import iso_date
 from caseledger.functions.evaluation import evaluated_once
 from caseledger.operators.skew import sized_lookup
-from caseledger.schemas import MEASURES, OBSERVATION, OBSERVATION_FIELDS, types_of
+from caseledger.schemas import OBSERVATION, OBSERVATION_FIELDS
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its ``header`` and ``header_no``, if any, and its ``data_lines``."""
-    filled_no = F.when(~is_blank(F.col("line")), F.col("line_no"))
+    filled_no = F.when(~csv_text.is_blank(F.col("line")), F.col("line_no"))
     return lines.groupBy("file_id").agg(
         F.min_by("line", filled_no).alias("header"),
         F.min(filled_no).alias("header_no"),
@@ -31,27 +25,44 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add each line's ``fields`` as an array of text."""
-    return lines.withColumn("fields", evaluated_once(split_fields(F.col("line"))))
-
-
 def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The data lines of ``files``, split into ``fields`` and joined with their file's columns.
+    """The data lines of ``files``, each with its file's columns.
 
     ``files`` holds rows of :func:`file_headers`, at least ``file_id`` and ``header_no``.
     """
-    filled = lines.where(~is_blank(F.col("line")))
+    filled = lines.where(~csv_text.is_blank(F.col("line")))
     joined = sized_lookup(filled, files, ["file_id"], spread_by="line_no")
-    return with_fields(joined.where(F.col("line_no") > F.col("header_no")))
+    return joined.where(F.col("line_no") > F.col("header_no"))
 
 
-def positional_fields(names: Sequence[str] = OBSERVATION_FIELDS) -> list[Column]:
-    """Typed observation fields, each taken from its usual position in ``fields``."""
-    return [
-        typed_field(F.get("fields", OBSERVATION_FIELDS.index(name)), kind).alias(name)
-        for name, kind in types_of(OBSERVATION, names).items()
-    ]
+def bind_by_position(lines: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
+    """The ``keep`` columns and the typed observation that each line holds."""
+    parsed = evaluated_once(csv_text.parse_line(F.col("line"), OBSERVATION))
+    return lines.select(*keep, parsed.alias("parsed")).select(*keep, "parsed.*")
+
+
+def bind_by_header(lines: DataFrame) -> DataFrame:
+    """Typed observations with their ``file_id``, whatever order each file has its columns in.
+
+    A field takes the first column of its name and is null without one. Repeats of the header are
+    skipped. Names are resolved once per file, and only files that drifted have lines rearranged.
+    """
+    expected = F.lit(list(OBSERVATION_FIELDS))
+    positions = F.transform(expected, lambda name: F.array_position("names", name).cast("int") - 1)
+    files = (
+        file_headers(lines)
+        .withColumn("names", evaluated_once(csv_text.header_names(F.col("header"))))
+        .withColumn("positions", F.when(F.col("names") != expected, positions))
+        .select("file_id", "header", "header_no", "positions")
+    )
+    line, drifted = F.col("line"), F.col("positions").isNotNull()
+    rearranged = csv_text.join_fields(F.transform("positions", lambda at: F.get("fields", at)))
+    return bind_by_position(
+        data_lines(lines, files)
+        .where(line != F.col("header"))
+        .withColumn("fields", evaluated_once(F.when(drifted, csv_text.split_fields(line))))
+        .withColumn("line", F.when(drifted, rearranged).otherwise(line))
+    )
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
@@ -59,7 +70,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
     Adds ``header_fields``, the ``first_mismatch`` counted from 1, and whether it is ``accepted``.
     """
-    names = F.coalesce(header_names(F.col("header")), F.array())
+    names = F.coalesce(csv_text.header_names(F.col("header")), F.array())
     agree = F.zip_with(names, F.lit(list(OBSERVATION_FIELDS)), lambda a, b: a.eqNullSafe(b))
     mismatch = F.array_position(agree, False).cast("int")
     return file_headers(lines).withColumns(
@@ -72,58 +83,24 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their ``fields``, ``field_count``, and the ``reason`` to reject them.
+    """Data lines with their ``field_count`` and the ``reason`` to reject them.
 
     The reason is null for a line that fits the schema. ``bad_field`` names the field at fault.
     """
-    field_count = F.size("fields")
-    measure_names = F.lit([name if name in MEASURES else None for name in OBSERVATION_FIELDS])
-    bad_measures = F.zip_with(
-        "fields", measure_names, lambda text, name: F.when((text != "") & ~is_decimal(text), name)
-    )
+    line, field_count, bad_number = F.col("line"), F.size("fields"), F.col("bad_number")
     day = iso_date(F.get("fields", OBSERVATION_FIELDS.index("date")))
     reason = (
-        F.when(F.col("line") == F.col("header"), "repeated_header")
+        F.when(line == F.col("header"), "repeated_header")
         .when(field_count < len(OBSERVATION_FIELDS), "too_few_fields")
         .when(field_count > len(OBSERVATION_FIELDS), "too_many_fields")
         .when(day.isNull(), "bad_date")
-        .when(F.col("bad_measure").isNotNull(), "bad_number")
+        .when(bad_number.isNotNull(), "bad_number")
     )
-    bad_field = F.when(reason == "bad_date", "date").when(reason == "bad_number", F.col("bad_measure"))
+    bad_field = F.when(reason == "bad_date", "date").when(reason == "bad_number", bad_number)
     return (
         data_lines(lines, file_headers(lines).select("file_id", "header", "header_no"))
-        .withColumn("bad_measure", evaluated_once(F.get(F.array_compact(bad_measures), 0)))
-        .select(
-            "file_id",
-            "line_no",
-            reason.alias("reason"),
-            bad_field.alias("bad_field"),
-            field_count.alias("field_count"),
-            "line",
-            "fields",
-        )
-    )
-
-
-def bind_by_header(lines: DataFrame) -> DataFrame:
-    """Typed observations with their ``file_id``, whatever order each file has its columns in.
-
-    A field takes the first column of its name and is null without one. Repeats of the header are
-    skipped. Names are resolved to positions once per file, not once per line.
-    """
-    positions = F.transform(
-        F.lit(list(OBSERVATION_FIELDS)),
-        lambda name: (F.array_position("names", name) - 1).cast("int"),
-    )
-    files = (
-        file_headers(lines)
-        .withColumn("names", evaluated_once(header_names(F.col("header"))))
-        .select("file_id", "header", "header_no", positions.alias("positions"))
-    )
-    in_usual_order = F.transform("positions", lambda position: F.get("fields", position))
-    return (
-        data_lines(lines, files)
-        .where(F.col("line") != F.col("header"))
-        .select("file_id", evaluated_once(in_usual_order).alias("fields"))
-        .select("file_id", *positional_fields())
+        .withColumn("fields", evaluated_once(csv_text.split_fields(line)))
+        .withColumn("bad_number", evaluated_once(csv_text.first_bad_number(line, OBSERVATION)))
+        .withColumns({"reason": reason, "bad_field": bad_field, "field_count": field_count})
+        .select("file_id", "line_no", "reason", "bad_field", "field_count", "line")
     )

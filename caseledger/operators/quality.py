@@ -21,10 +21,8 @@ def measure_profile(observations: DataFrame, measures: Sequence[str] = MEASURES)
     """Per year and measure: how often it is null, non-finite or negative, and its finite range."""
     raw = F.col("raw")
     value = finite(raw)
-    cells = observations.select(
-        F.year("date").alias("year"),
-        "location",
-        F.posexplode(F.array(*measures)).alias("measure_no", "raw"),
+    cells = observations.withColumn("year", F.year("date")).select(
+        "year", "location", F.posexplode(F.array(*measures)).alias("measure_no", "raw")
     )
     # Going by location first turns the distinct count of locations into a plain one.
     per_location = cells.groupBy("year", "measure_no", "location").agg(
@@ -49,11 +47,11 @@ def measure_profile(observations: DataFrame, measures: Sequence[str] = MEASURES)
     )
 
 
-def _content_fingerprint() -> list[Column]:
+def _content_fingerprint() -> Column:
     """128 bits that identify the content of an observation, so that 56 fields need no shuffle."""
     # Hashing skips nulls, so it must also be told which fields are null.
     parts = ", ".join(f"{name}, {name} IS NULL" for name in OBSERVATION_FIELDS)
-    return [F.expr(f"xxhash64({seed}, {parts})").alias(f"content_{seed}") for seed in (1, 2)]
+    return F.struct(*(F.expr(f"xxhash64({seed}, {parts})") for seed in (1, 2)))
 
 
 def revisions(observations: DataFrame) -> DataFrame:
@@ -65,7 +63,8 @@ def revisions(observations: DataFrame) -> DataFrame:
     pick = {"first": F.min_by, "last": F.max_by}
     versions = (
         located(observations)
-        .groupBy("location", "date", *_content_fingerprint())
+        .withColumn("content", evaluated_once(_content_fingerprint()))
+        .groupBy("location", "date", "content")
         .agg(
             F.count("*").alias("deliveries"),
             F.min("obs_id").alias("first_id"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseledger.functions.dates import epoch_micros, moment
-from caseledger.functions.json_text import members
+from caseledger.functions.json_text import member_name, member_type, members
 from caseledger.functions.numbers import or_zero
 from caseledger.operators import csv_lines, skew
 from caseledger.operators.messages import POSITION, located_observations, value_bytes
@@ -43,9 +43,10 @@ def audit_offsets(messages: DataFrame, keys: tuple[str, ...] = PARTITION) -> Dat
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """Which top-level members each topic carries, as which JSON types, how often and since when."""
+    member = F.col("member")
     return (
-        messages.select("topic", "sent_at", F.inline(members(F.col("value"))))
-        .groupBy("topic", F.col("name").alias("field"), "json_type")
+        messages.withColumn("member", F.explode(members(F.col("value"))))
+        .groupBy("topic", member_name(member).alias("field"), member_type(member).alias("json_type"))
         .agg(
             F.count("*").alias("messages"),
             F.min("sent_at").alias("first_sent"),
@@ -61,7 +62,7 @@ def reconcile_with_lake(lines: DataFrame, messages: DataFrame) -> DataFrame:
     # Counting all lines and taking the headers off again spares the lines a join.
     headers = csv_lines.file_headers(lines).select(F.col("header").alias("line"), F.lit(-1))
     weighted = lines.select("line", F.lit(1).alias("lake_rows")).union(headers)
-    in_lake = csv_lines.with_fields(weighted).select(*csv_lines.positional_fields(day), "lake_rows")
+    in_lake = csv_lines.bind_by_position(weighted, ["lake_rows"]).select(*day, "lake_rows")
     in_topic = located_observations(messages).select(*day, F.lit(1).alias("topic_rows"))
     lake_rows, topic_rows = F.col("lake_rows"), F.col("topic_rows")
     finding = (
@@ -167,4 +168,4 @@ def match_commits(located: DataFrame, inserts: DataFrame, within_hours: int) ->
     )
     delay = epoch_micros(F.col("ts")) - epoch_micros(F.col("sent_at"))
     matches = candidates.where(F.col("ts").between(F.col("sent_at"), deadline))
-    return matches.select(*POSITION, "seq", delay.alias("delay_micros"))
+    return matches.withColumn("delay_micros", delay).drop("commit_day")

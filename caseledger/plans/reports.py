@@ -1,6 +1,6 @@
 """The rate report: computing, loading, merging and exporting it."""
 
-from contextlib import suppress
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.errors import StreamingQueryException
@@ -15,12 +15,20 @@ from caseledger.operators.changes import ROW_KEY
 from caseledger.operators.messages import POSITION, decode_json, inspect_messages
 from caseledger.plans.sandbox import Sandbox
 from caseledger.schemas import REPORT
-from caseledger.sources.dataset import load, offset_ordered_deliveries, stream, unordered_deliveries
+from caseledger.sources.dataset import (
+    load,
+    offset_ordered_deliveries,
+    stream,
+    table_bytes,
+    unordered_deliveries,
+)
 from caseledger.sources.tables import REVISION
 from caseledger.sources.topics import RecordedTopics
 from caseledger.streaming import report_loads
 from caseledger.streaming.control import drain
 
+_DRILL_FAILURE = "recovery drill: deliberate failure"
+
 
 def rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mortality, vaccination and age-cohort rates for every observation since the cutoff."""
@@ -35,38 +43,39 @@ def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_report_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the observation topic into the relational report table, and return that table."""
     box = Sandbox(spark, "load-report")
-    database = box.database()
+    database = box.database(table_bytes(spark, data_dir, "topic_messages"))
     source = RecordedTopics(stream(spark, data_dir, "topic_messages"))
     drain(report_loads.load_report(source, database, box.checkpoint))
     return database.read(REPORT_TABLE, split_by="date")
 
 
-class _CrashOnce:
-    """Fails the first batch after its rows are stored and before its progress is recorded."""
-
-    def __init__(self) -> None:
-        self.happened = False
-
-    def __call__(self, token: str) -> None:
-        if not self.happened:
-            self.happened = True
-            raise RuntimeError(f"recovery drill: deliberate failure after batch {token}")
+def _crash(token: str) -> None:
+    raise RuntimeError(f"{_DRILL_FAILURE} after batch {token}")
 
 
 def load_report_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: load the report through a crash, restarts and a rerun; return the table."""
-    box = Sandbox(spark, "exactly-once")
-    database, crash = box.database(), _CrashOnce()
+    """A recovery drill: load the report through a crash, a restart and a rerun; return the table.
 
-    def run(messages: DataFrame) -> None:
-        source = RecordedTopics(messages)
-        drain(report_loads.load_report_exactly_once(source, database, box.checkpoint, on_written=crash))
-
-    for messages in offset_ordered_deliveries(spark, data_dir, "topic_messages"):
-        # Any failure other than the drill's comes up again in the second run, and is raised there.
-        with suppress(StreamingQueryException):
-            run(messages)
+    The first run fails after storing its batch and before recording that. The rest of the topic
+    arrives while the job is down.
+    """
+    box = Sandbox(spark, "exactly-once")
+    database = box.database(table_bytes(spark, data_dir, "topic_messages"))
+
+    def run(messages: DataFrame, on_written: Callable[[str], None] | None = None) -> None:
+        job = (RecordedTopics(messages), database, box.checkpoint)
+        drain(report_loads.load_report_exactly_once(*job, on_written=on_written))
+
+    deliveries = offset_ordered_deliveries(spark, data_dir, "topic_messages")
+    messages = next(deliveries)
+    try:
+        run(messages, on_written=_crash)
+    except StreamingQueryException as failure:
+        if _DRILL_FAILURE not in str(failure):
+            raise
+    for messages in deliveries:
         run(messages)
+    run(messages)
     return database.read(REPORT_TABLE, split_by="date")
 
 
@@ -104,7 +113,7 @@ def backfill_report_months(
 def export_report_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the relational report table, export it, and return the topic's messages, decoded."""
     box = Sandbox(spark, "export-report")
-    database = box.database()
+    database = box.database(table_bytes(spark, data_dir, "observations"))
     database.append(rate_report(spark, data_dir), REPORT_TABLE)
     exports.export_table(database, box.broker)
     return inspect_messages(box.broker.read(REPORT_TOPIC), REPORT)

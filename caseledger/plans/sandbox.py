@@ -7,6 +7,8 @@ from caseledger.sources.database import Database, Warehouse, embedded_database
 from caseledger.sources.topics import FolderBroker
 from caseledger.sources.workspace import workspace
 
+EMBEDDED_LIMIT_BYTES = 8 * 1024 * 1024
+
 
 class Sandbox:
     """Lives below ``spark.checkpoint.dir`` until the application ends."""
@@ -22,7 +24,11 @@ class Sandbox:
         """A path inside the sandbox."""
         return f"{self._root}/{name}"
 
-    def database(self) -> Database:
-        """An embedded JDBC database, or Parquet tables where executors could not reach that."""
-        make = embedded_database if is_local(self._spark) else Warehouse
-        return make(self._spark, self.path("database"))
+    def database(self, input_bytes: int) -> Database:
+        """An embedded JDBC database for a small input in a local session, else Parquet tables.
+
+        The embedded one lives in a single JVM, which executors elsewhere could not reach and
+        which a large table should not have to pass through.
+        """
+        fits = is_local(self._spark) and input_bytes <= EMBEDDED_LIMIT_BYTES
+        return (embedded_database if fits else Warehouse)(self._spark, self.path("database"))

@@ -4,19 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caseledger.functions.csv_text import is_blank
+from caseledger.functions.csv_text import DIALECT, is_blank
 from caseledger.operators.skew import sized_lookup
 from caseledger.schemas import OBSERVATION
 
 LINES_PER_FILE = 100_000
 
-# Quotes are escaped by doubling them, and dates must be written in full.
-CSV_DIALECT = {
-    "escape": '"',
-    "dateFormat": "yyyy-MM-dd",
-    "enableDateTimeParsingFallback": "false",
-}
-
 
 def _folder_options(max_files: int | None) -> dict[str, str]:
     limit = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
@@ -36,7 +29,7 @@ def read_csv(
     unparsable are null, and surplus ones are ignored.
     """
     reader = spark.readStream if streaming else spark.read
-    options = {"header": "true", **CSV_DIALECT, **_folder_options(max_files)}
+    options = {"header": "true", **DIALECT, **_folder_options(max_files)}
     return reader.schema(schema).options(**options).csv(folder)
 
 

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, StructType
 
 from caseledger.functions.dates import iso_date
-from caseledger.functions.json_text import members
+from caseledger.functions.evaluation import evaluated_once
+from caseledger.functions.json_text import member_name, member_text, member_type, members
 from caseledger.operators.change_messages import open_envelopes
 from caseledger.operators.changes import ROW_KEY, is_delete, surviving
 from caseledger.operators.messages import POSITION
@@ -87,8 +88,10 @@ class EvolvingReplicas:
         schema = record(**wanted)
         if any(wanted[name] != kind for name, kind in stored.items()):
             replica.replace(_conformed(replica.read(), schema))
-        texts = F.map_from_arrays("members.name", "members.text")
-        rows = states.withColumns({_safe_name(field): texts[field] for field in fields})
+        texts = F.map_from_arrays(*(F.transform("members", f) for f in (member_name, member_text)))
+        rows = states.withColumn("_texts", evaluated_once(texts)).withColumns(
+            {_safe_name(field): F.col("_texts")[field] for field in fields}
+        )
         self._open(_safe_name(table), schema).merge(_conformed(rows, schema), token)
 
 
@@ -110,17 +113,18 @@ def maintain_evolving_replicas(
 
 def _observed_types(states: DataFrame) -> dict[str, dict[str, set[DataType]]]:
     """Per table and member, the types of its non-null values."""
-    json_type, text = F.col("json_type"), F.col("text")
-    whole = F.when(text.try_cast("long").isNotNull(), "bigint").otherwise("double")
+    member = F.col("member")
+    json_type, text = member_type(member), member_text(member)
+    whole = text.rlike(r"\A-?\d+\z") & text.try_cast("long").isNotNull()
     value_type = (
-        F.when(json_type == "number", whole)
+        F.when(json_type == "number", F.when(whole, "bigint").otherwise("double"))
         .when(json_type == "boolean", "boolean")
         .when(iso_date(text).isNotNull(), "date")
         .when(json_type != "null", "string")
     )
     columns = (
-        states.select("source_table", F.inline_outer("members"))
-        .select("source_table", "name", value_type.alias("type"))
+        states.withColumn("member", F.explode_outer("members"))
+        .select("source_table", member_name(member).alias("name"), value_type.alias("type"))
         .distinct()
         .groupBy("source_table", "name")
         .agg(F.collect_set("type"))

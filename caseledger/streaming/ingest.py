@@ -47,8 +47,8 @@ def ingest(
     return write_topics(messages, broker, checkpoint, interval)
 
 
-def _line_messages(split_lines: DataFrame, topic: str) -> DataFrame:
-    observations = split_lines.select("file_id", *csv_lines.positional_fields())
+def _line_messages(lines: DataFrame, topic: str) -> DataFrame:
+    observations = csv_lines.bind_by_position(lines)
     origin = {SOURCE_FILE_HEADER: F.col("file_id")}
     return encode_json(observations, topic, value=OBSERVATION_FIELDS, headers=origin)
 
@@ -103,7 +103,7 @@ def publish_valid_lines(
     checked = csv_lines.validate_lines(lines)
     fits = F.col("reason").isNull()
     broker.publish(_line_messages(checked.where(fits), topic), token)
-    quarantine.append(checked.where(~fits).drop("fields"), token)
+    quarantine.append(checked.where(~fits), token)
 
 
 def ingest_strictly(

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caseledger.defaults import OBSERVATION_TOPIC
 from caseledger.operators import topic_audits
-from caseledger.operators.changes import dedupe_changes
 from caseledger.operators.messages import POSITION, PRECEDENCE, located_observations
 from caseledger.operators.skew import sized_lookup
 from caseledger.schemas import DATE, INT, LONG, MESSAGE, STRING, TIMESTAMP, record, types_of
@@ -114,31 +113,36 @@ class CommitDelays:
     _DAY = ["location", "date"]
 
     def __init__(self, spark: SparkSession, path: str, within_hours: int = 24):
-        event = record(
-            location=STRING, date=DATE, **types_of(MESSAGE, PRECEDENCE), seq=LONG, ts=TIMESTAMP
-        )
-        match = record(**types_of(MESSAGE, POSITION), seq=LONG, delay_micros=LONG)
+        day = {"location": STRING, "date": DATE}
+        event = record(**day, **types_of(MESSAGE, PRECEDENCE), seq=LONG, ts=TIMESTAMP, batch=STRING)
+        match = record(**types_of(MESSAGE, POSITION), **day, seq=LONG, delay_micros=LONG)
         self._within_hours = within_hours
         self._events = AppendTable(spark, f"{path}/events", event)
-        self._matches = KeyedTable(spark, f"{path}/matches", match, [*POSITION, "seq"], ["seq"])
+        self._matches = AppendTable(spark, f"{path}/matches", match)
 
     def update(self, events: DataFrame, token: str) -> None:
         """Take in messages (rows with an ``offset_no``) and inserts (rows with a ``seq``)."""
         with cached(events):
-            self._events.append(events, token)
+            self._events.append(events.withColumn("batch", F.lit(token)), token)
             known = self._events.read().withColumn("event_no", F.coalesce("offset_no", "seq"))
-            affected = sized_lookup(known, events.select(self._DAY).distinct(), self._DAY, "event_no")
-            inserts = dedupe_changes(affected.dropna(subset="seq").select(*self._DAY, "seq", "ts"))
-            found = topic_audits.match_commits(self._messages(affected), inserts, self._within_hours)
-            self._matches.merge(found, token)
+            days = events.select(self._DAY).distinct()
+            affected = sized_lookup(known, days, self._DAY, spread_by="event_no")
+        is_new = F.col("batch") == token
+        messages = affected.dropna(subset="offset_no").select(
+            *PRECEDENCE, *self._DAY, is_new.alias("new_message")
+        )
+        deliveries = affected.dropna(subset="seq").groupBy(*self._DAY, "seq", "ts")
+        inserts = deliveries.agg(F.every(is_new).alias("new_insert"))
+        pairs = topic_audits.match_commits(messages, inserts, self._within_hours)
+        # A pair is stored by the batch that first brings the later of its two halves.
+        self._matches.append(pairs.where(F.col("new_message") | F.col("new_insert")), token)
 
     def read(self) -> DataFrame:
         """A row per message and matching insert; a message not yet loaded has one with nulls."""
-        messages = self._messages(self._events.read()).drop("sent_at")
-        return messages.join(self._matches.read(), list(POSITION), "left")
-
-    def _messages(self, events: DataFrame) -> DataFrame:
-        return events.dropna(subset="offset_no").select(*PRECEDENCE, *self._DAY)
+        matches = self._matches.read()
+        messages = self._events.read().dropna(subset="offset_no").select(*POSITION, *self._DAY)
+        waiting = messages.join(matches.select(*POSITION).distinct(), list(POSITION), "left_anti")
+        return matches.unionByName(waiting, allowMissingColumns=True)
 
 
 def monitor_commit_delays(
