@@ -49,7 +49,7 @@ _OPTIONS = {
     "database": {"help": "a JDBC URL, or a folder of Parquet tables"},
     "default": {"help": "COLLECTION[:generated|key|value], the default route", "type": route},
     "documents": {"help": "the collection's documents, in Parquet"},
-    "exactly_once": {"help": "store offsets, so that no failure doubles a row", "action": "store_true"},
+    "exactly_once": {"help": "let no failure double a row", "action": "store_true"},
     "folder": {"help": "the folder in which CSV files land"},
     "interval": {"help": "keep running, with a micro-batch every '30 seconds', say"},
     "max_files": {"help": "files per micro-batch, 0 for all", "type": int},
@@ -58,11 +58,11 @@ _OPTIONS = {
     "namespace": {"help": "DATABASE.COLLECTION"},
     "observations": {"help": "loaded observations, in Parquet"},
     "output": {"help": "the folder to write"},
-    "overrides": {"help": "TOPIC=ROUTE for topics with their own", "type": topic_route, "nargs": "+"},
+    "overrides": {"help": "TOPIC=ROUTE for exceptions", "type": topic_route, "nargs": "+"},
     "prefix": {"help": "the start of the topics' names"},
     "report_topic": {"help": "the topic that the report is exported to"},
     "snapshot": {"help": "the table's rows, in Parquet"},
-    "snapshots": {"help": "TABLE=PATH for tables that do not start empty", "type": pair, "nargs": "+"},
+    "snapshots": {"help": "TABLE=PATH of a table's first rows", "type": pair, "nargs": "+"},
     "start": {"help": "the UTC time to rewind to", "type": datetime.fromisoformat},
     "suffix": {"help": "the end of the topics' names"},
     "table": {"help": "the table's name"},
@@ -102,7 +102,7 @@ def open_broker(spark: SparkSession, address: str, options: dict[str, str]) -> B
 
 
 def open_database(spark: SparkSession, address: str, properties: Path | None) -> Database:
-    """The database at a JDBC URL or in a folder. Credentials come from a file, not from arguments."""
+    """The database at a JDBC URL or in a folder. Credentials come from the properties file."""
     if not address.startswith("jdbc:"):
         return Warehouse(spark, address)
     lines = properties.read_text().splitlines() if properties else []
@@ -111,7 +111,8 @@ def open_database(spark: SparkSession, address: str, properties: Path | None) ->
 
 
 def _parameters(function: Callable) -> dict[str, inspect.Parameter]:
-    return {name: p for name, p in inspect.signature(function).parameters.items() if name != "spark"}
+    """A command's parameters after the session."""
+    return dict(list(inspect.signature(function).parameters.items())[1:])
 
 
 def _parser() -> argparse.ArgumentParser:

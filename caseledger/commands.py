@@ -25,7 +25,6 @@ from caseledger.operators.report import rate_report
 from caseledger.sources.database import Database
 from caseledger.sources.tables import AppendTable
 from caseledger.sources.topics import Broker
-from caseledger.sources.workspace import workspace
 from caseledger.streaming import (
     capture,
     console,
@@ -39,6 +38,7 @@ from caseledger.streaming import (
 )
 from caseledger.streaming import ingest as ingests
 from caseledger.streaming.control import stop_after
+from caseledger.workspace import workspace
 
 ALL: list[Callable] = []
 
@@ -281,6 +281,19 @@ def capture_tables(
     )
 
 
+@_command
+def poll_table(
+    spark: SparkSession,
+    database: Database,
+    broker: Broker,
+    checkpoint: str,
+    table: str = WATCHED_TABLE,
+    prefix: str = CHANGE_TOPIC_PREFIX,
+) -> None:
+    """Publish how a database table, keyed by row_id, has changed since the last poll."""
+    exports.poll_table(database.read(table, split_by="row_id"), broker, checkpoint, table, prefix)
+
+
 @_command
 def replicate(
     spark: SparkSession,

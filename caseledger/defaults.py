@@ -7,6 +7,7 @@ REPORT_TABLE = "covid_new_rate"
 REPORT_TOPIC = "covid_new_rate"
 WATCHED_TABLE = "covid_data"
 CHANGE_TOPIC_PREFIX = "covid"
+WATCHED_TABLE_TOPIC = f"{CHANGE_TOPIC_PREFIX}.{WATCHED_TABLE}"
 SCHEMA_HISTORY_TOPIC = "schema-changes.postgres"
 
 # The first day that the rate report covers.

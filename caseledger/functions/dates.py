@@ -1,6 +1,6 @@
 """Dates and UTC timestamps. No result depends on the session's time zone."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def moment(value: date | datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def utc_now() -> Column:
+    """The time of this call, as a literal."""
+    return moment(datetime.now(timezone.utc).replace(tzinfo=None))
+
+
 def week_start(day: Column) -> Column:
     """The Monday of the day's week."""
     return F.trunc(day, "week")

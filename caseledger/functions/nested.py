@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 def reshape(
     value: Column, kind: T.DataType, new_name: Callable[[str, str], str | None], prefix: str = ""
 ) -> Column:
-    """Rebuild a value with each field called ``new_name(path, name)``, or dropped if that is None."""
+    """Rebuild a value with each field called ``new_name(path, name)``; None drops the field."""
     if isinstance(kind, T.ArrayType) and _holds_structs(kind):
         return F.transform(value, lambda item: reshape(item, kind.elementType, new_name, prefix))
     if not isinstance(kind, T.StructType):

@@ -2,16 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from caseledger.defaults import REPORT_TABLE, REPORT_TOPIC, SCHEMA_HISTORY_TOPIC
-from caseledger.operators.change_messages import schema_history
-from caseledger.operators.changes import ROW_KEY, diff_snapshots, is_delete
+from caseledger.defaults import (
+    CHANGE_TOPIC_PREFIX,
+    REPORT_TABLE,
+    REPORT_TOPIC,
+    SCHEMA_HISTORY_TOPIC,
+    WATCHED_TABLE,
+)
+from caseledger.files import Folder
+from caseledger.functions.dates import utc_now
+from caseledger.operators.change_messages import encode_changes, schema_history
+from caseledger.operators.changes import (
+    ROW_KEY,
+    as_images,
+    diff_snapshots,
+    is_delete,
+    route_changes,
+)
 from caseledger.operators.messages import encode_json
-from caseledger.schemas import LONG, REPORT, REPORT_FIELDS, STRING, record, types_of
+from caseledger.operators.skew import with_rank
+from caseledger.schemas import LONG, REPORT, REPORT_FIELDS, STRING, TIMESTAMP, record, types_of
 from caseledger.sources.database import Database
-from caseledger.sources.files import Folder
 from caseledger.sources.tables import REVISION, KeyedTable
 from caseledger.sources.topics import Broker
+from caseledger.workspace import materialize
 
 REPORT_CHANGE = record(row_id=LONG, op=STRING, **types_of(REPORT))
 
@@ -34,29 +50,69 @@ def export_schema_history(
     broker.publish(encode_json(schema_history(messages), topic, key=["source_table", "field"]))
 
 
-class IncrementalExport:
-    """Publishes only the report rows that changed since the last export.
+class _Outbox:
+    """The last change of every row. Changes are stored, then sent, and only then marked as sent.
 
-    Changes are stored before they are sent and marked as sent afterwards, so an export that fails
-    halfway is made good by the next one.
+    A run that fails halfway is thus made good by the next one.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._state = KeyedTable(spark, f"{path}/rows", REPORT_CHANGE, ROW_KEY)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.changes = KeyedTable(spark, f"{path}/changes", schema, ROW_KEY)
         self._sent = Folder(spark, f"{path}/sent")
 
+    def unsent(self) -> DataFrame:
+        last_sent = max(map(int, self._sent.names()), default=0)
+        return self.changes.read().where(F.col(REVISION) > last_sent).drop(REVISION)
+
+    def mark_sent(self) -> None:
+        (self._sent / str(self.changes.revision)).create()
+
+
+class IncrementalExport:
+    """Publishes only the report rows that changed since the last export."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._outbox = _Outbox(spark, path, REPORT_CHANGE)
+
     def assume_exported(self, report: DataFrame) -> None:
         """Start from a report that consumers already hold, unless there has been an export."""
-        if self._state.revision == 0:
-            (self._sent / "1").create()
-            self._state.initialize(report.withColumn("op", F.lit("c")))
+        if self._outbox.changes.revision == 0:
+            self._outbox.changes.merge(report.withColumn("op", F.lit("c")))
+            self._outbox.mark_sent()
 
     def export(self, report: DataFrame, broker: Broker, topic: str = REPORT_TOPIC) -> None:
         """Publish inserts and updates with their new values and deletes with their old ones."""
-        exported = self._state.read().where(~is_delete()).select(*ROW_KEY, *REPORT_FIELDS)
+        stored = self._outbox.changes
+        exported = stored.read().where(~is_delete()).select(*ROW_KEY, *REPORT_FIELDS)
         changes = diff_snapshots(exported, report).withColumn("row", F.coalesce("after", "before"))
-        self._state.merge(changes.select(*ROW_KEY, "op", "row.*"))
-        last_sent = max(map(int, self._sent.names()), default=0)
-        unsent = self._state.read().where(F.col(REVISION) > last_sent).drop(REVISION)
-        broker.publish(encode_json(unsent, topic, key=ROW_KEY))
-        (self._sent / str(self._state.revision)).create()
+        stored.merge(changes.select(*ROW_KEY, "op", "row.*"))
+        broker.publish(encode_json(self._outbox.unsent(), topic, key=ROW_KEY))
+        self._outbox.mark_sent()
+
+
+def poll_table(
+    rows: DataFrame,
+    broker: Broker,
+    state_folder: str,
+    table: str = WATCHED_TABLE,
+    prefix: str | None = CHANGE_TOPIC_PREFIX,
+) -> None:
+    """Publish how a table's ``rows`` differ from the last poll, as a keyed change topic.
+
+    This captures changes where there is no access to the database's log, though it cannot see the
+    states between two polls. ``seq`` counts on from poll to poll, within one by ``row_id``.
+    """
+    image = as_images(rows, ROW_KEY, "image").schema["image"].dataType
+    change = record(row_id=LONG, seq=LONG, op=STRING, ts=TIMESTAMP, before=image, after=image)
+    outbox = _Outbox(rows.sparkSession, state_folder, change)
+    known = outbox.changes.read()
+    last_seq = known.agg(F.max("seq")).first()[0] or 0
+    # Stored first, so that a table which is being written to is read only once.
+    differences = materialize(
+        diff_snapshots(known.where(~is_delete()).select("row_id", "after.*"), rows), "differences"
+    )
+    numbered = with_rank(differences, "row_id", "seq")
+    outbox.changes.merge(numbered.withColumns({"seq": F.col("seq") + last_seq, "ts": utc_now()}))
+    unsent = outbox.unsent().withColumn("source_table", F.lit(table))
+    broker.publish(encode_changes(route_changes(unsent, prefix)))
+    outbox.mark_sent()

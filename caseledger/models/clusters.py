@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caseledger.models.linear import distance
 from caseledger.models.profiles import FEATURES
 from caseledger.operators.skew import slice_number
-from caseledger.sources.workspace import materialize
+from caseledger.workspace import materialize
 
 Centres = list[list[float]]
 
@@ -65,7 +65,7 @@ def _nearest(centres: Centres) -> Column:
 def _means(
     profiles: DataFrame, cluster: Column, misfit: Column | None = None
 ) -> tuple[Centres, list[float] | None]:
-    """The means of the clusters that have members, and the worst-fitting profile, if one misfits."""
+    """The means of the clusters that have members, and the profile that fits worst, if any."""
     point = F.struct(F.lit(0.0) if misfit is None else misfit, F.array(*FEATURES))
     # Dropping the last digits keeps the order of summation from showing in the result.
     mean = F.array(*(F.round(F.avg(name), 12) for name in FEATURES))

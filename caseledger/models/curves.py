@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from caseledger.operators.series import current_days
 from caseledger.operators.vaccination import vaccination_days
-from caseledger.schemas import DOUBLE, record, types_of
+from caseledger.schemas import DOUBLE, LONG, STRING, record, types_of
 
 CURVE_ORIGIN = date(2021, 1, 1)
 MAX_PLATEAU = 150.0
@@ -82,7 +82,7 @@ def vaccination_curves(observations: DataFrame, min_points: int = 20) -> DataFra
 
     ``t`` counts days from :data:`CURVE_ORIGIN`.
     """
-    rate = F.col("vaccination_rate")
+    rate, results = F.col("vaccination_rate"), ("plateau", "pace", "midpoint", "rmse")
     points = (
         vaccination_days(observations)
         .where((rate > 0) & (rate <= MAX_PLATEAU))
@@ -91,13 +91,13 @@ def vaccination_curves(observations: DataFrame, min_points: int = 20) -> DataFra
 
     def fit(series: pa.Table) -> pa.Table:
         series = series.sort_by("t")
-        found = [np.nan] * 4
+        found = [np.nan] * len(results)
         if len(series) >= min_points:
             found = _fit_logistic(series["t"].to_numpy(), series["vaccination_rate"].to_numpy())
         row = {"location": series["location"][0].as_py(), "points": len(series)}
-        return pa.Table.from_pylist([row | dict(zip(("plateau", "pace", "midpoint", "rmse"), found))])
+        return pa.Table.from_pylist([row | dict(zip(results, found))])
 
-    schema = "location string, points long, plateau double, pace double, midpoint double, rmse double"
+    schema = record(location=STRING, points=LONG, **dict.fromkeys(results, DOUBLE))
     return points.groupBy("location").applyInArrow(fit, schema).where(F.col("points") >= min_points)
 
 

@@ -9,13 +9,12 @@ from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseledger.functions.dates import week_start
 from caseledger.models.linear import clamp, dot, total
-from caseledger.operators.series import current_days
-from caseledger.sources.workspace import materialize
+from caseledger.operators.series import by_date, by_week, current_days
+from caseledger.workspace import materialize
 
 DEFAULT_SPLIT = date(2021, 7, 5)
 
@@ -65,14 +64,11 @@ def weekly_examples(observations: DataFrame) -> DataFrame:
     ``<series>_growth_<n>`` its change into the week ``n`` weeks back; 0 is the week itself.
     """
     weeks = (
-        current_days(observations, list(_SERIES.values()))
-        .dropna()
-        .repartition("location")
-        .groupBy("location", week_start(F.col("date")).alias("week_start"))
+        by_week(current_days(observations, list(_SERIES.values())).dropna())
         .agg(*(F.sort_array(F.collect_list(daily)).alias(daily) for daily in _SERIES.values()))
         .where(F.size("new_cases") == 7)
     )
-    in_order = Window.partitionBy("location").orderBy("week_start")
+    in_order = by_date("week_start")
     columns = [F.datediff("week_start", F.lag("week_start", 3).over(in_order)).alias("span")]
     for name, daily in _SERIES.items():
         days = [F.col(daily)[index] for index in range(7)]

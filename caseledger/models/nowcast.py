@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caseledger.functions.numbers import is_finite, or_zero
 from caseledger.models.linear import clamp
 from caseledger.operators.series import by_date, calendar_span, located
-from caseledger.sources.workspace import materialize
+from caseledger.workspace import materialize
 
 # A location that stays silent for longer than this is taken to have stopped reporting.
 _MAX_SILENCE = 7
@@ -31,7 +31,8 @@ def nowcast(
     in, which is today while the feed is live. Negative counts are corrections and stay as they are.
     """
     loaded_on = F.col("loaded_at").cast("date")
-    loads = located(observations).where(is_finite(F.col("new_cases")) & (loaded_on >= F.col("date")))
+    plausible = is_finite(F.col("new_cases")) & (loaded_on >= F.col("date"))
+    loads = located(observations).where(plausible)
     if as_of is None:
         arrivals = loads.groupBy("date").agg(F.min(loaded_on).alias("first_loaded"))
         as_of = arrivals.agg(F.max_by("first_loaded", "date")).first()[0]
@@ -124,7 +125,7 @@ def _ratios(settled: DataFrame, horizon: int, coverage: float) -> DataFrame:
 def _pending_days(recent: DataFrame, today: Column) -> DataFrame:
     """Recent days, and the missing ones that follow them before today, each with its ``basis``."""
     missing = F.datediff(F.coalesce(F.lead("date").over(by_date()), today), "date") - 1
-    is_reported = F.col("silence") == 0
+    is_reported, age = F.col("silence") == 0, F.datediff(today, "date")
     return (
         recent.withColumn("missing", clamp(missing, 0, _MAX_SILENCE).cast("int"))
         .withColumn("silence", F.explode(F.sequence(F.lit(0), "missing")))
@@ -132,7 +133,7 @@ def _pending_days(recent: DataFrame, today: Column) -> DataFrame:
             "location",
             F.date_add("date", "silence").alias("date"),
             F.when(is_reported, "reported").otherwise("awaited").alias("status"),
-            F.when(is_reported, F.datediff(today, "date")).otherwise(F.col("silence")).alias("elapsed"),
+            F.when(is_reported, age).otherwise(F.col("silence")).alias("elapsed"),
             F.when(is_reported, F.col("reported")).alias("reported"),
             F.when(is_reported, F.col("reported")).otherwise(F.col("level")).alias("basis"),
         )

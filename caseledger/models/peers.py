@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from caseledger.models.linear import clamp, distance, total
 from caseledger.models.profiles import FEATURES
 from caseledger.operators import skew
-from caseledger.sources.workspace import materialize
+from caseledger.workspace import materialize
 
 _CELL = [f"cell_{name}" for name in FEATURES]
 _FINEST_LEVEL = -30
@@ -60,7 +60,8 @@ def _with_radius(candidates: DataFrame, wanted: int) -> DataFrame:
     # Small inputs use only every few cuts, so that each slice has enough points to look at.
     stride = 1 + 4 * reach * slices // max(size, 1)
     slice_no = skew.slice_number(F.col("position"), sorted(set((cuts or [])[stride - 1 :: stride])))
-    along_curve = Window.partitionBy(slice_no).orderBy("position", *FEATURES).rowsBetween(-reach, reach)
+    in_slice = Window.partitionBy(slice_no).orderBy("position", *FEATURES)
+    along_curve = in_slice.rowsBetween(-reach, reach)
     distances = F.sort_array(F.transform("nearby", _distance_to))
     # With too few points in sight, the radius is one that no standardised profiles can exceed.
     radius = F.coalesce(F.get(distances, wanted - 1), F.lit(2.0**33))

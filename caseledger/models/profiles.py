@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from caseledger.functions.numbers import finite
 from caseledger.models.linear import standardise
-from caseledger.sources.workspace import materialize
+from caseledger.workspace import materialize
 
 FEATURES = ("median_age", "aged_65_older", "gdp_per_capita", "life_expectancy")
 
 
 def location_profiles(observations: DataFrame) -> DataFrame:
-    """Each location's standardised :data:`FEATURES`, from its last observation that has them all."""
+    """Each location's standardised :data:`FEATURES`, from its last observation that has all."""
     complete = observations.select(
         "obs_id", "location", *(finite(F.col(name)).alias(name) for name in FEATURES)
     ).dropna()

@@ -11,7 +11,7 @@ from caseledger.functions.numbers import finite, or_zero
 from caseledger.models.linear import Moments, clamp, dot, standardise, total
 from caseledger.operators import report
 from caseledger.operators.series import current_days
-from caseledger.sources.workspace import materialize
+from caseledger.workspace import materialize
 
 MORTALITY_FEATURES = (
     "aged_65_older",

@@ -101,8 +101,9 @@ def tables_as_of(
     )
     change = F.get("deciding", "day_no")
     untouched = change.isNull()
+    exists = F.when(untouched, F.col("original").isNotNull()).otherwise(~change["deleted"])
     return (
-        per_day.where(F.when(untouched, F.col("original").isNotNull()).otherwise(~change["deleted"]))
+        per_day.where(exists)
         .withColumn("row", F.when(untouched, F.col("original")).otherwise(change["after"]))
         .select("as_of", *keys, "row.*", change["seq"].alias("last_seq"))
     )
@@ -142,14 +143,14 @@ def reconcile(
 
 
 def changed_fields(changes: DataFrame) -> DataFrame:
-    """Per table, month and field: how many updates changed, filled or cleared it, on how many rows."""
+    """Per table, month and field: the updates that changed, filled or cleared it, and its rows."""
     before, after = F.col("before"), F.col("after")
     fields = image_fields(changes)
     edits = [
-        F.when(
-            _differs("before", "after", field),
-            F.when(before[field].isNull(), "filled").when(after[field].isNull(), "cleared").otherwise(""),
-        )
+        F.when(before[field].eqNullSafe(after[field]), None)
+        .when(before[field].isNull(), "filled")
+        .when(after[field].isNull(), "cleared")
+        .otherwise("revised")
         for field in fields
     ]
     updates = changes.where((F.col("op") == "u") & before.isNotNull() & after.isNotNull()).select(

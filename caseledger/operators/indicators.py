@@ -6,10 +6,10 @@ All take loaded observations and use the last-loaded one of each location and da
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseledger.functions.dates import month_start, week_start
+from caseledger.functions.dates import month_start
 from caseledger.functions.numbers import from_parts, or_zero, percent, positive, reversible_parts
 from caseledger.operators import report
-from caseledger.operators.series import by_date, calendar_span, current_days
+from caseledger.operators.series import by_date, by_week, calendar_span, current_days
 
 _COUNTS = ("new_cases", "new_deaths")
 
@@ -20,10 +20,12 @@ def _month() -> Column:
 
 def latest_rates(observations: DataFrame) -> DataFrame:
     """Each location's most recent known mortality and vaccination rate, with the day of each."""
+    rates = {"mortality": report.mortality_rate(), "vaccination": report.vaccination_rate()}
     known = []
-    for name, rate in (("mortality", report.mortality_rate()), ("vaccination", report.vaccination_rate())):
+    for name, rate in rates.items():
         known_on = F.when(rate.isNotNull(), F.col("date"))
-        known += [F.max(known_on).alias(f"{name}_date"), F.max_by(rate, known_on).alias(f"{name}_rate")]
+        known.append(F.max(known_on).alias(f"{name}_date"))
+        known.append(F.max_by(rate, known_on).alias(f"{name}_rate"))
     days = current_days(observations, report.RATE_INPUTS)
     return days.groupBy("location").agg(F.max("date").alias("last_date"), *known)
 
@@ -69,17 +71,16 @@ def weekly_indicators(observations: DataFrame) -> DataFrame:
     tested_cases = F.sum(F.when(tests.isNotNull(), cases))
     tests_with_cases = F.sum(F.when(cases.isNotNull(), tests))
     days = current_days(observations, [*_COUNTS, "new_tests", "hosp_patients", "icu_patients"])
-    # One shuffle by location serves both the weekly sums and the comparison between weeks.
-    weeks = days.repartition("location").groupBy("location", week_start(F.col("date")).alias("week_start"))
     week_before = calendar_span(-7, -7, "week_start")
-    return weeks.agg(
+    weeks = by_week(days).agg(
         F.count("*").cast("int").alias("days"),
         F.sum(cases).alias("cases"),
         F.sum("new_deaths").alias("deaths"),
         F.max("hosp_patients").alias("peak_hospital"),
         F.max("icu_patients").alias("peak_icu"),
         percent(tested_cases, positive(tests_with_cases)).alias("positivity"),
-    ).select(
+    )
+    return weeks.select(
         "location",
         "week_start",
         "days",
@@ -100,16 +101,22 @@ def monthly_rollup(observations: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("days"), *(or_zero(F.sum(name)).alias(name) for name in _COUNTS))
     )
     groups = ["month", "continent", "location"]
-    level = F.when(F.grouping("continent") == 1, "all").when(F.grouping("location") == 1, "continent")
+    level = (
+        F.when(F.grouping("continent") == 1, "all")
+        .when(F.grouping("location") == 1, "continent")
+        .otherwise("location")
+    )
     totals = finest.groupingSets([groups, groups[:2], groups[:1]], *groups).agg(
-        level.otherwise("location").alias("level"),
+        level.alias("level"),
         F.count_distinct("location").alias("locations"),
         F.sum("days").alias("days"),
         F.sum("new_cases").alias("cases"),
         F.sum("new_deaths").alias("deaths"),
     )
     fatality = percent(F.col("deaths"), F.col("cases")).alias("deaths_per_100_cases")
-    return totals.select("month", "level", *groups[1:], "locations", "days", "cases", "deaths", fatality)
+    return totals.select(
+        "month", "level", "continent", "location", "locations", "days", "cases", "deaths", fatality
+    )
 
 
 def continent_daily_rates(observations: DataFrame) -> DataFrame:
@@ -162,13 +169,16 @@ def top_mortality(observations: DataFrame, top: int = 10, min_cases: float = 100
             F.max("date").alias("date"),
             F.max_by(report.mortality_rate(), "date").alias("mortality_rate"),
         )
-        .select("month", F.row_number().over(ranking).alias("rank_no"), "location", "date", "mortality_rate")
+        .withColumn("rank_no", F.row_number().over(ranking))
+        .select("month", "rank_no", "location", "date", "mortality_rate")
         # Spark also applies this limit before the shuffle, so no task ranks a whole month.
         .where(F.col("rank_no") <= top)
     )
 
 
-def outbreak_waves(observations: DataFrame, one_case_per: int = 1000, min_days: int = 7) -> DataFrame:
+def outbreak_waves(
+    observations: DataFrame, one_case_per: int = 1000, min_days: int = 7
+) -> DataFrame:
     """Unbroken runs of days whose past week had at least one case per so many people."""
     week_cases, population = F.col("week_cases"), F.col("population")
     # Date minus rank is the same for all days of an unbroken run.

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ def flatten(rows: DataFrame, column: str) -> DataFrame:
 
 def header_map(headers: dict[str, Column]) -> Column:
     """The ``headers`` column of a message, with every value as text."""
-    pairs = [part for name, value in headers.items() for part in (F.lit(name), value.cast("string"))]
+    pairs = chain(*((F.lit(name), value.cast("string")) for name, value in headers.items()))
     return F.create_map(*pairs).cast("map<string, string>").alias("headers")
 
 

@@ -7,15 +7,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseledger.functions.dates import month_start
 from caseledger.functions.evaluation import evaluated_once
-from caseledger.functions.numbers import finite, median_of_sorted
+from caseledger.functions.numbers import finite, median_of_sorted, positive
 from caseledger.operators.series import by_date, calendar_span, current_days, located
 from caseledger.operators.skew import salted_lookup
 from caseledger.schemas import MEASURES, OBSERVATION_FIELDS, STRING
-from caseledger.sources.workspace import materialize
+from caseledger.workspace import materialize
 
 CUMULATIVE_MEASURES = ("cases", "deaths", "tests", "vaccinations")
 
+# The endings of the measures that restate a count per so many people.
+PER_PEOPLE = {"_per_hundred": 100, "_per_thousand": 1_000, "_per_million": 1_000_000}
+
 
 def measure_profile(observations: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Per year and measure: how often it is null, non-finite or negative, and its finite range."""
@@ -115,7 +119,8 @@ def audit_cumulative_totals(
         )
 
     step = F.col("step")
-    disagrees = (F.datediff("date", "previous_date") == 1) & (F.abs(F.col("daily") - step) > tolerance)
+    is_next_day = F.datediff("date", "previous_date") == 1
+    disagrees = is_next_day & (F.abs(F.col("daily") - step) > tolerance)
     fields = [f"{kind}_{measure}" for measure in measures for kind in ("total", "new")]
     return (
         current_days(observations, fields)
@@ -126,6 +131,45 @@ def audit_cumulative_totals(
     )
 
 
+def audit_per_capita(observations: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per-capita figures that their own row's count and population do not bear out.
+
+    Figures are published to two decimals, so beyond the relative tolerance 0.01 is allowed.
+    """
+    population = positive(finite(F.col("population")))
+    checks = [
+        F.struct(
+            F.lit(measure).alias("measure"),
+            finite(F.col(measure)).alias("reported"),
+            (finite(F.col(measure.removesuffix(ending))) / population * people).alias("expected"),
+        )
+        for measure in MEASURES
+        for ending, people in PER_PEOPLE.items()
+        if measure.endswith(ending) and measure.removesuffix(ending) in MEASURES
+    ]
+    expected = F.col("expected")
+    return observations.select("obs_id", "location", "date", F.inline(F.array(*checks))).where(
+        F.abs(F.col("reported") - expected) > F.abs(expected) * tolerance + 0.01
+    )
+
+
+def reporting_delays(observations: DataFrame, on_time_days: int = 1) -> DataFrame:
+    """Per location and month, how many days after their date the days were first loaded."""
+    delay = F.col("delay")
+    return (
+        located(observations)
+        .groupBy("location", "date")
+        .agg(F.datediff(F.min("loaded_at").cast("date"), "date").alias("delay"))
+        .groupBy("location", month_start(F.col("date")).alias("month"))
+        .agg(
+            F.count("*").alias("days"),
+            F.count_if(delay > on_time_days).alias("late_days"),
+            F.median(delay).alias("median_delay"),
+            F.max(delay).alias("longest_delay"),
+        )
+    )
+
+
 def _folded(names: pd.Series) -> pd.Series:
     return names.map(lambda name: unicodedata.normalize("NFC", name.strip(" ").lower()))
 

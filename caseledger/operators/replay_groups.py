@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseledger.operators import skew
 from caseledger.operators.changes import TABLE_ROW_KEY
-from caseledger.sources.workspace import materialize
+from caseledger.workspace import materialize
 
 _LINKS_IN_MEMORY = 2_000_000
 

@@ -7,9 +7,10 @@ operators on ``days`` can window by location however skewed the loads were.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from caseledger.functions.dates import week_start
 from caseledger.functions.numbers import finite
 from caseledger.schemas import MEASURES
 
@@ -30,6 +31,12 @@ def located(observations: DataFrame) -> DataFrame:
     return observations.where(F.col("location").isNotNull() & F.col("date").isNotNull())
 
 
+def by_week(days: DataFrame) -> GroupedData:
+    """Days grouped by location and ``week_start``. The shuffle also serves windows over weeks."""
+    week = week_start(F.col("date")).alias("week_start")
+    return days.repartition("location").groupBy("location", week)
+
+
 def by_date(column: str = "date") -> WindowSpec:
     """A location's rows in order of a date column."""
     return Window.partitionBy("location").orderBy(F.unix_date(column))

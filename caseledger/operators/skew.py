@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from caseledger.functions.numbers import or_zero
-from caseledger.sources.workspace import materialize
+from caseledger.workspace import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
@@ -38,6 +39,11 @@ def salted_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Measure rows, uncompressed, and tell whether every executor may be sent a copy."""
+    return rows.agg(or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0] <= limit
+
+
 def sized_lookup(
     rows: DataFrame,
     facts: DataFrame,
@@ -47,8 +53,7 @@ def sized_lookup(
 ) -> DataFrame:
     """Like :func:`salted_lookup`, but without shuffling ``rows`` if the facts measure small."""
     facts = materialize(facts, "lookup")
-    size = facts.agg(or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
-    if size <= limit:
+    if fits_broadcast(facts, limit):
         return rows.join(F.broadcast(facts), list(keys))
     # Repetitive facts compress so well that Spark could mistake their files for a small table.
     return salted_lookup(rows, facts.hint("merge"), keys, spread_by)
@@ -82,6 +87,16 @@ def slice_number(value: Column, cuts: Sequence[int]) -> Column:
     return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
+def with_rank(rows: DataFrame, order: str, name: str) -> DataFrame:
+    """Number all rows from 1 by an integer column that does not repeat, in parallel slices."""
+    cuts = sorted(set(rows.agg(quantile_cuts(order, fan_out(rows))).first()[0] or []))
+    sliced = rows.withColumn("_slice", slice_number(F.col(order), cuts))
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    rows_before = [0, *accumulate(sizes.get(number, 0) for number in range(len(cuts)))]
+    within = F.row_number().over(Window.partitionBy("_slice").orderBy(order)).cast("long")
+    return sliced.withColumn(name, F.get(F.lit(rows_before), "_slice") + within).drop("_slice")
+
+
 @dataclass(frozen=True)
 class Scan:
     """A window function that can be computed in slices of a key and then stitched together.
@@ -162,7 +177,7 @@ def with_scans(rows: DataFrame, keys: Sequence[str], order: str, **scans: Scan)
         *(scan.summarise(scan.value, F.col(order)).alias(name) for name, scan in scans.items())
     )
     across = Window.partitionBy(*keys).orderBy("_slice")
-    carried = F.struct(*(scan.over(F.col(name), across).alias(name) for name, scan in scans.items()))
+    carried = F.struct([scan.over(F.col(name), across).alias(name) for name, scan in scans.items()])
     joined = own.join(summaries.select(*slice_keys, carried.alias("_carried")), slice_keys, "left")
     stitched = {
         name: scan.stitch(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()

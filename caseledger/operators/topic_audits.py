@@ -46,7 +46,8 @@ def field_profile(messages: DataFrame) -> DataFrame:
     member = F.col("member")
     return (
         messages.withColumn("member", F.explode(members(F.col("value"))))
-        .groupBy("topic", member_name(member).alias("field"), member_type(member).alias("json_type"))
+        .withColumns({"field": member_name(member), "json_type": member_type(member)})
+        .groupBy("topic", "field", "json_type")
         .agg(
             F.count("*").alias("messages"),
             F.min("sent_at").alias("first_sent"),

@@ -6,8 +6,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseledger.defaults import CHANGE_TOPIC_PREFIX, SCHEMA_HISTORY_TOPIC, WATCHED_TABLE
-from caseledger.jobs.exports import export_schema_history
+from caseledger.defaults import (
+    CHANGE_TOPIC_PREFIX,
+    SCHEMA_HISTORY_TOPIC,
+    WATCHED_TABLE,
+    WATCHED_TABLE_TOPIC,
+)
+from caseledger.jobs.exports import export_schema_history, poll_table
 from caseledger.operators import change_history, changes
 from caseledger.operators.change_messages import decode_changes
 from caseledger.operators.keyed import latest_per_key
@@ -16,9 +21,9 @@ from caseledger.operators.replay_groups import replay_groups
 from caseledger.plans.sandbox import Sandbox
 from caseledger.schemas import BOOLEAN, DATE, LONG, ROW_CHANGE, STRING, TIMESTAMP, record, types_of
 from caseledger.sources.dataset import load, offset_ordered_deliveries, stream, unordered_deliveries
-from caseledger.sources.workspace import materialize
 from caseledger.streaming import capture, evolving_replicas, replicas, totals
 from caseledger.streaming.control import drain, write_folder
+from caseledger.workspace import materialize
 
 _CHANGE_KEY = record(row_id=LONG)
 
@@ -38,11 +43,21 @@ def capture_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     for log in unordered_deliveries(spark, data_dir, "row_changes"):
         drain(capture.capture_tables(log, snapshots, box.broker, box.checkpoint))
     change = types_of(ROW_CHANGE, ["seq", "op", "ts", "before", "after"])
-    messages = box.broker.read(f"{CHANGE_TOPIC_PREFIX}.{WATCHED_TABLE}")
+    messages = box.broker.read(WATCHED_TABLE_TOPIC)
     events = decode_json(messages, record(is_snapshot=BOOLEAN, **change), ["topic"], _CHANGE_KEY)
     return changes.flat_images(events.select("topic", "is_snapshot", "row_id", *change))
 
 
+def poll_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture the watched table without its log, by polling each snapshot; return the topic."""
+    box = Sandbox(spark, "poll")
+    for snapshot in ("snapshot_old", "snapshot_new"):
+        poll_table(load(spark, data_dir, snapshot), box.broker, box.output)
+    change = record(**types_of(ROW_CHANGE, ["seq", "op", "before", "after"]))
+    events = decode_json(box.broker.read(WATCHED_TABLE_TOPIC), change, key_schema=_CHANGE_KEY)
+    return changes.flat_images(events)
+
+
 def route_changes(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = (WATCHED_TABLE, "covid_archive")
 ) -> DataFrame:
@@ -172,14 +187,13 @@ def changed_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cache_invalidations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish which report pages went stale in which hour; return the notice that stands for each."""
+    """Publish which report pages went stale in which hour; return the notices that stand."""
     box = Sandbox(spark, "invalidations")
     log = _watched(stream(spark, data_dir, "row_changes"))
     drain(capture.publish_invalidations(log, box.broker, box.checkpoint))
     page_hour = {"location": STRING, "month": DATE, "hour_start": TIMESTAMP}
-    notices = decode_json(
-        box.broker.read(capture.INVALIDATION_TOPIC), record(**page_hour, changes=LONG, last_seq=LONG)
-    )
+    notice = record(**page_hour, changes=LONG, last_seq=LONG)
+    notices = decode_json(box.broker.read(capture.INVALIDATION_TOPIC), notice)
     return latest_per_key(notices, list(page_hour), ["changes"])
 
 

@@ -51,10 +51,19 @@ FULL JOIN (SELECT row_id, {_IMAGE} AS after FROM snapshot_new) USING (row_id)
 WHERE before IS DISTINCT FROM after
 """
 
+POLL_TABLE_CHANGES = f"""
+SELECT row_id, row_number() OVER (ORDER BY poll, row_id) AS seq, * EXCLUDE (row_id, poll)
+FROM (SELECT 2 AS poll, * FROM ({DIFF_SNAPSHOTS})
+      UNION ALL BY NAME
+      SELECT 1 AS poll, row_id, 'c' AS op, false AS has_before, true AS has_after,
+             {each("{0} AS after_{0}", ROW_FIELDS)}
+      FROM snapshot_old)
+"""
+
 DECODE_CHANGE_MESSAGES = f"""
 WITH {ENVELOPES}
 SELECT topic, partition_no, offset_no, status,
-       {each("CASE WHEN status = 'ok' THEN {0} END AS {0}", ("row_id", "source_table", "op", "seq"))},
+       {each("if(status = 'ok', {0}, NULL) AS {0}", ("row_id", "source_table", "op", "seq"))},
        CASE WHEN status = 'ok' THEN epoch_ms({json_integer("doc", "ts_ms")}) END AS ts,
        {feed_image("before")} AS before, {feed_image("after")} AS after
 FROM envelopes
@@ -106,7 +115,8 @@ FROM watched WINDOW log AS (PARTITION BY row_id ORDER BY seq NULLS FIRST) QUALIF
 
 TABLE_AS_OF = f"""
 WITH {_EVENTS}, dated AS (
-    SELECT *, unnest([DATE '2021-08-01', DATE '2022-01-01', DATE '2024-01-01']) AS as_of FROM watched
+    SELECT *, unnest([DATE '2021-08-01', DATE '2022-01-01', DATE '2024-01-01']) AS as_of
+    FROM watched
 )
 SELECT as_of, row_id, {ROW_COLUMNS}, seq AS last_seq
 FROM dated WHERE seq IS NULL OR ts < as_of
@@ -117,7 +127,8 @@ QUALIFY row_number() OVER (PARTITION BY as_of, row_id ORDER BY seq DESC NULLS LA
 _DIFFERING = each("CASE WHEN ours.{0} IS DISTINCT FROM theirs.{0} THEN '{0}' END", ROW_FIELDS)
 RECONCILE_REPLICA = f"""
 WITH {_EVENTS}, compared AS (
-    SELECT coalesce(ours.row_id, theirs.row_id) AS row_id, concat_ws(',', {_DIFFERING}) AS differing,
+    SELECT coalesce(ours.row_id, theirs.row_id) AS row_id,
+           concat_ws(',', {_DIFFERING}) AS differing,
            CASE WHEN ours.row_id IS NULL THEN 'missing' WHEN theirs.row_id IS NULL THEN 'extra'
                 WHEN differing <> '' THEN 'different' END AS finding
     FROM replica AS ours FULL JOIN snapshot_new AS theirs ON ours.row_id = theirs.row_id

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.defaults import CHANGE_TOPIC_PREFIX, WATCHED_TABLE
+from caseledger.defaults import WATCHED_TABLE_TOPIC
 from caseledger.jobs.report_stores import store_report_documents
 from caseledger.operators import documents
 from caseledger.operators.changes import surviving
@@ -17,9 +17,9 @@ from caseledger.schemas import DOCUMENT, DOCUMENT_CHANGE, record, types_of
 from caseledger.sources.dataset import load, stream, unordered_deliveries
 from caseledger.sources.tables import REVISION
 from caseledger.sources.topics import RecordedTopics
-from caseledger.sources.workspace import materialize
 from caseledger.streaming import capture, document_sinks
 from caseledger.streaming.control import drain, write_folder
+from caseledger.workspace import materialize
 
 # The topic whose messages each add a document, and the one whose messages address theirs by id.
 APPENDING_TOPIC = "sourceA"
@@ -44,9 +44,12 @@ def sink_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = [APPENDING_TOPIC, KEYED_TOPIC]
     default, overrides = Route("sink"), {KEYED_TOPIC: Route(KEYED_TOPIC, IdStrategy.FROM_VALUE)}
     for messages in unordered_deliveries(spark, data_dir, "doc_messages"):
-        drain(document_sinks.sink_documents(messages, store, box.checkpoint, topics, default, overrides))
+        job = (messages, store, box.checkpoint)
+        drain(document_sinks.sink_documents(*job, topics, default, overrides))
     collections = (
-        store.collection(name).read().select("seq", F.lit(name).alias("collection"), "doc_id", "value.*")
+        store.collection(name)
+        .read()
+        .select("seq", F.lit(name).alias("collection"), "doc_id", "value.*")
         for name in (default.collection, KEYED_TOPIC)
     )
     return reduce(DataFrame.union, collections).withColumnRenamed("_id", "value_id")
@@ -113,17 +116,18 @@ def upsert_documents_with_deletes(spark: SparkSession, data_dir: str) -> DataFra
     collection = document_sinks.live_collection(spark, box.output)
     stored = load(spark, data_dir, "stored_docs")
     for messages in unordered_deliveries(spark, data_dir, "doc_messages"):
-        drain(document_sinks.maintain_collection(_keyed(messages), stored, collection, box.checkpoint))
+        keyed = _keyed(messages)
+        drain(document_sinks.maintain_collection(keyed, stored, collection, box.checkpoint))
     return surviving(collection.read())
 
 
 def sync_collection_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched table as a collection, mirrored straight from its JSON change messages."""
-    box, topic = Sandbox(spark, "mirror"), f"{CHANGE_TOPIC_PREFIX}.{WATCHED_TABLE}"
+    box = Sandbox(spark, "mirror")
     collection = document_sinks.mirror_collection(spark, box.output)
     for messages in unordered_deliveries(spark, data_dir, "change_messages"):
         source = RecordedTopics(messages)
-        drain(document_sinks.mirror_table(source, collection, box.checkpoint, topic))
+        drain(document_sinks.mirror_table(source, collection, box.checkpoint, WATCHED_TABLE_TOPIC))
     return surviving(collection.read()).drop(*POSITION)
 
 

@@ -10,7 +10,7 @@ from caseledger.models.profiles import location_profiles
 from caseledger.operators import sketches
 from caseledger.operators.report import since
 from caseledger.sources.dataset import load
-from caseledger.sources.workspace import materialize
+from caseledger.workspace import materialize
 
 
 def approx_distinct_location_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from caseledger.plans.shared_sql import DAYS
 
 SMOOTHED_CASE_TREND = f"""
 WITH RECURSIVE {DAYS}, reports AS MATERIALIZED (
-    SELECT location, date, new_cases, row_number() OVER (PARTITION BY location ORDER BY date) AS step
+    SELECT location, date, new_cases,
+           row_number() OVER (PARTITION BY location ORDER BY date) AS step
     FROM days WHERE new_cases IS NOT NULL
 ), smoothed AS (
     SELECT *, new_cases AS level, 0::DOUBLE AS trend FROM reports WHERE step = 1

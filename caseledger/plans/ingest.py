@@ -6,19 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger.defaults import OBSERVATION_TOPIC
+from caseledger.files import Folder
 from caseledger.functions.numbers import or_zero
 from caseledger.jobs.end_to_end import run_all_stages
-from caseledger.operators import skew
 from caseledger.operators.messages import decode_json, inspect_messages
+from caseledger.operators.skew import with_rank
 from caseledger.plans.sandbox import Sandbox
 from caseledger.schemas import OBSERVATION, REPORT, observation_record
 from caseledger.sources.dataset import load, table_bytes
-from caseledger.sources.files import Folder
 from caseledger.sources.landing import restore_files
 from caseledger.sources.tables import AppendTable
 from caseledger.streaming import ingest as jobs
 from caseledger.streaming.console import topic_transcript
 from caseledger.streaming.control import drain
+from caseledger.workspace import materialize
 
 # A backlog of up to this many files goes one file at a time; a longer one in this many batches.
 _BACKLOG_BATCHES = 32
@@ -71,15 +72,9 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _middle_file_id(lines: DataFrame) -> int | None:
     """The greatest id in the lower half of the files, that half being the larger if they differ."""
-    files = lines.select("file_id").distinct().withColumn("folder", F.lit(0))
-    ranked = skew.with_scans(
-        files,
-        ["folder"],
-        "file_id",
-        earlier=skew.sum_before(F.lit(1)),
-        files=skew.sum_of_key(F.lit(1)),
-    )
-    return ranked.where(F.col("earlier") * 2 < F.col("files")).agg(F.max("file_id")).first()[0]
+    files = materialize(lines.select("file_id").distinct(), "file-ids")
+    lower_half = with_rank(files, "file_id", "rank").where(F.col("rank") * 2 <= files.count() + 1)
+    return lower_half.agg(F.max("file_id")).first()[0]
 
 
 def ingest_with_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +98,8 @@ def ingest_with_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     """Publish the lines that fit the schema and return the quarantined ones with their reasons."""
     box = Sandbox(spark, "line-quarantine")
     quarantine = AppendTable(spark, box.output)
-    jobs.publish_valid_lines(load(spark, data_dir, "lake_lines"), box.broker, quarantine, "recorded")
+    lines = load(spark, data_dir, "lake_lines")
+    jobs.publish_valid_lines(lines, box.broker, quarantine, token="recorded")
     return quarantine.read()
 
 

@@ -26,6 +26,16 @@ def cumulative_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_cumulative_totals(load(spark, data_dir, "observations"))
 
 
+def per_capita_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures per hundred, thousand or million that disagree with their count and population."""
+    return quality.audit_per_capita(load(spark, data_dir, "observations"))
+
+
+def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How promptly each location's days arrived, month by month."""
+    return quality.reporting_delays(load(spark, data_dir, "observations"))
+
+
 def location_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings that split one location's series, each with the usual spelling."""
     return quality.name_variants(load(spark, data_dir, "observations"))

@@ -58,6 +58,32 @@ SELECT *, CASE WHEN step < 0 THEN 'decrease'
 FROM steps WHERE finding IS NOT NULL
 """
 
+PER_CAPITA_AUDIT = f"""
+WITH figures AS (
+    SELECT obs_id, location, date, people, measure, figure
+    FROM (SELECT *, population AS people FROM observations)
+    UNPIVOT (figure FOR measure IN ({", ".join(MEASURES)}))
+    WHERE isfinite(figure) AND isfinite(people) AND people > 0
+), rates AS (
+    SELECT *, split_part(measure, '_per_', 1) AS counted,
+           CASE split_part(measure, '_per_', 2)
+               WHEN 'hundred' THEN 1e2 WHEN 'thousand' THEN 1e3 WHEN 'million' THEN 1e6 END AS unit
+    FROM figures WHERE unit IS NOT NULL
+)
+SELECT r.obs_id, r.location, r.date, r.measure, r.figure AS reported,
+       c.figure / c.people * unit AS expected
+FROM rates AS r JOIN figures AS c ON c.obs_id = r.obs_id AND c.measure = r.counted
+WHERE abs(reported - expected) > abs(expected) * 0.01 + 0.01
+"""
+
+REPORTING_DELAYS = """
+SELECT location, date_trunc('month', date)::DATE AS month, count(*) AS days,
+       count(*) FILTER (delay > 1) AS late_days, median(delay) AS median_delay,
+       max(delay)::INT AS longest_delay
+FROM (SELECT location, date, min(loaded_at::DATE - date) AS delay FROM observations GROUP BY ALL)
+WHERE location IS NOT NULL AND date IS NOT NULL GROUP BY ALL
+"""
+
 LOCATION_NAME_VARIANTS = """
 WITH counted AS (
     SELECT location, nfc_normalize(lower(trim(location, ' '))) AS folded, count(*) AS row_count

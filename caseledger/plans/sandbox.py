@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from caseledger.session import is_local
 from caseledger.sources.database import Database, Warehouse, embedded_database
 from caseledger.sources.topics import FolderBroker
-from caseledger.sources.workspace import workspace
+from caseledger.workspace import workspace
 
 EMBEDDED_LIMIT_BYTES = 8 * 1024 * 1024
 

@@ -13,14 +13,16 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 def valid_date(text: str, allow_time: bool = False) -> str:
     """SQL for the date that some text spells as yyyy-MM-dd."""
     pattern = r"\d{4}-\d\d-\d\d" + ("([T ].*)?" if allow_time else "")
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast(left({text}, 10) AS DATE) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast(left({text}, 10) AS DATE), NULL)"
 
 
 def csv_value(name: str, text: str) -> str:
     """SQL for an observation field, given SQL for its CSV text."""
     if name == "date":
         return f"{valid_date(text)} AS date"
-    return f"try_cast({text} AS DOUBLE) AS {name}" if name in MEASURES else f"nullif({text}, '') AS {name}"
+    if name in MEASURES:
+        return f"try_cast({text} AS DOUBLE) AS {name}"
+    return f"nullif({text}, '') AS {name}"
 
 
 def json_text(document: str, name: str) -> str:
@@ -51,7 +53,9 @@ def json_object(raw: str) -> str:
 def _observation_member(name: str) -> str:
     if name == "date":
         return valid_date(json_text("doc", "date"), allow_time=True)
-    return json_number("doc", name, allow_non_finite=True) if name in MEASURES else f"doc ->> '{name}'"
+    if name in MEASURES:
+        return json_number("doc", name, allow_non_finite=True)
+    return f"doc ->> '{name}'"
 
 
 SINCE_CUTOFF = "date >= DATE '2020-03-01'"
@@ -61,7 +65,8 @@ ROW_COLUMNS = ", ".join(ROW_FIELDS)
 MORTALITY = "total_deaths / nullif(total_cases, 0) * 100"
 VACCINATION = "people_vaccinated / nullif(population - total_deaths, 0) * 100"
 _COHORT_RATES = each(
-    "total_deaths / nullif({0} / 100 * (population - total_deaths), 0) * 100 AS death_percentage_{0}",
+    """total_deaths / nullif({0} / 100 * (population - total_deaths), 0) * 100
+       AS death_percentage_{0}""",
     ("median_age", "aged_65_older", "aged_70_older"),
 )
 REPORT_COLUMNS = f"""

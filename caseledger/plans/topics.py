@@ -60,7 +60,8 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, feed).withColumn("feed", F.lit(feed))
         for feed in ("topic_messages", "change_messages")
     )
-    return topic_audits.audit_offsets(observations.union(changes), ("feed", *topic_audits.PARTITION))
+    partition = ("feed", *topic_audits.PARTITION)
+    return topic_audits.audit_offsets(observations.union(changes), partition)
 
 
 def lake_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

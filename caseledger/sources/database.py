@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caseledger.files import Folder
 from caseledger.functions.numbers import is_finite
 from caseledger.schemas import DOUBLE
-from caseledger.sources.files import Folder
 from caseledger.sources.tables import empty_frame
 
 # Databases whose double columns reject NaN and the infinities. PostgreSQL accepts them.

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger import schemas
-from caseledger.sources.files import Folder
-from caseledger.sources.workspace import workspace
+from caseledger.files import Folder
+from caseledger.workspace import workspace
 
 TABLES = {
     "observations": schemas.LOADED_OBSERVATION,
@@ -73,7 +73,9 @@ def unordered_deliveries(
     return deliveries(load(spark, data_dir, table), scattered)
 
 
-def offset_ordered_deliveries(spark: SparkSession, data_dir: str, table: str) -> Iterator[DataFrame]:
+def offset_ordered_deliveries(
+    spark: SparkSession, data_dir: str, table: str
+) -> Iterator[DataFrame]:
     """Two :func:`deliveries` of a whole table of messages that keep each partition in order."""
     messages = load(spark, data_dir, table)
     middle = messages.agg(F.percentile_approx("offset_no", 0.5, 100)).first()[0]

@@ -47,7 +47,7 @@ def number_lines(batch: DataFrame) -> DataFrame:
     """Turn a micro-batch of :func:`read_lines` into ``file_id`` (the path), ``line_no``, ``line``.
 
     Each split of a file numbers its own lines, and the sizes of the splits before it give the
-    offset, so no task sees a whole file. A micro-batch's splits are fixed, hence so are the numbers.
+    offset, so no task sees a whole file. A micro-batch's splits are fixed, and so are the numbers.
     """
     split = ["file_id", "split_start"]
     counted = batch.withColumn("row_no", F.monotonically_increasing_id())
@@ -71,7 +71,8 @@ def restore_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER
         .groupBy(piece_keys)
         .agg(F.min_by("line", "line_no").alias("line"))
     )
-    earlier = Window.partitionBy("file_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("file_id").orderBy("piece")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     headers = openings.withColumn("line", F.first("line").over(earlier)).dropna(subset="line")
     (
         pieces.unionByName(headers, allowMissingColumns=True)

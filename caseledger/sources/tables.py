@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caseledger.files import Folder
 from caseledger.operators.keyed import latest_per_key
+from caseledger.operators.skew import fits_broadcast
 from caseledger.schemas import INT, record, types_of
-from caseledger.sources.files import Folder
 
 REVISION = "revision"
 MAX_DELTAS = 64
@@ -111,11 +112,15 @@ class KeyedTable:
         self.schema = rows.schema
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those ``matching`` a frame of some or all key columns."""
+        """The current rows, or only those ``matching`` a frame of some or all key columns.
+
+        A frame that measures small is broadcast, so that the table is scanned but not shuffled.
+        """
         live = _live(self._writes())
         rows = self._scan(live)
         if matching is not None:
-            wanted = matching.distinct().toDF(*(f"_{name}" for name in matching.columns))
+            wanted = matching.toDF(*(f"_{name}" for name in matching.columns))
+            wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct()
             same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in matching.columns]
             rows = rows.join(wanted, same, "left_semi")
         return latest_per_key(rows, self.keys, self._order) if len(live) > 1 else rows
@@ -123,7 +128,9 @@ class KeyedTable:
     def stored_schema(self) -> StructType:
         """The columns as last written, which another job may have added to."""
         writes = self._writes()
-        return self._folder.spark.read.parquet(self._path(writes[-1])).schema if writes else self.schema
+        if not writes:
+            return self.schema
+        return self._folder.spark.read.parquet(self._path(writes[-1])).schema
 
     def superseded(self) -> list[str]:
         """The subfolders that no new reader needs, for a retention policy to expire."""
@@ -165,7 +172,7 @@ def _live(writes: list[_Write]) -> list[_Write]:
 
 
 class MonthlyTable:
-    """A table divided by its ``month`` column, in which a merge rewrites only the months it touches.
+    """A table divided by its ``month`` column; a merge rewrites only the months that it touches.
 
     Rows lie in ``month=<first day>/revision=<n>``, and a month's highest revision is current. Of
     the rows of one key, which must share their month, the greatest by ``order`` wins. A merge that

@@ -7,7 +7,6 @@ Messages are read with the columns of :data:`caseledger.schemas.MESSAGE` and a m
 import re
 import uuid
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -15,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from caseledger.functions.dates import from_epoch_millis, moment
+from caseledger.files import Folder
+from caseledger.functions.dates import from_epoch_millis, utc_now
 from caseledger.schemas import MESSAGE, STRING, record, types_of
-from caseledger.sources.files import Folder
 
 _TOPIC_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 _STORED_MESSAGE = record(**types_of(MESSAGE), headers=T.MapType(STRING, STRING))
@@ -132,19 +131,26 @@ class FolderBroker:
         return self._load(self.spark.read, topic)
 
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
-        batch_name = token or uuid.uuid4().hex
-        earlier_batches = sum(len((self._root / topic).names()) for topic in self.topics())
+        token = token or uuid.uuid4().hex
+        batch_no = self._batch_number(token)
         row_no = F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_TASK - 1)
         stamped = messages.select(
             "topic",
             F.spark_partition_id().alias("partition_no"),
-            (row_no + earlier_batches * _ROWS_PER_TASK).alias("offset_no"),
-            moment(datetime.now(timezone.utc).replace(tzinfo=None)).alias("sent_at"),
+            (row_no + batch_no * _ROWS_PER_TASK).alias("offset_no"),
+            utc_now().alias("sent_at"),
             "key",
             "value",
             "headers",
         )
-        self._root.commit_parts(stamped, "topic", lambda topic: f"{_checked(topic)}/{batch_name}")
+        name = f"{batch_no:010d}-{token}"
+        self._root.commit_parts(stamped, "topic", lambda topic: f"{_checked(topic)}/{name}")
+
+    def _batch_number(self, token: str) -> int:
+        """The number that an earlier attempt gave this token, or else the next one."""
+        names = [name for topic in self.topics() for name in (self._root / topic).names()]
+        numbers = {known: int(number) for number, known in (name.split("-", 1) for name in names)}
+        return numbers.get(token, max(numbers.values(), default=-1) + 1)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, topic: str) -> DataFrame:
         folder = (self._root / _checked(topic)).create()

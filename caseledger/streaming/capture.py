@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caseledger.defaults import CHANGE_TOPIC_PREFIX, WATCHED_TABLE
+from caseledger.files import Folder
 from caseledger.operators.change_history import stale_pages
 from caseledger.operators.change_messages import encode_changes
 from caseledger.operators.changes import (
@@ -18,7 +19,6 @@ from caseledger.operators.changes import (
 )
 from caseledger.operators.documents import DOCUMENT_KEY, lookup_documents
 from caseledger.operators.messages import encode_json
-from caseledger.sources.files import Folder
 from caseledger.sources.topics import Broker
 from caseledger.streaming.control import cached, write_batches, write_topics
 
@@ -61,10 +61,11 @@ def capture_tables(
     published = Folder(changes.sparkSession, checkpoint) / "snapshots"
     for table in tables:
         if table in snapshots and not (published / table).exists():
-            broker.publish(messages(snapshot_changes(snapshots[table], table), True), "snapshot")
+            inserts = snapshot_changes(snapshots[table], table)
+            broker.publish(messages(inserts, is_snapshot=True), f"snapshot-{table}")
             (published / table).create()
     log = dedupe_changes(include_tables(changes, tables))
-    return write_topics(messages(log, False), broker, f"{checkpoint}/log", interval)
+    return write_topics(messages(log, is_snapshot=False), broker, f"{checkpoint}/log", interval)
 
 
 def publish_document_changes(

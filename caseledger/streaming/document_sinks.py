@@ -27,7 +27,9 @@ from caseledger.streaming.control import cached, write_batches
 class DocumentStore:
     """A folder with one table per collection, and one of the messages that were rejected."""
 
-    def __init__(self, spark: SparkSession, path: str, message: StructType = schemas.DOCUMENT_MESSAGE):
+    def __init__(
+        self, spark: SparkSession, path: str, message: StructType = schemas.DOCUMENT_MESSAGE
+    ):
         self._spark, self._path = spark, path
         self._document = record(doc_id=STRING, seq=LONG, value=message["value"].dataType)
         self.rejected = KeyedTable(spark, f"{path}/rejected", message, ["seq"], order=["seq"])
@@ -58,7 +60,8 @@ def sink_documents(
         has_id = F.col("doc_id").isNotNull()
         with cached(batch):
             for name in collections:
-                store.collection(name).merge(batch.where(has_id & (F.col("collection") == name)), token)
+                documents = batch.where(has_id & (F.col("collection") == name))
+                store.collection(name).merge(documents, token)
             store.rejected.merge(batch.where(~has_id), token)
 
     return write_batches(route_documents(wanted, default, overrides), write, checkpoint, interval)
@@ -85,7 +88,8 @@ def maintain_collection(
     """
     collection.initialize(snapshot_states(documents))
     writes = document_writes(messages, IdStrategy.FROM_KEY, delete_on_null=True)
-    return write_batches(change_states(writes, DOCUMENT_KEY), collection.merge, checkpoint, interval)
+    states = change_states(writes, DOCUMENT_KEY)
+    return write_batches(states, collection.merge, checkpoint, interval)
 
 
 def mirror_collection(
@@ -108,6 +112,7 @@ def mirror_table(
 ) -> StreamingQuery:
     """Keep a :func:`mirror_collection` current from a table's topic of JSON change messages."""
     decoded = decode_changes(source.subscribe(topic), image, sides=["after"])
-    usable = decoded.where(F.col("status") == "ok").withColumn("doc_id", F.col("row_id").cast("string"))
+    doc_id = F.col("row_id").cast("string")
+    usable = decoded.where(F.col("status") == "ok").withColumn("doc_id", doc_id)
     states = change_states(usable, [*DOCUMENT_KEY, *POSITION])
     return write_batches(states, collection.merge, checkpoint, interval)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, StructType
 
+from caseledger.files import Folder
 from caseledger.functions.dates import iso_date
 from caseledger.functions.evaluation import evaluated_once
 from caseledger.functions.json_text import member_name, member_text, member_type, members
@@ -27,7 +28,6 @@ from caseledger.schemas import (
     record,
     types_of,
 )
-from caseledger.sources.files import Folder
 from caseledger.sources.tables import KeyedTable, empty_frame
 from caseledger.streaming.control import cached, write_batches
 
@@ -68,7 +68,8 @@ class EvolvingReplicas:
         for replica in replicas:
             for name, kind in types_of(replica.schema).items():
                 seen[name].add(kind)
-        combined = record(**types_of(_BOOKKEEPING) | {name: _widest(seen[name]) for name in sorted(seen)})
+        widest = {name: _widest(types) for name, types in sorted(seen.items())}
+        combined = record(**(types_of(_BOOKKEEPING) | widest))
         parts = (_conformed(replica, combined) for replica in replicas)
         return _visible(reduce(DataFrame.union, parts, empty_frame(self._root.spark, combined)))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caseledger.defaults import OBSERVATION_TOPIC
+from caseledger.files import Folder
 from caseledger.operators import csv_lines
 from caseledger.operators.messages import encode_json
 from caseledger.operators.skew import sized_lookup
@@ -19,7 +20,6 @@ from caseledger.schemas import (
     types_of,
 )
 from caseledger.sources import landing
-from caseledger.sources.files import Folder
 from caseledger.sources.tables import AppendTable
 from caseledger.sources.topics import Broker
 from caseledger.streaming.control import cached, write_batches, write_topics
@@ -140,7 +140,8 @@ def convert_by_header(
         by_year = rows.withColumn("year", F.year("date"))
         table.commit_parts(by_year, "year", lambda year: f"year={year}/batch={token}")
 
-    return write_batches(landing.read_lines(spark, folder, max_files), convert, checkpoint, interval)
+    arrivals = landing.read_lines(spark, folder, max_files)
+    return write_batches(arrivals, convert, checkpoint, interval)
 
 
 def converted_table(spark: SparkSession, table_folder: str) -> DataFrame:

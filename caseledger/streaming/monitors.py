@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caseledger.defaults import OBSERVATION_TOPIC
 from caseledger.operators import topic_audits
-from caseledger.operators.messages import POSITION, PRECEDENCE, located_observations
+from caseledger.operators.messages import POSITION, located_observations
+from caseledger.operators.series import located
 from caseledger.operators.skew import sized_lookup
 from caseledger.schemas import DATE, INT, LONG, MESSAGE, STRING, TIMESTAMP, record, types_of
 from caseledger.sources.tables import AppendTable, KeyedTable
@@ -69,22 +70,21 @@ class LateArrivals:
     """The messages that came late, and each location's newest date per partition."""
 
     def __init__(self, spark: SparkSession, path: str):
-        late = record(
-            **types_of(MESSAGE, POSITION), location=STRING, date=DATE, newest_date=DATE, days_late=INT
-        )
-        newest = record(partition_no=INT, location=STRING, date=DATE)
+        day = {"location": STRING, "date": DATE}
+        late = record(**types_of(MESSAGE, POSITION), **day, newest_date=DATE, days_late=INT)
+        newest = record(partition_no=INT, **day)
         self._late = AppendTable(spark, f"{path}/late", late)
         self._newest = KeyedTable(
             spark, f"{path}/newest", newest, ["partition_no", "location"], order=["date"]
         )
 
-    def update(self, located: DataFrame, token: str) -> None:
+    def update(self, batch: DataFrame, token: str) -> None:
         """Take in the located observations at the next offsets of their partitions."""
-        with cached(located):
-            known = self._newest.read(matching=located.select(self._newest.keys))
+        with cached(batch):
+            known = self._newest.read(matching=batch.select(self._newest.keys))
             # Findings first: they depend on the newest dates as they were before this batch.
-            self._late.append(topic_audits.late_observations(located, known), token)
-            self._newest.merge(located, token)
+            self._late.append(topic_audits.late_observations(batch, known), token)
+            self._newest.merge(batch, token)
 
     def read(self) -> DataFrame:
         """The late messages so far."""
@@ -114,7 +114,7 @@ class CommitDelays:
 
     def __init__(self, spark: SparkSession, path: str, within_hours: int = 24):
         day = {"location": STRING, "date": DATE}
-        event = record(**day, **types_of(MESSAGE, PRECEDENCE), seq=LONG, ts=TIMESTAMP, batch=STRING)
+        event = record(**day, **types_of(MESSAGE, POSITION), seq=LONG, time=TIMESTAMP, batch=STRING)
         match = record(**types_of(MESSAGE, POSITION), **day, seq=LONG, delay_micros=LONG)
         self._within_hours = within_hours
         self._events = AppendTable(spark, f"{path}/events", event)
@@ -123,16 +123,17 @@ class CommitDelays:
     def update(self, events: DataFrame, token: str) -> None:
         """Take in messages (rows with an ``offset_no``) and inserts (rows with a ``seq``)."""
         with cached(events):
-            self._events.append(events.withColumn("batch", F.lit(token)), token)
-            known = self._events.read().withColumn("event_no", F.coalesce("offset_no", "seq"))
-            days = events.select(self._DAY).distinct()
-            affected = sized_lookup(known, days, self._DAY, spread_by="event_no")
+            self._events.append(events.distinct().withColumn("batch", F.lit(token)), token)
+            affected = self._stored_near(events)
         is_new = F.col("batch") == token
         messages = affected.dropna(subset="offset_no").select(
-            *PRECEDENCE, *self._DAY, is_new.alias("new_message")
+            *POSITION, *self._DAY, F.col("time").alias("sent_at"), is_new.alias("new_message")
+        )
+        inserts = (
+            affected.dropna(subset="seq")
+            .groupBy(*self._DAY, "seq", F.col("time").alias("ts"))
+            .agg(F.every(is_new).alias("new_insert"))
         )
-        deliveries = affected.dropna(subset="seq").groupBy(*self._DAY, "seq", "ts")
-        inserts = deliveries.agg(F.every(is_new).alias("new_insert"))
         pairs = topic_audits.match_commits(messages, inserts, self._within_hours)
         # A pair is stored by the batch that first brings the later of its two halves.
         self._matches.append(pairs.where(F.col("new_message") | F.col("new_insert")), token)
@@ -144,6 +145,15 @@ class CommitDelays:
         waiting = messages.join(matches.select(*POSITION).distinct(), list(POSITION), "left_anti")
         return matches.unionByName(waiting, allowMissingColumns=True)
 
+    def _stored_near(self, events: DataFrame) -> DataFrame:
+        """The stored events of the same location-days. Files far off in time are not read."""
+        span = events.agg(F.min("time").cast("string"), F.max("time").cast("string")).first()
+        first, last = (F.lit(edge).cast(TIMESTAMP) for edge in span)
+        reach = F.make_dt_interval(hours=F.lit(self._within_hours))
+        near = self._events.read().where(F.col("time").between(first - reach, last + reach))
+        numbered = near.withColumn("event_no", F.coalesce("offset_no", "seq"))
+        return sized_lookup(numbered, events.select(self._DAY).distinct(), self._DAY, "event_no")
+
 
 def monitor_commit_delays(
     source: TopicSource,
@@ -154,8 +164,9 @@ def monitor_commit_delays(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Measure how long messages take to show up as inserts in a table's change stream."""
-    inserts = changes.where(F.col("op") == "c").select("after.location", "after.date", "seq", "ts")
-    events = located_observations(source.subscribe(topic)).unionByName(
-        inserts.dropna(subset=["location", "date"]), allowMissingColumns=True
+    messages = located_observations(source.subscribe(topic)).withColumnRenamed("sent_at", "time")
+    inserts = changes.where(F.col("op") == "c").select(
+        "after.location", "after.date", "seq", F.col("ts").alias("time")
     )
+    events = messages.unionByName(located(inserts), allowMissingColumns=True)
     return write_batches(events, delays.update, checkpoint, interval)

@@ -89,9 +89,8 @@ def _append_missing(batch: DataFrame, database: Database, table: str) -> None:
     ranges = batch.groupBy("partition_no").agg(F.min("offset_no"), F.max("offset_no")).collect()
     if not ranges:
         return
-    in_batch = _any_of(
-        [(F.col("partition_no") == no) & F.col("offset_no").between(low, high) for no, low, high in ranges]
-    )
+    partition, offset = F.col("partition_no"), F.col("offset_no")
+    in_batch = _any_of([(partition == no) & offset.between(low, high) for no, low, high in ranges])
     for attempt in range(1, _APPEND_ATTEMPTS + 1):
         stored = database.read(table, split_by="partition_no").where(in_batch).select(*POSITION)
         try:
@@ -102,7 +101,7 @@ def _append_missing(batch: DataFrame, database: Database, table: str) -> None:
             # unique index. The next attempt sees its rows and leaves them out.
             if attempt == _APPEND_ATTEMPTS:
                 raise
-            logger.warning("appending to %s failed; trying again with the rows still missing", table)
+            logger.warning("appending to %s failed; retrying the rows still missing", table)
 
 
 def _any_of(conditions: list[Column]) -> Column:

@@ -95,7 +95,7 @@ class LocationTotals:
             steps = self._contributions(after, 1).union(self._contributions(before, -1))
             with cached(self._added_up(steps)) as moves:
                 so_far = self._totals.read(matching=moves.select("location")).drop(REVISION)
-                # Totals first: should the batch be retried, their token keeps it from counting twice.
+                # Totals first: if the batch is retried, their token keeps it from counting twice.
                 self._totals.merge(self._added_up(so_far.unionByName(moves)), token)
             self._rows.merge(incoming, token)
 
@@ -105,7 +105,8 @@ class LocationTotals:
             from_parts(F.col(f"{name}_exact"), F.col(f"{name}_remainder")).alias(name)
             for name in _SUMMED
         ]
-        return self._totals.read().where(F.col("row_count") > 0).select("location", "row_count", *sums)
+        occupied = self._totals.read().where(F.col("row_count") > 0)
+        return occupied.select("location", "row_count", *sums)
 
     @staticmethod
     def _contributions(states: DataFrame, sign: int) -> DataFrame:

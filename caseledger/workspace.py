@@ -4,8 +4,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseledger.files import Folder
 from caseledger.session import is_local
-from caseledger.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

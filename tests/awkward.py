@@ -1,4 +1,4 @@
-"""A small dataset of awkward rows. All of it, the corrupted text included, is made up for the tests."""
+"""A small dataset of awkward rows. All of it, corrupted text included, is made up for the tests."""
 
 import json
 import math
@@ -10,7 +10,14 @@ from tests.support import HEADER, write_dataset
 
 PLACES = ["Alba", "Alba", "Alba", " alba", "ALBA ", "Zoë", "Zoë", 'The "Reach", North', "Өлз", ""]
 FIGURES = [None, None, 0.0, -3.0, 0.1, 12.0, 250.5, 4000.0, 1e6, math.nan, math.inf, -math.inf]
-DAYS = [None, date(2020, 2, 29), date(2020, 3, 1), date(2020, 12, 31), date(2021, 1, 1), date(2021, 7, 4)]
+DAYS = [
+    None,
+    date(2020, 2, 29),
+    date(2020, 3, 1),
+    date(2020, 12, 31),
+    date(2021, 1, 1),
+    date(2021, 7, 4),
+]
 
 # The first moment does not exist in the time zone of the test session.
 MOMENTS = [
@@ -44,8 +51,10 @@ def write_awkward_dataset(folder):
         snapshot_old=[{"row_id": row_id, **_row(pick)} for row_id in range(-2, 14)],
         snapshot_new=[{"row_id": row_id, **_row(pick)} for row_id in range(4, 24)],
         row_changes=_redelivered(pick, _row_changes(pick)),
-        change_messages=_placed(pick, _change_messages(pick), ["covid.covid_data"] * 4 + ["covid.x"]),
-        stored_docs=[{"doc_id": doc_id, **_document(pick)} for doc_id in ["", "a", "A", "b", "c", "kept"]],
+        change_messages=_placed(
+            pick, _change_messages(pick), ["covid.covid_data"] * 4 + ["covid.x"]
+        ),
+        stored_docs=[{"doc_id": doc_id, **_document(pick)} for doc_id in ["", *"aAbc", "kept"]],
         doc_messages=_redelivered(pick, _document_messages(pick)),
         doc_changes=_redelivered(pick, _document_changes(pick)),
     )
@@ -63,7 +72,8 @@ def _observations(pick):
     for place in ["Alba", "Zoë", "Өлз", "Flat"]:
         total = 0.0
         for offset in range(110):
-            cases = 5.0 if place == "Flat" else round(300 + 280 * math.sin(offset / 9)) + pick.random()
+            wave = round(300 + 280 * math.sin(offset / 9))
+            cases = 5.0 if place == "Flat" else wave + pick.random()
             total += cases
             day = {
                 "location": place,
@@ -75,6 +85,7 @@ def _observations(pick):
                 "total_deaths": float(offset),
                 "people_vaccinated": offset * 1100.0 if pick.random() < 0.4 else None,
                 "population": 100_000.0,
+                "new_cases_per_million": cases * 10,
                 "new_tests": pick.choice(FIGURES),
             }
             if pick.random() < 0.95:
@@ -92,7 +103,8 @@ def _csv_line(pick):
     fields = dict.fromkeys(OBSERVATION_FIELDS, "")
     fields["location"] = pick.choice(PLACES)
     fields["tests_units"] = pick.choice(["", "back\\slash", " padded ", "#note"])
-    fields["date"] = pick.choice(["2021-01-01"] * 6 + ["2020-02-29", "2021-02-29", "2021-1-1", "2021", ""])
+    dates = ["2021-01-01"] * 6 + ["2020-02-29", "2021-02-29", "2021-1-1", "2021", ""]
+    fields["date"] = pick.choice(dates)
     numbers = ["12", "-3.5", "0", "1e3", "+.5"] * 8 + ["NaN", "1e999", "1,5", "n/a"]
     fields.update({name: pick.choice(numbers) for name in ROW_FIELDS[2:]})
     always = pick.random() < 0.2
@@ -106,7 +118,8 @@ def _csv_line(pick):
 def _lake_lines(pick):
     swapped = HEADER.replace("total_cases,new_cases,", "new_cases,total_cases,")
     quoted = ",".join(f'"{name}"' for name in OBSERVATION_FIELDS)
-    headers = [HEADER, HEADER.upper(), quoted, swapped, HEADER + ",date", "x,y, location,date", _csv_line(pick)]
+    drifted = [swapped, HEADER + ",date", "x,y, location,date", _csv_line(pick)]
+    headers = [HEADER, HEADER.upper(), quoted, *drifted]
     files = [["", "  "], [HEADER]]
     for header in headers:
         body = [_csv_line(pick) for _ in range(14)] + ["", " ", header, HEADER, ",,,"]
@@ -119,15 +132,18 @@ def _lake_lines(pick):
 
 
 def _observation_messages(pick):
-    dates = [str(day) for day in DAYS] * 3 + ["2021-01-01T10:00:00", "2021-02-30", "18629", 18629, None]
-    numbers = [None, 0, 12, -3, 250.5, 1e6] * 3 + ["12", "NaN", "-Infinity", "", True, [1], {"a": 1}]
+    odd_dates = ["2021-01-01T10:00:00", "2021-02-30", "18629", 18629, None]
+    odd_numbers = ["12", "NaN", "-Infinity", "", True, [1], {"a": 1}]
+    dates = [str(day) for day in DAYS] * 3 + odd_dates
+    numbers = [None, 0, 12, -3, 250.5, 1e6] * 3 + odd_numbers
     messages = [{"value": value} for value in BROKEN_VALUES * 2]
     for _ in range(130):
         body = {name: pick.choice(numbers) for name in pick.sample(ROW_FIELDS[2:], 5)}
         body |= {"location": pick.choice([*PLACES, None, 5, ["x"]]), "date": pick.choice(dates)}
         body |= pick.choice([{}, {}, {"Location": "Other"}, {"a.b": {"date": "2022-02-02"}}])
         value = json.dumps(body, ensure_ascii=pick.random() < 0.5).encode()
-        messages += [{"key": pick.choice([None, b"", b"\xff"]), "value": value}] * pick.choice([1, 1, 2])
+        key = pick.choice([None, b"", b"\xff"])
+        messages += [{"key": key, "value": value}] * pick.choice([1, 1, 2])
     return messages
 
 
@@ -151,12 +167,14 @@ def _redelivered(pick, rows):
 
 
 def _row_changes(pick):
-    images = [None, *(_row(pick) for _ in range(12)), {"location": "Alba", "date": date(2021, 1, 1)}]
+    sparse = {"location": "Alba", "date": date(2021, 1, 1)}
+    images = [None, *(_row(pick) for _ in range(12)), sparse]
+    tables = ["covid_data"] * 5 + ["Covid_Data", "covid_archive", "a/b"]
     return [
         {
             "seq": seq * 2**54 + 1,
             "tx_id": pick.randrange(-5, 90),
-            "source_table": pick.choice(["covid_data"] * 5 + ["Covid_Data", "covid_archive", "a/b"]),
+            "source_table": pick.choice(tables),
             "row_id": pick.choice([1, pick.randrange(25), pick.randrange(25)]),
             "op": pick.choice("ccuuuddrD"),
             "ts": pick.choice(MOMENTS),
@@ -188,8 +206,10 @@ def _change_messages(pick):
             "before": image(),
             "after": image(),
         }
-        value = pick.choice([envelope, {"schema": {}, "payload": envelope}, {**envelope, "payload": 3}])
-        key = pick.choice([{"row_id": pick.randrange(-1, 14)}] * 9 + [{"row_id": "1"}, {"Row_id": 1}, 1])
+        wrapped = {"schema": {}, "payload": envelope}
+        value = pick.choice([envelope, wrapped, {**envelope, "payload": 3}])
+        bad_keys = [{"row_id": "1"}, {"Row_id": 1}, 1]
+        key = pick.choice([{"row_id": pick.randrange(-1, 14)}] * 9 + bad_keys)
         messages.append({"key": json.dumps(key).encode(), "value": json.dumps(value).encode()})
     return messages
 
@@ -203,7 +223,10 @@ def _document(pick):
         "tags": [[], ["a", "a"], [None]],
         "props": [{}, {"k": 3, "src_name": "src_desk", "src_rev": 1}],
     }
-    return {name: pick.choice(values) if pick.random() < 0.6 else None for name, values in choices.items()}
+    return {
+        name: pick.choice(values) if pick.random() < 0.6 else None
+        for name, values in choices.items()
+    }
 
 
 _IDS = ["a", "a", "a", "A", "", "b", "c", "d", "e", "f", "g"]
@@ -229,7 +252,9 @@ def _document_changes(pick):
             "op": pick.choice(["update"] * 7 + ["insert", "replace", "delete", "Update", "drop"]),
             "ts": pick.choice(MOMENTS),
             "doc": pick.choice([None, {}] + [_document(pick)] * 4),
-            "removed": pick.choice([None, [], [None], ["Kind", "props.k"], pick.sample(DOCUMENT.names, 2)]),
+            "removed": pick.choice(
+                [None, [], [None], ["Kind", "props.k"], pick.sample(DOCUMENT.names, 2)]
+            ),
         }
         for seq in range(-5, 90)
     ]

@@ -144,7 +144,8 @@ def assert_same_rows(actual, expected):
     actual, expected = (sorted(rows_of(side), key=_sort_key) for side in (actual, expected))
     for ours, theirs in zip(actual, expected):
         assert list(ours) == list(theirs)
-        differing = {name: (ours[name], theirs[name]) for name in ours if not _same(ours[name], theirs[name])}
+        pairs = {name: (ours[name], theirs[name]) for name in ours}
+        differing = {name: pair for name, pair in pairs.items() if not _same(*pair)}
         assert not differing, f"{differing} in {ours}"
     assert len(actual) == len(expected)
 
@@ -155,7 +156,8 @@ def _sort_key(value):
     if isinstance(value, float):
         return (2,) if math.isnan(value) else (1, float(f"{value:.7g}"))
     if isinstance(value, (dict, list, tuple)):
-        return (1, [_sort_key(item) for item in (value.values() if isinstance(value, dict) else value)])
+        items = value.values() if isinstance(value, dict) else value
+        return (1, [_sort_key(item) for item in items])
     return (1, value)
 
 

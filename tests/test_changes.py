@@ -71,10 +71,11 @@ def test_replay_groups_match_a_brute_force_search(spark, dataset):
 def test_long_chains_and_hubs_connect_when_no_task_sees_more_than_a_few_links(spark):
     nodes = random.Random(3).sample(range(-(2**62), 2**62 - 1), 400)
     chain, hub, pairs = nodes[:150], nodes[150:350], nodes[350:]
-    links = [*zip(chain, chain[1:]), *((max(hub), node) for node in hub), *zip(pairs[::2], pairs[1::2])]
+    spokes = [(max(hub), node) for node in hub]
+    links = [*zip(chain, chain[1:]), *spokes, *zip(pairs[::2], pairs[1::2])]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), links_in_memory=4)
-    expected = [(node, min(group)) for node, group in components(links).items() if node != min(group)]
-    assert tuples(found, "node", "root") == sorted(expected)
+    roots = [(node, min(group)) for node, group in components(links).items()]
+    assert tuples(found, "node", "root") == sorted(link for link in roots if link[0] != link[1])
 
 
 def test_replicas_gain_and_widen_columns_without_losing_values(spark, tmp_path):
@@ -86,7 +87,7 @@ def test_replicas_gain_and_widen_columns_without_losing_values(spark, tmp_path):
             *(
                 message(
                     seq,
-                    {"source_table": table, "op": "u" if after else "d", "seq": seq, "after": after},
+                    dict(source_table=table, op="u" if after else "d", seq=seq, after=after),
                     key=json.dumps({"row_id": row_id}).encode(),
                 )
                 for seq, table, row_id, after in events

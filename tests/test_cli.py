@@ -18,7 +18,8 @@ def run(spark, tmp_path, awkward_dir):
     """Run a command line in which ``~`` is a scratch folder and ``@`` the awkward dataset."""
 
     def run_line(line):
-        main([word.replace("~", str(tmp_path)).replace("@", awkward_dir) for word in line.split()], spark)
+        places = str.maketrans({"~": str(tmp_path), "@": awkward_dir})
+        main([word.translate(places) for word in line.split()], spark)
 
     land(tmp_path, "a.csv", HEADER, csv_line("Alba", total_cases="200", total_deaths="3"), "short")
     for table in ("row_changes", "doc_messages", "doc_changes"):
@@ -37,7 +38,10 @@ def test_the_four_stages_one_by_one(spark, tmp_path, run, capsys):
     run(f"load-report --broker ~/topics --database {database} --checkpoint ~/load --timeout 120")
     run(f"export-report --broker ~/topics --database {database}")
     run("tail --broker ~/topics")
-    row = '{"location":"Alba","date":"2021-01-02","total_cases":200.0,"total_deaths":3.0,"mortality_rate":1.5}'
+    row = (
+        '{"location":"Alba","date":"2021-01-02",'
+        '"total_cases":200.0,"total_deaths":3.0,"mortality_rate":1.5}'
+    )
     assert row in capsys.readouterr().out
 
 
@@ -48,7 +52,7 @@ def test_the_four_stages_one_by_one(spark, tmp_path, run, capsys):
         ("ingest-checked --folder ~/landing --broker ~/t --output ~/out", "out/verdicts"),
         ("ingest-checked --folder ~/landing --broker ~/t --output ~/out --check lines", "out"),
         ("convert-by-header --folder ~/landing --output ~/out", "out"),
-        ("export-report-changes --snapshot @/snapshot_new.parquet --broker ~/t", "t/covid_new_rate"),
+        ("export-report-changes --snapshot @/snapshot_new.parquet --broker ~/t --topic x", "t/x"),
         (
             "capture-tables --changes ~/row_changes --broker ~/t --tables covid_archive sites"
             " --snapshots sites=@/snapshot_old.parquet --prefix db --suffix log",
@@ -94,13 +98,23 @@ def test_commands_that_read_folders(spark, tmp_path, run, line, written):
     ],
 )
 def test_commands_that_read_a_topic(spark, tmp_path, awkward_dir, run, line, written):
-    both = load(spark, awkward_dir, "topic_messages").union(load(spark, awkward_dir, "change_messages"))
+    feeds = [load(spark, awkward_dir, name) for name in ("topic_messages", "change_messages")]
+    both = feeds[0].union(feeds[1])
     addressed = both.selectExpr("'covid' AS topic", "key", "value").select("*", header_map({}))
     FolderBroker(spark, tmp_path / "t").publish(addressed)
     run(f"{line} --broker ~/t")
     assert stored_rows(spark, tmp_path / written) > 0
 
 
+def test_polling_publishes_a_database_tables_rows_once(spark, tmp_path, awkward_dir, run):
+    database = embedded_database(spark, f"{tmp_path}/db")
+    rows = load(spark, awkward_dir, "snapshot_old")
+    database.append(rows, "covid_data")
+    for _ in range(2):
+        run(f"poll-table --database {database.url} --broker ~/t --checkpoint ~/checkpoint")
+        assert stored_rows(spark, tmp_path / "t/covid.covid_data") == rows.count()
+
+
 def test_batch_commands(spark, tmp_path, run, capsys):
     run("backfill --observations @/observations.parquet --output ~/months")
     run("query --name latest_rates --data @ --output ~/rates")

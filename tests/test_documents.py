@@ -2,8 +2,8 @@ import pytest
 
 from caseledger.operators import documents
 from caseledger.operators.documents import IdStrategy
-from caseledger.plans import documents as plans
 from caseledger.plans import documents_sql
+from caseledger.plans import documents as plans
 from caseledger.schemas import DOCUMENT_CHANGE, DOCUMENT_MESSAGE
 from caseledger.sources.dataset import load
 from caseledger.streaming.control import drain
@@ -13,7 +13,8 @@ from tests.support import Inbox, assert_same_rows, frame, rows_of, sql_rows, tup
 
 @pytest.fixture(scope="module")
 def nested(spark):
-    layout = "value struct<a: int, ab: int, props: struct<k: int, x: int>, items: array<struct<k: int, x: int>>>"
+    inner = "struct<k: int, x: int>"
+    layout = f"value struct<a: int, ab: int, props: {inner}, items: array<{inner}>>"
     return spark.createDataFrame([((1, 2, (3, 4), [(5, 6), None]),)], layout)
 
 
@@ -33,7 +34,8 @@ def test_paths_are_exact_and_unknown_ones_have_no_effect(nested, lists, expected
 
 
 def test_pattern_rules_apply_in_order_at_every_depth(nested):
-    renamed = documents.rename_fields_by_pattern(nested, ["value"], [("^k$", "n"), ("^n$", "level")])
+    rules = [("^k$", "n"), ("^n$", "level")]
+    renamed = documents.rename_fields_by_pattern(nested, ["value"], rules)
     [row] = rows_of(renamed)
     assert (row["value"]["props"]["level"], row["value"]["items"][0]["level"]) == (3, 5)
 
@@ -64,18 +66,18 @@ def test_merging_a_batch_with_deletes_twice_equals_streaming_it(spark, awkward_d
 
 def test_without_a_collation_text_must_match_exactly(spark):
     rows = [{"op": "insert", "doc": {"kind": kind}} for kind in ("clinic", "Clinic", "clínic")]
-    kept = documents.filter_changes(
-        frame(spark, DOCUMENT_CHANGE, rows), ["insert"], {"doc.kind": "clinic"}, {"kind": "doc.kind"}
-    )
+    log = frame(spark, DOCUMENT_CHANGE, rows)
+    kept = documents.filter_changes(log, ["insert"], {"doc.kind": "clinic"}, {"kind": "doc.kind"})
     assert tuples(kept, "kind") == [("clinic",)]
 
 
 def test_messages_without_an_id_are_set_aside_once(spark, tmp_path):
-    inbox, store = Inbox(spark, tmp_path / "inbox", DOCUMENT_MESSAGE), DocumentStore(spark, tmp_path / "store")
+    inbox = Inbox(spark, tmp_path / "inbox", DOCUMENT_MESSAGE)
+    store = DocumentStore(spark, tmp_path / "store")
     route = documents.Route("sites", IdStrategy.FROM_VALUE)
     for _ in range(2):
         values = [{"_id": "a"}, {"kind": "lab"}, None]
-        inbox.deliver(*({"seq": seq, "topic": "t", "value": value} for seq, value in enumerate(values)))
+        inbox.deliver(*({"seq": n, "topic": "t", "value": value} for n, value in enumerate(values)))
         drain(sink_documents(inbox.stream, store, f"{tmp_path}/checkpoint", ["t"], route, {}))
     assert tuples(store.collection("sites").read(), "doc_id", "seq") == [("a", 0)]
     assert tuples(store.rejected.read(), "seq") == [(1,)]

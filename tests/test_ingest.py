@@ -35,13 +35,14 @@ def test_cutting_long_files_into_pieces_changes_no_row(spark, awkward_dir, tmp_p
     lines = load(spark, awkward_dir, "lake_lines")
     landing.restore_files(lines, f"{tmp_path}/whole", lines_per_file=10**9)
     landing.restore_files(lines, f"{tmp_path}/cut", lines_per_file=3)
-    whole, cut = (landing.read_csv(spark, f"{tmp_path}/{name}", streaming=False) for name in ("whole", "cut"))
+    whole = landing.read_csv(spark, f"{tmp_path}/whole", streaming=False)
+    cut = landing.read_csv(spark, f"{tmp_path}/cut", streaming=False)
     assert len(cut.inputFiles()) > len(whole.inputFiles())
     assert_same_rows(cut, whole)
 
 
 def test_line_numbers_hold_across_the_splits_of_a_file(spark, tmp_path, broker):
-    lines = [csv_line("Alba", new_cases="many" if number % 50 == 0 else "1") for number in range(2, 301)]
+    lines = [csv_line("Alba", new_cases="1" if number % 50 else "many") for number in range(2, 301)]
     folder = land(tmp_path, "long.csv", HEADER, *lines)
     quarantine = AppendTable(spark, tmp_path / "quarantine")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):

@@ -33,9 +33,18 @@ PAYLOADS = [
     ('{"location":"a","date":"2021-01-02","new_cases":1}', ("a", DAY, 1.0), "loaded"),
     (' {"new_cases":1E2,"x":{"date":3},"d\\u0061te":"2021-01-02"}\n', (None, DAY, 100.0), "loaded"),
     ('{"Location":"a","date":"2021-01-02T10:00:00"}', (None, DAY, None), "loaded"),
-    ('{"location":[1],"date":"2021-01-02","new_cases":"Infinity"}', ("[1]", DAY, math.inf), "loaded"),
-    ('{"new_cases":"12","location":" a ","date":"2021-01-02"}', (" a ", DAY, None), "loaded_with_nulls"),
-    ('{"icu_patients":[{"new_cases":3}],"date":"2021-01-02"}', (None, DAY, None), "loaded_with_nulls"),
+    ('{"location":[1],"date":"2021-01-02"}', ("[1]", DAY, None), "loaded"),
+    ('{"date":"2021-01-02","new_cases":"Infinity"}', (None, DAY, math.inf), "loaded"),
+    (
+        '{"new_cases":"12","location":" a ","date":"2021-01-02"}',
+        (" a ", DAY, None),
+        "loaded_with_nulls",
+    ),
+    (
+        '{"icu_patients":[{"new_cases":3}],"date":"2021-01-02"}',
+        (None, DAY, None),
+        "loaded_with_nulls",
+    ),
     ('{"date":"2020-02-29","new_cases":"12"}', (None, date(2020, 2, 29), None), "before_cutoff"),
     ('{"date":"02/01/2021","new_cases":1}', (None, None, 1.0), "bad_date"),
     ('{"date":18629}', NOTHING, "bad_date"),
@@ -57,18 +66,20 @@ PAYLOADS = [
 
 
 def topic_of(spark, values):
-    return frame(spark, schemas.MESSAGE, [message(offset, value) for offset, value in enumerate(values)])
+    return frame(spark, schemas.MESSAGE, [message(*numbered) for numbered in enumerate(values)])
 
 
 def test_payloads_bind_by_name_and_bad_ones_give_nulls(spark):
-    decoded = messages.decode_observations(topic_of(spark, [p[0] for p in PAYLOADS]), keep=["offset_no"])
+    values, expected, _ = zip(*PAYLOADS)
+    decoded = messages.decode_observations(topic_of(spark, values), keep=["offset_no"])
     found = tuples(decoded, "offset_no", "location", "date", "new_cases")
-    assert [row[1:] for row in found] == [p[1] for p in PAYLOADS]
+    assert [row[1:] for row in found] == list(expected)
 
 
 def test_every_payload_gets_its_outcome(spark):
-    classified = messages.classify_observations(topic_of(spark, [p[0] for p in PAYLOADS]))
-    assert [row[1] for row in tuples(classified, "offset_no", "outcome")] == [p[2] for p in PAYLOADS]
+    values, _, expected = zip(*PAYLOADS)
+    classified = messages.classify_observations(topic_of(spark, values))
+    assert tuples(classified, "offset_no", "outcome") == list(enumerate(expected))
 
 
 def test_a_filter_does_not_make_messages_parse_twice(spark, data_dir):
@@ -93,7 +104,8 @@ def test_decoding_undoes_encoding(spark, awkward_dir, table):
 
 def test_published_changes_can_be_read_as_a_change_feed(spark, tmp_path):
     stamp = datetime(2021, 3, 14, 2, 30, 0, 123456)
-    log = frame(spark, schemas.ROW_CHANGE, [change(7, 3, "u", {"location": "a", "date": DAY}, ts=stamp)])
+    update = change(7, 3, "u", {"location": "a", "date": DAY}, ts=stamp)
+    log = frame(spark, schemas.ROW_CHANGE, [update])
     broker = FolderBroker(spark, tmp_path)
     broker.publish(encode_changes(route_changes(log)))
     published = broker.read("covid.covid_data")

@@ -46,9 +46,8 @@ def test_repaired_totals_match_the_min_max_formula(spark, dataset):
         for index, day in enumerate(series.itertuples()):
             starts, ends = np.arange(index + 1)[:, None], np.arange(index + 1, len(sums))
             best = ((sums[ends] - sums[starts]) / (ends - starts)).min(axis=1).max()
-            expected.append(
-                {"location": location, "date": day.date, "total_cases": day.total_cases, "repaired_total": float(best)}
-            )
+            copied = {"location": location, "date": day.date, "total_cases": day.total_cases}
+            expected.append(copied | {"repaired_total": float(best)})
     assert_same_rows(estimates.monotone_total_repair(spark, dataset), expected)
 
 
@@ -65,7 +64,8 @@ def assert_near_best_curve(fit, days, rates):
         least = min(least, curve_error(days, rates, plateaus, pace, midpoints).min())
     assert fit.points == len(days)
     assert 0 <= fit.plateau <= 150 and 0.001 <= fit.pace <= 0.5 and -500 <= fit.midpoint <= 1500
-    assert fit.rmse == pytest.approx(curve_error(days, rates, fit.plateau, fit.pace, fit.midpoint), abs=1e-9)
+    own_error = curve_error(days, rates, fit.plateau, fit.pace, fit.midpoint)
+    assert fit.rmse == pytest.approx(own_error, abs=1e-9)
     assert fit.rmse <= 1.02 * least + 0.02
 
 
@@ -79,7 +79,8 @@ def test_vaccination_curves_are_as_good_as_an_exhaustive_search(spark, data_dir)
     fits = table(estimates.vaccination_curve_fit(spark, data_dir)).set_index("location")
     assert sorted(fits.index) == sorted(points.location.unique())
     for location, series in points.groupby("location"):
-        assert_near_best_curve(fits.loc[location], series.t.to_numpy(), series.vaccination_rate.to_numpy())
+        days, rates = series.t.to_numpy(), series.vaccination_rate.to_numpy()
+        assert_near_best_curve(fits.loc[location], days, rates)
 
 
 def test_curves_also_fit_series_that_are_no_s_curve(spark):
@@ -124,8 +125,12 @@ def profiles(request, spark, data_dir):
         observations = load(spark, data_dir, "observations")
     else:
         points = _point_sets()[request.param]
-        rows = [{"location": f"p{n}", **dict(zip(FEATURES, point))} for n, point in enumerate(points)]
-        unusable = [rows[0] | {"median_age": math.nan}, {"location": "bare"}, rows[0] | {"location": None}]
+        rows = [dict(zip(FEATURES, point), location=f"p{n}") for n, point in enumerate(points)]
+        unusable = [
+            rows[0] | {"median_age": math.nan},
+            rows[0] | {"location": None},
+            {"location": "bare"},
+        ]
         observations = observed(spark, rows + unusable)
     raw = table(observations.select("obs_id", "location", *FEATURES)).dropna()
     latest = raw.sort_values("obs_id").groupby("location").last()[list(FEATURES)]
@@ -135,7 +140,8 @@ def profiles(request, spark, data_dir):
 def test_peers_are_the_true_nearest(profiles):
     derived, points = profiles
     found = {location: [] for location in points.index}
-    for location, *peer in tuples(nearest_peers(derived), "location", "rank_no", "peer", "distance"):
+    columns = ("location", "rank_no", "peer", "distance")
+    for location, *peer in tuples(nearest_peers(derived), *columns):
         found[location].append(peer)
     for location, peers in found.items():
         distances = np.sqrt(((points - points.loc[location]) ** 2).sum(axis=1)).drop(location)
@@ -154,7 +160,8 @@ def test_clusters_are_settled_tight_and_repeatable(spark, profiles):
 
     means = points.groupby(found.cluster).mean().to_numpy()
     to_means = np.linalg.norm(points.to_numpy()[:, None] - means, axis=2)
-    assert found.distance.tolist() == pytest.approx(to_means[range(len(found)), found.cluster], abs=1e-9)
+    to_own_mean = to_means[range(len(found)), found.cluster]
+    assert found.distance.tolist() == pytest.approx(to_own_mean, abs=1e-9)
     assert (found.distance - to_means.min(axis=1)).max() <= 0.05
 
     quarters = np.array_split(points.sort_values(["median_age", "location"]).to_numpy(), 4)
@@ -166,10 +173,13 @@ def test_clusters_are_settled_tight_and_repeatable(spark, profiles):
 
 
 def ridge(features, target, penalty):
-    design = np.r_[features.to_numpy(), math.sqrt(penalty * len(target)) * np.eye(features.shape[1])]
+    shrinkage = math.sqrt(penalty * len(target)) * np.eye(features.shape[1])
     padded = np.r_[target - target.mean(), np.zeros(features.shape[1])]
-    weights = dict(zip(features.columns, np.linalg.lstsq(design, padded)[0]), intercept=target.mean())
-    return [{"term": t, "coefficient": float(w), "examples": len(target)} for t, w in weights.items()]
+    solution = np.linalg.lstsq(np.r_[features.to_numpy(), shrinkage], padded)[0]
+    return [
+        {"term": term, "coefficient": float(weight), "examples": len(target)}
+        for term, weight in [*zip(features.columns, solution), ("intercept", target.mean())]
+    ]
 
 
 def test_mortality_coefficients_match_least_squares(spark, data_dir):
@@ -183,11 +193,15 @@ def test_mortality_coefficients_match_least_squares(spark, data_dir):
 def test_constant_and_identical_features_do_not_upset_the_regression(spark):
     names = list(regressions.MORTALITY_FEATURES)
     examples = pd.DataFrame([[n, n, 0.1, 0.1, n % 3] for n in range(7)], columns=names)
+    day = {"date": date(2021, 1, 1), "total_cases": 1000}
     rows = [
-        {"location": f"p{n}", "date": date(2021, 1, 1), "total_cases": 1000, "total_deaths": 10 * n * n} | row
+        {"location": f"p{n}", "total_deaths": 10 * n * n} | day | row
         for n, row in enumerate(examples.to_dict("records"))
     ]
-    unusable = [rows[0] | {"location": "nan", names[0]: math.nan}, rows[0] | {"location": "few", "total_cases": 9}]
+    unusable = [
+        rows[0] | {"location": "nan", names[0]: math.nan},
+        rows[0] | {"location": "few", "total_cases": 9},
+    ]
     expected = ridge(standardised(examples), pd.Series(np.arange(7.0) ** 2), 0.01)
     assert_same_rows(regressions.mortality_coefficients(observed(spark, rows + unusable)), expected)
 
@@ -198,7 +212,8 @@ def test_age_share_estimates_beat_the_mean_and_ignore_the_own_share(spark, data_
     assert len(known) >= 30 and len(known) < len(found)
     assert found.estimate.between(0, 100).all()
     assert found.filled.equals(found.reported.fillna(found.estimate))
-    assert (known.estimate - known.reported).abs().mean() < 0.4 * (known.reported - known.reported.mean()).abs().mean()
+    error_of_guessing = (known.reported - known.reported.mean()).abs().mean()
+    assert (known.estimate - known.reported).abs().mean() < 0.4 * error_of_guessing
 
     place = known.index[0]
     altered = load(spark, data_dir, "observations").withColumns(
@@ -217,7 +232,8 @@ def test_age_share_needs_two_reporting_locations_but_no_features(spark):
     columns = ("location", "reported", "estimate", "filled")
     alone = regressions.impute_age_share(observed(spark, rows))
     assert tuples(alone, *columns) == [("a", 10, None, 10), ("c", None, None, None)]
-    paired = regressions.impute_age_share(observed(spark, [*rows, {"location": "b", "aged_65_older": 40}]))
+    rows.append({"location": "b", "aged_65_older": 40})
+    paired = regressions.impute_age_share(observed(spark, rows))
     assert tuples(paired, *columns) == [("a", 10, 40, 10), ("b", 40, 10, 40), ("c", None, 20, 20)]
 
 
@@ -237,16 +253,18 @@ WITH {DAYS}, weeks AS (
 
 def test_death_forecasts_beat_repeating_last_week(spark, data_dir):
     result = estimates.weekly_death_forecast(spark, data_dir)
-    expected = f"{HELD_OUT_WEEKS} SELECT location, week_start, deaths, previous_deaths FROM examples"
+    expected = f"{HELD_OUT_WEEKS} SELECT * EXCLUDE (cases, previous_cases) FROM examples"
     assert_same_rows(result.drop("predicted"), sql_rows(data_dir, expected))
     weeks = table(result)
     assert (weeks.predicted >= 0).all()
-    assert (weeks.predicted - weeks.deaths).abs().sum() < 0.7 * (weeks.previous_deaths - weeks.deaths).abs().sum()
+    error_of_repeating = (weeks.previous_deaths - weeks.deaths).abs().sum()
+    assert (weeks.predicted - weeks.deaths).abs().sum() < 0.7 * error_of_repeating
 
 
 def test_surge_warnings_rank_surges_above_other_weeks(spark, data_dir):
     result = estimates.case_surge_warning(spark, data_dir)
-    expected = f"""{HELD_OUT_WEEKS} SELECT location, week_start, 5 * cases > 6 * previous_cases AS surged
+    expected = f"""{HELD_OUT_WEEKS}
+        SELECT location, week_start, 5 * cases > 6 * previous_cases AS surged
         FROM examples WHERE previous_cases >= 20"""
     assert_same_rows(result.drop("probability"), sql_rows(data_dir, expected))
     weeks = table(result)
@@ -256,12 +274,15 @@ def test_surge_warnings_rank_surges_above_other_weeks(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("model", "column"), [(forecasts.death_forecasts, "predicted"), (forecasts.surge_warnings, "probability")]
+    ("model", "column"),
+    [(forecasts.death_forecasts, "predicted"), (forecasts.surge_warnings, "probability")],
 )
 def test_forecasts_use_nothing_from_their_own_week_or_later(spark, data_dir, model, column):
     observations, monday = load(spark, data_dir, "observations"), F.lit(date(2021, 7, 19))
     factor = F.when(F.col("date") >= monday, 9).otherwise(1)
-    altered = observations.withColumns({name: F.col(name) * factor for name in ("new_cases", "new_deaths")})
+    altered = observations.withColumns(
+        {name: F.col(name) * factor for name in ("new_cases", "new_deaths")}
+    )
     honest, peeking = (
         tuples(model(rows).where(F.col("week_start") <= monday), "location", "week_start", column)
         for rows in (observations, altered)
@@ -281,15 +302,18 @@ def test_forecasts_stay_in_range_on_flat_weekly_and_wild_series(spark, weeks_bef
     predicted = table(forecasts.death_forecasts(observations)).predicted
     probability = table(forecasts.surge_warnings(observations)).probability
     assert len(predicted) == len(probability) == 2
-    assert predicted.between(0, math.inf, inclusive="left").all() and probability.between(0, 1).all()
+    assert predicted.between(0, math.inf, inclusive="left").all()
+    assert probability.between(0, 1).all()
 
 
 def test_nowcast_learns_a_regular_revision_and_fills_in_an_awaited_day(spark):
     today = date(2021, 6, 1)
+    habits = [("revised", 1, 499), ("revised", 5, 999), ("slow", 5, 70), (None, 1, 3)]
     rows = [
-        {"location": place, "date": day, "new_cases": cases, "loaded_at": datetime.combine(day + timedelta(delay), time(5))}
+        {"location": place, "date": day, "new_cases": cases}
+        | {"loaded_at": datetime.combine(day + timedelta(delay), time(5))}
         for day in (today - timedelta(age) for age in range(1, 90))
-        for place, delay, cases in [("revised", 1, 499), ("revised", 5, 999), ("slow", 5, 70), (None, 1, 3)]
+        for place, delay, cases in habits
     ]
     found = table(nowcast(observed(spark, rows), as_of=today)).set_index(["location", "age_days"])
     assert len(found) == 2 * 27
@@ -301,7 +325,8 @@ def test_nowcast_learns_a_regular_revision_and_fills_in_an_awaited_day(spark):
 def test_nowcast_ranges_cover_what_was_reported_later(spark, data_dir):
     observations = load(spark, data_dir, "observations")
     found = pd.concat(table(nowcast(observations, date(2021, month, 1))) for month in (6, 7, 8, 9))
-    final = days_table(data_dir, "SELECT location, date, new_cases AS final FROM days WHERE final >= 0")
+    final = days_table(data_dir, "SELECT location, date, new_cases AS final FROM days")
+    final = final[final.final >= 0]
     checked = found.merge(final)
     assert (found.low <= found.expected).all() and (found.expected <= found.high).all()
     covered = checked.final.between(checked.low, checked.high).groupby(checked.status).mean()

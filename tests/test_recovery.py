@@ -8,16 +8,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from caseledger import schemas
+from caseledger.files import Folder
 from caseledger.jobs import end_to_end
 from caseledger.jobs.exports import REPORT_CHANGE, IncrementalExport
-from caseledger.operators.changes import dedupe_changes
+from caseledger.operators.changes import dedupe_changes, include_tables
 from caseledger.operators.messages import decode_json
 from caseledger.operators.report import rate_report
-from caseledger.plans import catalog
+from caseledger.plans import catalog, topics_sql
 from caseledger.sources.database import JdbcDatabase, Warehouse, embedded_database
-from caseledger.sources.files import Folder
+from caseledger.sources.dataset import unordered_deliveries
 from caseledger.sources.topics import FolderBroker, RecordedTopics
-from caseledger.streaming import capture, report_loads, totals
+from caseledger.streaming import capture, monitors, report_loads, totals
 from caseledger.streaming.control import drain, stop_after, write_batches, write_folder
 from tests.support import (
     HEADER,
@@ -65,9 +66,10 @@ def retried_batches(monkeypatch):
 
         return write_with_retries
 
-    monkeypatch.setattr(
-        DataStreamWriter, "foreachBatch", lambda writer, write: for_each_batch(writer, retried(write))
-    )
+    def for_each_batch_retried(writer, write):
+        return for_each_batch(writer, retried(write))
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", for_each_batch_retried)
 
 
 @pytest.mark.parametrize(
@@ -86,11 +88,45 @@ def retried_batches(monkeypatch):
         "stream_weekly_totals",
     ],
 )
-def test_a_batch_that_fails_after_any_of_its_writes_can_be_retried(spark, awkward_dir, retried_batches, name):
+def test_a_batch_can_be_retried_after_any_of_its_writes(spark, awkward_dir, retried_batches, name):
     query = catalog()[name]
     assert_same_rows(query(spark, awkward_dir), sql_rows(awkward_dir, statement_of(query)))
 
 
+@pytest.mark.parametrize(
+    ("job", "open_store", "statement"),
+    [
+        (monitors.monitor_throughput, monitors.throughput_table, "STREAM_TOPIC_THROUGHPUT"),
+        (monitors.monitor_sessions, monitors.DeliverySessions, "STREAM_DELIVERY_SESSIONS"),
+    ],
+)
+def test_late_messages_still_count(spark, awkward_dir, tmp_path, job, open_store, statement):
+    store = open_store(spark, tmp_path / "store")
+    for messages in unordered_deliveries(spark, awkward_dir, "topic_messages", count=3):
+        drain(job(messages, store, f"{tmp_path}/checkpoint"))
+    assert_same_rows(store.read(), sql_rows(awkward_dir, getattr(topics_sql, statement)))
+
+
+def test_messages_and_commits_match_whichever_arrives_first(spark, data_dir, tmp_path):
+    delays = monitors.CommitDelays(spark, tmp_path / "delays")
+    feeds = (unordered_deliveries(spark, data_dir, t, 3) for t in ("topic_messages", "row_changes"))
+    for messages, log in zip(*feeds, strict=True):
+        job = (RecordedTopics(messages), include_tables(log, ["covid_data"]), delays)
+        drain(monitors.monitor_commit_delays(*job, f"{tmp_path}/checkpoint"))
+    assert_same_rows(delays.read(), sql_rows(data_dir, topics_sql.STREAM_MESSAGE_TO_COMMIT))
+
+
+def test_a_late_change_sends_its_hour_again_but_a_redelivery_does_not(spark, tmp_path):
+    log = Inbox(spark, tmp_path / "log", schemas.ROW_CHANGE)
+    broker = FolderBroker(spark, tmp_path / "topics")
+    for seq in (5, 5, 2):
+        log.deliver(change(seq, 1, "u", {"location": "Alba", "date": date(2021, 1, 2)}))
+        drain(capture.publish_invalidations(log.stream, broker, f"{tmp_path}/checkpoint"))
+    notice = schemas.record(changes=schemas.LONG, last_seq=schemas.LONG)
+    notices = decode_json(broker.read(capture.INVALIDATION_TOPIC), notice)
+    assert tuples(notices, "changes", "last_seq") == [(1, 5), (2, 5)]
+
+
 @pytest.fixture
 def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path / "inbox", schemas.MESSAGE)
@@ -100,7 +136,8 @@ def test_rerunning_the_load_adds_only_new_messages(spark, tmp_path, inbox):
     database = embedded_database(spark, f"{tmp_path}/db")
 
     def rows_after_run():
-        drain(report_loads.load_report(RecordedTopics(inbox.stream), database, f"{tmp_path}/checkpoint"))
+        source = RecordedTopics(inbox.stream)
+        drain(report_loads.load_report(source, database, f"{tmp_path}/checkpoint"))
         return database.read("covid_new_rate").count()
 
     inbox.deliver(message(0, OBSERVATION), message(1, OBSERVATION, topic="Covid"))
@@ -180,9 +217,10 @@ def test_taking_back_a_huge_figure_leaves_the_small_ones_intact(spark, tmp_path)
     assert tuples(stored.read(), "location", "row_count", "cases") == [("Alba", 2, 0.3)]
 
 
-def test_incremental_export_repeats_nothing_and_makes_up_for_a_failure(spark, tmp_path, monkeypatch):
+def test_incremental_export_repeats_nothing_and_survives_a_failure(spark, tmp_path, monkeypatch):
     def report(**cases):
-        rows = [{"row_id": ord(key), "date": date(2021, 1, 2), "new_cases": n} for key, n in cases.items()]
+        day = date(2021, 1, 2)
+        rows = [{"row_id": ord(key), "date": day, "new_cases": n} for key, n in cases.items()]
         return rate_report(frame(spark, schemas.SNAPSHOT, rows), keep=["row_id"])
 
     def export(**cases):

@@ -20,7 +20,8 @@ def test_distinct_counts_are_within_five_percent(spark, dataset):
     for row in found:
         loaded = pairs[row["period"]]
         assert row["row_count"] == len(loaded)
-        for column, exact in (("location_days", len(set(loaded))), ("locations", len(dict(loaded)))):
+        counts = {"location_days": len(set(loaded)), "locations": len(dict(loaded))}
+        for column, exact in counts.items():
             assert abs(row[column] - exact) <= max(0.05 * exact, 2)
 
 
@@ -39,7 +40,8 @@ def test_quantiles_are_within_one_percent_in_rank(spark, dataset):
         below = sum(value < row["estimate"] for value in values)
         ranks = range(below + 1, below + values.count(row["estimate"]) + 1)
         assert row["n"] == len(values)
-        assert min(abs(rank - row["n"] * row["percentile"] / 100) for rank in ranks) <= row["n"] / 100 + 1
+        wanted = row["n"] * row["percentile"] / 100
+        assert min(abs(rank - wanted) for rank in ranks) <= row["n"] / 100 + 1
 
 
 def test_hot_locations_include_all_above_two_percent_and_none_below_one(spark, dataset):
@@ -49,7 +51,8 @@ def test_hot_locations_include_all_above_two_percent_and_none_below_one(spark, d
         for place in [place for place in places if place is not None][:1]:
             counts[row["ts"].year, place] += 1
             totals[row["ts"].year] += 1
-    found = {(r["year"], r["location"]): r for r in rows_of(estimates.approx_hot_locations(spark, dataset))}
+    result = rows_of(estimates.approx_hot_locations(spark, dataset))
+    found = {(row["year"], row["location"]): row for row in result}
     assert {key for key, count in counts.items() if count >= 0.02 * totals[key[0]]} <= set(found)
     for key, row in found.items():
         assert row["year_rows"] == totals[row["year"]]

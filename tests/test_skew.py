@@ -54,6 +54,11 @@ def test_no_window_holds_much_of_a_hot_key(events):
     assert sizes.agg(F.max("size")).first()[0] <= 2 * ROWS / skew.fan_out(events)
 
 
+def test_ranks_equal_a_global_row_number(events):
+    plain = events.withColumn("rank", F.row_number().over(Window.orderBy("position")))
+    assert_same_rows(skew.with_rank(events, "position", "rank"), plain)
+
+
 @pytest.mark.parametrize("cuts", [[], [3], [-1, 2, 2, 5], list(range(0, 14, 2))])
 def test_slice_number_counts_the_cuts_below(spark, cuts):
     numbered = spark.range(-3, 16).withColumn("slice", skew.slice_number(F.col("id"), cuts))
@@ -73,7 +78,8 @@ def test_salted_lookup_equals_a_plain_join(events, facts, how):
 
 def test_salted_join_equals_a_plain_join(spark, events):
     other = spark.range(30).selectExpr("IF(id < 10, 0, id) AS key", "id")
-    assert_same_rows(skew.salted_join(events, other, ["key"], ("position", "id")), events.join(other, "key"))
+    joined = skew.salted_join(events, other, ["key"], ("position", "id"))
+    assert_same_rows(joined, events.join(other, "key"))
 
 
 @pytest.mark.parametrize(("limit", "salted"), [(1_000_000, False), (1_000, True)])

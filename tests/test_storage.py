@@ -7,10 +7,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from caseledger import workspace
 from caseledger.jobs.report_stores import backfill, monthly_report, store_report_documents
 from caseledger.operators.messages import encode_json
 from caseledger.schemas import DATE, DOUBLE, LOADED_OBSERVATION, LONG, STRING, record
-from caseledger.sources import topics, workspace
+from caseledger.sources import topics
 from caseledger.sources.database import Warehouse, embedded_database
 from caseledger.sources.tables import AppendTable, KeyedTable
 from tests.support import assert_same_rows, frame, rows_of, tuples
@@ -39,7 +40,8 @@ def test_keyed_table_keeps_the_greatest_version_through_deltas_and_folds(spark,
     table = KeyedTable(spark, tmp_path, ENTRY, ["key"], ["version"])
     table.initialize(entries(spark, ("a", None, "base"), ("b", None, "base"), (None, None, "base")))
     table.initialize(entries(spark, ("ignored", None, "base")))
-    for row in [("a", 5, None), ("a", 3, "late"), (None, 1, "new"), ("c", -1, "new"), ("a", 4, "late")]:
+    late = [("a", 3, "late"), (None, 1, "new"), ("c", -1, "new"), ("a", 4, "late")]
+    for row in [("a", 5, None), *late]:
         table.merge(entries(spark, row))
     expected = [(None, 1, "new"), ("a", 5, None), ("b", None, "base"), ("c", -1, "new")]
     assert tuples(table.read(), *ENTRY.names) == expected
@@ -52,7 +54,8 @@ def test_keyed_table_keeps_the_greatest_version_through_deltas_and_folds(spark,
 
 def test_a_small_merge_does_not_rewrite_a_large_table(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ENTRY, ["key"], ["version"])
-    table.initialize(spark.range(5000).selectExpr("string(id) key", "id version", "md5(string(id)) text"))
+    many = spark.range(5000).selectExpr("string(id) key", "id version", "md5(string(id)) text")
+    table.initialize(many)
     for version in range(3):
         table.merge(entries(spark, ("new", version, "x")))
     written = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
@@ -74,7 +77,8 @@ def observed(spark, *rows):
 
 def test_backfill_leaves_untouched_months_alone_and_can_be_repeated(spark, tmp_path):
     def march_files():
-        return {path: path.stat().st_mtime_ns for path in (tmp_path / "month=2021-03-01").rglob("*")}
+        paths = (tmp_path / "month=2021-03-01").rglob("*")
+        return {path: path.stat().st_mtime_ns for path in paths}
 
     march, april, may = (date(2021, month, 9) for month in (3, 4, 5))
     report = monthly_report(spark, tmp_path)
@@ -143,7 +147,10 @@ def test_kafka_records_convert_to_messages_and_back(spark):
         timestamp timestamp, headers array<struct<key: string, value: binary>>"""
     sent = datetime(2021, 3, 14, 2, 30, tzinfo=timezone.utc)
     records = spark.createDataFrame(
-        [(None, b"{}", "covid", 2, 9, sent, [("n", b"1"), ("n", b"2")]), (b"k", None, "covid", 2, 10, sent, None)],
+        [
+            (None, b"{}", "covid", 2, 9, sent, [("n", b"1"), ("n", b"2")]),
+            (b"k", None, "covid", 2, 10, sent, None),
+        ],
         layout,
     )
     messages = topics.from_kafka_records(records)
@@ -158,7 +165,8 @@ def test_kafka_records_convert_to_messages_and_back(spark):
 
 
 def test_workspaces_are_new_folders_in_the_shared_one(spark):
-    first, second = (Path(workspace.workspace(spark, "job").removeprefix("file:")) for _ in range(2))
+    made = [workspace.workspace(spark, "job") for _ in range(2)]
+    first, second = (Path(path.removeprefix("file:")) for path in made)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second
     assert first.parent == second.parent == Path(shared.removeprefix("file:"))
