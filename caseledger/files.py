@@ -1,8 +1,8 @@
 """Folder operations on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,25 +51,19 @@ class Folder:
         if not self._system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def scratch(self, label: str) -> "Folder":
-        """Make a new, uniquely named folder in this one that lasts until the application ends."""
-        made = (self / f"{label}-{uuid.uuid4().hex}").create()
-        self._system.deleteOnExit(made._location)
-        return made
-
     def commit(self, rows: DataFrame, name: str) -> None:
         """Write rows as Parquet to the subfolder ``name``, which appears whole or not at all.
 
         If the subfolder is already there it stays as it is, so a retried write changes nothing.
         The rows are computed even then, because a stateful stream must see its batch consumed.
         """
-        with self._staging() as staged:
+        with closing(Scratch(self, "_staging")) as staged:
             rows.write.parquet(staged.path)
             staged._move_unless_taken(self / name)
 
     def commit_parts(self, rows: DataFrame, column: str, name_of: Callable[[str], str]) -> None:
         """Like :meth:`commit`, with one subfolder ``name_of(value)`` per value of a column."""
-        with self._staging() as staged:
+        with closing(Scratch(self, "_staging")) as staged:
             rows.write.partitionBy(column).parquet(staged.path)
             for part in staged.names():
                 value = part.removeprefix(f"{column}=")
@@ -79,11 +73,17 @@ class Folder:
         if not target.exists():
             self.move_to(target)
 
-    @contextmanager
-    def _staging(self) -> Iterator["Folder"]:
-        """A new hidden folder for one write; whatever that write leaves in it is discarded."""
-        staged = self / f"_staging-{uuid.uuid4().hex}"
-        try:
-            yield staged
-        finally:
-            self._system.delete(staged._location, True)
+
+class Scratch(Folder):
+    """A new, uniquely named folder. Only such a folder can be removed, and only by its maker."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+
+    def close(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+
+    def close_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._system.deleteOnExit(self._location)

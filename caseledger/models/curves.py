@@ -6,6 +6,7 @@ loads to one row per day, so the calendar bounds each group, and spreads the loc
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -101,32 +102,68 @@ def vaccination_curves(observations: DataFrame, min_points: int = 20) -> DataFra
     return points.groupBy("location").applyInArrow(fit, schema).where(F.col("points") >= min_points)
 
 
+class _Curve(NamedTuple):
+    """A candidate. ``point`` holds log pace and midpoint, ``shape`` its values from 0 to 1."""
+
+    error: float
+    plateau: float
+    point: np.ndarray
+    shape: np.ndarray
+
+
 def _fit_logistic(days: np.ndarray, rates: np.ndarray) -> list[float]:
     """Plateau, pace, midpoint and error of the best curve.
 
-    The plateau has a closed form, which leaves a search over log pace and midpoint. A coarse grid
-    finds the right basin, and a small grid that follows the best point and shrinks refines it.
+    A slow and a steep curve can each be a local optimum, so several ranges of pace are searched.
     """
-    low, high = np.array([np.log(PACE_RANGE), MIDPOINT_RANGE]).T
-
-    def best_of(log_paces: np.ndarray, midpoints: np.ndarray) -> tuple[float, float, np.ndarray]:
-        grid = np.clip(np.dstack(np.meshgrid(log_paces, midpoints)).reshape(-1, 2), low, high)
-        exponents = np.exp(grid[:, :1]) * (grid[:, 1:] - days)
-        shapes = 1 / (1 + np.exp(np.minimum(exponents, 300)))
-        plateaus = np.clip(shapes @ rates / np.square(shapes).sum(axis=1), 0, MAX_PLATEAU)
-        errors = np.sqrt(np.square(plateaus[:, None] * shapes - rates).mean(axis=1))
-        best = errors.argmin()
-        return errors[best], plateaus[best], grid[best]
-
-    midpoints = np.r_[np.linspace(*MIDPOINT_RANGE, 41), np.quantile(days, np.linspace(0, 1, 41))]
-    error, plateau, point = best_of(np.linspace(low[0], high[0], 16), midpoints)
-    reach, offsets = np.array([0.5, 50.0]), np.linspace(-1, 1, 7)
-    for _ in range(200):
-        trial = best_of(*(centre + size * offsets for centre, size in zip(point, reach)))
-        if trial[0] > error - 1e-5:
-            reach /= 2
-        error, plateau, point = trial
-        if reach[0] < 1e-3:
+    found = []
+    for log_paces in np.split(np.linspace(*np.log(PACE_RANGE), 15), 3):
+        starts = np.vstack([_grid(log_pace, _midpoints(log_pace, days)) for log_pace in log_paces])
+        found.append(_refined(_best_curve(starts, days, rates), days, rates))
+    best = min(found, key=lambda curve: curve.error)
+    pace = np.clip(np.exp(best.point[0]), *PACE_RANGE)
+    return [float(value) for value in (best.plateau, pace, best.point[1], best.error)]
+
+
+def _midpoints(log_pace: float, days: np.ndarray) -> np.ndarray:
+    """Midpoints across and around the series, the closer together the steeper the curve."""
+    width = np.exp(-log_pace)
+    first, last = np.clip([days[0] - 8 * width, days[-1] + 8 * width], *MIDPOINT_RANGE)
+    return np.linspace(first, last, 9 + int((last - first) / (2 * width)))
+
+
+def _refined(best: _Curve, days: np.ndarray, rates: np.ndarray) -> _Curve:
+    """Descend by a shrinking grid, which copes with bounds, and Gauss-Newton moves for valleys."""
+    nearby = _grid(np.linspace(-0.4, 0.4, 5), np.linspace(-30, 30, 5))
+    strides = 0.5 ** np.arange(8)[:, None]
+    for _ in range(100):
+        moves = np.vstack([nearby, strides * _gauss_newton_move(best, days, rates)])
+        previous, best = best, _best_curve(best.point + moves, days, rates)
+        if best.error > previous.error - 1e-4:
+            nearby /= 4
+        if nearby.max() < 0.2:
             break
-    pace = np.clip(np.exp(point[0]), *PACE_RANGE)
-    return [float(value) for value in (plateau, pace, point[1], error)]
+    return best
+
+
+def _grid(log_paces: np.ndarray | float, midpoints: np.ndarray) -> np.ndarray:
+    return np.dstack(np.meshgrid(log_paces, midpoints)).reshape(-1, 2)
+
+
+def _best_curve(points: np.ndarray, days: np.ndarray, rates: np.ndarray) -> _Curve:
+    """The best of some points. For each, the least-squares plateau has a closed form."""
+    points = np.clip(points, *np.transpose([np.log(PACE_RANGE), MIDPOINT_RANGE]))
+    exponents = np.exp(points[:, :1]) * (points[:, 1:] - days)
+    shapes = 1 / (1 + np.exp(np.minimum(exponents, 300)))
+    plateaus = np.clip(shapes @ rates / np.square(shapes).sum(axis=1), 0, MAX_PLATEAU)
+    errors = np.sqrt(np.square(plateaus[:, None] * shapes - rates).mean(axis=1))
+    best = errors.argmin()
+    return _Curve(errors[best], plateaus[best], points[best], shapes[best])
+
+
+def _gauss_newton_move(curve: _Curve, days: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    log_pace, midpoint = curve.point
+    slope = curve.plateau * curve.shape * (1 - curve.shape) * np.exp(log_pace)
+    plateau_is_free = curve.plateau < MAX_PLATEAU
+    jacobian = np.c_[slope * (days - midpoint), -slope, curve.shape * plateau_is_free]
+    return np.linalg.lstsq(jacobian, rates - curve.plateau * curve.shape, rcond=1e-10)[0][:2]

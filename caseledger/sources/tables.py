@@ -18,12 +18,16 @@ from caseledger.operators.skew import fits_broadcast
 from caseledger.schemas import INT, record, types_of
 
 REVISION = "revision"
-MAX_DELTAS = 64
+MAX_DELTAS = 24
+
+# Which of a keyed table's live writes a new one absorbs: none, the deltas, or all.
+_ABSORBED = {"delta": slice(0), "packed": slice(1, None), "full": slice(None)}
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A DataFrame without rows."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    """A DataFrame that the optimizer knows to be empty, so that joins with it fall away."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(nulls).limit(0)
 
 
 class AppendTable:
@@ -66,8 +70,8 @@ class KeyedTable:
     a row that says so: it stays in the table and keeps older rows from coming back.
 
     A merge normally stores just the batch's winning rows, so it costs as much as the batch and not
-    as the table. Once these deltas outweigh the last full copy, the next merge folds them into a
-    new one. Columns may be added at any time; older rows read them as null.
+    as the table. Many small deltas get packed into one, and only once they outweigh the last full
+    copy is a new one written. Columns may be added at any time; older rows read them as null.
     """
 
     def __init__(
@@ -100,15 +104,14 @@ class KeyedTable:
         if self._order == [REVISION]:
             rows = rows.withColumn(REVISION, F.lit(_revision(writes) + 1))
         rows = rows.select(self.schema.names)
-        fold = self._is_due_for_folding(live)
-        if fold:
-            rows = self._scan(live).unionByName(rows)
-        kind = "full" if fold or not live else "delta"
+        kind = self._next_kind(live)
+        if absorbed := live[_ABSORBED[kind]]:
+            rows = self._scan(absorbed).unionByName(rows)
         self._store(latest_per_key(rows, self.keys, self._order), kind, token, writes)
 
-    def replace(self, rows: DataFrame, token: str | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which hold each key once, the whole content; this may change types."""
-        self._store(rows, "full", token, self._writes())
+        self._store(rows, "full", None, self._writes())
         self.schema = rows.schema
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
@@ -118,7 +121,7 @@ class KeyedTable:
         """
         live = _live(self._writes())
         rows = self._scan(live)
-        if matching is not None:
+        if live and matching is not None:
             wanted = matching.toDF(*(f"_{name}" for name in matching.columns))
             wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct()
             same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in matching.columns]
@@ -135,7 +138,7 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """The subfolders that no new reader needs, for a retention policy to expire."""
         writes = self._writes()
-        return [self._path(write) for write in writes[: len(writes) - len(_live(writes))]]
+        return [self._path(write) for write in sorted(set(writes) - set(_live(writes)))]
 
     def _writes(self) -> list[_Write]:
         return [_Write(*name.split("-", 2)) for name in self._folder.names()]
@@ -149,11 +152,11 @@ class KeyedTable:
             return empty_frame(spark, self.schema)
         return spark.read.schema(self.schema).parquet(*map(self._path, live))
 
-    def _is_due_for_folding(self, live: list[_Write]) -> bool:
-        if len(live) < 2:
-            return False
-        full, *deltas = ((self._folder / write.name).size() for write in live)
-        return len(deltas) >= MAX_DELTAS or sum(deltas) >= full
+    def _next_kind(self, live: list[_Write]) -> str:
+        full, *deltas = [(self._folder / write.name).size() for write in live] or [0]
+        if sum(deltas) >= full:
+            return "full"
+        return "packed" if len(deltas) >= MAX_DELTAS else "delta"
 
     def _store(self, rows: DataFrame, kind: str, token: str | None, writes: list[_Write]) -> None:
         new = _Write(f"{_revision(writes) + 1:010d}", kind, token or uuid.uuid4().hex)
@@ -166,9 +169,12 @@ def _revision(writes: list[_Write]) -> int:
 
 
 def _live(writes: list[_Write]) -> list[_Write]:
-    """The last full copy and the deltas after it."""
-    starts = [index for index, write in enumerate(writes) if write.kind == "full"]
-    return writes[starts[-1] :] if starts else []
+    """The writes that no later one has absorbed: a full copy, then deltas."""
+    live = []
+    for write in writes:
+        del live[_ABSORBED[write.kind]]
+        live.append(write)
+    return live
 
 
 class MonthlyTable:

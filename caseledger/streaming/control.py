@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from caseledger.session import is_local
 from caseledger.sources.topics import Broker
+from caseledger.workspace import short_lived
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -40,7 +41,8 @@ def write_batches(
 
     def hand_over(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{batch_id:010d}-{stream_id}")
+        with short_lived():
+            write(batch, f"{batch_id:010d}-{stream_id}")
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(hand_over)
     return _start(stream.sparkSession, writer, checkpoint, interval)

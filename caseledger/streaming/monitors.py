@@ -99,8 +99,8 @@ def monitor_late_arrivals(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Flag observations that arrive behind what their location has already reported."""
-    located = located_observations(source.subscribe(topic))
-    return write_batches(located, arrivals.update, checkpoint, interval)
+    observations = located_observations(source.subscribe(topic))
+    return write_batches(observations, arrivals.update, checkpoint, interval)
 
 
 class CommitDelays:

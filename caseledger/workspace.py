@@ -1,18 +1,40 @@
 """Working space on storage that every executor shares, so no result dies with one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseledger.files import Folder
+from caseledger.files import Folder, Scratch
 from caseledger.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("workspace_cleanup", default=None)
+
 
 def workspace(spark: SparkSession, label: str) -> str:
-    """A new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return Folder(spark, _shared_folder(spark)).scratch(label).path
+    """A new folder below ``spark.checkpoint.dir``.
+
+    It lasts until the application ends, or until the enclosing :func:`short_lived` block does.
+    """
+    made = Scratch(Folder(spark, _shared_folder(spark)), label)
+    made.create()
+    if (cleanup := _cleanup.get()) is None:
+        made.close_at_exit()
+    else:
+        cleanup.callback(made.close)
+    return made.path
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove the workspaces that a block makes, which a long-running job would pile up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -52,14 +52,17 @@ def test_keyed_table_keeps_the_greatest_version_through_deltas_and_folds(spark,
     assert not any(folder in file for folder in table.superseded() for file in in_use)
 
 
-def test_a_small_merge_does_not_rewrite_a_large_table(spark, tmp_path):
+def test_small_merges_are_packed_and_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("caseledger.sources.tables.MAX_DELTAS", 2)
     table = KeyedTable(spark, tmp_path, ENTRY, ["key"], ["version"])
     many = spark.range(5000).selectExpr("string(id) key", "id version", "md5(string(id)) text")
     table.initialize(many)
-    for version in range(3):
-        table.merge(entries(spark, ("new", version, "x")))
+    for key in "abcdef":
+        table.merge(entries(spark, (key, 0, "new")))
     written = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
-    assert written.count() == 5003
+    assert written.where("text <> 'new'").count() == 5000
+    assert table.read().count() == 5006
+    assert table.revision - len(table.superseded()) == 3
 
 
 def test_without_an_order_the_latest_merge_wins_but_not_a_repeated_one(spark, tmp_path):
@@ -172,6 +175,15 @@ def test_workspaces_are_new_folders_in_the_shared_one(spark):
     assert first.parent == second.parent == Path(shared.removeprefix("file:"))
 
 
+def test_workspaces_made_for_one_step_end_with_it(spark):
+    lasting = workspace.materialize(spark.range(3), "lasting")
+    with workspace.short_lived():
+        passing = Path(workspace.workspace(spark, "passing").removeprefix("file:"))
+        assert passing.exists()
+    assert not passing.exists()
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.checkpoint.unset")
     monkeypatch.setattr(workspace, "is_local", lambda _: False)
