@@ -23,6 +23,10 @@ class Folder:
         """Whether anything is at this path."""
         return self._system.exists(self._location)
 
+    def local_path(self) -> str | None:
+        """The path as this machine knows it, or None if the folder is on remote storage."""
+        return self._location.toUri().getPath() if self._system.getScheme() == "file" else None
+
     def create(self) -> "Folder":
         """Make the folder and its parents where they are missing."""
         self._system.mkdirs(self._location)

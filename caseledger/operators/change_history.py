@@ -12,6 +12,7 @@ from caseledger.operators.changes import (
     ROW_KEY,
     as_images,
     dedupe_changes,
+    drop_copies,
     final_states,
     image_fields,
     is_delete,
@@ -24,7 +25,9 @@ _BEFORE_THE_LOG = -(2**63)
 def _timeline(changes: DataFrame, base: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Base rows, as inserts without ``seq``, and each change once, ordered by ``position``."""
     opening = as_images(base, keys, "after").withColumn("op", F.lit("c"))
-    events = dedupe_changes(changes).unionByName(opening, allowMissingColumns=True)
+    # With the keys among the columns compared, a filter on them reaches the scan.
+    log = drop_copies(changes, [*keys, "seq"])
+    events = log.unionByName(opening, allowMissingColumns=True)
     return events.withColumn("position", F.coalesce("seq", F.lit(_BEFORE_THE_LOG)))
 
 

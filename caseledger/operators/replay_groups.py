@@ -20,7 +20,7 @@ def replay_groups(changes: DataFrame) -> DataFrame:
     Transactions that change the same row are linked, and a group is everything that chains of
     links connect. Groups can be replayed in parallel without breaking a transaction.
     """
-    touches = changes.select(*TABLE_ROW_KEY, F.col("tx_id").alias("node"))
+    touches = changes.select(*TABLE_ROW_KEY, F.col("tx_id").alias("node")).distinct()
     # Linking to the row's least transaction connects as much as linking every pair would.
     least = touches.groupBy(*TABLE_ROW_KEY).agg(F.min("node").alias("root"))
     links = skew.salted_lookup(touches, least, TABLE_ROW_KEY, spread_by="node")

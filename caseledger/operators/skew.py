@@ -1,6 +1,6 @@
 """Joins and ordered windows that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -17,9 +17,9 @@ _MAX_FAN_OUT = 4096
 
 
 def fan_out(rows: DataFrame) -> int:
-    """Into how many pieces a hot key is split: about one for each shuffle partition."""
+    """Into how many pieces a hot key is split: a few for each shuffle partition."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(partitions, _MIN_FAN_OUT), _MAX_FAN_OUT)
+    return min(max(4 * partitions, _MIN_FAN_OUT), _MAX_FAN_OUT)
 
 
 def _salted(rows: DataFrame, spread_by: str, name: str) -> DataFrame:
@@ -70,15 +70,20 @@ def salted_join(
     return left.join(routes, left_keys).join(right, right_keys).drop("_left_salt", "_right_salt")
 
 
+def _numbers(values: Iterable[float], kind: str) -> Column:
+    """An array literal, built in one call to the JVM rather than in one per item."""
+    return F.expr(f"array({', '.join(map(str, values))})").cast(f"array<{kind}>")
+
+
 def quantile_cuts(value: str, slices: int) -> Column:
     """An aggregate: the values that cut a column into about equally filled slices."""
-    fractions = [step / slices for step in range(1, slices)]
+    fractions = _numbers((step / slices for step in range(1, slices)), "double")
     return F.percentile_approx(value, fractions, max(10 * slices, 1000))
 
 
 def slice_number(value: Column, cuts: Sequence[int]) -> Column:
     """How many of the ascending ``cuts`` lie below the value, found by binary search."""
-    bounds = F.lit(list(cuts)).cast("array<bigint>")
+    bounds = _numbers(cuts, "bigint")
     steps = [1 << bit for bit in reversed(range(max(len(cuts).bit_length(), 1)))]
 
     def advance(below: Column, step: Column) -> Column:
@@ -93,8 +98,9 @@ def with_rank(rows: DataFrame, order: str, name: str) -> DataFrame:
     sliced = rows.withColumn("_slice", slice_number(F.col(order), cuts))
     sizes = dict(sliced.groupBy("_slice").count().collect())
     rows_before = [0, *accumulate(sizes.get(number, 0) for number in range(len(cuts)))]
-    within = F.row_number().over(Window.partitionBy("_slice").orderBy(order)).cast("long")
-    return sliced.withColumn(name, F.get(F.lit(rows_before), "_slice") + within).drop("_slice")
+    within = F.row_number().over(Window.partitionBy("_slice").orderBy(order))
+    rank = F.get(_numbers(rows_before, "bigint"), "_slice") + within
+    return sliced.withColumn(name, rank).drop("_slice")
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from caseledger.operators.messages import decode_json, inspect_messages
 from caseledger.operators.skew import with_rank
 from caseledger.plans.sandbox import Sandbox
 from caseledger.schemas import OBSERVATION, REPORT, observation_record
-from caseledger.sources.dataset import load, table_bytes
+from caseledger.sources.dataset import load
 from caseledger.sources.landing import restore_files
 from caseledger.sources.tables import AppendTable
 from caseledger.streaming import ingest as jobs
@@ -116,7 +116,7 @@ def csv_to_console_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, "end-to-end")
     shown = topic_transcript(spark, box.output)
     folder = _landed(spark, data_dir, box)
-    database = box.database(table_bytes(spark, data_dir, "lake_lines"))
+    database = box.database(load(spark, data_dir, "lake_lines"))
     run_all_stages(
         spark, folder, box.broker, database, box.checkpoint, max_files=None, transcript=shown
     )

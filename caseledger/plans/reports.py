@@ -15,13 +15,7 @@ from caseledger.operators.changes import ROW_KEY
 from caseledger.operators.messages import POSITION, decode_json, inspect_messages
 from caseledger.plans.sandbox import Sandbox
 from caseledger.schemas import REPORT
-from caseledger.sources.dataset import (
-    load,
-    offset_ordered_deliveries,
-    stream,
-    table_bytes,
-    unordered_deliveries,
-)
+from caseledger.sources.dataset import load, offset_ordered_deliveries, stream, unordered_deliveries
 from caseledger.sources.tables import REVISION
 from caseledger.sources.topics import RecordedTopics
 from caseledger.streaming import report_loads
@@ -43,7 +37,7 @@ def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_report_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the observation topic into the relational report table, and return that table."""
     box = Sandbox(spark, "load-report")
-    database = box.database(table_bytes(spark, data_dir, "topic_messages"))
+    database = box.database(load(spark, data_dir, "topic_messages"))
     source = RecordedTopics(stream(spark, data_dir, "topic_messages"))
     drain(report_loads.load_report(source, database, box.checkpoint))
     return database.read(REPORT_TABLE, split_by="date")
@@ -60,7 +54,7 @@ def load_report_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     arrives while the job is down.
     """
     box = Sandbox(spark, "exactly-once")
-    database = box.database(table_bytes(spark, data_dir, "topic_messages"))
+    database = box.database(load(spark, data_dir, "topic_messages"))
 
     def run(messages: DataFrame, on_written: Callable[[str], None] | None = None) -> None:
         job = (RecordedTopics(messages), database, box.checkpoint)
@@ -113,7 +107,7 @@ def backfill_report_months(
 def export_report_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the relational report table, export it, and return the topic's messages, decoded."""
     box = Sandbox(spark, "export-report")
-    database = box.database(table_bytes(spark, data_dir, "observations"))
+    database = box.database(load(spark, data_dir, "observations"))
     database.append(rate_report(spark, data_dir), REPORT_TABLE)
     exports.export_table(database, box.broker)
     return inspect_messages(box.broker.read(REPORT_TOPIC), REPORT)

@@ -1,13 +1,14 @@
 """A private set of topics, tables and checkpoints for one run of a job over a dataset."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from caseledger.files import Folder
 from caseledger.session import is_local
 from caseledger.sources.database import Database, Warehouse, embedded_database
 from caseledger.sources.topics import FolderBroker
 from caseledger.workspace import workspace
 
-EMBEDDED_LIMIT_BYTES = 8 * 1024 * 1024
+EMBEDDED_LIMIT_ROWS = 200_000
 
 
 class Sandbox:
@@ -24,11 +25,13 @@ class Sandbox:
         """A path inside the sandbox."""
         return f"{self._root}/{name}"
 
-    def database(self, input_bytes: int) -> Database:
-        """An embedded JDBC database for a small input in a local session, else Parquet tables.
+    def database(self, source: DataFrame) -> Database:
+        """An embedded JDBC database for a small source in a local session, else Parquet tables.
 
         The embedded one lives in a single JVM, which executors elsewhere could not reach and
         which a large table should not have to pass through.
         """
-        fits = is_local(self._spark) and input_bytes <= EMBEDDED_LIMIT_BYTES
-        return (embedded_database if fits else Warehouse)(self._spark, self.path("database"))
+        folder = Folder(self._spark, self.path("database"))
+        if is_local(self._spark) and folder.local_path() and source.count() <= EMBEDDED_LIMIT_ROWS:
+            return embedded_database(self._spark, folder.local_path())
+        return Warehouse(self._spark, folder.path)

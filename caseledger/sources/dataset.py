@@ -36,11 +36,6 @@ def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.readStream.schema(TABLES[table]).parquet(pattern)
 
 
-def table_bytes(spark: SparkSession, data_dir: str, table: str) -> int:
-    """The size of one table's files."""
-    return Folder(spark, f"{data_dir}/{table}.parquet").size()
-
-
 def _literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 

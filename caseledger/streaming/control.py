@@ -1,7 +1,8 @@
 """Starting streams, handing their micro-batches to writers and waiting for them."""
 
+import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -25,6 +26,8 @@ _LOCAL_SETTINGS = {
     ),
 }
 
+_STARTING = threading.Lock()
+
 
 def write_batches(
     stream: DataFrame,
@@ -41,6 +44,8 @@ def write_batches(
 
     def hand_over(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if stream_id is None:
+            raise RuntimeError("batches cannot be identified while PYSPARK_PIN_THREAD is off")
         with short_lived():
             write(batch, f"{batch_id:010d}-{stream_id}")
 
@@ -94,17 +99,21 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a query. It copies the session's settings, so the defaults are lent for that moment."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    with _STARTING, _stream_defaults(spark):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that a session leaves open, just while a starting query copies them."""
     defaults = dict(_STATE_SETTINGS)
     if is_local(spark):
         cores = str(spark.sparkContext.defaultParallelism)
         defaults |= {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": cores}
-    lent = [name for name in defaults if spark.conf.get(name, None) is None]
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    try:
-        for name in lent:
-            spark.conf.set(name, defaults[name])
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
+    with ExitStack() as undo:
+        for name, value in defaults.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                undo.callback(spark.conf.unset, name)
+        yield

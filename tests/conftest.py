@@ -10,9 +10,9 @@ from tests.support import write_dataset
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving and a half-hour offset exposes any result that depends on it.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # Daylight saving and a half-hour offset expose any result that depends on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
         "spark.ui.enabled": "false",

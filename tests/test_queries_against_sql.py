@@ -1,5 +1,7 @@
 """Every query that has a SQL statement must return exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from caseledger.plans import catalog
@@ -8,14 +10,46 @@ from tests.support import assert_same_rows, rows_of, sql_rows, statement_of
 QUERIES = catalog()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The results that the selected tests need, by query and dataset.
+
+    Queries run several at a time, which is faster and shows that they do not disturb each other.
+    """
+
+    def run(name, folder):
+        return rows_of(QUERIES[name](spark, folder))
+
+    tests = [test for test in request.session.items if "results" in test.fixturenames]
+    wanted = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+            for name, tables in wanted
+        }
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if statement_of(query)])
-def test_query_matches_its_sql(spark, dataset, name):
-    query = QUERIES[name]
-    expected = sql_rows(dataset, statement_of(query))
+def test_query_matches_its_sql(request, results, name, tables):
+    expected = sql_rows(request.getfixturevalue(tables), statement_of(QUERIES[name]))
     assert expected
-    assert_same_rows(query(spark, dataset), expected)
+    assert_same_rows(results[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert rows_of(QUERIES[name](spark, empty_dir)) == []
+def test_empty_tables_give_an_empty_result(results, name, tables):
+    assert results[name, tables].result() == []
+
+
+@pytest.mark.parametrize(
+    "name", ["csv_to_console_end_to_end", "export_report_to_topic", "load_report_exactly_once"]
+)
+def test_a_cluster_gets_the_same_rows_without_the_embedded_database(
+    spark, awkward_dir, monkeypatch, name
+):
+    monkeypatch.setattr("caseledger.plans.sandbox.is_local", lambda _: False)
+    monkeypatch.delattr("caseledger.plans.sandbox.embedded_database")
+    query = QUERIES[name]
+    assert_same_rows(query(spark, awkward_dir), sql_rows(awkward_dir, statement_of(query)))
