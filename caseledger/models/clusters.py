@@ -14,7 +14,9 @@ from caseledger.models.profiles import FEATURES
 from caseledger.operators.skew import slice_number
 from caseledger.workspace import materialize
 
-Centres = list[list[float]]
+Point = list[float]
+
+_MAX_ITERATIONS = 500
 
 
 def cluster_profiles(profiles: DataFrame, count: int = 4, tolerance: float = 0.02) -> DataFrame:
@@ -25,22 +27,25 @@ def cluster_profiles(profiles: DataFrame, count: int = 4, tolerance: float = 0.0
     """
     in_order = profiles.orderBy(FEATURES[0], "location")
     profiles = materialize(in_order.withColumn("place", F.monotonically_increasing_id()), "ordered")
-    size = profiles.count()
+    size, distinct = profiles.agg(
+        F.count("*"), F.count_distinct(*(F.round(name, 9) for name in FEATURES))
+    ).first()
     if size == 0:
         return profiles.select("location", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
-    centres, _ = _means(profiles, _initial_cluster(profiles, size, count))
-    while True:
-        cluster = _nearest(centres)["cluster"]
-        means, outlier = _means(profiles, cluster, _nearest(centres)["distance"])
-        if len(means) < count and outlier is not None:
-            centres = [*means, outlier]
+    start = {"cluster": _initial_cluster(profiles, size, count), "distance": F.lit(0.0)}
+    centres, _ = _means(profiles.withColumns(start))
+    for _ in range(_MAX_ITERATIONS):
+        assigned = _assigned(profiles, centres)
+        means, worst_fit = _means(assigned)
+        if len(means) < min(count, distinct):
+            centres = [*means, worst_fit]
         elif len(means) < len(centres) or max(map(math.dist, centres, means)) > tolerance:
             centres = means
         else:
-            own_mean = F.get(F.lit(means), "cluster")
-            assigned = profiles.withColumn("cluster", cluster)
-            return assigned.select("location", "cluster", _distance_to(own_mean).alias("distance"))
+            to_own_mean = _distance_to(F.get(F.lit(means), "cluster"))
+            return assigned.select("location", "cluster", to_own_mean.alias("distance"))
+    raise RuntimeError(f"the clusters did not settle in {_MAX_ITERATIONS} iterations")
 
 
 def _initial_cluster(profiles: DataFrame, size: int, count: int) -> Column:
@@ -55,20 +60,20 @@ def _distance_to(centre: Column) -> Column:
     return distance(map(F.col, FEATURES), (centre[axis] for axis in range(len(FEATURES))))
 
 
-def _nearest(centres: Centres) -> Column:
+def _assigned(profiles: DataFrame, centres: list[Point]) -> DataFrame:
+    """Profiles with the ``cluster`` of their nearest centre and their ``distance`` to it."""
+
     def option(centre: Column, index: Column) -> Column:
         return F.struct(_distance_to(centre).alias("distance"), index.alias("cluster"))
 
-    return F.array_min(F.transform(F.lit(centres), option))
+    nearest = F.array_min(F.transform(F.lit(centres), option))
+    return profiles.select("*", F.inline(F.array(nearest)))
 
 
-def _means(
-    profiles: DataFrame, cluster: Column, misfit: Column | None = None
-) -> tuple[Centres, list[float] | None]:
-    """The means of the clusters that have members, and the profile that fits worst, if any."""
-    point = F.struct(F.lit(0.0) if misfit is None else misfit, F.array(*FEATURES))
+def _means(assigned: DataFrame) -> tuple[list[Point], Point]:
+    """The means of the clusters that have members, and the profile that fits worst."""
     # Dropping the last digits keeps the order of summation from showing in the result.
     mean = F.array(*(F.round(F.avg(name), 12) for name in FEATURES))
-    summaries = sorted(profiles.groupBy(cluster.alias("cluster")).agg(mean, F.max(point)).collect())
-    worst_misfit, outlier = max(worst for _, _, worst in summaries)
-    return [centre for _, centre, _ in summaries], outlier if worst_misfit > 1e-10 else None
+    furthest = F.max(F.struct("distance", F.array(*FEATURES).alias("point")))
+    _, means, outliers = zip(*sorted(assigned.groupBy("cluster").agg(mean, furthest).collect()))
+    return list(means), max(outliers)["point"]

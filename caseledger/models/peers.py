@@ -14,11 +14,13 @@ from caseledger.operators import skew
 from caseledger.workspace import materialize
 
 _CELL = [f"cell_{name}" for name in FEATURES]
-_FINEST_LEVEL = -30
+_FINEST_CELL = 2.0**-42
+_BEYOND_ALL_PROFILES = 2.0**33
 
-# The curve resolves standardised values up to this size into this many bits each.
+# The curve resolves each standardised value up to this size into three words of 15 bits.
 _CURVE_EXTENT = 8
-_CURVE_BITS = 15
+_CURVE_WORDS = 3
+_BITS_PER_WORD = 15
 
 
 def nearest_peers(profiles: DataFrame, count: int = 5) -> DataFrame:
@@ -38,13 +40,21 @@ def nearest_peers(profiles: DataFrame, count: int = 5) -> DataFrame:
 
 
 def _curve_position() -> Column:
-    """The Z-order code of a profile. Reading binary digits in a wider base spreads them apart."""
-    steps = (2**_CURVE_BITS - 1) / (2 * _CURVE_EXTENT)
-    axes = []
-    for shift, name in enumerate(FEATURES):
-        level = F.floor((clamp(F.col(name), -_CURVE_EXTENT, _CURVE_EXTENT) + _CURVE_EXTENT) * steps)
-        axes.append(F.shiftleft(F.conv(F.bin(level), 2 ** len(FEATURES), 10).cast("long"), shift))
-    return total(axes)
+    """The Z-order code of a profile, as a struct of integers from coarse to fine."""
+    steps = (2 ** (_CURVE_WORDS * _BITS_PER_WORD) - 1) / (2 * _CURVE_EXTENT)
+    coordinates = [
+        F.floor((clamp(F.col(name), -_CURVE_EXTENT, _CURVE_EXTENT) + _CURVE_EXTENT) * steps)
+        for name in FEATURES
+    ]
+
+    def interleaved(word: int) -> Column:
+        mask = 2**_BITS_PER_WORD - 1
+        parts = (F.shiftright(c, word * _BITS_PER_WORD).bitwiseAND(mask) for c in coordinates)
+        # Reading binary digits in a wider base spreads them apart, leaving room for the other axes.
+        spread = (F.conv(F.bin(part), 2 ** len(FEATURES), 10).cast("long") for part in parts)
+        return total(F.shiftleft(bits, axis) for axis, bits in enumerate(spread))
+
+    return F.struct([interleaved(word) for word in reversed(range(_CURVE_WORDS))])
 
 
 def _distance_to(point: Column) -> Column:
@@ -54,22 +64,18 @@ def _distance_to(point: Column) -> Column:
 def _with_radius(candidates: DataFrame, wanted: int) -> DataFrame:
     """Add a ``radius`` that holds ``wanted`` candidates, or all, and the grid ``level`` for it."""
     reach = 4 * wanted
-    placed = candidates.withColumn("position", _curve_position())
-    slices = skew.fan_out(placed)
-    size, cuts = placed.agg(F.count("*"), skew.quantile_cuts("position", slices)).first()
-    # Small inputs use only every few cuts, so that each slice has enough points to look at.
-    stride = 1 + 4 * reach * slices // max(size, 1)
-    slice_no = skew.slice_number(F.col("position"), sorted(set((cuts or [])[stride - 1 :: stride])))
-    in_slice = Window.partitionBy(slice_no).orderBy("position", *FEATURES)
-    along_curve = in_slice.rowsBetween(-reach, reach)
+    along_curve = Window.partitionBy("stretch").orderBy("position").rowsBetween(-reach, reach)
     distances = F.sort_array(F.transform("nearby", _distance_to))
-    # With too few points in sight, the radius is one that no standardised profiles can exceed.
-    radius = F.coalesce(F.get(distances, wanted - 1), F.lit(2.0**33))
+    radius = F.coalesce(F.get(distances, wanted - 1), F.lit(_BEYOND_ALL_PROFILES))
     return (
-        placed.withColumn("nearby", F.collect_list(F.struct(*FEATURES)).over(along_curve))
-        .withColumn("radius", radius * (1 + 1e-9) + 2.0**_FINEST_LEVEL)
+        candidates.withColumn("position", _curve_position())
+        # Any cut of the curve into stretches gives valid radii, so Spark may choose the ranges.
+        .repartitionByRange("position")
+        .withColumn("stretch", F.spark_partition_id())
+        .withColumn("nearby", F.collect_list(F.struct(*FEATURES)).over(along_curve))
+        .withColumn("radius", radius * (1 + 1e-9) + _FINEST_CELL)
         .withColumn("level", F.ceil(F.log2("radius")).cast("int"))
-        .drop("nearby", "position")
+        .drop("position", "stretch", "nearby")
     )
 
 

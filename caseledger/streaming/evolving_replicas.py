@@ -2,7 +2,6 @@
 
 import hashlib
 import re
-from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +43,7 @@ class EvolvingReplicas:
     """One typed table per source table, with a column for every member that its rows have shown.
 
     A new member adds a column without rewriting anything. A value that does not fit its column
-    widens it, from whole to fractional numbers or else to text, so no value is ever lost. Objects
+    widens it, from whole to fractional numbers or else to text, rather than turning null. Objects
     and arrays are kept as JSON text.
     """
 
@@ -64,16 +63,14 @@ class EvolvingReplicas:
     def read_all(self) -> DataFrame:
         """The rows of all replicas, under the columns of all of them."""
         replicas = [self._open(name).read() for name in self._root.names()]
-        seen = defaultdict(set)
-        for replica in replicas:
-            for name, kind in types_of(replica.schema).items():
-                seen[name].add(kind)
-        widest = {name: _widest(types) for name, types in sorted(seen.items())}
+        names = sorted({name for replica in replicas for name in replica.columns})
+        widest = {name: _common_type(replicas, name) for name in names}
         combined = record(**(types_of(_BOOKKEEPING) | widest))
         parts = (_conformed(replica, combined) for replica in replicas)
         return _visible(reduce(DataFrame.union, parts, empty_frame(self._root.spark, combined)))
 
     def _open(self, name: str, schema: StructType | None = None) -> KeyedTable:
+        """A replica with the given columns, or else with those that it was last written with."""
         schema = schema or self._open(name, _BOOKKEEPING).stored_schema()
         path = (self._root / name).path
         return KeyedTable(self._root.spark, path, schema, ROW_KEY, order=["last_seq", *POSITION])
@@ -145,11 +142,24 @@ def _column_type(replica: KeyedTable, name: str, seen: set[DataType]) -> DataTyp
     stored = types_of(replica.schema).get(name)
     if stored is not None and seen <= {stored}:
         return stored
-    if stored is None or replica.read().where(F.col(name).isNotNull()).isEmpty():
+    if stored is None or not _has_values(replica.read(), name):
         return _widest(seen)
     return _widest({stored, *seen})
 
 
+def _common_type(replicas: list[DataFrame], name: str) -> DataType:
+    """The type that fits a column in all replicas that have values in it."""
+    typed = [(rows, rows.schema[name].dataType) for rows in replicas if name in rows.columns]
+    types = {kind for _, kind in typed}
+    if len(types) > 1:
+        types = {kind for rows, kind in typed if _has_values(rows, name)}
+    return _widest(types)
+
+
+def _has_values(rows: DataFrame, name: str) -> bool:
+    return not rows.where(F.col(name).isNotNull()).isEmpty()
+
+
 def _widest(types: set[DataType]) -> DataType:
     if len(types) == 1:
         return next(iter(types))

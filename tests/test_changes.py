@@ -99,7 +99,7 @@ def test_replicas_gain_and_widen_columns_without_losing_values(spark, tmp_path):
     sites = apply(
         (1, "sites", 1, {"doses": 5, "opened": "2021-01-02", "open": None}),
         (9, "sites", 2, None),
-        (3, "../Other", 1, {"doses": "many", "Doses": 1, "row_id": 7}),
+        (3, "../Other", 1, {"doses": "many", "Doses": 1, "open": None, "row_id": 7}),
     )
     assert sites.dtypes[1:] == [("doses", "bigint"), ("open", "string"), ("opened", "date")]
 
@@ -112,8 +112,9 @@ def test_replicas_gain_and_widen_columns_without_losing_values(spark, tmp_path):
         (3, 0.5, True, "soon", '{"by":"desk"}'),
     ]
     [other] = rows_of(replicas.read("../Other"))
-    assert list(other.values()) == ["../Other", 1, 3, 1, "many", 7]
-    assert tuples(replicas.read_all(), "doses") == [("0.5",), ("5.0",), ("many",)]
+    assert list(other.values()) == ["../Other", 1, 3, 1, "many", None, 7]
+    together = tuples(replicas.read_all(), "doses", "open")
+    assert together == [("0.5", True), ("5.0", None), ("many", None)]
 
 
 def test_evolved_replicas_hold_every_member_of_each_rows_last_change(spark, data_dir):

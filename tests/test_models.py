@@ -110,6 +110,7 @@ def _point_sets():
     spread = random.normal(size=(900, 4))
     return {
         "a third identical, with outliers": np.r_[spread, np.ones((450, 4)), spread[:3] * 300],
+        "a third nearly identical": np.r_[spread[:200], 1 + spread[200:300] * 1e-7],
         "constant features": np.c_[np.full((40, 2), 0.1), random.normal(size=(40, 2))],
         "few distinct": np.repeat(spread[:4], [30, 1, 1, 1], axis=0),
         "all identical": np.ones((9, 4)),
