@@ -4,8 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caseledger.functions.dates import in_calendar
 from caseledger.functions.numbers import is_finite
-from caseledger.schemas import DOUBLE
+from caseledger.schemas import DATE, DOUBLE
 
 # Options for Spark's CSV parser: quotes are escaped by doubling, and dates are written in full.
 DIALECT = {"escape": '"', "dateFormat": "yyyy-MM-dd", "enableDateTimeParsingFallback": "false"}
@@ -26,6 +27,13 @@ def parse_line(line: Column, schema: StructType) -> Column:
     return F.from_csv(line, schema.simpleString(), DIALECT)
 
 
+def checked_dates(schema: StructType) -> dict[str, Column]:
+    """The parsed date columns, without the signed and five-digit years that Spark lets through."""
+    return {
+        field.name: in_calendar(F.col(field.name)) for field in schema if field.dataType == DATE
+    }
+
+
 def split_fields(line: Column) -> Column:
     """The unquoted fields of a line, however many it has."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

@@ -18,6 +18,12 @@ def iso_date(text: Column, allow_time: bool = False) -> Column:
     return F.when(text.rlike(_ISO_DATE + ending), F.substring(text, 1, 10).try_cast("date"))
 
 
+def in_calendar(day: Column) -> Column:
+    """The date, or null outside the years 1 to 9999, which are all that ``yyyy`` can spell."""
+    first, last = (F.lit(edge.isoformat()).cast("date") for edge in (date.min, date.max))
+    return F.when(day.between(first, last), day)
+
+
 def moment(value: date | datetime) -> Column:
     """A timestamp literal; a date stands for its midnight."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")

@@ -1,5 +1,7 @@
 """Control over how often a costly expression runs."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ def evaluated_once(expression: Column) -> Column:
     stay where they are. Use the result directly in ``select`` or ``withColumn``.
     """
     return F.explode(F.array(expression))
+
+
+def with_value(expression: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(expression)``, with the expression computed once however often ``use`` mentions it."""
+    return F.transform(F.array(expression), lambda value: use(value))[0]

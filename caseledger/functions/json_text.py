@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseledger.schemas import BOOLEAN, STRING, record
+from caseledger.functions.evaluation import with_value
+from caseledger.schemas import STRING, record
 
 _PARSE_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "mistyped"}
 _REST_OF_STRING = r'([^"\\]*+(?:\\.[^"\\]*+)*+")'
@@ -22,21 +23,22 @@ def parse_object(raw: Column, layout: T.StructType | T.MapType) -> Column:
     """Parse bytes or text into a struct of ``body`` and ``mistyped``.
 
     ``body`` is null unless the input is exactly one well-formed UTF-8 JSON object. A member of the
-    wrong type is null in it, and makes ``mistyped`` non-null. Pass the result to :func:`body_of`.
+    wrong type is null in it, and makes ``mistyped`` true.
 
     ``from_json`` alone ignores whatever follows the first object and gives the same struct of
-    nulls for garbage as for ``{}``. Parsing the input as a member of an enclosing object, ahead of
-    a closing flag, tells these cases apart without a second pass over the text.
+    nulls for garbage as for ``{}``. So the input is parsed as the first item of a list whose
+    second is null, which the parser reaches only if the input was a single value.
     """
-    text = F.try_validate_utf8(raw.cast("string"))
-    enclosed = F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
-    schema = record(body=layout, closed=BOOLEAN, mistyped=STRING)
-    return F.from_json(enclosed, schema, _PARSE_OPTIONS)
 
+    def findings(parsed: Column) -> Column:
+        items = parsed["items"]
+        body = F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
+        return F.struct(body.alias("body"), parsed["mistyped"].isNotNull().alias("mistyped"))
 
-def body_of(parsed: Column) -> Column:
-    """The object that :func:`parse_object` found, or null."""
-    return F.when(parsed["closed"], parsed["body"])
+    text = F.try_validate_utf8(raw.cast("string"))
+    enclosed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    schema = record(items=T.ArrayType(layout), mistyped=STRING)
+    return with_value(F.from_json(enclosed, schema, _PARSE_OPTIONS), findings)
 
 
 def text_only(member: Column) -> Column:
@@ -53,8 +55,7 @@ def members(raw: Column) -> Column:
     """
     text = F.try_validate_utf8(raw.cast("string"))
     marked = F.regexp_replace(text, f'"{_REST_OF_STRING}', '"s$1')
-    parsed = F.array(parse_object(marked, T.MapType(STRING, STRING)))
-    return F.transform(parsed, lambda once: _last_entries(body_of(once)))[0]
+    return with_value(parse_object(marked, T.MapType(STRING, STRING))["body"], _last_entries)
 
 
 def _last_entries(pairs: Column) -> Column:

@@ -38,7 +38,8 @@ def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 def bind_by_position(lines: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
     """The ``keep`` columns and the typed observation that each line holds."""
     parsed = evaluated_once(csv_text.parse_line(F.col("line"), OBSERVATION))
-    return lines.select(*keep, parsed.alias("parsed")).select(*keep, "parsed.*")
+    bound = lines.select(*keep, parsed.alias("parsed")).select(*keep, "parsed.*")
+    return bound.withColumns(csv_text.checked_dates(OBSERVATION))
 
 
 def bind_by_header(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from caseledger.functions.nested import field_paths, reshape
 from caseledger.operators.changes import apply_changes, as_images
-from caseledger.operators.skew import salted_lookup
+from caseledger.operators.skew import matching_rows, salted_lookup
 
 DOCUMENT_KEY = ("doc_id",)
 WHOLE_DOCUMENT_OPS = ("insert", "replace")
@@ -186,7 +186,8 @@ def filter_changes(
 def lookup_documents(changes: DataFrame, collection: DataFrame) -> DataFrame:
     """Add ``full_document``: the stored one for an update, the change's own for a whole write."""
     op = F.col("op")
-    stored = as_images(collection, DOCUMENT_KEY, "stored")
+    updated = changes.where(op == "update").select(*DOCUMENT_KEY)
+    stored = as_images(matching_rows(collection, updated), DOCUMENT_KEY, "stored")
     joined = salted_lookup(changes, stored, DOCUMENT_KEY, spread_by="seq", how="left")
     full = F.when(op == "update", F.col("stored")).when(op.isin(*WHOLE_DOCUMENT_OPS), F.col("doc"))
     return joined.select(*changes.columns, full.alias("full_document"))

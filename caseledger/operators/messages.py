@@ -12,7 +12,7 @@ from caseledger import schemas
 from caseledger.defaults import REPORT_CUTOFF
 from caseledger.functions.dates import iso_date
 from caseledger.functions.evaluation import evaluated_once
-from caseledger.functions.json_text import body_of, parse_object, text_only, utf8_text
+from caseledger.functions.json_text import parse_object, text_only, utf8_text
 from caseledger.functions.numbers import finite, or_zero
 
 POSITION = ("partition_no", "offset_no")
@@ -105,7 +105,7 @@ def _with_parsed(messages: DataFrame, layout: StructType) -> DataFrame:
 def _bind_observations(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     wire = schemas.types_of(schemas.observation_record(fields)) | {"date": schemas.STRING}
     parsed = _with_parsed(messages, schemas.record(**wire))
-    bound = flatten(parsed.withColumn("body", body_of(F.col("parsed"))), "body")
+    bound = flatten(parsed.withColumn("body", F.col("parsed.body")), "body")
     return bound.withColumn("date", iso_date(F.col("date"), allow_time=True))
 
 
@@ -131,10 +131,10 @@ def classify_observations(messages: DataFrame, cutoff: date = REPORT_CUTOFF) ->
     parsed = F.col("parsed")
     outcome = (
         F.when(value_bytes() == 0, "empty")
-        .when(body_of(parsed).isNull(), "malformed")
+        .when(parsed["body"].isNull(), "malformed")
         .when(F.col("date").isNull(), "bad_date")
         .when(F.col("date") < F.lit(cutoff), "before_cutoff")
-        .when(parsed["mistyped"].isNotNull(), "loaded_with_nulls")
+        .when(parsed["mistyped"], "loaded_with_nulls")
         .otherwise("loaded")
     )
     bound = _bind_observations(messages, ("location", "date", *schemas.MEASURES))
@@ -149,7 +149,7 @@ def located_observations(messages: DataFrame, measures: Sequence[str] = ()) -> D
     layout = schemas.record(
         location=schemas.VARIANT, date=schemas.STRING, **dict.fromkeys(measures, schemas.DOUBLE)
     )
-    body = body_of(F.col("parsed"))
+    body = F.col("parsed.body")
     located = _with_parsed(messages, layout).select(
         *PRECEDENCE,
         text_only(body["location"]).alias("location"),

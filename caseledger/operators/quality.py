@@ -136,20 +136,28 @@ def audit_per_capita(observations: DataFrame, tolerance: float = 0.01) -> DataFr
 
     Figures are published to two decimals, so beyond the relative tolerance 0.01 is allowed.
     """
-    population = positive(finite(F.col("population")))
-    checks = [
-        F.struct(
-            F.lit(measure).alias("measure"),
-            finite(F.col(measure)).alias("reported"),
-            (finite(F.col(measure.removesuffix(ending))) / population * people).alias("expected"),
+    measures, counts, units = zip(
+        *(
+            (measure, measure.removesuffix(ending), people)
+            for measure in MEASURES
+            for ending, people in PER_PEOPLE.items()
+            if measure.endswith(ending) and measure.removesuffix(ending) in MEASURES
         )
-        for measure in MEASURES
-        for ending, people in PER_PEOPLE.items()
-        if measure.endswith(ending) and measure.removesuffix(ending) in MEASURES
-    ]
-    expected = F.col("expected")
-    return observations.select("obs_id", "location", "date", F.inline(F.array(*checks))).where(
-        F.abs(F.col("reported") - expected) > F.abs(expected) * tolerance + 0.01
+    )
+    # Checking after the explosion keeps the generated code small enough for the JVM to compile.
+    figures = observations.withColumn("counts", evaluated_once(F.array(*counts))).select(
+        "*", F.posexplode(F.array(*measures)).alias("measure_no", "reported")
+    )
+    count, unit = F.get("counts", "measure_no"), F.get(F.lit(list(units)), "measure_no")
+    expected = finite(count) / positive(finite(F.col("population"))) * unit
+    deviation = F.abs(finite(F.col("reported")) - expected)
+    return figures.where(deviation > F.abs(expected) * tolerance + 0.01).select(
+        "obs_id",
+        "location",
+        "date",
+        F.get(F.lit(list(measures)), "measure_no").alias("measure"),
+        "reported",
+        expected.alias("expected"),
     )
 
 

@@ -6,6 +6,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType
 
 from caseledger.functions.numbers import or_zero
 from caseledger.workspace import materialize
@@ -14,6 +15,7 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 _MIN_FAN_OUT = 32
 _MAX_FAN_OUT = 4096
+_RANGED_TYPES = (IntegralType, DateType)
 
 
 def fan_out(rows: DataFrame) -> int:
@@ -39,9 +41,29 @@ def salted_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Measure rows, uncompressed, and tell whether every executor may be sent a copy."""
-    return rows.agg(or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0] <= limit
+def _measured_bytes() -> Column:
+    """An aggregate: the uncompressed size of the rows, on which a broadcast is decided."""
+    return or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+
+
+def matching_rows(
+    rows: DataFrame, wanted: DataFrame, limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """The ``rows`` that agree with a row of ``wanted`` in all of its columns; null equals null.
+
+    This is how a micro-batch finds its keys in a large stored table. If they measure small they
+    are broadcast, so that the table is not shuffled. The ranges of their integers and dates reach
+    the scan, which skips the parts of the table that lie outside.
+    """
+    ranged = [field for field in wanted.schema if isinstance(field.dataType, _RANGED_TYPES)]
+    edges = [F.array(F.min(field.name), F.max(field.name)) for field in ranged]
+    size, *spans = wanted.agg(_measured_bytes(), *(e.cast("array<string>") for e in edges)).first()
+    for field, span in zip(ranged, spans):
+        low, high = (F.lit(edge).cast(field.dataType) for edge in span)
+        rows = rows.where(F.col(field.name).between(low, high) | F.col(field.name).isNull())
+    keys = wanted.toDF(*(f"_{name}" for name in wanted.columns))
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in wanted.columns]
+    return rows.join(F.broadcast(keys) if size <= limit else keys.distinct(), same, "left_semi")
 
 
 def sized_lookup(
@@ -53,7 +75,7 @@ def sized_lookup(
 ) -> DataFrame:
     """Like :func:`salted_lookup`, but without shuffling ``rows`` if the facts measure small."""
     facts = materialize(facts, "lookup")
-    if fits_broadcast(facts, limit):
+    if facts.agg(_measured_bytes()).first()[0] <= limit:
         return rows.join(F.broadcast(facts), list(keys))
     # Repetitive facts compress so well that Spark could mistake their files for a small table.
     return salted_lookup(rows, facts.hint("merge"), keys, spread_by)

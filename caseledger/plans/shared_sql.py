@@ -13,7 +13,8 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 def valid_date(text: str, allow_time: bool = False) -> str:
     """SQL for the date that some text spells as yyyy-MM-dd."""
     pattern = r"\d{4}-\d\d-\d\d" + ("([T ].*)?" if allow_time else "")
-    return f"if(regexp_full_match({text}, '{pattern}'), try_cast(left({text}, 10) AS DATE), NULL)"
+    return f"""CASE WHEN regexp_full_match({text}, '{pattern}') AND left({text}, 4) <> '0000'
+        THEN try_cast(left({text}, 10) AS DATE) END"""
 
 
 def csv_value(name: str, text: str) -> str:

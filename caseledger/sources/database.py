@@ -122,7 +122,8 @@ def _set_special_values_aside(rows: DataFrame) -> DataFrame:
 
 
 def _restore_special_values(rows: DataFrame) -> DataFrame:
-    parsed = rows.withColumn(_SPECIAL_VALUES, F.from_json(_SPECIAL_VALUES, "map<string, double>"))
+    aside = rows.select(_doubles(rows)).schema
+    parsed = rows.withColumn(_SPECIAL_VALUES, F.from_json(_SPECIAL_VALUES, aside))
     restored = {name: F.coalesce(name, F.col(_SPECIAL_VALUES)[name]) for name in _doubles(rows)}
     return parsed.withColumns(restored).drop(_SPECIAL_VALUES)
 

@@ -1,14 +1,13 @@
 """A dataset: one folder with a Parquet table for each recorded feed, snapshot and dump."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger import schemas
-from caseledger.files import Folder
-from caseledger.workspace import workspace
 
 TABLES = {
     "observations": schemas.LOADED_OBSERVATION,
@@ -23,55 +22,59 @@ TABLES = {
     "doc_changes": schemas.DOCUMENT_CHANGE,
 }
 
+# Spark never lists hidden files, so this pattern matches nothing.
+_NO_FILE = ".withheld"
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one table of a dataset."""
     return spark.read.schema(TABLES[table]).parquet(f"{_literal(data_dir)}/{table}.parquet")
 
 
-def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one table of a dataset as a stream, in place."""
+def stream(spark: SparkSession, data_dir: str, table: str, withheld: bool = False) -> DataFrame:
+    """Read one table of a dataset as a stream, in place. While ``withheld``, it has no rows yet."""
     # A file stream accepts a pattern, unlike a plain path, for a single file as for a folder.
     pattern = f"{_literal(data_dir)}/{{{table}.parquet}}"
-    return spark.readStream.schema(TABLES[table]).parquet(pattern)
+    # Without recursive lookup, Spark reads files repeatedly if their paths look like patterns.
+    return spark.readStream.schema(TABLES[table]).parquet(
+        pattern, recursiveFileLookup=True, pathGlobFilter=_NO_FILE if withheld else "*"
+    )
 
 
 def _literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
-def deliveries(rows: DataFrame, delivery_no: Column) -> Iterator[DataFrame]:
-    """Replay recorded rows as a stream that grows by one delivery at a time.
+def deliveries(
+    spark: SparkSession, data_dir: str, table: str, shares: Sequence[Column]
+) -> Iterator[DataFrame]:
+    """Replay a whole table as a stream that grows by one delivery at a time, without copying it.
 
-    Every step lands the rows of the next ``delivery_no`` and yields the same stream, so a job run
-    at each step on one checkpoint goes through a stop and restart. All rows get delivered, and
-    there is always at least one step.
+    Every row must meet exactly one of the conditions in ``shares``. The stream has one source per
+    share, and each step releases the next of them, so a job that is run at every step on one
+    checkpoint goes through a stop and a restart and ends up having read all rows.
     """
-    spark = rows.sparkSession
-    root = Folder(spark, workspace(spark, "deliveries"))
-    waiting, inbox = root / "waiting", (root / "inbox").create()
-    rows.withColumn("delivery", delivery_no).write.partitionBy("delivery").parquet(waiting.path)
-    arrivals = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
-    numbers = sorted(int(name.removeprefix("delivery=")) for name in waiting.names())
-    for number in numbers:
-        (waiting / f"delivery={number}").move_to(inbox / str(number))
-        yield arrivals
-    if not numbers:
-        yield arrivals
+    for step in range(len(shares)):
+        sources = (
+            stream(spark, data_dir, table, withheld=number > step).where(share)
+            for number, share in enumerate(shares)
+        )
+        yield reduce(DataFrame.union, sources)
 
 
 def unordered_deliveries(
     spark: SparkSession, data_dir: str, table: str, count: int = 2
 ) -> Iterator[DataFrame]:
-    """:func:`deliveries` of a whole table that ignore its order and part the copies of a row."""
-    scattered = F.pmod(F.xxhash64("_metadata.row_index"), F.lit(count))
-    return deliveries(load(spark, data_dir, table), scattered)
+    """``count`` :func:`deliveries` that ignore the table's order and part the copies of a row."""
+    scattered = F.hash("_metadata.row_index")
+    delivery = F.width_bucket(scattered, F.lit(-(2**31)), F.lit(2**31), count)
+    return deliveries(spark, data_dir, table, [delivery == no for no in range(1, count + 1)])
 
 
 def offset_ordered_deliveries(
     spark: SparkSession, data_dir: str, table: str
 ) -> Iterator[DataFrame]:
-    """Two :func:`deliveries` of a whole table of messages that keep each partition in order."""
-    messages = load(spark, data_dir, table)
-    middle = messages.agg(F.percentile_approx("offset_no", 0.5, 100)).first()[0]
-    return deliveries(messages, (F.col("offset_no") > F.lit(middle)).cast("int"))
+    """Two :func:`deliveries` of a table of messages that keep each partition in order."""
+    offset = F.col("offset_no")
+    middle = load(spark, data_dir, table).agg(F.percentile_approx(offset, 0.5, 100)).first()[0] or 0
+    return deliveries(spark, data_dir, table, [offset <= middle, offset > middle])

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caseledger.functions.csv_text import DIALECT, is_blank
-from caseledger.operators.skew import sized_lookup
+from caseledger.functions.csv_text import DIALECT, checked_dates, is_blank
+from caseledger.operators.skew import fan_out, sized_lookup
 from caseledger.schemas import OBSERVATION
 
-LINES_PER_FILE = 100_000
+_MIN_LINES_PER_PIECE = 10_000
 
 
 def _folder_options(max_files: int | None) -> dict[str, str]:
@@ -30,7 +30,7 @@ def read_csv(
     """
     reader = spark.readStream if streaming else spark.read
     options = {"header": "true", **DIALECT, **_folder_options(max_files)}
-    return reader.schema(schema).options(**options).csv(folder)
+    return reader.schema(schema).options(**options).csv(folder).withColumns(checked_dates(schema))
 
 
 def read_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -58,12 +58,13 @@ def number_lines(batch: DataFrame) -> DataFrame:
     return shifted.select("file_id", (F.col("row_no") + F.col("shift")).alias("line_no"), "line")
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
+def restore_files(lines: DataFrame, folder: str, lines_per_file: int | None = None) -> None:
     """Add CSV files that were recorded line by line to a landing folder.
 
     Each file goes below ``file_id=<id>``. A long one is cut into pieces that each begin with its
-    header, so that it is written by many tasks.
+    header, so that it is written by many tasks. By default, each task gets a few pieces.
     """
+    lines_per_file = lines_per_file or max(lines.count() // fan_out(lines), _MIN_LINES_PER_PIECE)
     piece_keys = ["file_id", "piece"]
     pieces = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_file))
     openings = (

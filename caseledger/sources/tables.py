@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from caseledger.files import Folder
 from caseledger.operators.keyed import latest_per_key
-from caseledger.operators.skew import fits_broadcast
+from caseledger.operators.skew import matching_rows
 from caseledger.schemas import INT, record, types_of
 
 REVISION = "revision"
@@ -115,17 +115,11 @@ class KeyedTable:
         self.schema = rows.schema
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those ``matching`` a frame of some or all key columns.
-
-        A frame that measures small is broadcast, so that the table is scanned but not shuffled.
-        """
+        """The current rows, or only those ``matching`` a frame of some or all key columns."""
         live = _live(self._writes())
         rows = self._scan(live)
         if live and matching is not None:
-            wanted = matching.toDF(*(f"_{name}" for name in matching.columns))
-            wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct()
-            same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in matching.columns]
-            rows = rows.join(wanted, same, "left_semi")
+            rows = matching_rows(rows, matching)
         return latest_per_key(rows, self.keys, self._order) if len(live) > 1 else rows
 
     def stored_schema(self) -> StructType:
@@ -161,7 +155,8 @@ class KeyedTable:
     def _store(self, rows: DataFrame, kind: str, token: str | None, writes: list[_Write]) -> None:
         new = _Write(f"{_revision(writes) + 1:010d}", kind, token or uuid.uuid4().hex)
         write = next((earlier for earlier in writes if earlier.token == token), new)
-        self._folder.commit(rows, write.name)
+        # In key order, Parquet's statistics let a read of a few keys skip most of each file.
+        self._folder.commit(rows.sortWithinPartitions(*self.keys), write.name)
 
 
 def _revision(writes: list[_Write]) -> int:

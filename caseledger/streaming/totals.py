@@ -30,7 +30,9 @@ class WeeklyTotals:
         week = {"location": STRING, "week_start": DATE}
         day = record(**week, date=DATE, **_DAILY_COUNTS, **types_of(MESSAGE, PRECEDENCE))
         totals = record(**week, days=INT, cases=DOUBLE, deaths=DOUBLE)
-        self._days = KeyedTable(spark, f"{path}/days", day, [*week, "date"], PRECEDENCE)
+        # The week leads the key, because a batch mostly concerns the last few of them.
+        day_key = ["week_start", "location", "date"]
+        self._days = KeyedTable(spark, f"{path}/days", day, day_key, PRECEDENCE)
         self._weeks = KeyedTable(spark, f"{path}/weeks", totals, list(week))
 
     def update(self, observations: DataFrame, token: str) -> None:

@@ -103,8 +103,8 @@ def _csv_line(pick):
     fields = dict.fromkeys(OBSERVATION_FIELDS, "")
     fields["location"] = pick.choice(PLACES)
     fields["tests_units"] = pick.choice(["", "back\\slash", " padded ", "#note"])
-    dates = ["2021-01-01"] * 6 + ["2020-02-29", "2021-02-29", "2021-1-1", "2021", ""]
-    fields["date"] = pick.choice(dates)
+    bad_dates = ["2021-02-29", "2021-1-1", "+12021-01-01", "0000-01-01", "2021", ""]
+    fields["date"] = pick.choice(["2021-01-01"] * 8 + ["2020-02-29", *bad_dates])
     numbers = ["12", "-3.5", "0", "1e3", "+.5"] * 8 + ["NaN", "1e999", "1,5", "n/a"]
     fields.update({name: pick.choice(numbers) for name in ROW_FIELDS[2:]})
     always = pick.random() < 0.2

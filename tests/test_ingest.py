@@ -31,6 +31,13 @@ def test_files_are_admitted_one_per_batch_and_only_once(spark, tmp_path, broker)
     assert broker.read("covid").count() == 5
 
 
+def test_file_names_that_look_like_patterns_are_read_once(spark, tmp_path, broker):
+    for name in ("cases", "cases[1]", "{cases}"):
+        folder = land(tmp_path, f"{name}.csv", HEADER, csv_line("Alba"))
+    drain(ingest.ingest(spark, folder, broker, f"{tmp_path}/checkpoint", max_files=None))
+    assert broker.read("covid").count() == 3
+
+
 def test_cutting_long_files_into_pieces_changes_no_row(spark, awkward_dir, tmp_path):
     lines = load(spark, awkward_dir, "lake_lines")
     landing.restore_files(lines, f"{tmp_path}/whole", lines_per_file=10**9)

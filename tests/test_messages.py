@@ -52,10 +52,14 @@ PAYLOADS = [
     ('{"date":"2021-02-29"}', NOTHING, "bad_date"),
     ('{"date":"2021-01-023"}', NOTHING, "bad_date"),
     ("{}", NOTHING, "bad_date"),
+    (" { }\r\n", NOTHING, "bad_date"),
     ('{"location":"a","date":"2021-01-02"', NOTHING, "malformed"),
     ('{"location":"a","date":"2021-01-02",}', NOTHING, "malformed"),
     ('{"location":"a","date":"2021-01-02"}}', NOTHING, "malformed"),
     ('{"location":"a","date":"2021-01-02"}{}', NOTHING, "malformed"),
+    ('{"location":"a","date":"2021-01-02"},"next":{}', NOTHING, "malformed"),
+    ('{"date":"2021-01-02","review":{"by":"a"}', NOTHING, "malformed"),
+    ('{"date":"2021-01-02","location":"a}', NOTHING, "malformed"),
     ('{"location":"a\\q","date":"2021-01-02"}', NOTHING, "malformed"),
     ('[{"location":"a","date":"2021-01-02"}]', NOTHING, "malformed"),
     (b'{"location":"\xff","date":"2021-01-02"}', NOTHING, "malformed"),

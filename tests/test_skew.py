@@ -87,3 +87,19 @@ def test_sized_lookup_broadcasts_only_what_measures_small(events, facts, limit,
     looked_up = skew.sized_lookup(events, facts, ["key"], "position", limit=limit)
     assert ("_salt" in physical_plan(looked_up)) == salted
     assert_same_rows(looked_up, events.join(facts, "key"))
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 0])
+@pytest.mark.parametrize("condition", ["id BETWEEN 5 AND 9", "id = 7", "false"])
+def test_matching_rows_equal_a_plain_semi_join(spark, events, limit, condition):
+    wanted = spark.range(20).where(condition).selectExpr("int(NULLIF(id, 7)) AS amount")
+    plain = events.join(wanted, events["amount"].eqNullSafe(wanted["amount"]), "left_semi")
+    assert_same_rows(skew.matching_rows(events, wanted.union(wanted), limit), plain)
+
+
+def test_a_few_keys_are_found_by_a_bounded_scan_without_a_shuffle(spark, facts, tmp_path):
+    facts.write.parquet(f"{tmp_path}/facts")
+    wanted = spark.range(30, 40).toDF("key")
+    plan = physical_plan(skew.matching_rows(spark.read.parquet(f"{tmp_path}/facts"), wanted))
+    assert "GreaterThanOrEqual(key,30),LessThanOrEqual(key,39)" in plan
+    assert "hashpartitioning" not in plan

@@ -13,7 +13,9 @@ from caseledger.operators.messages import encode_json
 from caseledger.schemas import DATE, DOUBLE, LOADED_OBSERVATION, LONG, STRING, record
 from caseledger.sources import topics
 from caseledger.sources.database import Warehouse, embedded_database
+from caseledger.sources.dataset import load, offset_ordered_deliveries, unordered_deliveries
 from caseledger.sources.tables import AppendTable, KeyedTable
+from caseledger.streaming.control import drain, write_batches
 from tests.support import assert_same_rows, frame, rows_of, tuples
 
 ENTRY = record(key=STRING, version=LONG, text=STRING)
@@ -190,3 +192,24 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="all executors"):
         workspace.workspace(spark, "job")
+
+
+@pytest.mark.parametrize("replay", [unordered_deliveries, offset_ordered_deliveries])
+@pytest.mark.parametrize("layout", ["file", "folder"])
+def test_deliveries_bring_every_row_once_and_some_at_each_step(
+    spark, awkward_dir, tmp_path, replay, layout
+):
+    messages, data_dir = load(spark, awkward_dir, "topic_messages"), awkward_dir
+    if layout == "folder":
+        data_dir = f"{tmp_path}/data [1]"
+        messages.repartition(3).write.parquet(f"{data_dir}/topic_messages.parquet")
+    delivered = []
+
+    def collect(batch, _):
+        delivered.append(rows_of(batch))
+
+    for arrivals in replay(spark, data_dir, "topic_messages"):
+        drain(write_batches(arrivals, collect, f"{tmp_path}/checkpoint"))
+    first, second = delivered
+    assert first and second
+    assert_same_rows(first + second, messages)
