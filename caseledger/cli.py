@@ -9,9 +9,11 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from caseledger import commands
+from caseledger import commands, plans
+from caseledger.commands.changes import TABLE_VIEWS
+from caseledger.commands.topics import MESSAGE_VIEWS, TOPIC_VIEWS
+from caseledger.discovery import purpose
 from caseledger.operators.documents import IdStrategy, Route
-from caseledger.plans import catalog
 from caseledger.session import build_session
 from caseledger.sources.database import Database, JdbcDatabase, Warehouse
 from caseledger.sources.topics import Broker, FolderBroker, KafkaBroker
@@ -40,43 +42,50 @@ def topic_route(text: str) -> tuple[str, Route]:
 
 # How each parameter of a command is given. Its default, if any, comes from the command.
 _OPTIONS = {
+    "accounted_report": {"help": "the output folder of the topic view of that name"},
+    "allow": {"help": "the only fields to keep, as dotted paths", "nargs": "+"},
+    "block": {"help": "the fields to drop, as dotted paths", "nargs": "+"},
     "broker": {"help": "kafka://HOST:PORT[,...], or a folder of topics"},
     "changes": {"help": "a folder to which Parquet files of changes are added"},
     "check": {"help": "what to check", "choices": ["headers", "lines"]},
     "checkpoint": {"help": "the folder in which the job records its progress"},
+    "collation": {"help": "how to compare text; UNICODE_CI_AI ignores case and accents"},
     "cutoff": {"help": "the first day that counts", "type": date.fromisoformat},
     "data": {"help": "a dataset folder"},
     "database": {"help": "a JDBC URL, or a folder of Parquet tables"},
     "default": {"help": "COLLECTION[:generated|key|value], the default route", "type": route},
+    "delete_on_null": {"help": "let a null value delete its document", "action": "store_true"},
     "documents": {"help": "the collection's documents, in Parquet"},
     "exactly_once": {"help": "let no failure double a row", "action": "store_true"},
     "folder": {"help": "the folder in which CSV files land"},
     "interval": {"help": "keep running, with a micro-batch every '30 seconds', say"},
+    "matches": {"help": "PATH=TEXT that a change must have", "type": pair, "nargs": "+"},
     "max_files": {"help": "files per micro-batch, 0 for all", "type": int},
     "messages": {"help": "a folder to which Parquet files of document messages are added"},
-    "name": {"help": "one of the queries below", "choices": catalog(), "metavar": "NAME"},
+    "name": {"help": "one of the queries below", "choices": plans.catalog(), "metavar": "NAME"},
     "namespace": {"help": "DATABASE.COLLECTION"},
     "observations": {"help": "loaded observations, in Parquet"},
+    "ops": {"help": "the only kinds of change to keep", "nargs": "+"},
     "output": {"help": "the folder to write"},
     "overrides": {"help": "TOPIC=ROUTE for exceptions", "type": topic_route, "nargs": "+"},
     "prefix": {"help": "the start of the topics' names"},
+    "rename_patterns": {"help": "PATTERN=REPLACEMENT for field names", "type": pair, "nargs": "+"},
+    "renames": {"help": "PATH=NAME of fields to rename", "type": pair, "nargs": "+"},
     "report_topic": {"help": "the topic that the report is exported to"},
     "snapshot": {"help": "the table's rows, in Parquet"},
     "snapshots": {"help": "TABLE=PATH of a table's first rows", "type": pair, "nargs": "+"},
     "start": {"help": "the UTC time to rewind to", "type": datetime.fromisoformat},
     "suffix": {"help": "the end of the topics' names"},
     "table": {"help": "the table's name"},
-    "table_view": {"help": "what to maintain", "choices": commands.TABLE_VIEWS},
+    "table_view": {"help": "what to maintain", "choices": TABLE_VIEWS},
     "tables": {"help": "the tables to capture", "nargs": "+"},
     "target": {"help": "the topic to write"},
     "timeout": {"help": "fail if not finished after so many seconds", "type": float},
     "topic": {"help": "the topic's name"},
-    "topic_view": {
-        "help": "what to maintain",
-        "choices": commands.TOPIC_VIEWS | commands.MESSAGE_VIEWS,
-    },
+    "topic_view": {"help": "what to maintain", "choices": TOPIC_VIEWS | MESSAGE_VIEWS},
     "topics": {"help": "the topics to take", "nargs": "+"},
     "wait": {"help": "follow the topic for so many seconds", "type": float},
+    "within": {"help": "forget changes, and drop late ones, after '7 days', say"},
 }
 
 
@@ -118,17 +127,21 @@ def _parameters(function: Callable) -> dict[str, inspect.Parameter]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="caseledger")
     choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for function in commands.ALL:
-        summary = inspect.getdoc(function)
-        command = choices.add_parser(_dashed(function.__name__), help=summary, description=summary)
+    for name, function in commands.catalog().items():
+        summary = purpose(function)
+        command = choices.add_parser(_dashed(name), help=summary, description=summary)
         command.set_defaults(function=function)
         _add_options(command, function)
-        if function is commands.query:
+        if name == "query":
             command.formatter_class = argparse.RawDescriptionHelpFormatter
-            command.epilog = commands.describe_queries()
+            command.epilog = _described_queries()
     return parser
 
 
+def _described_queries() -> str:
+    return "\n".join(f"  {name}\n      {purpose(query)}" for name, query in plans.catalog().items())
+
+
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     parameters = _parameters(function)
     for name, parameter in parameters.items():

@@ -19,9 +19,17 @@ from caseledger.operators.skew import matching_rows, salted_lookup
 
 DOCUMENT_KEY = ("doc_id",)
 WHOLE_DOCUMENT_OPS = ("insert", "replace")
+
+# Collations under which change streams can be filtered.
+EXACT = "UTF8_BINARY"
 IGNORE_CASE_AND_ACCENTS = "UNICODE_CI_AI"
 
 
+def from_topics(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """Keep the messages of the listed topics, whose names must match exactly."""
+    return messages.where(F.col("topic").isin(*topics))
+
+
 def project_fields(
     rows: DataFrame,
     column: str,
@@ -71,6 +79,27 @@ def rename_fields_by_pattern(
     )
 
 
+@dataclass(frozen=True)
+class Shape:
+    """How values are trimmed and then renamed before they are stored. Paths start inside them."""
+
+    allow: Sequence[str] | None = None
+    block: Sequence[str] = ()
+    renames: Mapping[str, str] | None = None
+    rename_patterns: Sequence[tuple[str, str]] = ()
+
+    def apply(self, messages: DataFrame) -> DataFrame:
+        """The messages with their ``value`` in this shape."""
+        if self.allow is not None or self.block:
+            messages = project_fields(messages, "value", self.allow, self.block)
+        if self.renames:
+            mapping = {f"value.{path}": name for path, name in self.renames.items()}
+            messages = rename_fields(messages, mapping)
+        if self.rename_patterns:
+            messages = rename_fields_by_pattern(messages, ["value"], self.rename_patterns)
+        return messages
+
+
 class IdStrategy(Enum):
     """Where a message's document id comes from."""
 
@@ -167,20 +196,19 @@ def apply_document_changes(collection: DataFrame, changes: DataFrame) -> DataFra
 
 def filter_changes(
     changes: DataFrame,
-    ops: Sequence[str],
+    ops: Sequence[str] | None,
     matches: Mapping[str, str],
-    columns: Mapping[str, str],
-    collation: str = "UTF8_BINARY",
+    collation: str = EXACT,
 ) -> DataFrame:
-    """Keep the changes with one of ``ops`` whose text fields match, and reshape them.
+    """Keep the changes with one of ``ops``, if given, whose text fields match.
 
-    ``matches`` maps paths to the text they must equal under the collation. ``columns`` maps output
-    names to paths; values keep their spelling.
+    ``matches`` maps paths to the text they must equal under the collation. Values keep their
+    spelling.
     """
-    kept = changes.where(F.col("op").isin(*ops))
+    kept = changes if ops is None else changes.where(F.col("op").isin(*ops))
     for path, text in matches.items():
         kept = kept.where(F.collate(path, collation) == text)
-    return kept.select(*(F.col(path).alias(name) for name, path in columns.items()))
+    return kept
 
 
 def lookup_documents(changes: DataFrame, collection: DataFrame) -> DataFrame:

@@ -93,6 +93,33 @@ def weekly_indicators(observations: DataFrame) -> DataFrame:
     )
 
 
+def hospital_pressure(observations: DataFrame, strained_from: float = 10) -> DataFrame:
+    """Per location and month, the percentage of all hospital beds that patients took up.
+
+    Beds follow from the latest positive population and beds per thousand people known on each day.
+    ``strained_days`` are those with an occupancy of at least ``strained_from`` percent.
+    """
+
+    def last_known(measure: str) -> Column:
+        return F.last(positive(F.col(measure)), ignorenulls=True).over(by_date())
+
+    occupancy = F.col("occupancy")
+    beds = last_known("hospital_beds_per_thousand") * last_known("population") / 1000
+    return (
+        current_days(observations, ["hosp_patients", "hospital_beds_per_thousand", "population"])
+        .withColumn("occupancy", percent(F.col("hosp_patients"), beds))
+        .where(occupancy >= 0)
+        .groupBy("location", _month())
+        .agg(
+            F.count("*").cast("int").alias("days"),
+            F.count_if(occupancy >= strained_from).cast("int").alias("strained_days"),
+            F.avg(occupancy).alias("mean_occupancy"),
+            F.max(occupancy).alias("peak_occupancy"),
+            F.min_by("date", F.struct(-occupancy, "date")).alias("peak_date"),
+        )
+    )
+
+
 def monthly_rollup(observations: DataFrame) -> DataFrame:
     """Monthly cases and deaths at the levels ``location``, ``continent`` and ``all``."""
     finest = (

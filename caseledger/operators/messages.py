@@ -48,6 +48,12 @@ def header_map(headers: dict[str, Column]) -> Column:
     return F.create_map(*pairs).cast("map<string, string>").alias("headers")
 
 
+def typed_headers(layout: StructType) -> list[Column]:
+    """Undo :func:`header_map` for the headers that the layout names."""
+    headers = F.col("headers")
+    return [headers[field.name].cast(field.dataType).alias(field.name) for field in layout]
+
+
 def encode_json(
     rows: DataFrame,
     topic: str | Column,

@@ -6,11 +6,11 @@ for a streaming or writing job runs that job in a sandbox and returns what the j
 Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, for the tests.
 """
 
-import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseledger.discovery import public_functions
 from caseledger.plans import (
     changes,
     documents,
@@ -27,11 +27,4 @@ MODULES = (ingest, reports, topics, changes, documents, quality, indicators, est
 
 def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All queries by name."""
-    return {
-        name: function
-        for module in MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-    }
+    return public_functions(*MODULES)

@@ -34,7 +34,7 @@ SITE_NAMES = {
 
 
 def _keyed(messages: DataFrame) -> DataFrame:
-    return messages.where(F.col("topic") == KEYED_TOPIC)
+    return documents.from_topics(messages, [KEYED_TOPIC])
 
 
 def sink_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +44,13 @@ def sink_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = [APPENDING_TOPIC, KEYED_TOPIC]
     default, overrides = Route("sink"), {KEYED_TOPIC: Route(KEYED_TOPIC, IdStrategy.FROM_VALUE)}
     for messages in unordered_deliveries(spark, data_dir, "doc_messages"):
-        job = (messages, store, box.checkpoint)
-        drain(document_sinks.sink_documents(*job, topics, default, overrides))
+        drain(
+            document_sinks.sink_documents(
+                messages, store, box.checkpoint, topics, default, overrides
+            )
+        )
     collections = (
-        store.collection(name)
-        .read()
-        .select("seq", F.lit(name).alias("collection"), "doc_id", "value.*")
+        store.documents(name).select("seq", F.lit(name).alias("collection"), "doc_id", "value.*")
         for name in (default.collection, KEYED_TOPIC)
     )
     return reduce(DataFrame.union, collections).withColumnRenamed("_id", "value_id")
@@ -140,18 +141,14 @@ def apply_document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_document_changes(spark: SparkSession, data_dir: str, kind: str = "clinic") -> DataFrame:
     """The writes to one kind of site, whatever the case and accents it is spelled with."""
     box = Sandbox(spark, "filter-changes")
-    columns = {
-        **{name: name for name in ("seq", "doc_id", "op", "ts")},
-        **{name: f"doc.{name}" for name in ("kind", "location", "amount")},
-        "level": "doc.props.k",
-    }
-    kept = documents.filter_changes(
+    writes = documents.filter_changes(
         stream(spark, data_dir, "doc_changes"),
         ops=("insert", "update", "replace"),
         matches={"doc.kind": kind},
-        columns=columns,
         collation=documents.IGNORE_CASE_AND_ACCENTS,
     )
+    site = ["doc.kind", "doc.location", "doc.amount", F.col("doc.props.k").alias("level")]
+    kept = writes.select("seq", "doc_id", "op", "ts", *site)
     drain(write_folder(kept, box.output, box.checkpoint))
     return spark.read.schema(kept.schema).parquet(box.output)
 

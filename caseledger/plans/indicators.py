@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseledger.operators import indicators, vaccination
+from caseledger.operators import indicators, transmission, vaccination
 from caseledger.operators.report import since
 from caseledger.sources.dataset import load
 
@@ -60,3 +60,23 @@ def case_death_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def fatality_by_vaccination_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths two weeks later per hundred cases, across levels of vaccination."""
     return vaccination.fatality_by_band(since(load(spark, data_dir, "observations")))
+
+
+def hospital_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each location's hospital beds that patients took up, month by month."""
+    return indicators.hospital_pressure(load(spark, data_dir, "observations"))
+
+
+def spread_batched_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily cases, with weekly and delayed reports shared out among the days that they cover."""
+    return transmission.spread_batches(load(spark, data_dir, "observations"))
+
+
+def reproduction_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reproduction number of each location and day, estimated from its cases."""
+    return transmission.reproduction_numbers(load(spark, data_dir, "observations"))
+
+
+def policy_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly case growth before, and three weeks after, each sharp change in restrictions."""
+    return transmission.policy_responses(load(spark, data_dir, "observations"))

@@ -152,3 +152,79 @@ WITH {DAYS}, bands AS (
 )
 SELECT *, later_deaths / nullif(cases, 0) * 100 AS deaths_per_100_cases FROM bands
 """
+
+HOSPITAL_PRESSURE = f"""
+WITH {DAYS}, occupied AS (
+    SELECT d.location, d.date,
+           d.hosp_patients / (b.hospital_beds_per_thousand * p.population / 1000) * 100 AS occupancy
+    FROM days AS d
+    ASOF JOIN (FROM days WHERE population > 0) AS p ON d.location = p.location AND d.date >= p.date
+    ASOF JOIN (FROM days WHERE hospital_beds_per_thousand > 0) AS b
+        ON d.location = b.location AND d.date >= b.date
+    WHERE d.hosp_patients >= 0
+)
+SELECT location, date_trunc('month', date)::DATE AS month, count(*)::INT AS days,
+       (count(*) FILTER (occupancy >= 10))::INT AS strained_days,
+       avg(occupancy) AS mean_occupancy, max(occupancy) AS peak_occupancy,
+       first(date ORDER BY occupancy DESC, date) AS peak_date
+FROM occupied GROUP BY ALL
+"""
+
+SPREAD_BATCHED_REPORTS = f"""
+WITH {DAYS}, batches AS (
+    SELECT location, date, new_cases,
+           (date - lag(date) OVER (PARTITION BY location ORDER BY date))::INT AS covered
+    FROM days WHERE new_cases <> 0 QUALIFY covered BETWEEN 2 AND 14 AND new_cases >= 5 * covered
+), shares AS (
+    SELECT location, date - unnest(range(covered))::INT AS date, new_cases / covered AS share,
+           batches.date AS spread_from
+    FROM batches
+)
+SELECT location, date, new_cases AS reported, coalesce(share, new_cases) AS cases, spread_from
+FROM days FULL JOIN shares USING (location, date)
+"""
+
+REPRODUCTION_ESTIMATES = f"""
+WITH {DAYS}, counted AS (
+    FROM days WHERE new_cases >= 0
+), densities AS (
+    SELECT gap::INT AS gap, pow(gap, pow(4.7 / 2.9, 2) - 1) * exp(-gap * 4.7 / pow(2.9, 2)) AS d
+    FROM generate_series(1, 14) AS gaps(gap)
+), passed_on AS (
+    SELECT location, date + gap AS date, new_cases, d / (SELECT sum(d) FROM densities) AS weight
+    FROM counted, densities
+), pressures AS (
+    SELECT location, date, sum(weight * new_cases) / sum(weight) AS pressure
+    FROM passed_on GROUP BY ALL HAVING sum(weight) >= 0.75
+), weeks AS (
+    SELECT location, date, reproduction_rate, sum(new_cases) OVER seven AS week_cases,
+           sum(pressure) OVER seven AS week_pressure, 1 / (9 * (week_cases + 1)) AS v
+    FROM counted JOIN pressures USING (location, date) WINDOW seven AS ({_LAST_DAYS.format(7)})
+)
+SELECT location, date, week_cases, (week_cases + 1) / (week_pressure + 0.2) AS estimate,
+       estimate * pow(1 - v - 1.959963984540054 * sqrt(v), 3) AS low,
+       estimate * pow(1 - v + 1.959963984540054 * sqrt(v), 3) AS high,
+       reproduction_rate AS reported
+FROM weeks WHERE week_cases >= 12 AND week_pressure >= 12
+"""
+
+POLICY_RESPONSES = f"""
+WITH {DAYS}, steps AS (
+    SELECT location, date, stringency_index,
+           stringency_index - lag(stringency_index) OVER series AS step
+    FROM days WHERE stringency_index IS NOT NULL
+    WINDOW series AS (PARTITION BY location ORDER BY date)
+    QUALIFY abs(step) >= 15 AND date - lag(date) OVER series <= 7
+), weeks AS (
+    SELECT location, date, sum(new_cases) OVER seven AS cases FROM days
+    WINDOW seven AS ({_LAST_DAYS.format(7)}) QUALIFY count(new_cases) OVER seven = 7
+), growths AS (
+    SELECT w.location, w.date, w.cases / base.cases AS growth
+    FROM weeks AS w JOIN weeks AS base ON base.location = w.location AND base.date = w.date - 7
+    WHERE base.cases >= 50 AND w.cases > 0
+)
+SELECT s.*, a.growth AS growth_before, b.growth AS growth_after
+FROM steps AS s
+LEFT JOIN growths AS a ON a.location = s.location AND a.date = s.date - 1
+LEFT JOIN growths AS b ON b.location = s.location AND b.date = s.date + 21
+"""

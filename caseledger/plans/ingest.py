@@ -9,10 +9,10 @@ from caseledger.defaults import OBSERVATION_TOPIC
 from caseledger.files import Folder
 from caseledger.functions.numbers import or_zero
 from caseledger.jobs.end_to_end import run_all_stages
-from caseledger.operators.messages import decode_json, inspect_messages
+from caseledger.operators.messages import decode_json, inspect_messages, typed_headers
 from caseledger.operators.skew import with_rank
 from caseledger.plans.sandbox import Sandbox
-from caseledger.schemas import OBSERVATION, REPORT, observation_record
+from caseledger.schemas import INT, OBSERVATION, REPORT, observation_record, record
 from caseledger.sources.dataset import load
 from caseledger.sources.landing import restore_files
 from caseledger.sources.tables import AppendTable
@@ -61,7 +61,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     published = decode_json(
         box.broker.read(OBSERVATION_TOPIC),
         observation_record(["location", "date"]),
-        keep=[F.col("headers.run_no").cast("int").alias("run_no")],
+        keep=typed_headers(record(run_no=INT)),
     )
     return published.groupBy("run_no", "location").agg(
         F.count("*").alias("messages"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caseledger.operators import quality
+from caseledger.operators.plausibility import audit_plausibility
 from caseledger.sources.dataset import load
 
 
@@ -31,6 +32,11 @@ def per_capita_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_per_capita(load(spark, data_dir, "observations"))
 
 
+def plausibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location, the loads with impossible figures, such as more deaths than cases."""
+    return audit_plausibility(load(spark, data_dir, "observations"))
+
+
 def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How promptly each location's days arrived, month by month."""
     return quality.reporting_delays(load(spark, data_dir, "observations"))

@@ -76,6 +76,35 @@ FROM rates AS r JOIN figures AS c ON c.obs_id = r.obs_id AND c.measure = r.count
 WHERE abs(reported - expected) > abs(expected) * 0.01 + 0.01
 """
 
+_BREACHES = " UNION ".join(
+    f"""SELECT obs_id, location, date, '{rule}' AS rule FROM observations
+        WHERE {larger} > {smaller} AND isfinite({larger}) AND isfinite({smaller})"""
+    for rule, larger, smaller in [
+        ("negative_total", "0", "total_cases"),
+        ("negative_total", "0", "total_deaths"),
+        ("negative_total", "0", "total_tests"),
+        ("negative_total", "0", "total_vaccinations"),
+        ("deaths_above_cases", "total_deaths", "total_cases"),
+        ("deaths_above_population", "total_deaths", "population"),
+        ("vaccinated_above_population", "people_vaccinated", "population"),
+        ("vaccinated_above_doses", "people_vaccinated", "total_vaccinations"),
+        ("fully_above_vaccinated", "people_fully_vaccinated", "people_vaccinated"),
+        ("intensive_care_above_hospital", "icu_patients", "hosp_patients"),
+        ("older_cohort_larger", "aged_70_older", "aged_65_older"),
+        ("share_above_100", "aged_65_older", "100"),
+        ("share_above_100", "aged_70_older", "100"),
+        ("share_above_100", "stringency_index", "100"),
+        ("dated_after_its_load", "date", "loaded_at::DATE + 1"),
+    ]
+)
+PLAUSIBILITY_AUDIT = f"""
+SELECT location, rule, count(*) AS loads, min(date) AS first_date, max(date) AS last_date,
+       max(obs_id) AS last_obs_id
+FROM ({_BREACHES} UNION SELECT obs_id, location, date, 'no_population' FROM observations
+      WHERE population <= 0 AND isfinite(population))
+GROUP BY ALL
+"""
+
 REPORTING_DELAYS = """
 SELECT location, date_trunc('month', date)::DATE AS month, count(*) AS days,
        count(*) FILTER (delay > 1) AS late_days, median(delay) AS median_delay,

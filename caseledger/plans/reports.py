@@ -7,14 +7,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.defaults import REPORT_TABLE, REPORT_TOPIC
+from caseledger.defaults import OBSERVATION_TOPIC, REPORT_TABLE, REPORT_TOPIC
 from caseledger.functions.dates import moment
 from caseledger.jobs import exports, report_stores
 from caseledger.operators import report
 from caseledger.operators.changes import ROW_KEY
-from caseledger.operators.messages import POSITION, decode_json, inspect_messages
+from caseledger.operators.messages import POSITION, decode_json, inspect_messages, typed_headers
 from caseledger.plans.sandbox import Sandbox
-from caseledger.schemas import REPORT
+from caseledger.schemas import INT, MESSAGE, OBSERVATION, REPORT, STRING, record, types_of
 from caseledger.sources.dataset import load, offset_ordered_deliveries, stream, unordered_deliveries
 from caseledger.sources.tables import REVISION
 from caseledger.sources.topics import RecordedTopics
@@ -83,6 +83,17 @@ def load_report_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     return tables.outcomes()
 
 
+def recover_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair what the load has quarantined, publish it again, and return those messages."""
+    box = Sandbox(spark, "recover")
+    tables = report_loads.AccountedLoad(spark, box.output)
+    source = RecordedTopics(stream(spark, data_dir, "topic_messages"))
+    drain(report_loads.load_report_with_quarantine(source, tables, f"{box.checkpoint}/load"))
+    drain(report_loads.recover_quarantined(tables, box.broker, f"{box.checkpoint}/recover"))
+    origin = record(**types_of(MESSAGE, POSITION), item_no=INT, repairs=STRING)
+    return decode_json(box.broker.read(OBSERVATION_TOPIC), OBSERVATION, typed_headers(origin))
+
+
 def upsert_report_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report row per location and day, from the last message sent about it."""
     box = Sandbox(spark, "upsert-report")

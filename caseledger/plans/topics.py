@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from caseledger.defaults import OBSERVATION_TOPIC, WATCHED_TABLE
 from caseledger.operators import topic_audits
 from caseledger.operators.changes import include_tables
-from caseledger.operators.messages import POSITION, decode_observations, value_bytes
+from caseledger.operators.messages import POSITION, decode_observations, typed_headers, value_bytes
 from caseledger.plans.sandbox import Sandbox
+from caseledger.schemas import LONG, MESSAGE, record, types_of
 from caseledger.sources.dataset import load, offset_ordered_deliveries, stream, unordered_deliveries
 from caseledger.sources.topics import RecordedTopics
 from caseledger.streaming import console, monitors, topic_copies, totals
@@ -44,14 +45,9 @@ def replay_topic_from_time(
     source = RecordedTopics(stream(spark, data_dir, "topic_messages"))
     history = _observation_messages(spark, data_dir)
     drain(topic_copies.replay_from_time(source, history, start, box.broker, target, box.checkpoint))
-    origin = F.col("headers")
-    return box.broker.read(target).select(
-        origin["partition_no"].cast("int").alias("partition_no"),
-        origin["offset_no"].cast("long").alias("offset_no"),
-        origin["sent_at"].cast("timestamp_ntz").alias("sent_at"),
-        origin["start_offset"].cast("long").alias("start_offset"),
-        F.octet_length("value").cast("long").alias("value_bytes"),
-    )
+    origin = record(**types_of(MESSAGE, [*POSITION, "sent_at"]), start_offset=LONG)
+    size = F.octet_length("value").cast("long").alias("value_bytes")
+    return box.broker.read(target).select(*typed_headers(origin), size)
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from caseledger.files import Folder
 from caseledger.operators.keyed import latest_per_key
 from caseledger.operators.skew import matching_rows
 from caseledger.schemas import INT, record, types_of
+from caseledger.sources.feeds import follow_feed
 
 REVISION = "revision"
 MAX_DELTAS = 24
@@ -49,6 +50,10 @@ class AppendTable:
         reader = self._folder.spark.read.option("recursiveFileLookup", True)
         return reader.load(self._folder.path, "parquet", self._schema)
 
+    def follow(self) -> DataFrame:
+        """All rows, present and future, as a stream. This needs the table's schema."""
+        return follow_feed(self._folder.spark, self._folder.path, self._schema)
+
 
 class _Write(NamedTuple):
     """One subfolder of a keyed table; the parts of its name."""

@@ -14,29 +14,47 @@ from caseledger.operators.documents import (
     DOCUMENT_KEY,
     IdStrategy,
     Route,
+    Shape,
     document_writes,
+    from_topics,
     route_documents,
 )
 from caseledger.operators.messages import POSITION
 from caseledger.schemas import LONG, MESSAGE, ROW_STATE, STRING, record, types_of
-from caseledger.sources.tables import KeyedTable
+from caseledger.sources.tables import KeyedTable, empty_frame
 from caseledger.sources.topics import TopicSource
 from caseledger.streaming.control import cached, write_batches
 
 
 class DocumentStore:
-    """A folder with one table per collection, and one of the messages that were rejected."""
+    """A folder with one table per collection, and one of the messages that were rejected.
+
+    Documents are stored in the given ``shape``; rejected messages are kept as they came.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, message: StructType = schemas.DOCUMENT_MESSAGE
+        self,
+        spark: SparkSession,
+        path: str,
+        shape: Shape | None = None,
+        message: StructType = schemas.DOCUMENT_MESSAGE,
     ):
         self._spark, self._path = spark, path
-        self._document = record(doc_id=STRING, seq=LONG, value=message["value"].dataType)
+        self._shape = shape or Shape()
+        value = self._shape.apply(empty_frame(spark, message)).schema["value"].dataType
+        self._document = record(doc_id=STRING, seq=LONG, value=value)
         self.rejected = KeyedTable(spark, f"{path}/rejected", message, ["seq"], order=["seq"])
 
-    def collection(self, name: str) -> KeyedTable:
-        """A collection: per ``doc_id``, the ``value`` and ``seq`` of its latest message."""
-        path = f"{self._path}/collections/{name}"
+    def merge(self, collection: str, messages: DataFrame, token: str) -> None:
+        """Let each ``doc_id``'s latest message stand. One with a null value marks a delete."""
+        self._table(collection).merge(self._shape.apply(messages), token)
+
+    def documents(self, collection: str) -> DataFrame:
+        """A collection: per ``doc_id``, the ``value`` and the ``seq`` that wrote it."""
+        return self._table(collection).read().where(F.col("value").isNotNull())
+
+    def _table(self, collection: str) -> KeyedTable:
+        path = f"{self._path}/collections/{collection}"
         return KeyedTable(self._spark, path, self._document, DOCUMENT_KEY, order=["seq"])
 
 
@@ -47,21 +65,24 @@ def sink_documents(
     topics: Sequence[str],
     default: Route,
     overrides: Mapping[str, Route],
+    delete_on_null: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Replace or insert each message's value in the collection that its topic is routed to.
 
-    Tombstones are skipped. A message whose route finds no id for it is rejected.
+    A message whose route finds no id for it is rejected. Tombstones are skipped unless
+    ``delete_on_null`` is set; they can only name a document on routes that take ids from the key.
     """
     collections = sorted({route.collection for route in (default, *overrides.values())})
-    wanted = messages.where(F.col("topic").isin(*topics) & F.col("value").isNotNull())
+    wanted = from_topics(messages, topics)
+    if not delete_on_null:
+        wanted = wanted.where(F.col("value").isNotNull())
 
     def write(batch: DataFrame, token: str) -> None:
         has_id = F.col("doc_id").isNotNull()
         with cached(batch):
             for name in collections:
-                documents = batch.where(has_id & (F.col("collection") == name))
-                store.collection(name).merge(documents, token)
+                store.merge(name, batch.where(has_id & (F.col("collection") == name)), token)
             store.rejected.merge(batch.where(~has_id), token)
 
     return write_batches(route_documents(wanted, default, overrides), write, checkpoint, interval)

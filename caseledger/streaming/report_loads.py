@@ -11,19 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caseledger import schemas
 from caseledger.defaults import OBSERVATION_TOPIC, REPORT_CUTOFF, REPORT_TABLE
+from caseledger.operators.message_repair import repair_observations
 from caseledger.operators.messages import (
     POSITION,
     PRECEDENCE,
     QUARANTINED,
     classify_observations,
     decode_observations,
+    encode_json,
 )
 from caseledger.operators.report import rate_report
 from caseledger.schemas import DATE, MESSAGE, REPORT, STRING, record, types_of
 from caseledger.sources.database import Database
 from caseledger.sources.tables import AppendTable, KeyedTable
-from caseledger.sources.topics import TopicSource
-from caseledger.streaming.control import cached, write_batches
+from caseledger.sources.topics import Broker, TopicSource
+from caseledger.streaming.control import cached, write_batches, write_topics
 
 logger = logging.getLogger(__name__)
 
@@ -151,6 +153,23 @@ def load_report_with_quarantine(
     return write_batches(classified.withColumn("value", raw_if_needed), store, checkpoint, interval)
 
 
+def recover_quarantined(
+    tables: AccountedLoad,
+    broker: Broker,
+    checkpoint: str,
+    topic: str = OBSERVATION_TOPIC,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Publish again, as clean messages, the quarantined observations that can be repaired.
+
+    Headers tell where each came from and what was done to it. The quarantine stays as it is.
+    """
+    repaired = repair_observations(tables.quarantine.follow())
+    origin = {name: F.col(name) for name in (*POSITION, "item_no", "repairs")}
+    messages = encode_json(repaired, topic, value=schemas.OBSERVATION_FIELDS, headers=origin)
+    return write_topics(messages, broker, checkpoint, interval)
+
+
 def current_report(spark: SparkSession, path: str) -> KeyedTable:
     """The report with one row per location and day, from the message that was sent last."""
     schema = record(**types_of(REPORT), **types_of(MESSAGE, PRECEDENCE))

@@ -87,6 +87,9 @@ def _observations(pick):
                 "population": 100_000.0,
                 "new_cases_per_million": cases * 10,
                 "new_tests": pick.choice(FIGURES),
+                "hosp_patients": pick.choice(FIGURES),
+                "hospital_beds_per_thousand": pick.choice([None, None, 0.0, 2.5, math.nan]),
+                "stringency_index": pick.choice([None, math.nan, offset // 12 % 3 * 15.0]),
             }
             if pick.random() < 0.95:
                 rows += [day] * pick.choice([1, 1, 1, 3])

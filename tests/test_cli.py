@@ -4,13 +4,16 @@ import shutil
 
 import pytest
 
-from caseledger import commands
 from caseledger.cli import main, open_broker, open_database
+from caseledger.commands.changes import TABLE_VIEWS
+from caseledger.commands.topics import MESSAGE_VIEWS, TOPIC_VIEWS
+from caseledger.operators.changes import flat_images
 from caseledger.operators.messages import header_map
+from caseledger.plans import changes_sql, documents_sql
 from caseledger.sources.database import embedded_database
 from caseledger.sources.dataset import load
 from caseledger.sources.topics import FolderBroker, KafkaBroker
-from tests.support import HEADER, csv_line, land
+from tests.support import HEADER, assert_same_rows, csv_line, land, sql_rows
 
 
 @pytest.fixture
@@ -58,14 +61,24 @@ def test_the_four_stages_one_by_one(spark, tmp_path, run, capsys):
             " --snapshots sites=@/snapshot_old.parquet --prefix db --suffix log",
             "t/db.sites.log",
         ),
+        ("route-changes --changes ~/row_changes --broker ~/t", "t/covid.covid_data"),
+        ("dedupe-log --changes ~/row_changes --output ~/out", "out"),
+        ("invalidate-caches --changes ~/row_changes --broker ~/t --target stale", "t/stale"),
+        (
+            "follow-collection --messages ~/doc_messages --topics sourceB"
+            " --documents @/stored_docs.parquet --output ~/out",
+            "out",
+        ),
         ("replicate --changes ~/row_changes --output ~/out", "out"),
         (
             "sink-documents --messages ~/doc_messages --topics sourceA sourceB --default sink"
-            " --overrides sourceB=sites:value --output ~/out",
+            " --overrides sourceB=sites:key --block note --renames props.k=level"
+            " --rename-patterns ^src_=source_ --delete-on-null --output ~/out",
             "out/collections/sites",
         ),
         (
             "publish-document-changes --changes ~/doc_changes --documents @/stored_docs.parquet"
+            " --ops update --matches doc.kind=CLINIC --collation UNICODE_CI_AI"
             " --namespace health.sites --broker ~/t",
             "t/health.sites",
         ),
@@ -75,7 +88,7 @@ def test_the_four_stages_one_by_one(spark, tmp_path, run, capsys):
                 " --snapshot @/snapshot_old.parquet --output ~/out",
                 "out",
             )
-            for view in commands.TABLE_VIEWS
+            for view in TABLE_VIEWS
         ),
     ],
 )
@@ -90,10 +103,11 @@ def test_commands_that_read_folders(spark, tmp_path, run, line, written):
         ("load-report --database ~/db --exactly-once --checkpoint ~/c", "db/covid_new_rate"),
         ("replay --start 2021-07-01T00:00 --target again --checkpoint ~/c", "t/again"),
         ("dedupe-topic --target clean --checkpoint ~/c", "t/clean"),
+        ("match-commits --changes ~/row_changes --output ~/out --checkpoint ~/c", "out/events"),
         ("schema-history --topic covid --target history", "t/history"),
         *(
             (f"follow-topic --topic-view {view} --output ~/out --checkpoint ~/c", "out")
-            for view in commands.TOPIC_VIEWS | commands.MESSAGE_VIEWS
+            for view in TOPIC_VIEWS | MESSAGE_VIEWS
         ),
     ],
 )
@@ -123,6 +137,36 @@ def test_batch_commands(spark, tmp_path, run, capsys):
     assert "mortality_date" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("line", "statement"),
+    [
+        (
+            "row-history --changes ~/row_changes --snapshot @/snapshot_old.parquet",
+            changes_sql.ROW_VERSION_HISTORY,
+        ),
+        (
+            "merge-documents --messages ~/doc_messages --topics sourceB"
+            " --documents @/stored_docs.parquet",
+            documents_sql.UPSERT_DOCUMENTS,
+        ),
+        (
+            "rebuild-collection --changes ~/doc_changes --documents @/stored_docs.parquet",
+            documents_sql.APPLY_DOCUMENT_CHANGES,
+        ),
+    ],
+    ids=["row-history", "merge-documents", "rebuild-collection"],
+)
+def test_commands_that_write_one_table(spark, tmp_path, awkward_dir, run, line, statement):
+    run(f"{line} --output ~/out")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), sql_rows(awkward_dir, statement))
+
+
+def test_the_compacted_log_is_written_with_its_images(spark, tmp_path, awkward_dir, run):
+    run("compact-log --changes ~/row_changes --output ~/out")
+    written = flat_images(spark.read.parquet(f"{tmp_path}/out"))
+    assert_same_rows(written, sql_rows(awkward_dir, changes_sql.COMPACT_CHANGE_LOG))
+
+
 def test_addresses_choose_the_connector_and_credentials_stay_out_of_logs(spark, tmp_path):
     # The credentials are made up for this test.
     properties = tmp_path / "db.properties"

@@ -2,8 +2,8 @@ import pytest
 
 from caseledger.operators import documents
 from caseledger.operators.documents import IdStrategy
-from caseledger.plans import documents_sql
 from caseledger.plans import documents as plans
+from caseledger.plans import documents_sql
 from caseledger.schemas import DOCUMENT_CHANGE, DOCUMENT_MESSAGE
 from caseledger.sources.dataset import load
 from caseledger.streaming.control import drain
@@ -67,8 +67,8 @@ def test_merging_a_batch_with_deletes_twice_equals_streaming_it(spark, awkward_d
 def test_without_a_collation_text_must_match_exactly(spark):
     rows = [{"op": "insert", "doc": {"kind": kind}} for kind in ("clinic", "Clinic", "clínic")]
     log = frame(spark, DOCUMENT_CHANGE, rows)
-    kept = documents.filter_changes(log, ["insert"], {"doc.kind": "clinic"}, {"kind": "doc.kind"})
-    assert tuples(kept, "kind") == [("clinic",)]
+    kept = documents.filter_changes(log, ["insert"], {"doc.kind": "clinic"})
+    assert tuples(kept.select("doc.kind"), "kind") == [("clinic",)]
 
 
 def test_messages_without_an_id_are_set_aside_once(spark, tmp_path):
@@ -79,5 +79,38 @@ def test_messages_without_an_id_are_set_aside_once(spark, tmp_path):
         values = [{"_id": "a"}, {"kind": "lab"}, None]
         inbox.deliver(*({"seq": n, "topic": "t", "value": value} for n, value in enumerate(values)))
         drain(sink_documents(inbox.stream, store, f"{tmp_path}/checkpoint", ["t"], route, {}))
-    assert tuples(store.collection("sites").read(), "doc_id", "seq") == [("a", 0)]
+    assert tuples(store.documents("sites"), "doc_id", "seq") == [("a", 0)]
     assert tuples(store.rejected.read(), "seq") == [(1,)]
+
+
+@pytest.mark.parametrize(("delete_on_null", "expected"), [(False, ["a", "b"]), (True, ["b"])])
+def test_tombstones_delete_only_when_asked_to_and_outlast_late_messages(
+    spark, tmp_path, delete_on_null, expected
+):
+    inbox = Inbox(spark, tmp_path / "inbox", DOCUMENT_MESSAGE)
+    store, checkpoint = DocumentStore(spark, tmp_path / "store"), f"{tmp_path}/checkpoint"
+    route = documents.Route("sites", IdStrategy.FROM_KEY)
+    for delivery in ([(3, "a", None), (4, "b", None)], [(1, "a", {}), (5, "b", {})]):
+        inbox.deliver(
+            *({"seq": n, "topic": "t", "key": {"id": key}, "value": v} for n, key, v in delivery)
+        )
+        drain(sink_documents(inbox.stream, store, checkpoint, ["t"], route, {}, delete_on_null))
+    assert [doc_id for (doc_id,) in tuples(store.documents("sites"), "doc_id")] == expected
+
+
+def test_documents_are_stored_trimmed_and_renamed_under_their_original_id(spark, tmp_path):
+    shape = documents.Shape(
+        allow=["amount", "props"],
+        block=["props.src_rev"],
+        renames={"props.k": "level"},
+        rename_patterns=[("^src_", "source_")],
+    )
+    value = {"_id": "a", "amount": 2.0, "note": "x", "props": {"k": 1, "src_name": "desk"}}
+    messages = Inbox(spark, tmp_path / "inbox", DOCUMENT_MESSAGE).deliver(
+        {"seq": 1, "topic": "t", "value": value}
+    )
+    store = DocumentStore(spark, tmp_path / "store", shape)
+    route = documents.Route("sites", IdStrategy.FROM_VALUE)
+    drain(sink_documents(messages, store, f"{tmp_path}/checkpoint", ["t"], route, {}))
+    stored = {"amount": 2.0, "props": {"level": 1, "source_name": "desk"}}
+    assert rows_of(store.documents("sites")) == [{"doc_id": "a", "seq": 1, "value": stored}]
