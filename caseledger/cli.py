@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -92,6 +93,8 @@ _OPTIONS = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. A stream is waited for until it is drained, or for ever with an interval."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("caseledger").setLevel(logging.INFO)
     spark = spark or build_session(f"caseledger {args.command}")
     values = {name: getattr(args, name) for name in _parameters(args.function)}
     if "broker" in values:

@@ -13,9 +13,14 @@ DIALECT = {"escape": '"', "dateFormat": "yyyy-MM-dd", "enableDateTimeParsingFall
 
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+'
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_PLAIN_NUMBER = r"-?\d{1,30}+(?:\.\d++)?"
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+# Spellings that are valid at sight: no number or a short one, and a day that every month has.
+_PLAIN = {
+    DOUBLE: r"(?:-?\d{1,30}+(?:\.\d++)?)?+",
+    DATE: r"[1-9]\d{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])",
+}
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only spaces."""
@@ -56,7 +61,13 @@ def header_names(header: Column) -> Column:
     return split_fields(F.translate(header, _ASCII_UPPER, _ASCII_UPPER.lower()))
 
 
-def first_bad_number(line: Column, schema: StructType) -> Column:
+def plainly_fits(line: Column, schema: StructType) -> Column:
+    """Whether one pattern shows that a line fits. Nearly all do; the rest need a closer look."""
+    fields = ",".join(_PLAIN.get(field.dataType, f"(?>{_FIELD})") for field in schema)
+    return line.rlike(rf"\A{fields}\z")
+
+
+def first_bad_number(fields: Column, schema: StructType) -> Column:
     """The name of the first double field that is neither empty nor a finite decimal number."""
     names = [field.name if field.dataType == DOUBLE else None for field in schema]
 
@@ -64,7 +75,4 @@ def first_bad_number(line: Column, schema: StructType) -> Column:
         is_decimal = text.rlike(_DECIMAL) & is_finite(text.try_cast("double"))
         return F.when((text != "") & ~is_decimal, name)
 
-    # One pattern clears nearly every line, so that few are checked field by field.
-    plain = ",".join(f"(?:{_PLAIN_NUMBER})?+" if name else f"(?>{_FIELD})" for name in names)
-    bad = F.array_compact(F.zip_with(split_fields(line), F.lit(names), name_if_bad))
-    return F.when(~line.rlike(rf"\A{plain}\z"), F.get(bad, 0))
+    return F.get(F.array_compact(F.zip_with(fields, F.lit(names), name_if_bad)), 0)

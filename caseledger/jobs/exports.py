@@ -62,7 +62,7 @@ class _Outbox:
 
     def unsent(self) -> DataFrame:
         last_sent = max(map(int, self._sent.names()), default=0)
-        return self.changes.read().where(F.col(REVISION) > last_sent).drop(REVISION)
+        return self.changes.merged_after(last_sent).drop(REVISION)
 
     def mark_sent(self) -> None:
         (self._sent / str(self.changes.revision)).create()
@@ -77,7 +77,7 @@ class IncrementalExport:
     def assume_exported(self, report: DataFrame) -> None:
         """Start from a report that consumers already hold, unless there has been an export."""
         if self._outbox.changes.revision == 0:
-            self._outbox.changes.merge(report.withColumn("op", F.lit("c")))
+            self._outbox.changes.initialize(report.withColumn("op", F.lit("c")))
             self._outbox.mark_sent()
 
     def export(self, report: DataFrame, broker: Broker, topic: str = REPORT_TOPIC) -> None:

@@ -3,9 +3,7 @@
 A file's header is its first non-blank line, and its data lines are the non-blank ones after that.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseledger.functions import csv_text
@@ -35,10 +33,10 @@ def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return joined.where(F.col("line_no") > F.col("header_no"))
 
 
-def bind_by_position(lines: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
-    """The ``keep`` columns and the typed observation that each line holds."""
+def bind_by_position(lines: DataFrame) -> DataFrame:
+    """The typed observation that each line holds, with its ``file_id``."""
     parsed = evaluated_once(csv_text.parse_line(F.col("line"), OBSERVATION))
-    bound = lines.select(*keep, parsed.alias("parsed")).select(*keep, "parsed.*")
+    bound = lines.select("file_id", parsed.alias("parsed")).select("file_id", "parsed.*")
     return bound.withColumns(csv_text.checked_dates(OBSERVATION))
 
 
@@ -88,20 +86,36 @@ def validate_lines(lines: DataFrame) -> DataFrame:
 
     The reason is null for a line that fits the schema. ``bad_field`` names the field at fault.
     """
-    line, field_count, bad_number = F.col("line"), F.size("fields"), F.col("bad_number")
-    day = iso_date(F.get("fields", OBSERVATION_FIELDS.index("date")))
+    line, fields, bad_number = F.col("line"), F.col("fields"), F.col("bad_number")
+    doubtful_fields = F.when(~csv_text.plainly_fits(line, OBSERVATION), csv_text.split_fields(line))
+    field_count = F.coalesce(F.array_size(fields), F.lit(len(OBSERVATION_FIELDS)))
     reason = (
         F.when(line == F.col("header"), "repeated_header")
+        .when(fields.isNull(), None)
         .when(field_count < len(OBSERVATION_FIELDS), "too_few_fields")
         .when(field_count > len(OBSERVATION_FIELDS), "too_many_fields")
-        .when(day.isNull(), "bad_date")
+        .when(_date_of(fields).isNull(), "bad_date")
         .when(bad_number.isNotNull(), "bad_number")
     )
     bad_field = F.when(reason == "bad_date", "date").when(reason == "bad_number", bad_number)
     return (
         data_lines(lines, file_headers(lines).select("file_id", "header", "header_no"))
-        .withColumn("fields", evaluated_once(csv_text.split_fields(line)))
-        .withColumn("bad_number", evaluated_once(csv_text.first_bad_number(line, OBSERVATION)))
+        .withColumn("fields", evaluated_once(doubtful_fields))
+        .withColumn("bad_number", evaluated_once(csv_text.first_bad_number(fields, OBSERVATION)))
         .withColumns({"reason": reason, "bad_field": bad_field, "field_count": field_count})
         .select("file_id", "line_no", "reason", "bad_field", "field_count", "line")
     )
+
+
+def with_place_and_day(lines: DataFrame) -> DataFrame:
+    """Add each line's ``location`` and ``date``, bound by position, without converting the rest."""
+    location = F.get("fields", OBSERVATION_FIELDS.index("location"))
+    return (
+        lines.withColumn("fields", evaluated_once(csv_text.split_fields(F.col("line"))))
+        .withColumns({"location": F.nullif(location, F.lit("")), "date": _date_of(F.col("fields"))})
+        .drop("fields")
+    )
+
+
+def _date_of(fields: Column) -> Column:
+    return iso_date(F.get(fields, OBSERVATION_FIELDS.index("date")))

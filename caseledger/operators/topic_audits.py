@@ -63,7 +63,7 @@ def reconcile_with_lake(lines: DataFrame, messages: DataFrame) -> DataFrame:
     # Counting all lines and taking the headers off again spares the lines a join.
     headers = csv_lines.file_headers(lines).select(F.col("header").alias("line"), F.lit(-1))
     weighted = lines.select("line", F.lit(1).alias("lake_rows")).union(headers)
-    in_lake = csv_lines.bind_by_position(weighted, ["lake_rows"]).select(*day, "lake_rows")
+    in_lake = csv_lines.with_place_and_day(weighted).select(*day, "lake_rows")
     in_topic = located_observations(messages).select(*day, F.lit(1).alias("topic_rows"))
     lake_rows, topic_rows = F.col("lake_rows"), F.col("topic_rows")
     finding = (

@@ -6,6 +6,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Parsing CSV or JSON costs far more than opening its file, so tasks are filled by size.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python line of every expression slows down building each micro-batch's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

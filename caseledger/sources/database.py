@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import pairwise
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
@@ -12,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from caseledger.files import Folder
 from caseledger.functions.numbers import is_finite
-from caseledger.schemas import DOUBLE
+from caseledger.schemas import DATE, DOUBLE
 from caseledger.sources.tables import empty_frame
 
 # Databases whose double columns reject NaN and the infinities. PostgreSQL accepts them.
@@ -62,22 +64,42 @@ class JdbcDatabase:
         rows.write.jdbc(self.url, table, mode="append", properties=options)
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        ranges = self._ranges(table, split_by) if split_by else {}
-        rows = self.spark.read.jdbc(self.url, table, properties={**ranges, **self._read_options()})
+        rows = self._scan(table)
+        if split_by is not None and rows.schema[split_by].dataType == DATE:
+            rows = self._scan(table, predicates=self._date_ranges(table, split_by))
+        elif split_by is not None:
+            rows = self._scan(table, **self._number_ranges(table, split_by))
         return _restore_special_values(rows) if _SPECIAL_VALUES in rows.columns else rows
 
-    def _read_options(self) -> dict[str, str]:
+    def _scan(self, table: str, predicates: list[str] | None = None, **options: str) -> DataFrame:
         # Without a fetch size, some clients hold a task's whole result in memory.
-        return {"fetchsize": "10000", **self.properties}
+        properties = {"fetchsize": "10000", **options, **self.properties}
+        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
 
     def _quoted(self, name: str) -> str:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         return dialect.quoteIdentifier(name)
 
-    def _ranges(self, table: str, column: str) -> dict[str, str]:
-        quoted = self._quoted(column)
-        query = f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}) bounds"
-        low, high = self.spark.read.jdbc(self.url, query, properties=self.properties).first()
+    def _date_ranges(self, table: str, column: str) -> list[str] | None:
+        """Conditions that cut a table into about equally full ranges of days.
+
+        Equally long ranges would leave most rows to one task after a busy season or a mistyped
+        year. The database counts the rows of each day, and the calendar bounds that list.
+        """
+        day = self._quoted(column)
+        counts = f"SELECT {day}, COUNT(*) AS tally FROM {table} GROUP BY {day}"
+        tallies = sorted(self._scan(f"({counts}) tallies").dropna().collect())
+        cuts = [f"{{d '{cut}'}}" for cut in _even_cuts(tallies, self.connections)]
+        if not cuts:
+            return None
+        between = [f"{day} >= {low} AND {day} < {high}" for low, high in pairwise(cuts)]
+        return [f"{day} IS NULL OR {day} < {cuts[0]}", *between, f"{day} >= {cuts[-1]}"]
+
+    def _number_ranges(self, table: str, column: str) -> dict[str, str]:
+        """The options with which Spark cuts a number column into equally long ranges."""
+        number = self._quoted(column)
+        bounds = f"SELECT MIN({number}) AS low, MAX({number}) AS high FROM {table}"
+        low, high = self._scan(f"({bounds}) bounds").first()
         if low is None:
             return {}
         return {
@@ -102,6 +124,18 @@ class JdbcDatabase:
                     raise
 
 
+def _even_cuts(tallies: Sequence[tuple[date, int]], parts: int) -> list[date]:
+    """Given the rows of each day in order, the days on which all parts but the first begin."""
+    share = sum(rows for _, rows in tallies) / parts
+    cuts, in_part = [], 0
+    for day, rows in tallies:
+        if in_part >= share:
+            cuts.append(day)
+            in_part = 0
+        in_part += rows
+    return cuts
+
+
 def _doubles(rows: DataFrame) -> list[str]:
     return [column.name for column in rows.schema if column.dataType == DOUBLE]
 

@@ -8,7 +8,7 @@ from caseledger.functions.csv_text import DIALECT, checked_dates, is_blank
 from caseledger.operators.skew import fan_out, sized_lookup
 from caseledger.schemas import OBSERVATION
 
-_MIN_LINES_PER_PIECE = 10_000
+_MIN_LINES_PER_PIECE = 4096
 
 
 def _folder_options(max_files: int | None) -> dict[str, str]:
@@ -62,9 +62,10 @@ def restore_files(lines: DataFrame, folder: str, lines_per_file: int | None = No
     """Add CSV files that were recorded line by line to a landing folder.
 
     Each file goes below ``file_id=<id>``. A long one is cut into pieces that each begin with its
-    header, so that it is written by many tasks. By default, each task gets a few pieces.
+    header, so that it is written by many tasks. By default, each task gets several pieces.
     """
-    lines_per_file = lines_per_file or max(lines.count() // fan_out(lines), _MIN_LINES_PER_PIECE)
+    if lines_per_file is None:
+        lines_per_file = max(lines.count() // (4 * fan_out(lines)), _MIN_LINES_PER_PIECE)
     piece_keys = ["file_id", "piece"]
     pieces = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_file))
     openings = (

@@ -98,17 +98,15 @@ class KeyedTable:
         return _revision(self._writes())
 
     def initialize(self, rows: DataFrame) -> None:
-        """Store the first rows of a new table; leave a table that has been written as it is."""
+        """Fill a new table with ``rows``, which hold each key once; leave any other as it is."""
         if self.revision == 0:
-            self.merge(rows, "initial")
+            self._store(self._stamped(rows, revision=1), "full", "initial", writes=[])
 
     def merge(self, rows: DataFrame, token: str | None = None) -> None:
         """Insert or replace rows by key. A second merge under the same token changes nothing."""
         writes = self._writes()
         live = _live(writes)
-        if self._order == [REVISION]:
-            rows = rows.withColumn(REVISION, F.lit(_revision(writes) + 1))
-        rows = rows.select(self.schema.names)
+        rows = self._stamped(rows, _revision(writes) + 1)
         kind = self._next_kind(live)
         if absorbed := live[_ABSORBED[kind]]:
             rows = self._scan(absorbed).unionByName(rows)
@@ -127,6 +125,12 @@ class KeyedTable:
             rows = matching_rows(rows, matching)
         return latest_per_key(rows, self.keys, self._order) if len(live) > 1 else rows
 
+    def merged_after(self, revision: int) -> DataFrame:
+        """The current rows that later merges wrote, in a table without ``order``."""
+        newer = self._scan(_live(self._writes())).where(F.col(REVISION) > revision)
+        is_single_merge = self.revision - revision <= 1
+        return newer if is_single_merge else latest_per_key(newer, self.keys, self._order)
+
     def stored_schema(self) -> StructType:
         """The columns as last written, which another job may have added to."""
         writes = self._writes()
@@ -139,6 +143,11 @@ class KeyedTable:
         writes = self._writes()
         return [self._path(write) for write in sorted(set(writes) - set(_live(writes)))]
 
+    def _stamped(self, rows: DataFrame, revision: int) -> DataFrame:
+        if self._order == [REVISION]:
+            rows = rows.withColumn(REVISION, F.lit(revision))
+        return rows.select(self.schema.names)
+
     def _writes(self) -> list[_Write]:
         return [_Write(*name.split("-", 2)) for name in self._folder.names()]
 

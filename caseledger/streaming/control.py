@@ -1,6 +1,8 @@
 """Starting streams, handing their micro-batches to writers and waiting for them."""
 
+import logging
 import threading
+import time
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
@@ -11,6 +13,8 @@ from caseledger.session import is_local
 from caseledger.sources.topics import Broker
 from caseledger.workspace import short_lived
 
+logger = logging.getLogger(__name__)
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # These jobs accept data however late it is, so their state never expires. It belongs on disk.
@@ -19,6 +23,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A task writes to a few topics or years. With a file open for each, it need not sort its rows.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 # On a local disk, the default manager starts a shell process for each file that it renames.
 _LOCAL_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -46,8 +53,11 @@ def write_batches(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if stream_id is None:
             raise RuntimeError("batches cannot be identified while PYSPARK_PIN_THREAD is off")
+        started = time.monotonic()
         with short_lived():
             write(batch, f"{batch_id:010d}-{stream_id}")
+        seconds = time.monotonic() - started
+        logger.info("wrote batch %d of the stream at %s in %.1f s", batch_id, checkpoint, seconds)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(hand_over)
     return _start(stream.sparkSession, writer, checkpoint, interval)
@@ -107,7 +117,7 @@ def _start(
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that a session leaves open, just while a starting query copies them."""
-    defaults = dict(_STATE_SETTINGS)
+    defaults = _STATE_SETTINGS | _WRITE_SETTINGS
     if is_local(spark):
         cores = str(spark.sparkContext.defaultParallelism)
         defaults |= {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": cores}

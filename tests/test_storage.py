@@ -1,11 +1,13 @@
 import math
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from caseledger import workspace
 from caseledger.jobs.report_stores import backfill, monthly_report, store_report_documents
@@ -20,6 +22,8 @@ from tests.support import assert_same_rows, frame, rows_of, tuples
 
 ENTRY = record(key=STRING, version=LONG, text=STRING)
 READING = record(id=LONG, location=STRING, date=DATE, value=DOUBLE)
+KAFKA_RECORD = """key binary, value binary, topic string, partition int, offset long,
+    timestamp timestamp, headers array<struct<key: string, value: binary>>"""
 
 
 def entries(spark, *rows):
@@ -74,6 +78,16 @@ def test_without_an_order_the_latest_merge_wins_but_not_a_repeated_one(spark, tm
     assert tuples(table.read(), "text", "revision") == [("second", 2)]
 
 
+def test_rows_merged_after_a_revision_are_the_current_ones(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ENTRY, ["key"])
+    table.initialize(entries(spark, ("a", 1), ("b", 1), ("c", 1)))
+    table.merge(entries(spark, ("b", 2), ("c", 2)))
+    table.merge(entries(spark, ("c", 3)))
+    current = [("a", 1), ("b", 2), ("c", 3)]
+    for revision in range(4):
+        assert tuples(table.merged_after(revision), "key", "version") == current[revision:]
+
+
 def observed(spark, *rows):
     names = ("obs_id", "date", "total_deaths")
     common = {"location": "Alba", "total_cases": 100}
@@ -125,6 +139,19 @@ def test_databases_return_every_value_unchanged(spark, tmp_path, open_database):
     assert stored.rdd.getNumPartitions() > 1
 
 
+def test_ranges_of_days_are_equally_full_despite_a_busy_season_and_a_mistyped_year(spark, tmp_path):
+    quiet = [date(2020, 1, 1) + timedelta(7 * week) for week in range(100)]
+    busy = [date(2021, 7, 1) + timedelta(number % 20) for number in range(300)]
+    rows = [{"id": n, "date": day} for n, day in enumerate([None, date.max, *quiet, *busy])]
+    database = embedded_database(spark, f"{tmp_path}/db")
+    database.append(frame(spark, READING, rows), "readings")
+    stored = database.read("readings", split_by="date")
+    assert_same_rows(stored.select("id", "date"), rows)
+    sizes = [size for (size,) in tuples(stored.groupBy(F.spark_partition_id()).count(), "count")]
+    assert len(sizes) == database.connections
+    assert max(sizes) < 1.2 * len(rows) / database.connections
+
+
 def test_a_unique_key_is_enforced_and_can_be_declared_again(spark, tmp_path):
     database = embedded_database(spark, f"{tmp_path}/db")
     row = frame(spark, READING, [{"id": 1}])
@@ -148,15 +175,13 @@ def test_folder_topics_are_separate_ordered_and_skip_a_repeated_token(spark, tmp
 
 
 def test_kafka_records_convert_to_messages_and_back(spark):
-    layout = """key binary, value binary, topic string, partition int, offset long,
-        timestamp timestamp, headers array<struct<key: string, value: binary>>"""
     sent = datetime(2021, 3, 14, 2, 30, tzinfo=timezone.utc)
     records = spark.createDataFrame(
         [
             (None, b"{}", "covid", 2, 9, sent, [("n", b"1"), ("n", b"2")]),
             (b"k", None, "covid", 2, 10, sent, None),
         ],
-        layout,
+        KAFKA_RECORD,
     )
     messages = topics.from_kafka_records(records)
     assert tuples(messages, "partition_no", "offset_no", "sent_at", "headers") == [
@@ -169,6 +194,28 @@ def test_kafka_records_convert_to_messages_and_back(spark):
     ]
 
 
+def test_the_kafka_connector_is_given_the_servers_topic_and_options(spark, monkeypatch):
+    """The connector is not installed here, so loading and saving only note what they were asked."""
+    asked = []
+
+    def note(target, **options):
+        asked.append(options)
+        return target
+
+    for kind in (DataFrameReader, DataStreamReader, DataFrameWriter):
+        monkeypatch.setattr(kind, "options", note)
+    for kind in (DataFrameReader, DataStreamReader):
+        monkeypatch.setattr(kind, "load", lambda _: spark.createDataFrame([], KAFKA_RECORD))
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _: None)
+
+    broker = topics.KafkaBroker(spark, "a:9092", {"minPartitions": "64"})
+    broker.subscribe("covid")
+    broker.publish(broker.read("covid"))
+    writing = {"kafka.bootstrap.servers": "a:9092", "minPartitions": "64"}
+    reading = dict(writing, subscribe="covid", startingOffsets="earliest", includeHeaders="true")
+    assert asked == [reading, reading, writing]
+
+
 def test_workspaces_are_new_folders_in_the_shared_one(spark):
     made = [workspace.workspace(spark, "job") for _ in range(2)]
     first, second = (Path(path.removeprefix("file:")) for path in made)
