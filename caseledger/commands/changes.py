@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from caseledger.defaults import CHANGE_TOPIC_PREFIX, WATCHED_TABLE
+from caseledger.defaults import CHANGE_TOPIC_PREFIX, WATCHED_TABLE, WATCHED_TABLE_TOPIC
 from caseledger.jobs import exports
 from caseledger.operators.change_history import row_versions
 from caseledger.operators.changes import compact_changes, dedupe_changes, include_tables
@@ -72,6 +72,18 @@ def route_changes(
     return capture.forward_changes(log, broker, checkpoint, tables, prefix, suffix, interval)
 
 
+def record_changes(
+    spark: SparkSession,
+    broker: Broker,
+    output: str,
+    checkpoint: str,
+    topics: Sequence[str] = (WATCHED_TABLE_TOPIC,),
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Turn published change topics into a folder of changes, which other commands can follow."""
+    return capture.record_changes(broker, topics, output, checkpoint, interval)
+
+
 def dedupe_log(
     spark: SparkSession,
     changes: str,

@@ -5,6 +5,9 @@ related to what was known earlier, and the same ratios are applied to the days n
 For a day that has been ``reported``, the ratio is to its count so far and depends on its age. For
 a day still ``awaited``, it is to the mean of the week up to the location's last report and depends
 on how far back that report lies.
+
+Ratios are learned apart for ``steady`` weeks, which show cases on every day. Otherwise the zeros of
+locations that report weekly, or have few cases, would widen everyone's range.
 """
 
 from datetime import date
@@ -48,8 +51,8 @@ def nowcast(
         estimate = F.greatest((basis + 1) * F.coalesce(ratio, F.lit(1.0)) - 1, F.lit(0.0))
         return F.when(basis < 0, basis).otherwise(F.round(estimate, 2))
 
-    # There is one row of ratios per age below the horizon, and one per day of silence.
-    return pending.join(F.broadcast(ratios), ["status", "elapsed"], "left").select(
+    # There are two rows of ratios per age below the horizon, and two per day of silence.
+    return pending.join(F.broadcast(ratios), ["status", "steady", "elapsed"], "left").select(
         "location",
         "date",
         age.alias("age_days"),
@@ -63,8 +66,9 @@ def nowcast(
 
 
 def _histories(loads: DataFrame, horizon: int) -> DataFrame:
-    """Per location and day: its count at each age up to the horizon, and its week's ``level``."""
+    """Per location and day: its count at each age up to the horizon, and how its week went."""
     age = F.least(F.datediff(F.col("loaded_at").cast("date"), "date"), F.lit(horizon))
+    week = calendar_span(-6, 0)
     counted = F.when(F.col("reported") >= 0, F.col("reported"))
     return (
         loads.groupBy("location", "date", age.alias("age"))
@@ -73,7 +77,8 @@ def _histories(loads: DataFrame, horizon: int) -> DataFrame:
         .groupBy("location", "date")
         .agg(F.sort_array(F.collect_list(F.struct("age", "cases"))).alias("versions"))
         .withColumn("reported", F.element_at("versions.cases", -1))
-        .withColumn("level", F.avg(counted).over(calendar_span(-6, 0)))
+        .withColumn("level", F.avg(counted).over(week))
+        .withColumn("steady", F.count_if(F.col("reported") == 0).over(week) == 0)
     )
 
 
@@ -83,6 +88,7 @@ def _revision_examples(settled: DataFrame, horizon: int) -> DataFrame:
     replaced_at = F.coalesce(F.get("versions.age", F.col("index") + 1), F.lit(horizon))
     return versions.select(
         F.lit("reported").alias("status"),
+        "steady",
         F.col("version.age").alias("first"),
         (replaced_at - 1).alias("last"),
         F.col("version.cases").alias("basis"),
@@ -92,27 +98,36 @@ def _revision_examples(settled: DataFrame, horizon: int) -> DataFrame:
 
 def _silence_examples(settled: DataFrame) -> DataFrame:
     """Each day as if it had been awaited since each of the reports just before it."""
-    earlier = F.collect_list(F.struct("date", "level")).over(calendar_span(-_MAX_SILENCE, -1))
+    report = F.struct("date", "level", "steady")
+    earlier = F.collect_list(report).over(calendar_span(-_MAX_SILENCE, -1))
     pairs = settled.withColumn("earlier", earlier).withColumn("earlier", F.explode("earlier"))
     silence = F.datediff("date", "earlier.date")
-    return pairs.select(F.lit("awaited"), silence, silence, "earlier.level", "reported")
+    return pairs.select(
+        F.lit("awaited").alias("status"),
+        "earlier.steady",
+        silence.alias("first"),
+        silence.alias("last"),
+        F.col("earlier.level").alias("basis"),
+        "reported",
+    )
 
 
 def _ratios(settled: DataFrame, horizon: int, coverage: float) -> DataFrame:
-    """Per status and days ``elapsed``, the mean and range of (final + 1) / (basis + 1)."""
+    """Per kind of day and days ``elapsed``, the mean and range of (final + 1) / (basis + 1)."""
     log_ratio = clamp(F.log1p("reported") - F.log1p("basis"), -_MAX_LOG_RATIO, _MAX_LOG_RATIO)
     # A histogram of bounded size comes first, so that the history is not copied once per age.
     histogram = (
         _revision_examples(settled, horizon)
-        .union(_silence_examples(settled))
+        .unionByName(_silence_examples(settled))
         .where((F.col("first") <= F.col("last")) & (F.col("basis") >= 0) & (F.col("reported") >= 0))
-        .groupBy("status", "first", "last", (F.rint(log_ratio * 100) / 100).alias("log_ratio"))
+        .withColumn("log_ratio", F.rint(log_ratio * 100) / 100)
+        .groupBy("status", "steady", "first", "last", "log_ratio")
         .agg(F.count("*").alias("days"), F.sum(F.sqrt(F.col("basis") + 1)).alias("weight"))
     )
     ratio, tail = F.exp("log_ratio"), (1 - coverage) / 2
     return (
         histogram.withColumn("elapsed", F.explode(F.sequence("first", "last")))
-        .groupBy("status", "elapsed")
+        .groupBy("status", "steady", "elapsed")
         .agg(
             (F.sum(ratio * F.col("weight")) / F.sum("weight")).alias("mean"),
             F.percentile(ratio, tail, F.col("days")).alias("lower"),
@@ -133,6 +148,7 @@ def _pending_days(recent: DataFrame, today: Column) -> DataFrame:
             "location",
             F.date_add("date", "silence").alias("date"),
             F.when(is_reported, "reported").otherwise("awaited").alias("status"),
+            "steady",
             F.when(is_reported, age).otherwise(F.col("silence")).alias("elapsed"),
             F.when(is_reported, F.col("reported")).alias("reported"),
             F.when(is_reported, F.col("reported")).otherwise(F.col("level")).alias("basis"),

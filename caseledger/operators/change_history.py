@@ -189,6 +189,7 @@ def stale_pages(changes: DataFrame) -> DataFrame:
     ]
     touches = changes.select(
         "seq",
+        "row_id",
         hour_start(F.col("ts")).alias("hour_start"),
         F.array_distinct(F.array(*pages)).alias("pages"),
     )

@@ -75,13 +75,19 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def dedupe_changes(changes: DataFrame, within: str | None = None) -> DataFrame:
     """Keep one delivery of each change.
 
-    A stream remembers every ``seq`` unless ``within``, such as ``"7 days"``, bounds how far behind
+    A stream remembers every change unless ``within``, such as ``"7 days"``, bounds how far behind
     the newest ``ts`` a change can arrive. State then expires, and later arrivals are dropped.
     """
+    # The inserts of a snapshot share one seq, so the row is part of a change's identity.
+    identity = [name for name in ("seq", *TABLE_ROW_KEY) if name in changes.columns]
     if within is None or not changes.isStreaming:
-        return drop_copies(changes, ["seq"])
-    timed = changes.withColumn("_time", F.col("ts").cast("timestamp"))
-    return timed.withWatermark("_time", within).dropDuplicatesWithinWatermark(["seq"]).drop("_time")
+        return drop_copies(changes, identity)
+    return (
+        changes.withColumn("_time", F.col("ts").cast("timestamp"))
+        .withWatermark("_time", within)
+        .dropDuplicatesWithinWatermark(identity)
+        .drop("_time")
+    )
 
 
 def snapshot_changes(snapshot: DataFrame, table: str, keys: Sequence[str] = ROW_KEY) -> DataFrame:

@@ -14,19 +14,17 @@ from caseledger.defaults import (
 )
 from caseledger.jobs.exports import export_schema_history, poll_table
 from caseledger.operators import change_history, changes
-from caseledger.operators.change_messages import decode_changes
+from caseledger.operators.change_messages import decode_changes, decode_published
 from caseledger.operators.keyed import latest_per_key
 from caseledger.operators.messages import decode_json
 from caseledger.operators.replay_groups import replay_groups
 from caseledger.plans.sandbox import Sandbox
-from caseledger.schemas import BOOLEAN, DATE, LONG, ROW_CHANGE, STRING, TIMESTAMP, record, types_of
+from caseledger.schemas import BOOLEAN, DATE, LONG, ROW_CHANGE, STRING, TIMESTAMP, record
 from caseledger.sources.dataset import load, offset_ordered_deliveries, stream, unordered_deliveries
 from caseledger.streaming import capture, evolving_replicas, replicas, totals
 from caseledger.streaming.control import drain, write_folder
 from caseledger.workspace import materialize
 
-_CHANGE_KEY = record(row_id=LONG)
-
 
 def _watched(log: DataFrame) -> DataFrame:
     return changes.include_tables(log, [WATCHED_TABLE])
@@ -42,10 +40,9 @@ def capture_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = {WATCHED_TABLE: load(spark, data_dir, "snapshot_old")}
     for log in unordered_deliveries(spark, data_dir, "row_changes"):
         drain(capture.capture_tables(log, snapshots, box.broker, box.checkpoint))
-    change = types_of(ROW_CHANGE, ["seq", "op", "ts", "before", "after"])
-    messages = box.broker.read(WATCHED_TABLE_TOPIC)
-    events = decode_json(messages, record(is_snapshot=BOOLEAN, **change), ["topic"], _CHANGE_KEY)
-    return changes.flat_images(events.select("topic", "is_snapshot", "row_id", *change))
+    members = ["is_snapshot", "seq", "op", "ts", "before", "after"]
+    events = decode_published(box.broker.read(WATCHED_TABLE_TOPIC), members)
+    return changes.flat_images(events.select("topic", "is_snapshot", "row_id", *members[1:]))
 
 
 def poll_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +50,9 @@ def poll_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, "poll")
     for snapshot in ("snapshot_old", "snapshot_new"):
         poll_table(load(spark, data_dir, snapshot), box.broker, box.output)
-    change = record(**types_of(ROW_CHANGE, ["seq", "op", "before", "after"]))
-    events = decode_json(box.broker.read(WATCHED_TABLE_TOPIC), change, key_schema=_CHANGE_KEY)
-    return changes.flat_images(events)
+    messages = box.broker.read(WATCHED_TABLE_TOPIC)
+    events = decode_published(messages, ["seq", "op", "before", "after"])
+    return changes.flat_images(events.drop("topic"))
 
 
 def route_changes(
@@ -66,8 +63,7 @@ def route_changes(
     log = stream(spark, data_dir, "row_changes")
     drain(capture.forward_changes(log, box.broker, box.checkpoint, tables, suffix="changes"))
     topics = (box.broker.read(f"{CHANGE_TOPIC_PREFIX}.{table}.changes") for table in tables)
-    value = record(**types_of(ROW_CHANGE, ["source_table", "seq", "op", "ts"]))
-    events = decode_json(reduce(DataFrame.union, topics), value, ["topic"], _CHANGE_KEY)
+    events = decode_published(reduce(DataFrame.union, topics), ["source_table", "seq", "op", "ts"])
     return events.select("topic", "source_table", "row_id", "seq", "op", "ts")
 
 

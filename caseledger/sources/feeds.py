@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A file that is moved or synced into a folder keeps its time stamp. By default, a stream would
+# silently skip it if that lies more than a week behind the newest file.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def follow_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Stream the files below a folder, those that are there already included."""
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+    return spark.readStream.schema(schema).options(**EVERY_FILE).parquet(folder)
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """What the files below a folder hold now, as a batch."""
-    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+    return spark.read.schema(schema).options(**EVERY_FILE).parquet(folder)

@@ -7,13 +7,14 @@ from pyspark.sql.types import StructType
 from caseledger.functions.csv_text import DIALECT, checked_dates, is_blank
 from caseledger.operators.skew import fan_out, sized_lookup
 from caseledger.schemas import OBSERVATION
+from caseledger.sources.feeds import EVERY_FILE
 
 _MIN_LINES_PER_PIECE = 4096
 
 
 def _folder_options(max_files: int | None) -> dict[str, str]:
     limit = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
-    return {"recursiveFileLookup": "true", **limit}
+    return EVERY_FILE | limit
 
 
 def read_csv(

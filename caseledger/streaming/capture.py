@@ -1,6 +1,8 @@
 """Publishing the changes of tables and document collections to topics."""
 
+import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from caseledger.defaults import CHANGE_TOPIC_PREFIX, WATCHED_TABLE
 from caseledger.files import Folder
 from caseledger.operators.change_history import stale_pages
-from caseledger.operators.change_messages import encode_changes
+from caseledger.operators.change_messages import decode_published, encode_changes
 from caseledger.operators.changes import (
     dedupe_changes,
     include_tables,
@@ -19,8 +21,9 @@ from caseledger.operators.changes import (
 )
 from caseledger.operators.documents import DOCUMENT_KEY, lookup_documents
 from caseledger.operators.messages import encode_json
-from caseledger.sources.topics import Broker
-from caseledger.streaming.control import cached, write_batches, write_topics
+from caseledger.schemas import ROW_CHANGE
+from caseledger.sources.topics import Broker, TopicSource
+from caseledger.streaming.control import cached, write_batches, write_folder, write_topics
 
 INVALIDATION_TOPIC = "report-invalidations"
 
@@ -58,16 +61,37 @@ def capture_tables(
         flagged = events.withColumn("is_snapshot", F.lit(is_snapshot))
         return encode_changes(route_changes(flagged, prefix, suffix))
 
-    published = Folder(changes.sparkSession, checkpoint) / "snapshots"
+    progress = Folder(changes.sparkSession, checkpoint)
+    published, capture_id = progress / "snapshots", _lasting_id(progress / "id")
     for table in tables:
         if table in snapshots and not (published / table).exists():
             inserts = snapshot_changes(snapshots[table], table)
-            broker.publish(messages(inserts, is_snapshot=True), f"snapshot-{table}")
+            broker.publish(messages(inserts, is_snapshot=True), f"snapshot-{table}-{capture_id}")
             (published / table).create()
     log = dedupe_changes(include_tables(changes, tables))
     return write_topics(messages(log, is_snapshot=False), broker, f"{checkpoint}/log", interval)
 
 
+def _lasting_id(folder: Folder) -> str:
+    """A random id that is drawn once and then kept in the folder."""
+    if not folder.names():
+        (folder / uuid.uuid4().hex).create()
+    return folder.names()[0]
+
+
+def record_changes(
+    source: TopicSource,
+    topics: Sequence[str],
+    folder: str,
+    checkpoint: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Append the changes that were published to some topics to a feed, for other jobs to follow."""
+    messages = reduce(DataFrame.union, map(source.subscribe, topics))
+    changes = decode_published(messages).dropna(subset=["seq", "row_id", "op"])
+    return write_folder(changes.select(ROW_CHANGE.names), folder, checkpoint, interval)
+
+
 def publish_document_changes(
     changes: DataFrame,
     documents: DataFrame,

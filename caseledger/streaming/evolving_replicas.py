@@ -33,6 +33,9 @@ from caseledger.streaming.control import cached, write_batches
 # A feed with more columns than this uses member names as data, which no table can follow.
 MAX_COLUMNS = 10_000
 
+# JSON can only spell these numbers as strings, which must not turn their column into text.
+_NON_FINITE = ("NaN", "Infinity", "-Infinity")
+
 _BOOKKEEPING = record(
     source_table=STRING, row_id=LONG, **types_of(ROW_STATE), **types_of(MESSAGE, POSITION)
 )
@@ -116,6 +119,7 @@ def _observed_types(states: DataFrame) -> dict[str, dict[str, set[DataType]]]:
     whole = text.rlike(r"\A-?\d+\z") & text.try_cast("long").isNotNull()
     value_type = (
         F.when(json_type == "number", F.when(whole, "bigint").otherwise("double"))
+        .when(text.isin(*_NON_FINITE), "double")
         .when(json_type == "boolean", "boolean")
         .when(iso_date(text).isNotNull(), "date")
         .when(json_type != "null", "string")

@@ -1,4 +1,5 @@
 import json
+import math
 import random
 from collections import defaultdict
 from datetime import date
@@ -22,9 +23,10 @@ def test_applying_a_diff_to_the_old_snapshot_gives_the_new_one(spark, dataset):
     assert_same_rows(changes.apply_changes(log, base=old).drop("last_seq"), new)
 
 
-def test_a_snapshot_as_changes_rebuilds_the_table(spark, awkward_dir):
+def test_a_snapshot_delivered_twice_as_changes_rebuilds_the_table(spark, awkward_dir):
     table = load(spark, awkward_dir, "snapshot_old")
-    rebuilt = changes.apply_changes(changes.snapshot_changes(table, "covid_data"))
+    inserts = changes.snapshot_changes(table, "covid_data")
+    rebuilt = changes.apply_changes(changes.dedupe_changes(inserts.union(inserts)))
     assert_same_rows(rebuilt.drop("last_seq"), table)
 
 
@@ -117,6 +119,21 @@ def test_replicas_gain_and_widen_columns_without_losing_values(spark, tmp_path):
     assert together == [("0.5", True), ("5.0", None), ("many", None)]
 
 
+def test_a_quoted_infinity_leaves_its_column_a_number(spark, tmp_path):
+    events = [
+        message(
+            seq,
+            {"source_table": "sites", "op": "c", "seq": seq, "after": {"doses": doses}},
+            key=json.dumps({"row_id": seq}).encode(),
+        )
+        for seq, doses in enumerate([5, "Infinity"])
+    ]
+    feed = Inbox(spark, tmp_path / "feed", schemas.MESSAGE).deliver(*events)
+    replicas = EvolvingReplicas(spark, tmp_path / "replicas")
+    drain(maintain_evolving_replicas(feed, replicas, f"{tmp_path}/checkpoint"))
+    assert tuples(replicas.read("sites"), "doses") == [(5.0,), (math.inf,)]
+
+
 def test_evolved_replicas_hold_every_member_of_each_rows_last_change(spark, data_dir):
     last = {}
     for row in table_rows(data_dir, "change_messages"):

@@ -7,12 +7,13 @@ import pytest
 from caseledger.cli import main, open_broker, open_database
 from caseledger.commands.changes import TABLE_VIEWS
 from caseledger.commands.topics import MESSAGE_VIEWS, TOPIC_VIEWS
-from caseledger.operators.changes import flat_images
+from caseledger.operators.changes import flat_images, surviving
 from caseledger.operators.messages import header_map
 from caseledger.plans import changes_sql, documents_sql
-from caseledger.sources.database import embedded_database
+from caseledger.sources.database import Warehouse, embedded_database
 from caseledger.sources.dataset import load
 from caseledger.sources.topics import FolderBroker, KafkaBroker
+from caseledger.streaming.replicas import replica_table
 from tests.support import HEADER, assert_same_rows, csv_line, land, sql_rows
 
 
@@ -129,11 +130,26 @@ def test_polling_publishes_a_database_tables_rows_once(spark, tmp_path, awkward_
         assert stored_rows(spark, tmp_path / "t/covid.covid_data") == rows.count()
 
 
+def test_a_replica_follows_a_polled_table_through_its_topic(spark, tmp_path, awkward_dir, run):
+    for state in ("snapshot_old", "snapshot_new"):
+        rows = load(spark, awkward_dir, state)
+        Warehouse(spark, tmp_path / state).append(rows, "covid_data")
+        run(f"poll-table --database ~/{state} --broker ~/t --checkpoint ~/polling")
+        run("record-changes --broker ~/t --output ~/log --checkpoint ~/recording")
+        run("replicate --changes ~/log --output ~/replica --checkpoint ~/replicating")
+        replica = surviving(replica_table(spark, tmp_path / "replica").read())
+        assert_same_rows(replica.select(rows.columns), rows)
+
+
 def test_batch_commands(spark, tmp_path, run, capsys):
     run("backfill --observations @/observations.parquet --output ~/months")
+    run("store-report-documents --observations @/observations.parquet --output ~/documents")
     run("query --name latest_rates --data @ --output ~/rates")
     run("query --name latest_rates --data @")
-    assert stored_rows(spark, tmp_path / "months") > stored_rows(spark, tmp_path / "rates") > 0
+    days, months, locations = (
+        stored_rows(spark, tmp_path / folder) for folder in ("months", "documents", "rates")
+    )
+    assert days > months > locations > 0
     assert "mortality_date" in capsys.readouterr().out
 
 

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +33,15 @@ def test_files_are_admitted_one_per_batch_and_only_once(spark, tmp_path, broker)
     assert broker.read("covid").count() == 5
 
 
+def test_a_file_that_lands_with_an_old_time_stamp_is_not_skipped(spark, tmp_path, broker):
+    folder = land(tmp_path, "new.csv", HEADER, csv_line("New"))
+    drain(ingest.ingest(spark, folder, broker, f"{tmp_path}/checkpoint"))
+    land(tmp_path, "old.csv", HEADER, csv_line("Old"))
+    os.utime(f"{folder}/old.csv", (1_000_000, 1_000_000))
+    drain(ingest.ingest(spark, folder, broker, f"{tmp_path}/checkpoint"))
+    assert broker.read("covid").count() == 2
+
+
 def test_file_names_that_look_like_patterns_are_read_once(spark, tmp_path, broker):
     for name in ("cases", "cases[1]", "{cases}"):
         folder = land(tmp_path, f"{name}.csv", HEADER, csv_line("Alba"))

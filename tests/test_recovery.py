@@ -194,6 +194,15 @@ def test_capture_survives_a_crash_and_sends_the_snapshot_first_and_once(spark, t
     assert [seq for _, seq in tuples(published, "offset_no", "seq")] == [0, 4, 2]
 
 
+def test_capture_on_a_new_checkpoint_sends_the_snapshot_again(spark, tmp_path):
+    log = Inbox(spark, tmp_path / "log", schemas.ROW_CHANGE).stream
+    snapshots = {"covid_data": frame(spark, schemas.SNAPSHOT, [{"row_id": 1}])}
+    broker = FolderBroker(spark, tmp_path / "topics")
+    for checkpoint in ("first", "first", "second"):
+        drain(capture.capture_tables(log, snapshots, broker, f"{tmp_path}/{checkpoint}"))
+    assert broker.read("covid.covid_data").count() == 2
+
+
 def test_a_horizon_bounds_the_state_of_deduplication(spark, tmp_path):
     log = Inbox(spark, tmp_path / "log", schemas.ROW_CHANGE)
     unique = dedupe_changes(log.stream, within="1 day")
