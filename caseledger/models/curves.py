@@ -4,13 +4,14 @@ These fits are sequential or iterative, so NumPy runs them inside tasks. Spark f
 loads to one row per day, so the calendar bounds each group, and spreads the locations.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseledger.operators.series import current_days
@@ -29,17 +30,41 @@ def _along_series(
     outputs: Sequence[str],
     fit: Callable[[np.ndarray], Sequence[np.ndarray]],
 ) -> DataFrame:
-    """The days that have a measure, with the ``outputs`` that ``fit`` derives from each series."""
+    """The days that have a measure, with the ``outputs`` that ``fit`` derives from each series.
+
+    Many series share an Arrow batch. A batch for each would cost more than fitting a short one.
+    """
     days = current_days(observations, [measure]).dropna(subset=measure)
 
-    def extend(series: pa.Table) -> pa.Table:
-        series = series.sort_by("date")
-        for name, values in zip(outputs, fit(series[measure].to_numpy())):
-            series = series.append_column(name, pa.array(values))
-        return series
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_series(batches):
+            series = np.split(rows[measure].to_numpy(), _later_starts(rows))
+            for name, parts in zip(outputs, zip(*map(fit, series))):
+                rows = rows.append_column(name, pa.array(np.concatenate(parts)))
+            yield from rows.to_batches()
 
     schema = record(**types_of(days.schema), **dict.fromkeys(outputs, DOUBLE))
-    return days.groupBy("location").applyInArrow(extend, schema)
+    in_order = days.repartition("location").sortWithinPartitions("location", "date")
+    return in_order.mapInArrow(extend, schema)
+
+
+def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Recut batches that are sorted by location so that no series is split between two."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*unfinished, batch])
+        last_start = _later_starts(rows).max(initial=0)
+        if last_start:
+            yield rows[:last_start]
+        unfinished = rows[last_start:].to_batches()
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
+
+
+def _later_starts(rows: pa.Table) -> np.ndarray:
+    """The positions at which the location changes."""
+    locations = rows["location"]
+    return np.flatnonzero(pc.not_equal(locations[1:], locations[:-1])) + 1
 
 
 def smoothed_trend(
@@ -88,18 +113,18 @@ def vaccination_curves(observations: DataFrame, min_points: int = 20) -> DataFra
         vaccination_days(observations)
         .where((rate > 0) & (rate <= MAX_PLATEAU))
         .select("location", F.datediff("date", F.lit(CURVE_ORIGIN)).cast("double").alias("t"), rate)
+        .withColumn("points", F.count("*").over(Window.partitionBy("location")))
+        .where(F.col("points") >= min_points)
     )
 
     def fit(series: pa.Table) -> pa.Table:
         series = series.sort_by("t")
-        found = [np.nan] * len(results)
-        if len(series) >= min_points:
-            found = _fit_logistic(series["t"].to_numpy(), series["vaccination_rate"].to_numpy())
+        found = _fit_logistic(series["t"].to_numpy(), series["vaccination_rate"].to_numpy())
         row = {"location": series["location"][0].as_py(), "points": len(series)}
         return pa.Table.from_pylist([row | dict(zip(results, found))])
 
     schema = record(location=STRING, points=LONG, **dict.fromkeys(results, DOUBLE))
-    return points.groupBy("location").applyInArrow(fit, schema).where(F.col("points") >= min_points)
+    return points.groupBy("location").applyInArrow(fit, schema)
 
 
 class _Curve(NamedTuple):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseledger.functions.dates import month_start
 from caseledger.functions.evaluation import evaluated_once
-from caseledger.functions.numbers import finite, median_of_sorted, positive
+from caseledger.functions.numbers import finite, is_finite, median_of_sorted, or_zero, positive
 from caseledger.operators.series import by_date, calendar_span, current_days, located
 from caseledger.operators.skew import salted_lookup
 from caseledger.schemas import MEASURES, OBSERVATION_FIELDS, STRING
@@ -21,33 +21,42 @@ CUMULATIVE_MEASURES = ("cases", "deaths", "tests", "vaccinations")
 PER_PEOPLE = {"_per_hundred": 100, "_per_thousand": 1_000, "_per_million": 1_000_000}
 
 
-def measure_profile(observations: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+def measure_profile(observations: DataFrame) -> DataFrame:
     """Per year and measure: how often it is null, non-finite or negative, and its finite range."""
     raw = F.col("raw")
     value = finite(raw)
-    cells = observations.withColumn("year", F.year("date")).select(
-        "year", "location", F.posexplode(F.array(*measures)).alias("measure_no", "raw")
-    )
-    # Going by location first turns the distinct count of locations into a plain one.
-    per_location = cells.groupBy("year", "measure_no", "location").agg(
-        F.count("*").alias("rows"),
-        F.count(raw).alias("present"),
-        F.count(value).alias("finite"),
-        F.count_if(value < 0).alias("negatives"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-        F.sum(value).alias("total"),
+    dated = observations.withColumn("year", F.year("date"))
+    figures = (
+        dated.select("year", F.posexplode(F.array(*MEASURES)).alias("measure_no", "raw"))
+        .groupBy("year", "measure_no")
+        .agg(
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count(raw)).alias("nulls"),
+            (F.count(raw) - F.count(value)).alias("non_finite"),
+            F.count_if(value < 0).alias("negatives"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.avg(value).alias("mean_value"),
+        )
     )
-    measure = F.get(F.lit(list(measures)), "measure_no").alias("measure")
-    return per_location.groupBy("year", measure).agg(
-        F.sum("rows").alias("row_count"),
-        F.sum(F.col("rows") - F.col("present")).alias("nulls"),
-        F.sum(F.col("present") - F.col("finite")).alias("non_finite"),
-        F.sum("negatives").alias("negatives"),
-        F.min("low").alias("min_value"),
-        F.max("high").alias("max_value"),
-        F.try_divide(F.sum("total"), F.sum("finite")).alias("mean_value"),
-        F.count(F.when(F.col("finite") > 0, F.col("location"))).alias("locations"),
+    reach = _locations_per_measure(dated).toDF("same_year", "same_measure", "locations")
+    same = F.expr("year <=> same_year AND measure_no = same_measure")
+    measure = F.get(F.lit(list(MEASURES)), "measure_no").alias("measure")
+    return figures.join(reach, same).select("year", measure, *figures.columns[2:], "locations")
+
+
+def _locations_per_measure(dated: DataFrame) -> DataFrame:
+    """Per ``year`` and measure, the locations with a finite value.
+
+    Measures are split up only after the shuffle, which thus has one row per location and not 51.
+    """
+    has_values = F.array(*(F.bool_or(is_finite(F.col(name))) for name in MEASURES))
+    return (
+        dated.groupBy("year", "location")
+        .agg(has_values.alias("has_values"))
+        .select("year", "location", F.posexplode("has_values").alias("measure_no", "has_value"))
+        .groupBy("year", "measure_no")
+        .agg(F.count(F.when(F.col("has_value"), F.col("location"))))
     )
 
 

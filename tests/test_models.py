@@ -13,7 +13,7 @@ from caseledger.models.clusters import cluster_profiles
 from caseledger.models.nowcast import nowcast
 from caseledger.models.peers import nearest_peers
 from caseledger.models.profiles import FEATURES, location_profiles
-from caseledger.plans import estimates
+from caseledger.plans import estimates, estimates_sql
 from caseledger.plans.shared_sql import DAYS
 from caseledger.schemas import LOADED_OBSERVATION
 from caseledger.sources.dataset import load
@@ -51,6 +51,13 @@ def test_repaired_totals_match_the_min_max_formula(spark, dataset):
     assert_same_rows(estimates.monotone_total_repair(spark, dataset), expected)
 
 
+@pytest.mark.parametrize("batch_rows", ["1", "7"])
+def test_a_series_may_span_any_number_of_arrow_batches(spark, awkward_dir, batch_rows):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        smoothed = rows_of(estimates.smoothed_case_trend(spark, awkward_dir))
+    assert_same_rows(smoothed, sql_rows(awkward_dir, estimates_sql.SMOOTHED_CASE_TREND))
+
+
 def curve_error(days, rates, plateau, pace, midpoint):
     curve = plateau / (1 + np.exp(np.clip(-pace * (days - midpoint), -300, 300)))
     return np.sqrt(np.mean((curve - rates) ** 2, axis=-1))
