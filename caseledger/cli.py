@@ -97,7 +97,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("caseledger").setLevel(logging.INFO)
     spark = spark or build_session(f"caseledger {args.command}")
     values = {name: getattr(args, name) for name in _parameters(args.function)}
-    if "broker" in values:
+    if values.get("broker") is not None:
         values["broker"] = open_broker(spark, args.broker, dict(args.kafka_options))
     if "database" in values:
         values["database"] = open_database(spark, args.database, args.jdbc_properties)

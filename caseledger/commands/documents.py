@@ -9,17 +9,18 @@ from caseledger.operators import documents as operators
 from caseledger.operators.documents import Route, Shape
 from caseledger.schemas import DOCUMENT_CHANGE, DOCUMENT_MESSAGE
 from caseledger.sources.feeds import follow_feed, read_feed
-from caseledger.sources.topics import Broker
+from caseledger.sources.topics import Broker, subscribe_all
 from caseledger.streaming import capture, document_sinks
 
 
 def sink_documents(
     spark: SparkSession,
-    messages: str,
     topics: Sequence[str],
     default: Route,
     output: str,
     checkpoint: str,
+    broker: Broker | None = None,
+    messages: str | None = None,
     overrides: Sequence[tuple[str, Route]] = (),
     allow: Sequence[str] | None = None,
     block: Sequence[str] = (),
@@ -28,10 +29,15 @@ def sink_documents(
     delete_on_null: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Stream keyed messages into document collections, trimming and renaming their fields."""
-    feed = follow_feed(spark, messages, DOCUMENT_MESSAGE)
+    """Stream a broker's or a folder's keyed messages into collections, reshaping their fields."""
+    if (broker is None) == (messages is None):
+        raise ValueError("give either a broker or a folder of messages")
+    if broker is None:
+        feed = follow_feed(spark, messages, DOCUMENT_MESSAGE)
+    else:
+        feed = operators.decode_documents(subscribe_all(broker, topics))
     shape = Shape(allow, block, dict(renames), rename_patterns)
-    store = document_sinks.DocumentStore(spark, output, shape)
+    store = document_sinks.DocumentStore(spark, output, shape, feed.schema)
     return document_sinks.sink_documents(
         feed, store, checkpoint, topics, default, dict(overrides), delete_on_null, interval
     )

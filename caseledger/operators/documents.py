@@ -12,10 +12,14 @@ from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from caseledger.functions.evaluation import evaluated_once
+from caseledger.functions.json_text import parse_object
 from caseledger.functions.nested import field_paths, reshape
 from caseledger.operators.changes import apply_changes, as_images
 from caseledger.operators.skew import matching_rows, salted_lookup
+from caseledger.schemas import DOCUMENT_MESSAGE
 
 DOCUMENT_KEY = ("doc_id",)
 WHOLE_DOCUMENT_OPS = ("insert", "replace")
@@ -25,6 +29,37 @@ EXACT = "UTF8_BINARY"
 IGNORE_CASE_AND_ACCENTS = "UNICODE_CI_AI"
 
 
+def decode_documents(messages: DataFrame, layout: StructType = DOCUMENT_MESSAGE) -> DataFrame:
+    """A broker's JSON messages as document messages, with their ``partition_no``.
+
+    A broker keeps the messages of one key in one partition, so the offset serves as ``seq``. A
+    value that is no JSON object is kept as ``unreadable``, so that it cannot pass for a tombstone.
+    """
+
+    def parsed(part: str) -> Column:
+        return evaluated_once(parse_object(F.col(part), layout[part].dataType)["body"])
+
+    decoded = messages.withColumn("key", parsed("key")).withColumn("document", parsed("value"))
+    return decoded.select(
+        F.col("offset_no").alias("seq"),
+        "topic",
+        "partition_no",
+        "key",
+        F.col("document").alias("value"),
+        F.when(F.col("document").isNull(), F.col("value")).alias("unreadable"),
+    )
+
+
+def message_identity(layout: StructType) -> list[str]:
+    """The columns in which only the deliveries of one message agree."""
+    return [name for name in ("topic", "partition_no", "seq") if name in layout.names]
+
+
+def is_unreadable(messages: DataFrame) -> Column:
+    """Whether :func:`decode_documents` could not read a message. Typed feeds have none such."""
+    return F.col("unreadable").isNotNull() if "unreadable" in messages.columns else F.lit(False)
+
+
 def from_topics(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
     """Keep the messages of the listed topics, whose names must match exactly."""
     return messages.where(F.col("topic").isin(*topics))
@@ -107,10 +142,10 @@ class IdStrategy(Enum):
     FROM_KEY = "key"
     FROM_VALUE = "value"
 
-    def document_id(self) -> Column:
-        """The id of a message. A generated one depends on topic and ``seq``, so retries agree."""
+    def document_id(self, messages: DataFrame) -> Column:
+        """The id of a message. A generated one follows from its position, so retries agree."""
         if self is IdStrategy.GENERATED:
-            return F.sha2(F.concat_ws("@", "topic", "seq"), 256)
+            return F.sha2(F.concat_ws("@", *message_identity(messages.schema)), 256)
         return F.col("key.id" if self is IdStrategy.FROM_KEY else "value._id")
 
 
@@ -124,18 +159,18 @@ class Route:
 
 def with_document_id(messages: DataFrame, ids: IdStrategy) -> DataFrame:
     """Add ``doc_id``, which is null where the message provides none."""
-    return messages.withColumn("doc_id", ids.document_id())
+    return messages.withColumn("doc_id", ids.document_id(messages))
 
 
 def route_documents(
     messages: DataFrame, default: Route, overrides: Mapping[str, Route]
 ) -> DataFrame:
     """Add ``collection`` and ``doc_id`` by the route of each message's topic."""
-    collection, doc_id = F.lit(default.collection), default.ids.document_id()
+    collection, doc_id = F.lit(default.collection), default.ids.document_id(messages)
     for topic, route in overrides.items():
         applies = F.col("topic") == topic
         collection = F.when(applies, route.collection).otherwise(collection)
-        doc_id = F.when(applies, route.ids.document_id()).otherwise(doc_id)
+        doc_id = F.when(applies, route.ids.document_id(messages)).otherwise(doc_id)
     return messages.withColumns({"collection": collection, "doc_id": doc_id})
 
 

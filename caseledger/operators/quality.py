@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseledger.functions.dates import month_start
 from caseledger.functions.evaluation import evaluated_once
-from caseledger.functions.numbers import finite, is_finite, median_of_sorted, or_zero, positive
+from caseledger.functions.numbers import finite, is_finite, median_of_sorted, positive
 from caseledger.operators.series import by_date, calendar_span, current_days, located
 from caseledger.operators.skew import salted_lookup
 from caseledger.schemas import MEASURES, OBSERVATION_FIELDS, STRING

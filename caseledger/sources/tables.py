@@ -21,8 +21,8 @@ from caseledger.sources.feeds import follow_feed
 REVISION = "revision"
 MAX_DELTAS = 24
 
-# Which of a keyed table's live writes a new one absorbs: none, the deltas, or all.
-_ABSORBED = {"delta": slice(0), "packed": slice(1, None), "full": slice(None)}
+# The kinds of write to a keyed table: one batch, all deltas so far, or the whole table.
+_DELTA, _PACKED, _FULL = "delta", "packed", "full"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -100,7 +100,7 @@ class KeyedTable:
     def initialize(self, rows: DataFrame) -> None:
         """Fill a new table with ``rows``, which hold each key once; leave any other as it is."""
         if self.revision == 0:
-            self._store(self._stamped(rows, revision=1), "full", "initial", writes=[])
+            self._store(self._stamped(rows, revision=1), _FULL, "initial", writes=[])
 
     def merge(self, rows: DataFrame, token: str | None = None) -> None:
         """Insert or replace rows by key. A second merge under the same token changes nothing."""
@@ -108,13 +108,13 @@ class KeyedTable:
         live = _live(writes)
         rows = self._stamped(rows, _revision(writes) + 1)
         kind = self._next_kind(live)
-        if absorbed := live[_ABSORBED[kind]]:
+        if absorbed := _absorbed_by(kind, live):
             rows = self._scan(absorbed).unionByName(rows)
         self._store(latest_per_key(rows, self.keys, self._order), kind, token, writes)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which hold each key once, the whole content; this may change types."""
-        self._store(rows, "full", None, self._writes())
+        self._store(rows, _FULL, None, self._writes())
         self.schema = rows.schema
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
@@ -161,10 +161,12 @@ class KeyedTable:
         return spark.read.schema(self.schema).parquet(*map(self._path, live))
 
     def _next_kind(self, live: list[_Write]) -> str:
-        full, *deltas = [(self._folder / write.name).size() for write in live] or [0]
-        if sum(deltas) >= full:
-            return "full"
-        return "packed" if len(deltas) >= MAX_DELTAS else "delta"
+        if not live:
+            return _FULL
+        full_size, *delta_sizes = ((self._folder / write.name).size() for write in live)
+        if sum(delta_sizes) >= full_size:
+            return _FULL
+        return _PACKED if len(delta_sizes) >= MAX_DELTAS else _DELTA
 
     def _store(self, rows: DataFrame, kind: str, token: str | None, writes: list[_Write]) -> None:
         new = _Write(f"{_revision(writes) + 1:010d}", kind, token or uuid.uuid4().hex)
@@ -181,11 +183,16 @@ def _live(writes: list[_Write]) -> list[_Write]:
     """The writes that no later one has absorbed: a full copy, then deltas."""
     live = []
     for write in writes:
-        del live[_ABSORBED[write.kind]]
-        live.append(write)
+        absorbed = _absorbed_by(write.kind, live)
+        live = [earlier for earlier in live if earlier not in absorbed] + [write]
     return live
 
 
+def _absorbed_by(kind: str, live: list[_Write]) -> list[_Write]:
+    """The live writes whose rows a new write of this kind contains."""
+    return {_DELTA: [], _PACKED: live[1:], _FULL: live}[kind]
+
+
 class MonthlyTable:
     """A table divided by its ``month`` column; a merge rewrites only the months that it touches.
 

@@ -6,7 +6,9 @@ Messages are read with the columns of :data:`caseledger.schemas.MESSAGE` and a m
 
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -42,6 +44,11 @@ class Broker(TopicSource, Protocol):
         """Send each message to its ``topic``. ``token`` names the batch across retries."""
 
 
+def subscribe_all(source: TopicSource, topics: Sequence[str]) -> DataFrame:
+    """Several topics as one stream."""
+    return reduce(DataFrame.union, map(source.subscribe, topics))
+
+
 @dataclass(frozen=True)
 class RecordedTopics:
     """A stream of recorded messages from several topics, offered for subscription."""

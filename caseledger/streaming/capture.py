@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from caseledger.operators.changes import (
 from caseledger.operators.documents import DOCUMENT_KEY, lookup_documents
 from caseledger.operators.messages import encode_json
 from caseledger.schemas import ROW_CHANGE
-from caseledger.sources.topics import Broker, TopicSource
+from caseledger.sources.topics import Broker, TopicSource, subscribe_all
 from caseledger.streaming.control import cached, write_batches, write_folder, write_topics
 
 INVALIDATION_TOPIC = "report-invalidations"
@@ -87,8 +86,7 @@ def record_changes(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append the changes that were published to some topics to a feed, for other jobs to follow."""
-    messages = reduce(DataFrame.union, map(source.subscribe, topics))
-    changes = decode_published(messages).dropna(subset=["seq", "row_id", "op"])
+    changes = decode_published(subscribe_all(source, topics)).dropna(subset=["seq", "row_id", "op"])
     return write_folder(changes.select(ROW_CHANGE.names), folder, checkpoint, interval)
 
 

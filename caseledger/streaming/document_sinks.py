@@ -17,6 +17,8 @@ from caseledger.operators.documents import (
     Shape,
     document_writes,
     from_topics,
+    is_unreadable,
+    message_identity,
     route_documents,
 )
 from caseledger.operators.messages import POSITION
@@ -43,7 +45,8 @@ class DocumentStore:
         self._shape = shape or Shape()
         value = self._shape.apply(empty_frame(spark, message)).schema["value"].dataType
         self._document = record(doc_id=STRING, seq=LONG, value=value)
-        self.rejected = KeyedTable(spark, f"{path}/rejected", message, ["seq"], order=["seq"])
+        identity = message_identity(message)
+        self.rejected = KeyedTable(spark, f"{path}/rejected", message, identity, order=["seq"])
 
     def merge(self, collection: str, messages: DataFrame, token: str) -> None:
         """Let each ``doc_id``'s latest message stand. One with a null value marks a delete."""
@@ -70,20 +73,21 @@ def sink_documents(
 ) -> StreamingQuery:
     """Replace or insert each message's value in the collection that its topic is routed to.
 
-    A message whose route finds no id for it is rejected. Tombstones are skipped unless
-    ``delete_on_null`` is set; they can only name a document on routes that take ids from the key.
+    A message is rejected if it is unreadable or its route finds no id for it. Tombstones are
+    skipped unless ``delete_on_null`` is set; they can only name a document on routes that take
+    their ids from the key.
     """
     collections = sorted({route.collection for route in (default, *overrides.values())})
-    wanted = from_topics(messages, topics)
+    wanted, unreadable = from_topics(messages, topics), is_unreadable(messages)
     if not delete_on_null:
-        wanted = wanted.where(F.col("value").isNotNull())
+        wanted = wanted.where(F.col("value").isNotNull() | unreadable)
 
     def write(batch: DataFrame, token: str) -> None:
-        has_id = F.col("doc_id").isNotNull()
+        accepted = F.col("doc_id").isNotNull() & ~unreadable
         with cached(batch):
             for name in collections:
-                store.merge(name, batch.where(has_id & (F.col("collection") == name)), token)
-            store.rejected.merge(batch.where(~has_id), token)
+                store.merge(name, batch.where(accepted & (F.col("collection") == name)), token)
+            store.rejected.merge(batch.where(~accepted), token)
 
     return write_batches(route_documents(wanted, default, overrides), write, checkpoint, interval)
 

@@ -105,6 +105,10 @@ def test_commands_that_read_folders(spark, tmp_path, run, line, written):
         ("replay --start 2021-07-01T00:00 --target again --checkpoint ~/c", "t/again"),
         ("dedupe-topic --target clean --checkpoint ~/c", "t/clean"),
         ("match-commits --changes ~/row_changes --output ~/out --checkpoint ~/c", "out/events"),
+        (
+            "sink-documents --topics covid --default sink --output ~/out --checkpoint ~/c",
+            "out/collections/sink",
+        ),
         ("schema-history --topic covid --target history", "t/history"),
         *(
             (f"follow-topic --topic-view {view} --output ~/out --checkpoint ~/c", "out")

@@ -4,11 +4,11 @@ from caseledger.operators import documents
 from caseledger.operators.documents import IdStrategy
 from caseledger.plans import documents as plans
 from caseledger.plans import documents_sql
-from caseledger.schemas import DOCUMENT_CHANGE, DOCUMENT_MESSAGE
+from caseledger.schemas import DOCUMENT_CHANGE, DOCUMENT_MESSAGE, MESSAGE
 from caseledger.sources.dataset import load
 from caseledger.streaming.control import drain
 from caseledger.streaming.document_sinks import DocumentStore, sink_documents
-from tests.support import Inbox, assert_same_rows, frame, rows_of, sql_rows, tuples
+from tests.support import Inbox, assert_same_rows, frame, message, rows_of, sql_rows, tuples
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +114,24 @@ def test_documents_are_stored_trimmed_and_renamed_under_their_original_id(spark,
     drain(sink_documents(messages, store, f"{tmp_path}/checkpoint", ["t"], route, {}))
     stored = {"amount": 2.0, "props": {"level": 1, "source_name": "desk"}}
     assert rows_of(store.documents("sites")) == [{"doc_id": "a", "seq": 1, "value": stored}]
+
+
+def test_broker_messages_are_stored_and_unreadable_ones_delete_nothing(spark, tmp_path):
+    # The cut-off values are made up for this test.
+    key, cut_off = b'{"id":"a"}', b'{"kind":"cli'
+    recorded = Inbox(spark, tmp_path / "inbox", MESSAGE).deliver(
+        message(0, {"kind": "lab"}, topic="keyed", key=key),
+        message(1, cut_off, topic="keyed", key=key),
+        message(0, {"kind": "ward"}, topic="plain"),
+        message(0, {"kind": "ward"}, topic="plain", partition_no=1),
+        message(1, cut_off, topic="plain"),
+    )
+    feed, checkpoint = documents.decode_documents(recorded), f"{tmp_path}/checkpoint"
+    store = DocumentStore(spark, tmp_path / "store", message=feed.schema)
+    default, keyed = documents.Route("log"), documents.Route("sites", IdStrategy.FROM_KEY)
+    topics, overrides = ["keyed", "plain"], {"keyed": keyed}
+    drain(sink_documents(feed, store, checkpoint, topics, default, overrides, delete_on_null=True))
+    assert tuples(store.documents("sites"), "doc_id", "seq") == [("a", 0)]
+    assert store.documents("log").count() == 2
+    rejected = tuples(store.rejected.read(), "topic", "unreadable")
+    assert rejected == [("keyed", cut_off), ("plain", cut_off)]
