@@ -23,6 +23,10 @@ class Folder:
         """Whether anything is at this path."""
         return self._system.exists(self._location)
 
+    def uri(self) -> str:
+        """The absolute path with its file system, as libraries other than Spark need it."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
     def local_path(self) -> str | None:
         """The path as this machine knows it, or None if the folder is on remote storage."""
         return self._location.toUri().getPath() if self._system.getScheme() == "file" else None

@@ -72,13 +72,18 @@ def sized_lookup(
     keys: Sequence[str],
     spread_by: str,
     limit: int = BROADCAST_LIMIT_BYTES,
+    how: str = "inner",
+    strategy: str = "merge",
 ) -> DataFrame:
-    """Like :func:`salted_lookup`, but without shuffling ``rows`` if the facts measure small."""
+    """Like :func:`salted_lookup`, but without shuffling ``rows`` if the facts measure small.
+
+    ``strategy`` is the join hint for facts that measure large.
+    """
     facts = materialize(facts, "lookup")
     if facts.agg(_measured_bytes()).first()[0] <= limit:
-        return rows.join(F.broadcast(facts), list(keys))
+        return rows.join(F.broadcast(facts), list(keys), how)
     # Repetitive facts compress so well that Spark could mistake their files for a small table.
-    return salted_lookup(rows, facts.hint("merge"), keys, spread_by)
+    return salted_lookup(rows, facts.hint(strategy), keys, spread_by, how)
 
 
 def salted_join(

@@ -1,7 +1,7 @@
 """Working space on storage that every executor shares, so no result dies with one of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -39,10 +39,19 @@ def short_lived() -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to a workspace and read them back, which cuts their lineage."""
-    spark = rows.sparkSession
-    path = f"{workspace(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, workspace(rows.sparkSession, label))
+
+
+def distil(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the workspaces that it made on the way."""
+    folder = workspace(spark, label)
+    with short_lived():
+        return _store(compute(), folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseledger import schemas
 from caseledger.operators import changes
-from caseledger.operators.replay_groups import connected_components
+from caseledger.operators.components import connected_components
 from caseledger.plans import changes as plans
 from caseledger.sources.dataset import load
 from caseledger.streaming.control import drain
