@@ -21,7 +21,7 @@ from caseledger.llm.words import is_between
 SLICE_LIMITS = {"max_bytes": 1 << 22, "max_rows": 1 << 14}
 
 _WORDS_PER_CALL = 4096
-_PROBE = "It's  one of the 1 234 tests.\nNew York,\n\n\tcafé ́x  y! a.m., \n 's end. "
+_PROBE = "It's  one of the 1 234 tests.\nNew York,\n\n\tcafé \xa0y! a.m., \n 's end. "
 
 
 def tokenizer_file(name: str) -> str:
@@ -124,5 +124,7 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = ((before == ord(" ")) | (before == ord("\n"))) & ~maybe_space
     is_cut[1:-1] |= is_between(before | np.uint8(32), "a", "z") & is_mark
+    # A space at the end of a text does not stand before the first word of the next.
+    is_cut[bounds - 1] = False
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
