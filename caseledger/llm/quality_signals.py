@@ -41,12 +41,13 @@ def text_counts(column: str = "text") -> Column:
     - ``n_letters``: ASCII letters and all code points beyond ASCII; ``n_capitals``: A to Z.
     - ``n_doubled_words``: words that equal the word before them.
     """
-    counted = F.arrow_udf(_count_all, ", ".join(f"{name} long" for name in COUNTS))
+    counted = F.arrow_udf(count_texts, ", ".join(f"{name} long" for name in COUNTS))
     # Otherwise Spark would count again for a filter on the result.
     return counted.asNondeterministic()(whole_text(column))
 
 
-def _count_all(texts: pa.Array) -> pa.Array:
+def count_texts(texts: pa.Array) -> pa.Array:
+    """The structs of :func:`text_counts` for some texts without nulls."""
     return pa.concat_arrays([_count(texts[rows]) for rows in slices(texts)])
 
 

@@ -61,7 +61,7 @@ class Postings:
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, max_rows=_SEGMENT_DOCUMENTS):
-        postings = _postings(*utf8(batch["text"].fill_null("")))
+        postings = postings_of(batch["text"].fill_null(""))
         yield pa.record_batch(
             {
                 "documents": pa.ListArray.from_arrays([0, len(batch)], batch.to_struct_array()),
@@ -70,7 +70,9 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _postings(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def postings_of(texts: pa.Array) -> np.ndarray:
+    """The sorted postings of one segment's texts."""
+    data, bounds = utf8(texts)
     folded = lower_ascii(data).astype("<u4")
     document = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint8), np.diff(bounds))
     postings = folded[:-2] << 24 | folded[1:-1] << 16 | folded[2:] << 8 | document[2:]

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+from tokenizers import Tokenizer
 
 
 def words(text):
@@ -71,3 +72,9 @@ def exact_neighbours(vectors, query_ids, k):
         ranked = ids[np.lexsort((ids, -(matrix * vectors[query]).sum(axis=1)))]
         found[query] = ranked[ranked != query][:k].tolist()
     return found
+
+
+def library_ids(path):
+    """A function that encodes one whole text and appends the end id."""
+    tokenizer = Tokenizer.from_file(str(path))
+    return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
