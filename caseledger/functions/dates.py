@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
+TIME_OF_DAY = r"[T ]\d\d?:\d\d(:\d\d([.,]\d+)?)? ?([A-Z]{1,5})?([+-]\d\d(:?\d\d)?)?"
 _EPOCH = datetime(1970, 1, 1)
 
 # The first and last millisecond of the years 1 to 9999, counted from the epoch.
@@ -14,7 +15,7 @@ _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 def iso_date(text: Column, allow_time: bool = False) -> Column:
     """Parse a valid ``yyyy-MM-dd``; anything else, such as a bare year, gives null."""
-    ending = r"(?:[T ]|\z)" if allow_time else r"\z"
+    ending = rf"({TIME_OF_DAY})?\z" if allow_time else r"\z"
     return F.when(text.rlike(_ISO_DATE + ending), F.substring(text, 1, 10).try_cast("date"))
 
 

@@ -1,6 +1,6 @@
-"""Control over how often a costly expression runs."""
+"""Control over how costly or large expressions are evaluated."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,3 +19,10 @@ def evaluated_once(expression: Column) -> Column:
 def with_value(expression: Column, use: Callable[[Column], Column]) -> Column:
     """``use(expression)``, with the expression computed once however often ``use`` mentions it."""
     return F.transform(F.array(expression), lambda value: use(value))[0]
+
+
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Conditions joined by OR, as a tree that stays shallow for thousands of them."""
+    if half := len(conditions) // 2:
+        return any_of(conditions[:half]) | any_of(conditions[half:])
+    return conditions[0] if conditions else F.lit(False)

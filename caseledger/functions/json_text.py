@@ -1,14 +1,19 @@
 """Reading JSON that other systems wrote and that may be broken."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseledger.functions.evaluation import with_value
-from caseledger.schemas import STRING, record
+from caseledger.schemas import STRING, record, types_of
 
 _PARSE_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "mistyped"}
 _REST_OF_STRING = r'([^"\\]*+(?:\\.[^"\\]*+)*+")'
+# Outside strings, JSON has no capital N or I; Spark's parser takes NaN and infinities there.
+_BARE_NON_NUMBER = rf'\A(?:[^"NI]++|"{_REST_OF_STRING})*+[NI]'
+_SEAL = "_seal"
 
 # JSON types by the first character of a value; "s" is the mark that `members` gives strings.
 _TYPE_BY_INITIAL = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
@@ -26,19 +31,34 @@ def parse_object(raw: Column, layout: T.StructType | T.MapType) -> Column:
     wrong type is null in it, and makes ``mistyped`` true.
 
     ``from_json`` alone ignores whatever follows the first object and gives the same struct of
-    nulls for garbage as for ``{}``. So the input is parsed as the first item of a list whose
-    second is null, which the parser reaches only if the input was a single value.
+    nulls for garbage as for ``{}``. So the input is parsed as the middle item of a list, between
+    two seals that hold its own hash. It cannot forge them, so they stand around exactly one item
+    only if it is a single value.
     """
+    is_struct = isinstance(layout, T.StructType)
+    item = record(**types_of(layout), **{_SEAL: STRING}) if is_struct else layout
+    schema = record(items=T.ArrayType(item), mistyped=STRING)
 
-    def findings(parsed: Column) -> Column:
-        items = parsed["items"]
-        body = F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
-        return F.struct(body.alias("body"), parsed["mistyped"].isNotNull().alias("mistyped"))
+    def parse(text: Column) -> Column:
+        digest = F.xxhash64(text).cast("string")
 
-    text = F.try_validate_utf8(raw.cast("string"))
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    schema = record(items=T.ArrayType(layout), mistyped=STRING)
-    return with_value(F.from_json(enclosed, schema, _PARSE_OPTIONS), findings)
+        def findings(parsed: Column) -> Column:
+            first, body, last = (F.get(parsed["items"], place) for place in range(3))
+            is_sealed = (first[_SEAL] == digest) & (last[_SEAL] == first[_SEAL])
+            body = body.dropFields(_SEAL) if is_struct else body
+            return F.struct(
+                F.when(is_sealed & (F.size(parsed["items"]) == 3), body).alias("body"),
+                parsed["mistyped"].isNotNull().alias("mistyped"),
+            )
+
+        suspect = text.contains("NaN") | text.contains("INF") | text.contains("Infinity")
+        strict = F.when(~(suspect & text.rlike(_BARE_NON_NUMBER)), text)
+        seal = F.concat(F.lit(f'{{"{_SEAL}":"'), digest, F.lit('"}'))
+        parts = ['{"items":[', seal, ",", strict, ",", seal, "]}"]
+        enclosed = F.concat(*map(F.lit, parts))
+        return with_value(F.from_json(enclosed, schema, _PARSE_OPTIONS), findings)
+
+    return with_value(F.try_validate_utf8(raw.cast("string")), parse)
 
 
 def text_only(member: Column) -> Column:
@@ -87,3 +107,44 @@ def member_text(member: Column) -> Column:
     value = member["value"]
     unmarked = F.regexp_replace(value, f'"s{_REST_OF_STRING}', '"$1')
     return F.when(value.startswith("s"), F.substr(value, F.lit(2))).otherwise(unmarked)
+
+
+def trim_object(
+    raw: Column, allow: Sequence[str] | None = None, block: Sequence[str] = ()
+) -> Column:
+    """A JSON object with only the ``allow`` paths, if given, and without the ``block`` paths.
+
+    Paths are dotted and case-sensitive, and those that do not exist have no effect. All else stays
+    as it was, at every depth. The result is compact JSON, or null if the input is no object.
+    """
+    allowed, blocked = _by_first_name(allow or ()), _by_first_name(block)
+
+    def quoted(text: Column) -> Column:
+        return F.regexp_extract(F.to_json(F.array(text)), r"(?s)\[(.*)]", 1)
+
+    def rendered(member: Column) -> Column:
+        name, text, kind = member_name(member), member_text(member), member_type(member)
+        whole = F.when(kind == "string", quoted(text)).otherwise(F.coalesce(text, F.lit("null")))
+        kept = whole if allow is None else F.lit(None)
+        for listed in allowed.keys() | blocked.keys():
+            is_wanted = allow is None or listed in allow
+            if listed in block or not (is_wanted or listed in allowed):
+                value = F.lit(None)
+            elif is_wanted and listed not in blocked:
+                value = whole
+            else:
+                inner_allow = None if is_wanted else allowed[listed]
+                inner = trim_object(text, inner_allow, blocked.get(listed, ()))
+                value = F.when(kind == "object", inner).otherwise(whole if is_wanted else None)
+            kept = F.when(name == listed, value).otherwise(kept)
+        return F.concat(quoted(name), F.lit(":"), kept)
+
+    return F.concat(F.lit("{"), F.array_join(F.transform(members(raw), rendered), ","), F.lit("}"))
+
+
+def _by_first_name(paths: Sequence[str]) -> dict[str, list[str]]:
+    """For each first name of the paths, what follows it in those that go on."""
+    grouped = {}
+    for first, _, rest in (path.partition(".") for path in paths):
+        grouped.setdefault(first, []).extend([rest] if rest else [])
+    return grouped

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from caseledger.functions.dates import TIME_OF_DAY
 from caseledger.schemas import MEASURES, OBSERVATION_FIELDS, ROW_FIELDS
 
 
@@ -12,7 +13,7 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 def valid_date(text: str, allow_time: bool = False) -> str:
     """SQL for the date that some text spells as yyyy-MM-dd."""
-    pattern = r"\d{4}-\d\d-\d\d" + ("([T ].*)?" if allow_time else "")
+    pattern = r"\d{4}-\d\d-\d\d" + (f"({TIME_OF_DAY})?" if allow_time else "")
     return f"""CASE WHEN regexp_full_match({text}, '{pattern}') AND left({text}, 4) <> '0000'
         THEN try_cast(left({text}, 10) AS DATE) END"""
 

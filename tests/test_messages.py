@@ -141,3 +141,22 @@ def test_tail_returns_every_message_as_text_and_prints_whole_cells(spark, datase
     assert_same_rows(topics.tail_topic_to_console(spark, dataset), expected)
     printed = capsys.readouterr().out
     assert any(len(row["value"] or "") > 100 and row["value"] in printed for row in expected)
+
+
+@pytest.mark.parametrize(
+    ("value", "outcome"),
+    [
+        ('{"date":"2021-01-02","new_cases":NaN}', "malformed"),
+        ('{"date":"2021-01-02","new_cases":+INF}', "malformed"),
+        ('{"date":"2021-01-02","other":[-Infinity]}', "malformed"),
+        ('{"date":"2021-01-02"},null]} junk', "malformed"),
+        ('1],"items":[{},{"date":"2021-01-02"}', "malformed"),
+        ('{"date":"2021-01-02"},{}],"more":[{}', "malformed"),
+        ('{"date":"2021-01-02 junk"}', "bad_date"),
+        ('{"date":"2021-01-02T10:30:00.5+01:00","location":"\\" NaN"}', "loaded"),
+        ('{"date":"2021-01-02","new_cases":"NaN","_seal":[1]}', "loaded"),
+    ],
+)
+def test_only_well_formed_json_is_loaded(spark, value, outcome):
+    classified = messages.classify_observations(frame(spark, schemas.MESSAGE, [message(0, value)]))
+    assert tuples(classified, "outcome") == [(outcome,)]
