@@ -35,19 +35,3 @@ def median_of_sorted(values: Column) -> Column:
     """The median of a sorted, non-empty array."""
     size = F.size(values)
     return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
-
-
-def reversible_parts(value: Column) -> tuple[Column, Column]:
-    """Split a finite double into a decimal and a remainder, to be summed separately.
-
-    A sum of doubles drifts when terms are added and later taken back, and one huge typing error
-    wipes out the small terms for good. Decimals cancel exactly. The remainder is zero for
-    ordinary figures and holds whatever is too large or too fine for the decimal.
-    """
-    exact = or_zero(value.try_cast("decimal(28, 10)"))
-    return exact, value - exact.cast("double")
-
-
-def from_parts(exact: Column, remainder: Column) -> Column:
-    """Put sums of :func:`reversible_parts` together again."""
-    return exact.cast("double") + remainder

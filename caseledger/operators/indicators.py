@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseledger.functions.dates import month_start
-from caseledger.functions.numbers import from_parts, or_zero, percent, positive, reversible_parts
-from caseledger.operators import report
+from caseledger.functions.numbers import or_zero, percent, positive
+from caseledger.operators import report, reversible_sums
 from caseledger.operators.series import by_date, by_week, calendar_span, current_days
 
 _COUNTS = ("new_cases", "new_deaths")
@@ -155,25 +155,32 @@ def continent_daily_rates(observations: DataFrame) -> DataFrame:
     required = ["total_cases", "total_deaths", "population"]
     measures = [*required, "people_vaccinated"]
     own = Window.partitionBy("continent", "location").orderBy("date")
-    pooled = Window.partitionBy("continent").orderBy("date")
     carried = or_zero(F.last("people_vaccinated", ignorenulls=True).over(own))
-
-    parts, totals = {}, {}
-    for name in measures:
-        pair = (f"{name}_exact", f"{name}_remainder")
-        parts.update(zip(pair, reversible_parts(F.col(name))))
-        totals[name] = from_parts(*(F.sum(part).over(pooled) for part in pair))
-    steps = {part: F.col(part) - F.lag(part, 1, 0).over(own) for part in ["locations", *parts]}
-
-    return (
+    figures = F.struct(*measures)
+    reports = (
         current_days(observations, ["continent", *measures])
         .dropna(subset=["continent", *required])
         .withColumn("people_vaccinated", carried)
-        .withColumns({"locations": F.lit(1), **parts})
-        .withColumns(steps)
-        .groupBy("continent", "date")
-        .agg(*(F.sum(step).alias(step) for step in steps))
-        .withColumns({"locations": F.sum("locations").over(pooled), **totals})
+        .withColumn("versions", F.array(F.lag(figures).over(own), figures))
+        .select("continent", "date", F.posexplode("versions").alias("is_new", "figures"))
+        .dropna(subset="figures")
+    )
+    values = {name: F.col("figures")[name] for name in measures}
+    day, parts = ["continent", "date"], reversible_sums.part_types(measures)
+    steps = reversible_sums.contributions(reports, day, values, 2 * F.col("is_new") - 1)
+
+    # Every day has a step at scale 0. That row carries the running sums of all the scales.
+    pooled = Window.partitionBy("continent", "scale").orderBy("date")
+    at_scale = F.col("step_scale") == F.col("scale")
+    return (
+        steps.groupBy(*day, F.col("scale").alias("step_scale"))
+        .agg(*(F.sum(part).alias(part) for part in parts))
+        .withColumn("scales", F.collect_set("step_scale").over(Window.partitionBy("continent")))
+        .withColumn("scale", F.explode("scales"))
+        .withColumns({part: F.sum(F.when(at_scale, F.col(part))).over(pooled) for part in parts})
+        .where(F.col("step_scale") == 0)
+        .groupBy(*day)
+        .agg(F.sum("row_count").alias("locations"), *map(reversible_sums.total, measures))
         .select(
             "continent",
             "date",

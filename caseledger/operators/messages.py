@@ -54,16 +54,32 @@ def typed_headers(layout: StructType) -> list[Column]:
     return [headers[field.name].cast(field.dataType).alias(field.name) for field in layout]
 
 
+def as_first_sent(messages: DataFrame) -> DataFrame:
+    """Give repaired messages the :data:`PRECEDENCE` of their originals, which their headers hold.
+
+    Otherwise a repair would outrank every revision that was sent in the meantime.
+    """
+    if "headers" not in messages.columns:
+        return messages
+    headers = F.when(F.col("headers")["repairs"].isNotNull(), F.col("headers"))
+    types = schemas.types_of(schemas.MESSAGE, PRECEDENCE)
+    return messages.withColumns(
+        {name: F.coalesce(headers[name].try_cast(kind), name) for name, kind in types.items()}
+    )
+
+
 def encode_json(
     rows: DataFrame,
     topic: str | Column,
     key: Sequence[str] = (),
     value: Sequence[str] | None = None,
     headers: dict[str, Column] | None = None,
+    order: str | None = None,
 ) -> DataFrame:
     """One message per row. The value is a JSON object of the non-null ``value`` columns.
 
-    By default the value holds every column and the message has no key.
+    By default the value holds every column and the message has no key. Given the name of an
+    ``order`` column, a broker keeps the messages of each key in that order.
     """
 
     def as_json(names: Sequence[str]) -> Column:
@@ -72,8 +88,9 @@ def encode_json(
     return rows.select(
         F.lit(topic).alias("topic"),
         (as_json(key) if key else F.lit(None)).cast("binary").alias("key"),
-        as_json(rows.columns if value is None else value).cast("binary").alias("value"),
+        as_json(["*"] if value is None else value).cast("binary").alias("value"),
         header_map(headers or {}),
+        *([F.col(order).alias(schemas.MESSAGE_ORDER)] if order else []),
     )
 
 

@@ -89,10 +89,15 @@ FEED_IMAGE = observation_record(
 )
 
 LOADED_OBSERVATION = record(obs_id=LONG, **types_of(OBSERVATION), loaded_at=TIMESTAMP)
+PROVISIONAL_COUNT = record(
+    **types_of(LOADED_OBSERVATION, ["obs_id", "location", "date", "new_cases", "loaded_at"])
+)
 CSV_LINE = record(file_id=LONG, line_no=LONG, line=STRING)
 MESSAGE = record(
     topic=STRING, partition_no=INT, offset_no=LONG, sent_at=TIMESTAMP, key=BINARY, value=BINARY
 )
+# An optional column of messages that are to be published.
+MESSAGE_ORDER = "order"
 SNAPSHOT = record(row_id=LONG, **types_of(ROW))
 ROW_CHANGE = record(
     seq=LONG,

@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType
 
 from caseledger.defaults import OBSERVATION_TOPIC, REPORT_CUTOFF
 from caseledger.functions.dates import week_start
-from caseledger.functions.numbers import finite, from_parts, or_zero, reversible_parts
+from caseledger.functions.numbers import finite, or_zero
+from caseledger.operators import reversible_sums
 from caseledger.operators.changes import ROW_KEY, change_states, snapshot_states, surviving
 from caseledger.operators.keyed import latest_per_key
-from caseledger.operators.messages import PRECEDENCE, located_observations
+from caseledger.operators.messages import PRECEDENCE, as_first_sent, located_observations
 from caseledger.operators.report import since
 from caseledger.schemas import DATE, DOUBLE, INT, LONG, MESSAGE, ROW_STATE, STRING, record, types_of
 from caseledger.sources.tables import REVISION, KeyedTable
@@ -60,7 +60,7 @@ def maintain_weekly_totals(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep weekly totals current: revisions count however late, and resends never count twice."""
-    observations = located_observations(source.subscribe(topic), list(_DAILY_COUNTS))
+    observations = located_observations(as_first_sent(source.subscribe(topic)), list(_DAILY_COUNTS))
     return write_batches(since(observations, cutoff), totals.update, checkpoint, interval)
 
 
@@ -71,17 +71,13 @@ class LocationTotals:
     image may be missing or stale.
     """
 
-    _SUMS = {
-        "row_count": LONG,
-        **{f"{name}_exact": DecimalType(38, 10) for name in _SUMMED},
-        **{f"{name}_remainder": DOUBLE for name in _SUMMED},
-    }
+    _SUMS = reversible_sums.part_types(list(_SUMMED))
 
     def __init__(self, spark: SparkSession, path: str):
         row = record(row_id=LONG, location=STRING, **_DAILY_COUNTS, **types_of(ROW_STATE))
-        totals = record(location=STRING, **self._SUMS)
+        totals = record(location=STRING, scale=INT, **self._SUMS)
         self._rows = KeyedTable(spark, f"{path}/rows", row, ROW_KEY, ["last_seq"])
-        self._totals = KeyedTable(spark, f"{path}/totals", totals, ["location"])
+        self._totals = KeyedTable(spark, f"{path}/totals", totals, ["location", "scale"])
 
     def initialize(self, snapshot: DataFrame) -> None:
         """Start from a snapshot, unless that has been done."""
@@ -103,24 +99,17 @@ class LocationTotals:
 
     def read(self) -> DataFrame:
         """The current totals of the locations that have rows."""
-        sums = [
-            from_parts(F.col(f"{name}_exact"), F.col(f"{name}_remainder")).alias(name)
-            for name in _SUMMED
-        ]
-        occupied = self._totals.read().where(F.col("row_count") > 0)
-        return occupied.select("location", "row_count", *sums)
+        sums = [F.sum("row_count").alias("row_count"), *map(reversible_sums.total, _SUMMED)]
+        return self._totals.read().groupBy("location").agg(*sums).where(F.col("row_count") > 0)
 
     @staticmethod
     def _contributions(states: DataFrame, sign: int) -> DataFrame:
-        columns = [F.lit(sign).alias("row_count")]
-        for name, daily in _SUMMED.items():
-            exact, remainder = reversible_parts(or_zero(finite(F.col(daily))) * sign)
-            columns += [exact.alias(f"{name}_exact"), remainder.alias(f"{name}_remainder")]
-        return surviving(states).select("location", *columns)
+        measures = {name: or_zero(finite(F.col(daily))) for name, daily in _SUMMED.items()}
+        return reversible_sums.contributions(surviving(states), ["location"], measures, F.lit(sign))
 
     def _added_up(self, contributions: DataFrame) -> DataFrame:
         sums = [F.sum(name).cast(kind).alias(name) for name, kind in self._SUMS.items()]
-        return contributions.groupBy("location").agg(*sums)
+        return contributions.groupBy("location", "scale").agg(*sums)
 
 
 def maintain_location_totals(
