@@ -1,7 +1,9 @@
 """Folder operations on any file system that Spark can reach."""
 
+import hashlib
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,15 +49,14 @@ class Folder:
         """The bytes held by all files below the folder."""
         return self._system.getContentSummary(self._location).getLength()
 
-    def file_count(self) -> int:
-        """The number of files below the folder."""
-        return self._system.getContentSummary(self._location).getFileCount()
-
     def move_to(self, target: "Folder") -> None:
         """Rename the folder to a path that is still free."""
         if target.exists():
             raise FileExistsError(target.path)
         self._system.mkdirs(target._location.getParent())
+        self._rename(target)
+
+    def _rename(self, target: "Folder") -> None:
         if not self._system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
@@ -69,12 +70,23 @@ class Folder:
             rows.write.parquet(staged.path)
             staged._move_unless_taken(self / name)
 
-    def commit_parts(self, rows: DataFrame, column: str, name_of: Callable[[str], str]) -> None:
-        """Like :meth:`commit`, with one subfolder ``name_of(value)`` per value of a column."""
+    def commit_parts(
+        self,
+        rows: DataFrame,
+        column: str,
+        name_of: Callable[[str], str],
+        prepare: Callable[[str, "Folder"], None] | None = None,
+    ) -> None:
+        """Like :meth:`commit`, with one subfolder ``name_of(value)`` per value of a column.
+
+        ``prepare`` is given each value and its files just before they appear.
+        """
         with closing(Scratch(self, "_staging")) as staged:
             rows.write.partitionBy(column).parquet(staged.path)
             for part in staged.names():
                 value = part.removeprefix(f"{column}=")
+                if prepare is not None:
+                    prepare(value, staged / part)
                 (staged / part)._move_unless_taken(self / name_of(value))
 
     def _move_unless_taken(self, target: "Folder") -> None:
@@ -95,3 +107,33 @@ class Scratch(Folder):
     def close_at_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._system.deleteOnExit(self._location)
+
+
+class HighWaterMark:
+    """A number that only rises, kept as the name of the one entry of a folder.
+
+    Reading and raising it cost the same however often it has been raised. It has one writer.
+    """
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def read(self) -> int | None:
+        """The number, or None before it is first raised."""
+        return max(map(int, self._folder.names()), default=None)
+
+    def raise_to(self, number: int) -> None:
+        """Make the number at least this, in one atomic step."""
+        current, entry = self.read(), self._folder / str(number)
+        if current is None:
+            entry.create()
+        elif current < number:
+            (self._folder / str(current))._rename(entry)
+
+
+def safe_name(name: str, reserved: Collection[str] = ()) -> str:
+    """A name for a column or folder. Any that could clash or be rejected gets a hash appended."""
+    if re.fullmatch(r"[a-z][a-z0-9_]{0,63}", name) and name not in reserved:
+        return name
+    plain = re.sub(r"[^a-z0-9]+", "_", name.lower()).strip("_")[:48] or "x"
+    return f"{plain}_{hashlib.sha256(name.encode()).hexdigest()[:12]}"

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType
 
+from caseledger.functions.evaluation import any_of
 from caseledger.functions.numbers import or_zero
 from caseledger.workspace import materialize
 
@@ -15,7 +17,7 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 _MIN_FAN_OUT = 32
 _MAX_FAN_OUT = 4096
-_RANGED_TYPES = (IntegralType, DateType)
+_MAX_RANGES = 16
 
 
 def fan_out(rows: DataFrame) -> int:
@@ -47,23 +49,42 @@ def _measured_bytes() -> Column:
 
 
 def matching_rows(
-    rows: DataFrame, wanted: DataFrame, limit: int = BROADCAST_LIMIT_BYTES
+    rows: DataFrame,
+    wanted: DataFrame,
+    limit: int = BROADCAST_LIMIT_BYTES,
+    sorted_by: Sequence[str] = (),
 ) -> DataFrame:
     """The ``rows`` that agree with a row of ``wanted`` in all of its columns; null equals null.
 
     This is how a micro-batch finds its keys in a large stored table. If they measure small they
-    are broadcast, so that the table is not shuffled. The ranges of their integers and dates reach
-    the scan, which skips the parts of the table that lie outside.
+    are broadcast, so that the table is not shuffled. For the columns that its files are
+    ``sorted_by``, the stretches of wanted values then reach the scan, which skips all other pages.
     """
-    ranged = [field for field in wanted.schema if isinstance(field.dataType, _RANGED_TYPES)]
-    edges = [F.array(F.min(field.name), F.max(field.name)) for field in ranged]
-    size, *spans = wanted.agg(_measured_bytes(), *(e.cast("array<string>") for e in edges)).first()
-    for field, span in zip(ranged, spans):
-        low, high = (F.lit(edge).cast(field.dataType) for edge in span)
-        rows = rows.where(F.col(field.name).between(low, high) | F.col(field.name).isNull())
     keys = wanted.toDF(*(f"_{name}" for name in wanted.columns))
     same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in wanted.columns]
-    return rows.join(F.broadcast(keys) if size <= limit else keys.distinct(), same, "left_semi")
+    if wanted.agg(_measured_bytes()).first()[0] > limit:
+        return rows.join(keys.distinct(), same, "left_semi")
+    if ranged := [name for name in sorted_by if name in wanted.columns]:
+        values = wanted.select(ranged).toArrow()
+        for name in ranged:
+            rows = rows.where(_near(F.col(name), values[name]))
+    return rows.join(F.broadcast(keys), same, "left_semi")
+
+
+def _near(column: Column, wanted: pa.ChunkedArray) -> Column:
+    """A few ranges that hold all wanted values; numbers and dates part at their widest gaps."""
+    is_text = pa.types.is_string(wanted.type)
+    if not (is_text or pa.types.is_integer(wanted.type) or pa.types.is_date(wanted.type)):
+        return F.lit(True)
+    values = wanted.unique().drop_null().sort()
+    if is_text:
+        cuts = np.linspace(0, len(values), _MAX_RANGES + 1).astype(int)
+    else:
+        gaps = np.diff(values.to_numpy(zero_copy_only=False).astype(float))
+        cuts = [0, *(np.argsort(-gaps)[: _MAX_RANGES - 1] + 1), len(values)]
+    spans = pairwise(sorted(set(cuts)))
+    ranges = [column.between(values[at].as_py(), values[end - 1].as_py()) for at, end in spans]
+    return any_of(ranges + [column.isNull()] * (wanted.null_count > 0))
 
 
 def sized_lookup(

@@ -112,17 +112,12 @@ class KeyedTable:
             rows = self._scan(absorbed).unionByName(rows)
         self._store(latest_per_key(rows, self.keys, self._order), kind, token, writes)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which hold each key once, the whole content; this may change types."""
-        self._store(rows, _FULL, None, self._writes())
-        self.schema = rows.schema
-
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those ``matching`` a frame of some or all key columns."""
         live = _live(self._writes())
         rows = self._scan(live)
         if live and matching is not None:
-            rows = matching_rows(rows, matching)
+            rows = matching_rows(rows, matching, sorted_by=self.keys)
         return latest_per_key(rows, self.keys, self._order) if len(live) > 1 else rows
 
     def merged_after(self, revision: int) -> DataFrame:
@@ -131,13 +126,6 @@ class KeyedTable:
         is_single_merge = self.revision - revision <= 1
         return newer if is_single_merge else latest_per_key(newer, self.keys, self._order)
 
-    def stored_schema(self) -> StructType:
-        """The columns as last written, which another job may have added to."""
-        writes = self._writes()
-        if not writes:
-            return self.schema
-        return self._folder.spark.read.parquet(self._path(writes[-1])).schema
-
     def superseded(self) -> list[str]:
         """The subfolders that no new reader needs, for a retention policy to expire."""
         writes = self._writes()

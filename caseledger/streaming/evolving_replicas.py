@@ -1,15 +1,14 @@
 """Typed replica tables whose columns are learned from the JSON change feed."""
 
-import hashlib
-import re
+from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, DecimalType
 
-from caseledger.files import Folder
+from caseledger.files import safe_name
 from caseledger.functions.dates import iso_date
 from caseledger.functions.evaluation import evaluated_once
 from caseledger.functions.json_text import member_name, member_text, member_type, members
@@ -36,64 +35,78 @@ MAX_COLUMNS = 10_000
 # JSON can only spell these numbers as strings, which must not turn their column into text.
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
+# A column gets the first of these types that holds every kind of value it has shown, or else text.
+_TYPES = (
+    (BOOLEAN, {"boolean"}),
+    (DATE, {"date"}),
+    (LONG, {"53 bits", "64 bits"}),
+    (DecimalType(38, 0), {"53 bits", "64 bits", "38 digits"}),
+    (DOUBLE, {"53 bits", "fraction"}),
+)
+
 _BOOKKEEPING = record(
     source_table=STRING, row_id=LONG, **types_of(ROW_STATE), **types_of(MESSAGE, POSITION)
 )
-_TYPES = {kind.simpleString(): kind for kind in (BOOLEAN, LONG, DOUBLE, DATE, STRING)}
+_SIGHTING = record(source_table=STRING, member=STRING, kind=STRING)
 
 
 class EvolvingReplicas:
     """One typed table per source table, with a column for every member that its rows have shown.
 
-    A new member adds a column without rewriting anything. A value that does not fit its column
-    widens it, from whole to fractional numbers or else to text, rather than turning null. Objects
-    and arrays are kept as JSON text.
+    Members are stored as the text that they came in and get their type when they are read, from
+    all the kinds of value seen so far. A new member or a wider value thus rewrites nothing, no
+    digit is lost, and the order of arrival has no effect. Objects and arrays stay JSON text.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._root = Folder(spark, path)
+        self._spark, self._path = spark, path
+        self._sightings = KeyedTable(spark, f"{path}/sightings", _SIGHTING, _SIGHTING.names)
 
     def update(self, states: DataFrame, token: str) -> None:
         """Merge row states whose ``members`` column holds the members of the ``after`` image."""
-        with cached(states):
-            for table, fields in _observed_types(states).items():
-                self._merge(table, states.where(F.col("source_table") == table), fields, token)
+        texts = F.map_from_arrays(*(F.transform("members", f) for f in (member_name, member_text)))
+        with cached(states), cached(_sightings(states)) as sightings:
+            self._sightings.merge(sightings, token)
+            known = self._kinds()
+            for table in {row.source_table for row in _collected(sightings)}:
+                rows = (
+                    states.where(F.col("source_table") == table)
+                    .withColumn("_texts", evaluated_once(texts))
+                    .withColumns({_column(name): F.col("_texts")[name] for name in known[table]})
+                )
+                self._replica(table, known[table]).merge(rows, token)
 
     def read(self, table: str) -> DataFrame:
         """The rows of one replica."""
-        return _visible(self._open(_safe_name(table)).read())
+        return self._typed([table], self._kinds()[table])
 
     def read_all(self) -> DataFrame:
         """The rows of all replicas, under the columns of all of them."""
-        replicas = [self._open(name).read() for name in self._root.names()]
-        names = sorted({name for replica in replicas for name in replica.columns})
-        widest = {name: _common_type(replicas, name) for name in names}
-        combined = record(**(types_of(_BOOKKEEPING) | widest))
-        parts = (_conformed(replica, combined) for replica in replicas)
-        return _visible(reduce(DataFrame.union, parts, empty_frame(self._root.spark, combined)))
-
-    def _open(self, name: str, schema: StructType | None = None) -> KeyedTable:
-        """A replica with the given columns, or else with those that it was last written with."""
-        schema = schema or self._open(name, _BOOKKEEPING).stored_schema()
-        path = (self._root / name).path
-        return KeyedTable(self._root.spark, path, schema, ROW_KEY, order=["last_seq", *POSITION])
-
-    def _merge(
-        self, table: str, states: DataFrame, fields: dict[str, set[DataType]], token: str
-    ) -> None:
-        replica = self._open(_safe_name(table))
-        stored = types_of(replica.schema)
-        wanted = dict(stored)
-        for field, seen in sorted(fields.items()):
-            wanted[_safe_name(field)] = _column_type(replica, _safe_name(field), seen)
-        schema = record(**wanted)
-        if any(wanted[name] != kind for name, kind in stored.items()):
-            replica.replace(_conformed(replica.read(), schema))
-        texts = F.map_from_arrays(*(F.transform("members", f) for f in (member_name, member_text)))
-        rows = states.withColumn("_texts", evaluated_once(texts)).withColumns(
-            {_safe_name(field): F.col("_texts")[field] for field in fields}
-        )
-        self._open(_safe_name(table), schema).merge(_conformed(rows, schema), token)
+        tables, combined = self._kinds(), defaultdict(set)
+        for kinds in tables.values():
+            for member, seen in kinds.items():
+                combined[member] |= seen
+        return self._typed(list(tables), combined)
+
+    def _kinds(self) -> dict[str, dict[str, set[str]]]:
+        """Per table and member, the kinds of its non-null values."""
+        tables = defaultdict(dict)
+        for table, member, kind in _collected(self._sightings.read()):
+            kinds = tables[table]
+            if member is not None:
+                kinds.setdefault(member, set()).update({kind} - {None})
+        return tables
+
+    def _replica(self, table: str, kinds: dict[str, set[str]]) -> KeyedTable:
+        schema = record(**types_of(_BOOKKEEPING), **dict.fromkeys(map(_column, kinds), STRING))
+        path = f"{self._path}/tables/{safe_name(table)}"
+        return KeyedTable(self._spark, path, schema, ROW_KEY, order=["last_seq", *POSITION])
+
+    def _typed(self, tables: list[str], kinds: dict[str, set[str]]) -> DataFrame:
+        stored = [self._replica(table, kinds).read() for table in tables]
+        states = reduce(DataFrame.union, stored or [empty_frame(self._spark, _BOOKKEEPING)])
+        columns = [F.col(_column(name)).cast(_type_for(kinds[name])) for name in sorted(kinds)]
+        return surviving(states).select("source_table", "row_id", "last_seq", *columns)
 
 
 def maintain_evolving_replicas(
@@ -112,81 +125,41 @@ def maintain_evolving_replicas(
     return write_batches(states, replicas.update, checkpoint, interval)
 
 
-def _observed_types(states: DataFrame) -> dict[str, dict[str, set[DataType]]]:
-    """Per table and member, the types of its non-null values."""
+def _sightings(states: DataFrame) -> DataFrame:
+    """The distinct kinds of value that each table's members show; null for a null value."""
     member = F.col("member")
     json_type, text = member_type(member), member_text(member)
-    whole = text.rlike(r"\A-?\d+\z") & text.try_cast("long").isNotNull()
-    value_type = (
-        F.when(json_type == "number", F.when(whole, "bigint").otherwise("double"))
-        .when(text.isin(*_NON_FINITE), "double")
+    number = (
+        F.when(~text.rlike(r"\A-?\d+\z"), "fraction")
+        .when(text.try_cast("long").between(-(2**53), 2**53), "53 bits")
+        .when(text.try_cast("long").isNotNull(), "64 bits")
+        .when(text.rlike(r"\A-?\d{1,38}\z"), "38 digits")
+        .otherwise("text")
+    )
+    kind = (
+        F.when(json_type == "number", number)
+        .when(text.isin(*_NON_FINITE), "fraction")
         .when(json_type == "boolean", "boolean")
         .when(iso_date(text).isNotNull(), "date")
-        .when(json_type != "null", "string")
+        .when(json_type != "null", "text")
     )
-    columns = (
+    return (
         states.withColumn("member", F.explode_outer("members"))
-        .select("source_table", member_name(member).alias("name"), value_type.alias("type"))
+        .select("source_table", member_name(member).alias("member"), kind.alias("kind"))
         .distinct()
-        .groupBy("source_table", "name")
-        .agg(F.collect_set("type"))
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"the feed shows more than {MAX_COLUMNS} distinct columns in one batch")
-    tables = {table: {} for table, _, _ in columns}
-    for table, name, types in columns:
-        if name is not None:
-            tables[table][name] = {_TYPES[kind] for kind in types}
-    return tables
-
-
-def _column_type(replica: KeyedTable, name: str, seen: set[DataType]) -> DataType:
-    """The type a column needs for new values. While it holds only nulls, any type will do."""
-    stored = types_of(replica.schema).get(name)
-    if stored is not None and seen <= {stored}:
-        return stored
-    if stored is None or not _has_values(replica.read(), name):
-        return _widest(seen)
-    return _widest({stored, *seen})
-
-
-def _common_type(replicas: list[DataFrame], name: str) -> DataType:
-    """The type that fits a column in all replicas that have values in it."""
-    typed = [(rows, rows.schema[name].dataType) for rows in replicas if name in rows.columns]
-    types = {kind for _, kind in typed}
-    if len(types) > 1:
-        types = {kind for rows, kind in typed if _has_values(rows, name)}
-    return _widest(types)
-
-
-def _has_values(rows: DataFrame, name: str) -> bool:
-    return not rows.where(F.col(name).isNotNull()).isEmpty()
-
-
-def _widest(types: set[DataType]) -> DataType:
-    if len(types) == 1:
-        return next(iter(types))
-    return DOUBLE if types == {LONG, DOUBLE} else STRING
-
-
-def _safe_name(name: str) -> str:
-    """A name for a column or folder. Any that could clash or be rejected gets a hash appended."""
-    if re.fullmatch(r"[a-z][a-z0-9_]{0,63}", name) and name not in _BOOKKEEPING.names:
-        return name
-    plain = re.sub(r"[^a-z0-9]+", "_", name.lower()).strip("_")[:48] or "x"
-    return f"{plain}_{hashlib.sha256(name.encode()).hexdigest()[:12]}"
-
-
-def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    present = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(name) if name in present else F.lit(None)).cast(kind).alias(name)
-            for name, kind in types_of(schema).items()
-        )
     )
 
 
-def _visible(states: DataFrame) -> DataFrame:
-    return surviving(states).drop(*POSITION)
+def _collected(sightings: DataFrame) -> list[Row]:
+    rows = sightings.select(_SIGHTING.names).take(MAX_COLUMNS + 1)
+    if len(rows) > MAX_COLUMNS:
+        raise ValueError(f"the feed shows more than {MAX_COLUMNS} distinct columns and types")
+    return rows
+
+
+def _type_for(kinds: set[str]) -> DataType:
+    return next((kind for kind, held in _TYPES if kinds and kinds <= held), STRING)
+
+
+def _column(member: str) -> str:
+    return safe_name(member, reserved=_BOOKKEEPING.names)

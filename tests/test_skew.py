@@ -94,12 +94,13 @@ def test_sized_lookup_broadcasts_only_what_measures_small(events, facts, limit,
 def test_matching_rows_equal_a_plain_semi_join(spark, events, limit, condition):
     wanted = spark.range(20).where(condition).selectExpr("int(NULLIF(id, 7)) AS amount")
     plain = events.join(wanted, events["amount"].eqNullSafe(wanted["amount"]), "left_semi")
-    assert_same_rows(skew.matching_rows(events, wanted.union(wanted), limit), plain)
+    assert_same_rows(skew.matching_rows(events, wanted.union(wanted), limit, ["amount"]), plain)
 
 
 def test_a_few_keys_are_found_by_a_bounded_scan_without_a_shuffle(spark, facts, tmp_path):
     facts.write.parquet(f"{tmp_path}/facts")
-    wanted = spark.range(30, 40).toDF("key")
-    plan = physical_plan(skew.matching_rows(spark.read.parquet(f"{tmp_path}/facts"), wanted))
-    assert "GreaterThanOrEqual(key,30),LessThanOrEqual(key,39)" in plan
+    stored, wanted = spark.read.parquet(f"{tmp_path}/facts"), spark.range(2, 40, 37).toDF("key")
+    plan = physical_plan(skew.matching_rows(stored, wanted, sorted_by=["key"]))
+    for key in (2, 39):
+        assert f"GreaterThanOrEqual(key,{key}),LessThanOrEqual(key,{key})" in plan
     assert "hashpartitioning" not in plan
