@@ -13,6 +13,8 @@ DIALECT = {"escape": '"', "dateFormat": "yyyy-MM-dd", "enableDateTimeParsingFall
 
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+'
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+# What Java's number parser, and so Spark's, takes beyond decimals: type suffixes and hexadecimal.
+_JAVA_SPELLING = r"[\d.][dDfFxX]"
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Spellings that are valid at sight: no number or a short one, and a day that every month has.
@@ -29,6 +31,14 @@ def is_blank(line: Column) -> Column:
 
 def parse_line(line: Column, schema: StructType) -> Column:
     """A line's fields bound by position; those that are empty, missing or unparsable are null."""
+    kinds = "".join("n" if field.dataType == DOUBLE else "-" for field in schema)
+
+    def unless_misspelled(text: Column, place: Column) -> Column:
+        is_number = F.substring(F.lit(kinds), place + 1, 1) == "n"
+        return F.when(~(is_number & text.rlike(_JAVA_SPELLING)), text)
+
+    checked = join_fields(F.transform(split_fields(line), unless_misspelled))
+    line = F.when(line.rlike(_JAVA_SPELLING), checked).otherwise(line)
     return F.from_csv(line, schema.simpleString(), DIALECT)
 
 

@@ -1,12 +1,9 @@
 """CSV files to topics and tables. The files are restored from the ``lake_lines`` table."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger.defaults import OBSERVATION_TOPIC
-from caseledger.files import Folder
 from caseledger.functions.numbers import or_zero
 from caseledger.jobs.end_to_end import run_all_stages
 from caseledger.operators.messages import decode_json, inspect_messages, typed_headers
@@ -21,9 +18,6 @@ from caseledger.streaming.console import topic_transcript
 from caseledger.streaming.control import drain
 from caseledger.workspace import materialize
 
-# A backlog of up to this many files goes one file at a time; a longer one in this many batches.
-_BACKLOG_BATCHES = 32
-
 
 def _landed(spark: SparkSession, data_dir: str, box: Sandbox) -> str:
     folder = box.path("landing")
@@ -35,11 +29,10 @@ def _recorded_file_id(path: Column) -> Column:
     return F.regexp_extract(path, r"/file_id=(-?\d+)/piece=", 1).cast("long").alias("file_id")
 
 
-def ingest_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_csv_to_topic(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
     """Stream the CSV files into the observation topic and return its messages, decoded."""
     box = Sandbox(spark, "ingest")
     folder = _landed(spark, data_dir, box)
-    max_files = math.ceil(Folder(spark, folder).file_count() / _BACKLOG_BATCHES)
     drain(jobs.ingest(spark, folder, box.broker, box.checkpoint, max_files=max_files))
     return inspect_messages(box.broker.read(OBSERVATION_TOPIC), OBSERVATION)
 
@@ -83,10 +76,13 @@ def ingest_with_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     audit = jobs.HeaderAudit(spark, box.output)
     folder = _landed(spark, data_dir, box)
     drain(jobs.ingest_checking_headers(spark, folder, box.broker, audit, box.checkpoint))
+    # The pieces of a long file all bear its header, unless they are blank and have none.
+    verdict = F.max(F.struct("header_fields", "first_mismatch", "accepted")).alias("verdict")
     verdicts = (
         audit.verdicts.read()
-        .groupBy(_recorded_file_id(F.col("file_id")), "header_fields", "first_mismatch", "accepted")
-        .agg(F.sum("data_lines").alias("data_lines"))
+        .groupBy(_recorded_file_id(F.col("file_id")))
+        .agg(verdict, F.sum("data_lines").alias("data_lines"))
+        .select("file_id", "verdict.*", "data_lines")
     )
     origin = _recorded_file_id(F.col("headers")[jobs.SOURCE_FILE_HEADER])
     messages = box.broker.read(OBSERVATION_TOPIC).groupBy(origin).count()
@@ -111,12 +107,14 @@ def lake_to_table_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(_recorded_file_id(F.col("file_id")), *OBSERVATION.names)
 
 
-def csv_to_console_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_to_console_end_to_end(
+    spark: SparkSession, data_dir: str, jdbc_url: str | None = None
+) -> DataFrame:
     """Carry the CSV files through all four stages; return the report rows that reach the last."""
     box = Sandbox(spark, "end-to-end")
     shown = topic_transcript(spark, box.output)
     folder = _landed(spark, data_dir, box)
-    database = box.database(load(spark, data_dir, "lake_lines"))
+    database = box.database(jdbc_url)
     run_all_stages(
         spark, folder, box.broker, database, box.checkpoint, max_files=None, transcript=shown
     )

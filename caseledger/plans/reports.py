@@ -34,10 +34,12 @@ def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.cohort_sizes(load(spark, data_dir, "observations"))
 
 
-def load_report_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_report_from_topic(
+    spark: SparkSession, data_dir: str, jdbc_url: str | None = None
+) -> DataFrame:
     """Drain the observation topic into the relational report table, and return that table."""
     box = Sandbox(spark, "load-report")
-    database = box.database(load(spark, data_dir, "topic_messages"))
+    database = box.database(jdbc_url)
     source = RecordedTopics(stream(spark, data_dir, "topic_messages"))
     drain(report_loads.load_report(source, database, box.checkpoint))
     return database.read(REPORT_TABLE, split_by="date")
@@ -47,14 +49,16 @@ def _crash(token: str) -> None:
     raise RuntimeError(f"{_DRILL_FAILURE} after batch {token}")
 
 
-def load_report_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_report_exactly_once(
+    spark: SparkSession, data_dir: str, jdbc_url: str | None = None
+) -> DataFrame:
     """A recovery drill: load the report through a crash, a restart and a rerun; return the table.
 
     The first run fails after storing its batch and before recording that. The rest of the topic
     arrives while the job is down.
     """
     box = Sandbox(spark, "exactly-once")
-    database = box.database(load(spark, data_dir, "topic_messages"))
+    database = box.database(jdbc_url)
 
     def run(messages: DataFrame, on_written: Callable[[str], None] | None = None) -> None:
         job = (RecordedTopics(messages), database, box.checkpoint)
@@ -115,10 +119,12 @@ def backfill_report_months(
     return folder.read().withColumn("month_rewritten", F.col(REVISION) == second).drop(REVISION)
 
 
-def export_report_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_report_to_topic(
+    spark: SparkSession, data_dir: str, jdbc_url: str | None = None
+) -> DataFrame:
     """Fill the relational report table, export it, and return the topic's messages, decoded."""
     box = Sandbox(spark, "export-report")
-    database = box.database(load(spark, data_dir, "observations"))
+    database = box.database(jdbc_url)
     database.append(rate_report(spark, data_dir), REPORT_TABLE)
     exports.export_table(database, box.broker)
     return inspect_messages(box.broker.read(REPORT_TOPIC), REPORT)

@@ -1,14 +1,18 @@
 """A private set of topics, tables and checkpoints for one run of a job over a dataset."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import SparkSession
 
 from caseledger.files import Folder
 from caseledger.session import is_local
-from caseledger.sources.database import Database, Warehouse, embedded_database
+from caseledger.sources.database import Database, JdbcDatabase, Warehouse, embedded_database
 from caseledger.sources.topics import FolderBroker
 from caseledger.workspace import workspace
 
-EMBEDDED_LIMIT_ROWS = 200_000
+logger = logging.getLogger(__name__)
+
+JDBC_URL_SETTING = "spark.caseledger.jdbcUrl"
 
 
 class Sandbox:
@@ -25,13 +29,16 @@ class Sandbox:
         """A path inside the sandbox."""
         return f"{self._root}/{name}"
 
-    def database(self, source: DataFrame) -> Database:
-        """An embedded JDBC database for a small source in a local session, else Parquet tables.
+    def database(self, jdbc_url: str | None = None) -> Database:
+        """The database at ``jdbc_url``, or else at the session's ``spark.caseledger.jdbcUrl``.
 
-        The embedded one lives in a single JVM, which executors elsewhere could not reach and
-        which a large table should not have to pass through.
+        Without either, a local session gets an embedded database. The executors of a cluster
+        could not reach that, so there the tables are kept as Parquet, with a warning.
         """
+        if url := jdbc_url or self._spark.conf.get(JDBC_URL_SETTING, None):
+            return JdbcDatabase(self._spark, url)
         folder = Folder(self._spark, self.path("database"))
-        if is_local(self._spark) and folder.local_path() and source.count() <= EMBEDDED_LIMIT_ROWS:
+        if is_local(self._spark) and folder.local_path():
             return embedded_database(self._spark, folder.local_path())
+        logger.warning("%s is not set; tables go to %s as Parquet", JDBC_URL_SETTING, folder.path)
         return Warehouse(self._spark, folder.path)

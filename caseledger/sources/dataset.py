@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger import schemas
+from caseledger.sources.feeds import folder_options
 
 TABLES = {
     "observations": schemas.LOADED_OBSERVATION,
@@ -20,6 +21,8 @@ TABLES = {
     "stored_docs": schemas.STORED_DOCUMENT,
     "doc_messages": schemas.DOCUMENT_MESSAGE,
     "doc_changes": schemas.DOCUMENT_CHANGE,
+    "provisional_counts": schemas.PROVISIONAL_COUNT,
+    "drift_messages": schemas.MESSAGE,
 }
 
 # Spark never lists hidden files, so this pattern matches nothing.
@@ -35,10 +38,8 @@ def stream(spark: SparkSession, data_dir: str, table: str, withheld: bool = Fals
     """Read one table of a dataset as a stream, in place. While ``withheld``, it has no rows yet."""
     # A file stream accepts a pattern, unlike a plain path, for a single file as for a folder.
     pattern = f"{_literal(data_dir)}/{{{table}.parquet}}"
-    # Without recursive lookup, Spark reads files repeatedly if their paths look like patterns.
-    return spark.readStream.schema(TABLES[table]).parquet(
-        pattern, recursiveFileLookup=True, pathGlobFilter=_NO_FILE if withheld else "*"
-    )
+    reader = spark.readStream.schema(TABLES[table]).options(**folder_options(spark))
+    return reader.parquet(pattern, pathGlobFilter=_NO_FILE if withheld else "*")
 
 
 def _literal(path: str) -> str:

@@ -1,18 +1,50 @@
 """Feeds: folders to which Parquet files of changes or of keyed documents are added."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+BATCH_BYTES_SETTING = "spark.caseledger.maxBytesPerBatch"
+
 # A file that is moved or synced into a folder keeps its time stamp. By default, a stream would
-# silently skip it if that lies more than a week behind the newest file.
-EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+# silently skip it if that lies more than a week behind the newest file. Without recursive lookup,
+# it would also read a file repeatedly if its path looks like a pattern.
+_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
+
+def folder_options(
+    spark: SparkSession, max_files: int | None = None, max_bytes: int | None = None
+) -> dict[str, str]:
+    """The options with which a stream takes every file below a folder, a batch at a time.
+
+    A micro-batch has at most ``max_files`` files if that is given, else at most ``max_bytes``
+    (but one file at least), else what the session's ``spark.caseledger.maxBytesPerBatch`` allows.
+    """
+    if max_files:
+        return _EVERY_FILE | {"maxFilesPerTrigger": str(max_files)}
+    if limit := max_bytes or spark.conf.get(BATCH_BYTES_SETTING, None):
+        return _EVERY_FILE | {"maxBytesPerTrigger": str(limit)}
+    return _EVERY_FILE
+
+
+def feed_layout(spark: SparkSession, folder: str, default: StructType) -> StructType:
+    """The columns of a feed's own files, or ``default`` while it has none."""
+    try:
+        return spark.read.options(**_EVERY_FILE).parquet(folder).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return default
 
 
-def follow_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def follow_feed(
+    spark: SparkSession, folder: str, schema: StructType, max_bytes: int | None = None
+) -> DataFrame:
     """Stream the files below a folder, those that are there already included."""
-    return spark.readStream.schema(schema).options(**EVERY_FILE).parquet(folder)
+    options = folder_options(spark, max_bytes=max_bytes)
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """What the files below a folder hold now, as a batch."""
-    return spark.read.schema(schema).options(**EVERY_FILE).parquet(folder)
+    return spark.read.schema(schema).options(**_EVERY_FILE).parquet(folder)

@@ -1,49 +1,48 @@
-"""The landing folder, where CSV files of daily observations arrive."""
+"""The landing folder, where CSV files of daily observations arrive.
+
+Every job reads it through :func:`read_lines`, so that all of them agree on what a line is.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from caseledger.functions.csv_text import DIALECT, checked_dates, is_blank
-from caseledger.operators.skew import fan_out, sized_lookup
-from caseledger.schemas import OBSERVATION
-from caseledger.sources.feeds import EVERY_FILE
 
-_MIN_LINES_PER_PIECE = 4096
+from caseledger.functions.csv_text import is_blank
+from caseledger.operators.skew import sized_lookup
+from caseledger.sources.feeds import folder_options
 
+LINES_PER_PIECE = 100_000
 
-def _folder_options(max_files: int | None) -> dict[str, str]:
-    limit = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
-    return EVERY_FILE | limit
+# The places of this many files' headers take a few megabytes at most.
+_MAX_BROADCAST_FILES = 10_000
 
 
-def read_csv(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType = OBSERVATION,
-    streaming: bool = True,
-    max_files: int | None = 1,
-) -> DataFrame:
-    """Read the CSV files below a folder; a stream admits ``max_files`` per micro-batch.
+def read_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Stream the raw lines of the files below a folder, ``max_files`` files per micro-batch.
 
-    Headers and blank lines are skipped. Fields bind by position; those that are empty, missing or
-    unparsable are null, and surplus ones are ignored.
+    A line ends with LF or CRLF. Any other carriage return belongs to its line.
     """
-    reader = spark.readStream if streaming else spark.read
-    options = {"header": "true", **DIALECT, **_folder_options(max_files)}
-    return reader.schema(schema).options(**options).csv(folder).withColumns(checked_dates(schema))
-
-
-def read_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Stream the raw lines of the files below a folder; see :func:`number_lines`."""
-    text = spark.readStream.options(**_folder_options(max_files)).text(folder)
+    text = spark.readStream.options(**folder_options(spark, max_files)).text(folder, lineSep="\n")
+    line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return text.select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
+        without_return.alias("line"),
     )
 
 
+def skip_headers(batch: DataFrame, max_files: int | None) -> DataFrame:
+    """A micro-batch of :func:`read_lines` without blank lines and each file's first other line."""
+    place = F.struct("split_start", F.monotonically_increasing_id().alias("row_no"))
+    filled = batch.withColumn("place", place).where(~is_blank(F.col("line")))
+    headers = filled.groupBy("file_id").agg(F.min("place").alias("header_place"))
+    if max_files and max_files <= _MAX_BROADCAST_FILES:
+        placed = filled.join(F.broadcast(headers), "file_id")
+    else:
+        placed = sized_lookup(filled, headers, ["file_id"], spread_by="place")
+    return placed.where("place > header_place").select("file_id", "line")
+
+
 def number_lines(batch: DataFrame) -> DataFrame:
     """Turn a micro-batch of :func:`read_lines` into ``file_id`` (the path), ``line_no``, ``line``.
 
@@ -59,14 +58,12 @@ def number_lines(batch: DataFrame) -> DataFrame:
     return shifted.select("file_id", (F.col("row_no") + F.col("shift")).alias("line_no"), "line")
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_file: int | None = None) -> None:
+def restore_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_PIECE) -> None:
     """Add CSV files that were recorded line by line to a landing folder.
 
-    Each file goes below ``file_id=<id>``. A long one is cut into pieces that each begin with its
-    header, so that it is written by many tasks. By default, each task gets several pieces.
+    Each file goes below ``file_id=<id>``. So that a long one is written by many tasks, a new piece
+    begins every ``lines_per_file`` line numbers, with a copy of the file's header.
     """
-    if lines_per_file is None:
-        lines_per_file = max(lines.count() // (4 * fan_out(lines)), _MIN_LINES_PER_PIECE)
     piece_keys = ["file_id", "piece"]
     pieces = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_file))
     openings = (

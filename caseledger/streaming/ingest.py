@@ -1,5 +1,7 @@
 """From CSV files in the landing folder to the observation topic, or to a typed table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +24,7 @@ from caseledger.schemas import (
 from caseledger.sources import landing
 from caseledger.sources.tables import AppendTable
 from caseledger.sources.topics import Broker
-from caseledger.streaming.control import cached, write_batches, write_topics
+from caseledger.streaming.control import cached, write_batches
 
 SOURCE_FILE_HEADER = "source_file"
 
@@ -42,9 +44,28 @@ def ingest(
     Fields bind by position and bad ones become null. A micro-batch takes ``max_files`` files;
     raise that to catch up on a backlog of many small ones.
     """
-    observations = landing.read_csv(spark, folder, max_files=max_files)
-    messages = encode_json(observations, topic, headers=headers)
-    return write_topics(messages, broker, checkpoint, interval)
+
+    def publish(batch: DataFrame, token: str) -> None:
+        observations = csv_lines.bind_by_position(landing.skip_headers(batch, max_files))
+        broker.publish(encode_json(observations.drop("file_id"), topic, headers=headers), token)
+
+    arrivals = landing.read_lines(spark, folder, max_files)
+    return write_batches(arrivals, publish, checkpoint, interval)
+
+
+def _for_each_numbered_batch(
+    arrivals: DataFrame,
+    write: Callable[[DataFrame, str], None],
+    checkpoint: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Call ``write`` with each micro-batch's numbered lines, reading their files only once."""
+
+    def number_and_write(batch: DataFrame, token: str) -> None:
+        with cached(batch):
+            write(landing.number_lines(batch), token)
+
+    return write_batches(arrivals, number_and_write, checkpoint, interval)
 
 
 def _line_messages(lines: DataFrame, topic: str) -> DataFrame:
@@ -80,8 +101,7 @@ def ingest_checking_headers(
     With positional binding, an added or moved column would otherwise shift values unnoticed.
     """
 
-    def admit(batch: DataFrame, token: str) -> None:
-        lines = landing.number_lines(batch)
+    def admit(lines: DataFrame, token: str) -> None:
         with cached(csv_lines.check_headers(lines)) as verdicts:
             accepted = verdicts.where("accepted").select("file_id", "header_no")
             rejected = verdicts.where(~F.col("accepted")).select("file_id")
@@ -89,7 +109,8 @@ def ingest_checking_headers(
             audit.quarantine.append(sized_lookup(lines, rejected, ["file_id"], "line_no"), token)
             audit.verdicts.append(verdicts, token)
 
-    return write_batches(landing.read_lines(spark, folder, max_files), admit, checkpoint, interval)
+    arrivals = landing.read_lines(spark, folder, max_files)
+    return _for_each_numbered_batch(arrivals, admit, checkpoint, interval)
 
 
 def publish_valid_lines(
@@ -100,10 +121,10 @@ def publish_valid_lines(
     topic: str = OBSERVATION_TOPIC,
 ) -> None:
     """Send each data line either to the topic or, with the reason, to the quarantine."""
-    checked = csv_lines.validate_lines(lines)
     fits = F.col("reason").isNull()
-    broker.publish(_line_messages(checked.where(fits), topic), token)
-    quarantine.append(checked.where(~fits), token)
+    with cached(csv_lines.validate_lines(lines)) as checked:
+        broker.publish(_line_messages(checked.where(fits), topic), token)
+        quarantine.append(checked.where(~fits), token)
 
 
 def ingest_strictly(
@@ -118,10 +139,11 @@ def ingest_strictly(
 ) -> StreamingQuery:
     """Run :func:`publish_valid_lines` on every new file."""
 
-    def admit(batch: DataFrame, token: str) -> None:
-        publish_valid_lines(landing.number_lines(batch), broker, quarantine, token, topic)
+    def admit(lines: DataFrame, token: str) -> None:
+        publish_valid_lines(lines, broker, quarantine, token, topic)
 
-    return write_batches(landing.read_lines(spark, folder, max_files), admit, checkpoint, interval)
+    arrivals = landing.read_lines(spark, folder, max_files)
+    return _for_each_numbered_batch(arrivals, admit, checkpoint, interval)
 
 
 def convert_by_header(
@@ -135,13 +157,12 @@ def convert_by_header(
     """Append every new file to one typed table, divided by year, binding it by its own header."""
     table = Folder(spark, table_folder).create()
 
-    def convert(batch: DataFrame, token: str) -> None:
-        rows = csv_lines.bind_by_header(landing.number_lines(batch))
-        by_year = rows.withColumn("year", F.year("date"))
+    def convert(lines: DataFrame, token: str) -> None:
+        by_year = csv_lines.bind_by_header(lines).withColumn("year", F.year("date"))
         table.commit_parts(by_year, "year", lambda year: f"year={year}/batch={token}")
 
     arrivals = landing.read_lines(spark, folder, max_files)
-    return write_batches(arrivals, convert, checkpoint, interval)
+    return _for_each_numbered_batch(arrivals, convert, checkpoint, interval)
 
 
 def converted_table(spark: SparkSession, table_folder: str) -> DataFrame:

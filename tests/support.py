@@ -5,7 +5,7 @@ import io
 import json
 import math
 from contextlib import contextmanager, redirect_stdout
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from caseledger.schemas import OBSERVATION_FIELDS
+from caseledger.schemas import LOADED_OBSERVATION, OBSERVATION_FIELDS
 from caseledger.sources.dataset import TABLES
 
 HEADER = ",".join(OBSERVATION_FIELDS)
@@ -42,6 +42,20 @@ def table_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def january(day):
+    """A day counted from the start of 2021; it may run on into later months."""
+    return date(2020, 12, 31) + timedelta(day)
+
+
+def loads(spark, *days):
+    """Observations of one place, loaded in the order given, from pairs of a day and fields."""
+    rows = [
+        {"obs_id": number, "location": "Alba", "date": january(day), "loaded_at": NOON, **fields}
+        for number, (day, fields) in enumerate(days)
+    ]
+    return frame(spark, LOADED_OBSERVATION, rows)
+
+
 def csv_line(location, **fields):
     given = {"location": location, "date": "2021-01-02", **fields}
     return ",".join(given.get(name, "") for name in OBSERVATION_FIELDS)
@@ -92,7 +106,9 @@ class Inbox:
 
     def deliver(self, *rows):
         name = f"{len(list(self._folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table(self._schema, rows), self._folder / name)
+        # A running stream must not see the file half written.
+        pq.write_table(arrow_table(self._schema, rows), self._folder / f".{name}")
+        (self._folder / f".{name}").rename(self._folder / name)
         return self.stream
 
 
@@ -139,6 +155,10 @@ def tuples(result, *columns):
     return sorted((tuple(row[name] for name in columns) for row in rows_of(result)), key=_sort_key)
 
 
+def all_tuples(result):
+    return tuples(result, *result.columns)
+
+
 def assert_same_rows(actual, expected):
     """The same rows, columns and column order; floats may differ in their last digits."""
     actual, expected = (sorted(rows_of(side), key=_sort_key) for side in (actual, expected))

@@ -1,15 +1,26 @@
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from caseledger.plans import ingest as plans
 from caseledger.sources import landing
 from caseledger.sources.dataset import load
 from caseledger.sources.tables import AppendTable
 from caseledger.sources.topics import FolderBroker
 from caseledger.streaming import ingest
 from caseledger.streaming.control import drain
-from tests.support import HEADER, assert_same_rows, csv_line, land, settings, tuples
+from tests.support import (
+    HEADER,
+    all_tuples,
+    assert_same_rows,
+    csv_line,
+    land,
+    settings,
+    tuples,
+    write_dataset,
+)
 
 
 @pytest.fixture
@@ -49,14 +60,54 @@ def test_file_names_that_look_like_patterns_are_read_once(spark, tmp_path, broke
     assert broker.read("covid").count() == 3
 
 
-def test_cutting_long_files_into_pieces_changes_no_row(spark, awkward_dir, tmp_path):
-    lines = load(spark, awkward_dir, "lake_lines")
-    landing.restore_files(lines, f"{tmp_path}/whole", lines_per_file=10**9)
-    landing.restore_files(lines, f"{tmp_path}/cut", lines_per_file=3)
-    whole = landing.read_csv(spark, f"{tmp_path}/whole", streaming=False)
-    cut = landing.read_csv(spark, f"{tmp_path}/cut", streaming=False)
-    assert len(cut.inputFiles()) > len(whole.inputFiles())
-    assert_same_rows(cut, whole)
+def test_cutting_long_files_into_pieces_changes_no_row(spark, awkward_dir, tmp_path, broker):
+    for topic, length in [("whole", 10**9), ("cut", 3)]:
+        landing.restore_files(load(spark, awkward_dir, "lake_lines"), f"{tmp_path}/{topic}", length)
+        job = (spark, f"{tmp_path}/{topic}", broker, f"{tmp_path}/{topic}-checkpoint", topic)
+        drain(ingest.ingest(*job, max_files=None))
+    assert len(list(tmp_path.glob("cut/*/*"))) > len(list(tmp_path.glob("whole/*/*")))
+    assert_same_rows(broker.read("cut").select("value"), broker.read("whole").select("value"))
+
+
+def recorded(tmp_path, *files):
+    rows = [
+        {"file_id": file_id, "line_no": line_no, "line": line}
+        for file_id, lines in enumerate(files)
+        for line_no, line in lines
+    ]
+    return write_dataset(tmp_path / "data", lake_lines=rows)
+
+
+def test_forty_files_make_forty_batches(spark, tmp_path):
+    data = recorded(tmp_path, *[[(1, HEADER), (2, csv_line("Alba"))]] * 40)
+    published = plans.ingest_csv_to_topic(spark, data)
+    assert len({Path(file).parent for file in published.inputFiles()}) == 40
+
+
+def test_a_long_file_with_blank_pieces_gets_one_verdict(spark, tmp_path):
+    lines = ["", " ", HEADER, "", csv_line("Alba")]
+    data = recorded(tmp_path, [(n * landing.LINES_PER_PIECE, line) for n, line in enumerate(lines)])
+    assert all_tuples(plans.ingest_with_header_check(spark, data)) == [(0, 56, None, True, 1, 1)]
+
+
+def test_all_readers_agree_on_lines_and_numbers(spark, tmp_path):
+    spellings = ["12d", "3f", "0x1p3", "1e2"]
+    numbers = [csv_line("3d", new_cases=text) for text in spellings]
+    lines = [" ", f"{HEADER}\r", csv_line("Al\rba"), "\t", "  ", "x,y,Short\r", *numbers]
+    data = recorded(tmp_path, list(enumerate(lines, 1)))
+    expected = [(None, None), *[("3d", None)] * 3, ("3d", 100), ("Al\rba", None), ("Short", None)]
+    for query in (plans.ingest_csv_to_topic, plans.lake_to_table_by_header):
+        assert tuples(query(spark, data), "location", "new_cases") == expected
+    checked = plans.ingest_with_header_check(spark, data)
+    assert tuples(checked, "data_lines", "published") == [(7, 7)]
+
+
+def test_a_checked_ingest_reads_its_files_once(spark, tmp_path, broker):
+    folder = land(tmp_path, "a.csv", HEADER, csv_line("Alba"), "short")
+    audit = ingest.HeaderAudit(spark, tmp_path / "audit")
+    query = ingest.ingest_checking_headers(spark, folder, broker, audit, f"{tmp_path}/checkpoint")
+    drain(query)
+    assert query.lastProgress.numInputRows == 3
 
 
 def test_line_numbers_hold_across_the_splits_of_a_file(spark, tmp_path, broker):
