@@ -1,7 +1,7 @@
 """Curves through one location's series at a time.
 
-These fits are sequential or iterative, so NumPy runs them inside tasks. Spark first reduces the
-loads to one row per day, so the calendar bounds each group, and spreads the locations.
+Spark first reduces the loads to one row per day, so the calendar bounds each group, and spreads the
+locations. Smoothing is a fold in SQL; the other fits are iterative, so NumPy runs them in tasks.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseledger.operators.series import current_days
@@ -72,16 +72,28 @@ def smoothed_trend(
 ) -> DataFrame:
     """Holt's linear smoothing of daily cases, one step per report, projected ``horizon`` steps."""
 
-    def smooth(cases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        states = [(float(cases[0]), 0.0)]
-        for reported in cases[1:].tolist():
-            level, trend = states[-1]
-            updated = level_gain * reported + (1 - level_gain) * (level + trend)
-            states.append((updated, trend_gain * (updated - level) + (1 - trend_gain) * trend))
-        levels, trends = np.array(states).T
-        return levels, levels + horizon * trends
-
-    return _along_series(observations, "new_cases", ["level", "projected"], smooth)
+    def state(day: Column, level: Column, trend: Column) -> Column:
+        return day.withField("level", level).withField("trend", trend)
+
+    def advance(states: Column, day: Column) -> Column:
+        last = F.element_at(states, -1)
+        level = level_gain * day["new_cases"] + (1 - level_gain) * (last["level"] + last["trend"])
+        trend = trend_gain * (level - last["level"]) + (1 - trend_gain) * last["trend"]
+        return F.concat(states, F.array(state(day, level, trend)))
+
+    first = F.col("days")[0]
+    start = F.array(state(first, first["new_cases"], F.lit(0.0)))
+    start = start.cast("array<struct<date: date, new_cases: double, level: double, trend: double>>")
+    states = F.aggregate(F.slice("days", 2, F.size("days")), start, advance)
+    projected = (F.col("level") + horizon * F.col("trend")).alias("projected")
+    return (
+        current_days(observations, ["new_cases"])
+        .where(F.col("new_cases").isNotNull())
+        .groupBy("location")
+        .agg(F.sort_array(F.collect_list(F.struct("date", "new_cases"))).alias("days"))
+        .select("location", F.inline(states))
+        .select("location", "date", "new_cases", "level", projected)
+    )
 
 
 def repair_totals(observations: DataFrame, measure: str = "total_cases") -> DataFrame:

@@ -4,6 +4,7 @@ An example is a complete Monday-to-Sunday week after three complete weeks. Its f
 rates over those three weeks, which carry over between locations of any size.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -18,8 +19,6 @@ from caseledger.workspace import materialize
 
 DEFAULT_SPLIT = date(2021, 7, 5)
 
-# With fewer examples than this, a fitted model would be worse than none.
-_MIN_EXAMPLES = 20
 _MAX_LOG_GROWTH = 1.5
 _SERIES = {"cases": "new_cases", "deaths": "new_deaths"}
 
@@ -107,9 +106,14 @@ def _split(examples: DataFrame, split: date) -> tuple[DataFrame, DataFrame]:
 
 
 def _fitted(training: DataFrame, features: Sequence[str], **settings: str | float) -> Column:
-    """The linear predictor of a model fitted to ``label``; zero if there is too little to learn."""
-    if training.count() < _MIN_EXAMPLES:
+    """The linear predictor of a model fitted to ``label``; zero without any example."""
+    count, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    if count == 0:
         return F.lit(0.0)
+    if lowest == highest:
+        # Only an intercept is left to learn. Odds follow the rule of succession to stay finite.
+        odds = math.copysign(math.log(count + 1), lowest - 0.5)
+        return F.lit(odds if settings["family"] == "binomial" else lowest)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
     model = GeneralizedLinearRegression(**settings).fit(vectors)
     # Dropping the last digits keeps the order of summation from showing in the forecasts.

@@ -20,31 +20,34 @@ from caseledger.models.linear import clamp
 from caseledger.operators.series import by_date, calendar_span, located
 from caseledger.workspace import materialize
 
-# A location that stays silent for longer than this is taken to have stopped reporting.
-_MAX_SILENCE = 7
 _MAX_LOG_RATIO = 20
 
 
 def nowcast(
-    observations: DataFrame, as_of: date | None = None, horizon: int = 28, coverage: float = 0.95
+    observations: DataFrame,
+    as_of: date | None = None,
+    horizon: int = 28,
+    coverage: float = 0.95,
+    max_silence: int = 7,
 ) -> DataFrame:
     """The ``expected`` final count of each unsettled day, with a range from ``low`` to ``high``.
 
-    Only loads up to ``as_of`` are used. It defaults to the day on which the newest date first came
-    in, which is today while the feed is live. Negative counts are corrections and stay as they are.
+    Only loads up to ``as_of`` are used. It defaults to the day of the last load, so that all count;
+    an earlier day gives a backtest. A location that is silent for over ``max_silence`` days is
+    taken to have stopped reporting. Negative counts are corrections and stay as they are.
     """
     loaded_on = F.col("loaded_at").cast("date")
     plausible = is_finite(F.col("new_cases")) & (loaded_on >= F.col("date"))
     loads = located(observations).where(plausible)
     if as_of is None:
-        arrivals = loads.groupBy("date").agg(F.min(loaded_on).alias("first_loaded"))
-        as_of = arrivals.agg(F.max_by("first_loaded", "date")).first()[0]
+        as_of = loads.agg(F.max(loaded_on)).first()[0]
     today = F.lit(as_of).cast("date")
     age = F.datediff(today, "date")
 
     days = materialize(_histories(loads.where(loaded_on <= today), horizon), "report-histories")
-    ratios = _ratios(days.where(age >= horizon), horizon, coverage)
-    pending = _pending_days(days.where(age < horizon + _MAX_SILENCE), today).where(age < horizon)
+    ratios = _ratios(days.where(age >= horizon), horizon, coverage, max_silence)
+    recent = days.where(age < horizon + max_silence)
+    pending = _pending_days(recent, today, max_silence).where(age < horizon)
     basis = F.col("basis")
 
     def scaled(ratio: str) -> Column:
@@ -96,10 +99,10 @@ def _revision_examples(settled: DataFrame, horizon: int) -> DataFrame:
     )
 
 
-def _silence_examples(settled: DataFrame) -> DataFrame:
+def _silence_examples(settled: DataFrame, max_silence: int) -> DataFrame:
     """Each day as if it had been awaited since each of the reports just before it."""
     report = F.struct("date", "level", "steady")
-    earlier = F.collect_list(report).over(calendar_span(-_MAX_SILENCE, -1))
+    earlier = F.collect_list(report).over(calendar_span(-max_silence, -1))
     pairs = settled.withColumn("earlier", earlier).withColumn("earlier", F.explode("earlier"))
     silence = F.datediff("date", "earlier.date")
     return pairs.select(
@@ -112,13 +115,13 @@ def _silence_examples(settled: DataFrame) -> DataFrame:
     )
 
 
-def _ratios(settled: DataFrame, horizon: int, coverage: float) -> DataFrame:
+def _ratios(settled: DataFrame, horizon: int, coverage: float, max_silence: int) -> DataFrame:
     """Per kind of day and days ``elapsed``, the mean and range of (final + 1) / (basis + 1)."""
     log_ratio = clamp(F.log1p("reported") - F.log1p("basis"), -_MAX_LOG_RATIO, _MAX_LOG_RATIO)
     # A histogram of bounded size comes first, so that the history is not copied once per age.
     histogram = (
         _revision_examples(settled, horizon)
-        .unionByName(_silence_examples(settled))
+        .unionByName(_silence_examples(settled, max_silence))
         .where((F.col("first") <= F.col("last")) & (F.col("basis") >= 0) & (F.col("reported") >= 0))
         .withColumn("log_ratio", F.rint(log_ratio * 100) / 100)
         .groupBy("status", "steady", "first", "last", "log_ratio")
@@ -137,12 +140,12 @@ def _ratios(settled: DataFrame, horizon: int, coverage: float) -> DataFrame:
     )
 
 
-def _pending_days(recent: DataFrame, today: Column) -> DataFrame:
+def _pending_days(recent: DataFrame, today: Column, max_silence: int) -> DataFrame:
     """Recent days, and the missing ones that follow them before today, each with its ``basis``."""
     missing = F.datediff(F.coalesce(F.lead("date").over(by_date()), today), "date") - 1
     is_reported, age = F.col("silence") == 0, F.datediff(today, "date")
     return (
-        recent.withColumn("missing", clamp(missing, 0, _MAX_SILENCE).cast("int"))
+        recent.withColumn("missing", clamp(missing, 0, max_silence).cast("int"))
         .withColumn("silence", F.explode(F.sequence(F.lit(0), "missing")))
         .select(
             "location",

@@ -13,11 +13,20 @@ from caseledger.models.clusters import cluster_profiles
 from caseledger.models.nowcast import nowcast
 from caseledger.models.peers import nearest_peers
 from caseledger.models.profiles import FEATURES, location_profiles
+from caseledger.operators.series import current_days
 from caseledger.plans import estimates, estimates_sql
 from caseledger.plans.shared_sql import DAYS
 from caseledger.schemas import LOADED_OBSERVATION
 from caseledger.sources.dataset import load
-from tests.support import assert_same_rows, frame, rows_of, settings, sql_rows, tuples
+from tests.support import (
+    assert_same_rows,
+    frame,
+    physical_plan,
+    rows_of,
+    settings,
+    sql_rows,
+    tuples,
+)
 
 
 def table(result):
@@ -340,3 +349,44 @@ def test_nowcast_ranges_cover_what_was_reported_later(spark, data_dir):
     covered = checked.final.between(checked.low, checked.high).groupby(checked.status).mean()
     assert covered["reported"] > 0.9 and covered["awaited"] > 0.8
     assert rows_of(estimates.nowcast_recent_cases(spark, data_dir))
+
+
+def test_the_nowcast_uses_loads_that_came_after_the_newest_date(spark):
+    arrivals = [(9, 10, 5), (9, 20, 8), (8, 20, 3)]
+    rows = [
+        {"location": "Alba", "date": date(2021, 1, day), "new_cases": cases}
+        | {"loaded_at": datetime(2021, 1, loaded)}
+        for day, loaded, cases in arrivals
+    ]
+    found = nowcast(observed(spark, rows), max_silence=1)
+    assert tuples(found, "age_days", "reported") == [(10, None), (11, 8), (12, 3)]
+
+
+def test_the_nowcast_beats_provisional_counts_as_they_stand(spark, data_dir):
+    counts = load(spark, data_dir, "provisional_counts")
+    final = table(current_days(counts, ["new_cases"])).query("new_cases >= 0")
+    days = sorted(final.date)
+    found = pd.concat(table(nowcast(counts, days[len(days) * n // 10])) for n in (5, 7))
+    checked = found.query("status == 'reported' and reported >= 0").merge(final)
+    errors = checked[["expected", "reported"]].sub(checked.new_cases, axis=0).abs().sum()
+    assert errors["expected"] < 0.8 * errors["reported"]
+    assert checked.new_cases.between(checked.low, checked.high).mean() > 0.85
+
+
+@pytest.mark.parametrize("weeks_to_learn_from", [1, 4])
+def test_a_few_examples_are_enough_to_learn_from(spark, weeks_to_learn_from):
+    start = forecasts.DEFAULT_SPLIT - timedelta(weeks=3 + weeks_to_learn_from)
+    rows = [
+        {"location": "Alba", "date": start + timedelta(day)}
+        | dict.fromkeys(["new_cases", "new_deaths"], 10 * 2 ** (day // 7))
+        for day in range(7 * (4 + weeks_to_learn_from))
+    ]
+    [forecast] = rows_of(forecasts.death_forecasts(observed(spark, rows)))
+    [warning] = rows_of(forecasts.surge_warnings(observed(spark, rows)))
+    assert forecast["predicted"] == pytest.approx(forecast["deaths"], rel=0.05)
+    assert warning["probability"] > 0.6
+
+
+def test_smoothing_stays_in_the_jvm(spark, data_dir):
+    plan = physical_plan(estimates.smoothed_case_trend(spark, data_dir))
+    assert "Arrow" not in plan and "Python" not in plan
