@@ -123,9 +123,11 @@ def policy_responses(
 ) -> DataFrame:
     """Each sharp change in the stringency of restrictions, with case growth before and after it.
 
-    A change is a ``step`` of at least ``min_step`` points, up or down, within a week. Growth is a
-    complete week's cases over those of the week before: for the week ending the day before the
-    change, and for the one ending ``delay`` days after it. This describes; it shows no cause.
+    A change begins on the day when the index stands at least ``min_step`` points above, or below,
+    a reading of the seven days before, and lasts while that stays so. It gives one row, whose
+    ``step`` is the greatest such difference. Growth is a complete week's cases over those of the
+    week before: for the week ending the day before the change, and for the one ending ``delay``
+    days after it. This describes; it shows no cause.
     """
 
     def week_ending(day: int) -> Column:
@@ -136,13 +138,20 @@ def policy_responses(
         base = week_ending(day - 7)
         return positive(week_ending(day)) / F.when(base >= min_cases, base)
 
-    stringency = F.col("stringency_index")
-    is_recent = F.datediff("date", F.lag("date").over(by_date())) <= 7
+    stringency, direction = F.col("stringency_index"), F.col("direction")
+    in_order = Window.partitionBy("location", "direction").orderBy(F.unix_date("date"))
+    rise = direction * stringency - F.min(direction * stringency).over(in_order.rangeBetween(-7, 0))
+    opening = F.struct("date", stringency, "growth_before", "growth_after")
     return (
         current_days(observations, ["new_cases", "stringency_index"])
         .withColumns({"growth_before": growth(-1), "growth_after": growth(delay)})
         .where(stringency.isNotNull())
-        .withColumn("step", F.when(is_recent, stringency - F.lag(stringency).over(by_date())))
-        .where(F.abs("step") >= min_step)
+        .withColumn("direction", F.explode(F.lit([1, -1])))
+        .withColumn("rise", rise)
+        .withColumn("calm_days", F.count_if(F.col("rise") < min_step).over(in_order))
+        .where(F.col("rise") >= min_step)
+        .groupBy("location", "direction", "calm_days")
+        .agg(F.min(opening).alias("opening"), (direction * F.max("rise")).alias("step"))
+        .select("location", "step", "opening.*")
         .select("location", "date", stringency, "step", "growth_before", "growth_after")
     )

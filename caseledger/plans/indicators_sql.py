@@ -209,12 +209,21 @@ FROM weeks WHERE week_cases >= 12 AND week_pressure >= 12
 """
 
 POLICY_RESPONSES = f"""
-WITH {DAYS}, steps AS (
-    SELECT location, date, stringency_index,
-           stringency_index - lag(stringency_index) OVER series AS step
-    FROM days WHERE stringency_index IS NOT NULL
-    WINDOW series AS (PARTITION BY location ORDER BY date)
-    QUALIFY abs(step) >= 15 AND date - lag(date) OVER series <= 7
+WITH {DAYS}, readings AS (
+    SELECT location, date, stringency_index FROM days WHERE stringency_index IS NOT NULL
+), rises AS (
+    SELECT r.*, direction, max(direction * (r.stringency_index - e.stringency_index)) AS rise
+    FROM (VALUES (1), (-1)) AS d(direction), readings AS r
+    JOIN readings AS e ON e.location = r.location AND e.date BETWEEN r.date - 7 AND r.date
+    GROUP BY ALL
+), episodes AS (
+    SELECT *, max(date) FILTER (rise < 15) OVER (PARTITION BY location, direction ORDER BY date)
+           AS calm_on
+    FROM rises QUALIFY rise >= 15
+), steps AS (
+    SELECT location, min(date) AS date, arg_min(stringency_index, date) AS stringency_index,
+           direction * max(rise) AS step
+    FROM episodes GROUP BY location, direction, calm_on
 ), weeks AS (
     SELECT location, date, sum(new_cases) OVER seven AS cases FROM days
     WINDOW seven AS ({_LAST_DAYS.format(7)}) QUALIFY count(new_cases) OVER seven = 7
