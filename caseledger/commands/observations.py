@@ -53,9 +53,10 @@ def export_report(
     broker: Broker,
     table: str = REPORT_TABLE,
     topic: str = REPORT_TOPIC,
+    split_by: str | None = None,
 ) -> None:
-    """Publish every row of the report table to a topic."""
-    exports.export_table(database, broker, table, topic)
+    """Publish every row of the report table, or of any other, to a topic."""
+    exports.export_table(database, broker, table, topic, split_by)
 
 
 def tail(

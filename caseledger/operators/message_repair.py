@@ -11,19 +11,21 @@ from pyspark.sql.types import MapType
 from caseledger.functions.dates import iso_date
 from caseledger.functions.evaluation import evaluated_once
 from caseledger.functions.json_text import parse_object
-from caseledger.operators.messages import POSITION
+from caseledger.operators.messages import PRECEDENCE
 from caseledger.schemas import OBSERVATION, OBSERVATION_FIELDS, STRING
 
 _DAY_FIRST = r"\A(\d\d)/(\d\d)/(\d{4})\z"
 _EPOCH_DAYS = r"\A\d{5}\z"
+# A character of two, three or four bytes in UTF-8, as it looks when read as Latin-1.
+_UTF8_SEQUENCE = r"[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3}"
 
 
 def repair_observations(messages: DataFrame) -> DataFrame:
-    """The observations that can be recovered, each with its position, ``item_no`` and ``repairs``.
+    """The observations that can be recovered, each with its origin, ``item_no`` and ``repairs``.
 
     ``repairs`` lists, joined by commas, what was needed:
 
-    - ``re_encoded``: the bytes were Latin-1 rather than UTF-8;
+    - ``re_encoded``: the bytes were Latin-1 rather than UTF-8, and not a mixture of both;
     - ``unwrapped``: the observation was one item of an array;
     - ``renamed``: a field's name was in the wrong case;
     - ``redated``: the date was day-first, or a count of days since 1970.
@@ -45,7 +47,7 @@ def repair_observations(messages: DataFrame) -> DataFrame:
     fields = {field.name: _field(field.name).try_cast(field.dataType) for field in OBSERVATION}
     fields["date"] = F.coalesce(strict_date, F.when(believable, other_date))
     repaired = _objects(messages).select(
-        *POSITION,
+        *PRECEDENCE,
         "item_no",
         F.concat_ws(",", *(F.when(flag, name) for name, flag in needed.items())).alias("repairs"),
         *(value.alias(name) for name, value in fields.items()),
@@ -56,7 +58,7 @@ def repair_observations(messages: DataFrame) -> DataFrame:
 def _objects(messages: DataFrame) -> DataFrame:
     """One row per JSON object in a value, with the ``texts`` of the observation fields in order."""
     utf8 = F.try_validate_utf8(F.col("value").cast("string"))
-    text = F.col("text")
+    latin1, text = F.decode("value", "ISO-8859-1"), F.col("text")
     items = F.when(F.col("unwrapped"), F.from_json(text, "array<string>")).otherwise(F.array(text))
     members = parse_object(F.col("item"), MapType(STRING, STRING))["body"]
 
@@ -65,7 +67,7 @@ def _objects(messages: DataFrame) -> DataFrame:
 
     return (
         messages.withColumn("re_encoded", utf8.isNull())
-        .withColumn("text", F.coalesce(utf8, F.decode("value", "ISO-8859-1")))
+        .withColumn("text", F.coalesce(utf8, F.when(~latin1.rlike(_UTF8_SEQUENCE), latin1)))
         .withColumn("unwrapped", text.rlike(r"\A\s*\["))
         .select("*", F.posexplode(items).alias("item_no", "item"))
         .withColumn("members", evaluated_once(members))

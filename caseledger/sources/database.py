@@ -1,28 +1,39 @@
 """Relational tables, in a JDBC database or as Parquet in a warehouse folder."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import date
+from functools import reduce
 from itertools import pairwise
+from operator import and_
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from caseledger.files import Folder
-from caseledger.functions.numbers import is_finite
+from caseledger.functions.evaluation import any_of
+from caseledger.functions.numbers import finite, is_finite
 from caseledger.schemas import DATE, DOUBLE
 from caseledger.sources.tables import empty_frame
 
+CONNECTIONS = 16
+
 # Databases whose double columns reject NaN and the infinities. PostgreSQL accepts them.
 _FINITE_ONLY = ("jdbc:derby:", "jdbc:db2:", "jdbc:mysql:", "jdbc:mariadb:", "jdbc:sqlserver:")
 _SPECIAL_VALUES = "special_values"
 
 # The SQL states for "this index exists" in PostgreSQL, Derby and the ODBC standard.
 _INDEX_EXISTS = ("42P07", "X0Y32", "42S11")
+# The SQL states for "no such table" in Derby, Db2, MySQL and SQL Server.
+_TABLE_MISSING = ("42X05", "42704", "42S02", "S0002")
+
+# The rows whose integer columns lie between these bounds, both included.
+Span = Mapping[str, tuple[int, int]]
 
 
 class Database(Protocol):
@@ -35,7 +46,14 @@ class Database(Protocol):
         """Append rows, creating the table if it is missing."""
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """Read a table with its own schema, in parallel ranges of a number or date column."""
+        """Read a table with its own schema, in parallel ranges of a number or date column.
+
+        By default that is its first date column, or else its first number column. A table that is
+        split by neither kind of column is read in one piece.
+        """
+
+    def read_spans(self, table: str, spans: Sequence[Span]) -> DataFrame:
+        """Read only the rows in some spans, which must not overlap."""
 
 
 @dataclass(frozen=True)
@@ -43,14 +61,15 @@ class JdbcDatabase:
     """A database reached through JDBC, by at most ``connections`` tasks at a time.
 
     ``properties`` hold the credentials and any option of Spark's JDBC source. Where the database
-    cannot store NaN, infinities or negative zero, tables get one extra column that keeps them, and
-    :meth:`read` puts them back.
+    cannot store NaN, infinities or negative zero, tables that are created here get one extra column
+    that keeps them, and :meth:`read` puts them back. A table that exists without that column is
+    left as it is, and gets null for NaN and the infinities.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: dict[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 16
+    connections: int = CONNECTIONS
 
     def create(self, table: str, schema: StructType, unique: Sequence[str] = ()) -> None:
         self.append(empty_frame(self.spark, schema), table)
@@ -59,55 +78,90 @@ class JdbcDatabase:
 
     def append(self, rows: DataFrame, table: str) -> None:
         if self.url.startswith(_FINITE_ONLY):
-            rows = _set_special_values_aside(rows)
+            has_room = self._keeps_special_values(table)
+            rows = _set_special_values_aside(rows) if has_room else _finite_only(rows)
         options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
-        rows.write.jdbc(self.url, table, mode="append", properties=options)
+        # Left to itself, Spark would run all the work before the inserts in as few tasks too.
+        dealt = rows.repartition(int(options["numPartitions"]))
+        dealt.write.jdbc(self.url, table, mode="append", properties=options)
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        rows = self._scan(table)
-        if split_by is not None and rows.schema[split_by].dataType == DATE:
-            rows = self._scan(table, predicates=self._date_ranges(table, split_by))
-        elif split_by is not None:
-            rows = self._scan(table, **self._number_ranges(table, split_by))
-        return _restore_special_values(rows) if _SPECIAL_VALUES in rows.columns else rows
-
-    def _scan(self, table: str, predicates: list[str] | None = None, **options: str) -> DataFrame:
+        schema = self._scan(table).schema
+        dates = [column.name for column in schema if column.dataType == DATE]
+        numbers = [column.name for column in schema if isinstance(column.dataType, NumericType)]
+        split_by = split_by or next(iter(dates + numbers), None)
+        if split_by in dates:
+            conditions = self._date_ranges(table, split_by, numbers)
+        elif split_by in numbers:
+            conditions = self._number_ranges(table, [split_by], "1 = 1", self.connections)
+        else:
+            conditions = []
+        return _restore_special_values(self._scan(table, conditions))
+
+    def read_spans(self, table: str, spans: Sequence[Span]) -> DataFrame:
+        def condition(span: Span) -> str:
+            return " AND ".join(
+                f"{self._quoted(name)} BETWEEN {low:d} AND {high:d}"
+                for name, (low, high) in span.items()
+            )
+
+        return _restore_special_values(self._scan(table, list(map(condition, spans)) or ["1 = 0"]))
+
+    def _keeps_special_values(self, table: str) -> bool:
+        try:
+            return _SPECIAL_VALUES in self._scan(table).columns
+        except Py4JJavaError as error:
+            if _sql_state(self.spark, error) not in _TABLE_MISSING:
+                raise
+            return True
+
+    def _scan(self, table: str, conditions: Sequence[str] = ()) -> DataFrame:
         # Without a fetch size, some clients hold a task's whole result in memory.
-        properties = {"fetchsize": "10000", **options, **self.properties}
-        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
+        options = {"fetchsize": "10000", **self.properties}
+        predicates = list(conditions) or None
+        rows = self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
+        return rows.coalesce(self.connections) if len(conditions) > self.connections else rows
 
     def _quoted(self, name: str) -> str:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         return dialect.quoteIdentifier(name)
 
-    def _date_ranges(self, table: str, column: str) -> list[str] | None:
+    def _date_ranges(self, table: str, column: str, numbers: Sequence[str]) -> list[str]:
         """Conditions that cut a table into about equally full ranges of days.
 
         Equally long ranges would leave most rows to one task after a busy season or a mistyped
-        year. The database counts the rows of each day, and the calendar bounds that list.
+        year. The database counts the rows of each day, and the calendar bounds that list. A day
+        with more than a task's share, or as many rows without a date, is cut by a number column.
         """
         day = self._quoted(column)
         counts = f"SELECT {day}, COUNT(*) AS tally FROM {table} GROUP BY {day}"
-        tallies = sorted(self._scan(f"({counts}) tallies").dropna().collect())
-        cuts = [f"{{d '{cut}'}}" for cut in _even_cuts(tallies, self.connections)]
-        if not cuts:
-            return None
-        between = [f"{day} >= {low} AND {day} < {high}" for low, high in pairwise(cuts)]
-        return [f"{day} IS NULL OR {day} < {cuts[0]}", *between, f"{day} >= {cuts[-1]}"]
-
-    def _number_ranges(self, table: str, column: str) -> dict[str, str]:
-        """The options with which Spark cuts a number column into equally long ranges."""
-        number = self._quoted(column)
-        bounds = f"SELECT MIN({number}) AS low, MAX({number}) AS high FROM {table}"
-        low, high = self._scan(f"({bounds}) bounds").first()
-        if low is None:
-            return {}
-        return {
-            "partitionColumn": column,
-            "lowerBound": str(low),
-            "upperBound": str(high),
-            "numPartitions": str(self.connections),
-        }
+        tallies = dict(self._scan(f"({counts}) tallies").collect())
+        share = sum(tallies.values()) / self.connections
+        busy = {when: rows for when, rows in tallies.items() if rows > max(share, 1)}
+        conditions = []
+        for when, rows in busy.items():
+            on_day = f"{day} IS NULL" if when is None else f"{day} = {_date_literal(when)}"
+            conditions += self._number_ranges(table, numbers, on_day, math.ceil(rows / share))
+
+        others = sorted((when, tallies[when]) for when in tallies.keys() - {None, *busy})
+        cuts = _even_cuts(others, max(self.connections - len(conditions), 1))
+        not_busy = "".join(f" AND {day} <> {_date_literal(when)}" for when in busy if when)
+        first, *later = (span + not_busy for span in _ranges(day, list(map(_date_literal, cuts))))
+        return [first if None in busy else f"{day} IS NULL OR {first}", *later, *conditions]
+
+    def _number_ranges(
+        self, table: str, columns: Sequence[str], scope: str, parts: int
+    ) -> list[str]:
+        """Cut the rows in ``scope`` into equally long ranges of the first column that varies."""
+        for number in map(self._quoted, columns):
+            ends = f"SELECT MIN({number}) AS low, MAX({number}) AS high FROM {table} WHERE {scope}"
+            low, high = self._scan(f"({ends}) ends").first()
+            if low is not None and 0 < float(high - low) < math.inf:
+                cuts = [float(low + (high - low) / parts * part) for part in range(1, parts)]
+                first, *later = _ranges(number, [f"{cut:.17E}" for cut in cuts])
+                spans = [f"{number} IS NULL OR {first}", *later]
+                return [f"{scope} AND ({span})" for span in spans]
+        return [scope]
 
     def _create_unique_index(self, table: str, columns: Sequence[str]) -> None:
         java = self.spark._jvm.java
@@ -120,10 +174,30 @@ class JdbcDatabase:
                 statement = connection.createStatement()
                 statement.execute(f"CREATE UNIQUE INDEX {name} ON {table} ({listed})")
             except Py4JJavaError as error:
-                if error.java_exception.getSQLState() not in _INDEX_EXISTS:
+                if _sql_state(self.spark, error) not in _INDEX_EXISTS:
                     raise
 
 
+def _sql_state(spark: SparkSession, error: Py4JJavaError) -> str | None:
+    sql_error = spark._jvm.java.lang.Class.forName("java.sql.SQLException")
+    cause = error.java_exception
+    while cause is not None and not sql_error.isInstance(cause):
+        cause = cause.getCause()
+    return None if cause is None else cause.getSQLState()
+
+
+def _date_literal(day: date) -> str:
+    return f"{{d '{day}'}}"
+
+
+def _ranges(column: str, cuts: Sequence[str]) -> list[str]:
+    """Conditions of which every value but null meets exactly one, given ascending literals."""
+    if not cuts:
+        return [f"{column} IS NOT NULL"]
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+    return [f"{column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}"]
+
+
 def _even_cuts(tallies: Sequence[tuple[date, int]], parts: int) -> list[date]:
     """Given the rows of each day in order, the days on which all parts but the first begin."""
     share = sum(rows for _, rows in tallies) / parts
@@ -155,7 +229,13 @@ def _set_special_values_aside(rows: DataFrame) -> DataFrame:
     return rows.withColumns({**ordinary, _SPECIAL_VALUES: F.when(any_special, F.to_json(aside))})
 
 
+def _finite_only(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: finite(F.col(name)) for name in _doubles(rows)})
+
+
 def _restore_special_values(rows: DataFrame) -> DataFrame:
+    if _SPECIAL_VALUES not in rows.columns:
+        return rows
     aside = rows.select(_doubles(rows)).schema
     parsed = rows.withColumn(_SPECIAL_VALUES, F.from_json(_SPECIAL_VALUES, aside))
     restored = {name: F.coalesce(name, F.col(_SPECIAL_VALUES)[name]) for name in _doubles(rows)}
@@ -183,6 +263,12 @@ class Warehouse:
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         return self.spark.read.parquet((self._root / table).path)
 
+    def read_spans(self, table: str, spans: Sequence[Span]) -> DataFrame:
+        def condition(span: Span) -> Column:
+            return reduce(and_, (F.col(name).between(*bounds) for name, bounds in span.items()))
+
+        return self.read(table).where(any_of(list(map(condition, spans))))
+
 
 def embedded_database(spark: SparkSession, path: str) -> JdbcDatabase:
     """A Derby database inside the JVM of a local session. No other process can reach it."""

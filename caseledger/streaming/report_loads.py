@@ -1,11 +1,12 @@
 """From the observation topic to the report table."""
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,13 +17,14 @@ from caseledger.operators.messages import (
     POSITION,
     PRECEDENCE,
     QUARANTINED,
+    as_first_sent,
     classify_observations,
     decode_observations,
     encode_json,
 )
 from caseledger.operators.report import rate_report
 from caseledger.schemas import DATE, MESSAGE, REPORT, STRING, record, types_of
-from caseledger.sources.database import Database
+from caseledger.sources.database import Database, Span
 from caseledger.sources.tables import AppendTable, KeyedTable
 from caseledger.sources.topics import Broker, TopicSource
 from caseledger.streaming.control import cached, write_batches, write_topics
@@ -30,13 +32,11 @@ from caseledger.streaming.control import cached, write_batches, write_topics
 logger = logging.getLogger(__name__)
 
 _APPEND_ATTEMPTS = 3
+_READ_BACK_PARTS = 16
 
 
-def _report_stream(
-    source: TopicSource, topic: str, cutoff: date, keep: Sequence[str] = ()
-) -> DataFrame:
-    observations = decode_observations(source.subscribe(topic), schemas.ROW_FIELDS, keep)
-    return rate_report(observations, cutoff, keep)
+def _report(messages: DataFrame, cutoff: date, keep: Sequence[str] = ()) -> DataFrame:
+    return rate_report(decode_observations(messages, schemas.ROW_FIELDS, keep), cutoff, keep)
 
 
 def load_report(
@@ -53,7 +53,7 @@ def load_report(
     A rerun adds nothing, but a failure in the middle of a batch can repeat its rows; see
     :func:`load_report_exactly_once`.
     """
-    report = _report_stream(source, topic, cutoff)
+    report = _report(source.subscribe(topic), cutoff)
     database.create(table, report.schema)
     return write_batches(report, lambda rows, _: database.append(rows, table), checkpoint, interval)
 
@@ -74,7 +74,7 @@ def load_report_exactly_once(
     only the rows that are not there yet. ``on_written`` is told each batch's token after its rows
     are stored and before the stream records its progress.
     """
-    report = _report_stream(source, topic, cutoff, keep=POSITION)
+    report = _report(source.subscribe(topic), cutoff, keep=POSITION)
     database.create(table, report.schema, unique=POSITION)
 
     def store(batch: DataFrame, token: str) -> None:
@@ -88,13 +88,10 @@ def load_report_exactly_once(
 
 def _append_missing(batch: DataFrame, database: Database, table: str) -> None:
     """Append the rows that the table lacks, reading back only the batch's own offset ranges."""
-    ranges = batch.groupBy("partition_no").agg(F.min("offset_no"), F.max("offset_no")).collect()
-    if not ranges:
+    if not (spans := offset_spans(batch)):
         return
-    partition, offset = F.col("partition_no"), F.col("offset_no")
-    in_batch = _any_of([(partition == no) & offset.between(low, high) for no, low, high in ranges])
     for attempt in range(1, _APPEND_ATTEMPTS + 1):
-        stored = database.read(table, split_by="partition_no").where(in_batch).select(*POSITION)
+        stored = database.read_spans(table, spans).select(*POSITION)
         try:
             database.append(batch.join(stored, list(POSITION), "left_anti"), table)
             return
@@ -106,10 +103,18 @@ def _append_missing(batch: DataFrame, database: Database, table: str) -> None:
             logger.warning("appending to %s failed; retrying the rows still missing", table)
 
 
-def _any_of(conditions: list[Column]) -> Column:
-    """Conditions joined by OR, as a tree that stays shallow for thousands of partitions."""
-    half = len(conditions) // 2
-    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]
+def offset_spans(batch: DataFrame, parts: int = _READ_BACK_PARTS) -> list[Span]:
+    """The batch's offset ranges. Each partition's is cut by its share of the rows."""
+    extent = [F.min("offset_no"), F.max("offset_no"), F.count("*")]
+    partitions = batch.groupBy("partition_no").agg(*extent).collect()
+    total, spans = sum(rows for *_, rows in partitions), []
+    for number, low, high, rows in partitions:
+        step = (high - low) // math.ceil(parts * rows / total) + 1
+        spans += [
+            {"partition_no": (number, number), "offset_no": (start, min(start + step - 1, high))}
+            for start in range(low, high + 1, step)
+        ]
+    return spans
 
 
 class AccountedLoad:
@@ -162,10 +167,11 @@ def recover_quarantined(
 ) -> StreamingQuery:
     """Publish again, as clean messages, the quarantined observations that can be repaired.
 
-    Headers tell where each came from and what was done to it. The quarantine stays as it is.
+    Headers tell when and where each was first sent and what was done to it, so that it ranks
+    where its original did. The quarantine stays as it is.
     """
     repaired = repair_observations(tables.quarantine.follow())
-    origin = {name: F.col(name) for name in (*POSITION, "item_no", "repairs")}
+    origin = {name: F.col(name) for name in (*PRECEDENCE, "item_no", "repairs")}
     messages = encode_json(repaired, topic, value=schemas.OBSERVATION_FIELDS, headers=origin)
     return write_topics(messages, broker, checkpoint, interval)
 
@@ -185,5 +191,6 @@ def upsert_report(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep a :func:`current_report` up to date, so that revisions replace earlier figures."""
-    report = _report_stream(source, topic, cutoff, keep=PRECEDENCE).dropna(subset="location")
+    messages = as_first_sent(source.subscribe(topic))
+    report = _report(messages, cutoff, keep=PRECEDENCE).dropna(subset="location")
     return write_batches(report, table.merge, checkpoint, interval)

@@ -25,6 +25,7 @@ PAYLOADS = [
         ' [{"date":"2021-01-02"}, 5, null, {}, {"Date":18629}]',
         [("unwrapped", None, DAY, None), ("unwrapped,renamed,redated", None, DAY, None)],
     ),
+    (b'{"location":"S\xc3\xa3o \xff","date":"2021-01-02"}', []),
     ('{"date":"31/12/2999"}', []),
     ('{"date":"30/02/2021"}', []),
     ('{"date":1609545600}', []),
@@ -57,6 +58,20 @@ def test_recovered_messages_are_loaded_once_and_not_quarantined_again(spark, tmp
     assert tables.quarantine.read().count() == len(PAYLOADS)
 
 
+def test_a_recovered_message_does_not_undo_a_later_revision(spark, tmp_path):
+    broker = FolderBroker(spark, tmp_path / "topics")
+    for day, cases in [("02/01/2021", 10), ("2021-01-02", 99)]:
+        sent = message(0, {"location": "Alba", "date": day, "new_cases": cases})
+        broker.publish(frame(spark, MESSAGE, [sent]).select("*", header_map({})))
+    tables = report_loads.AccountedLoad(spark, tmp_path / "load")
+    drain(report_loads.load_report_with_quarantine(broker, tables, f"{tmp_path}/loading"))
+    drain(report_loads.recover_quarantined(tables, broker, f"{tmp_path}/recovery"))
+    report = report_loads.current_report(spark, tmp_path / "report")
+    drain(report_loads.upsert_report(broker, report, f"{tmp_path}/upsert"))
+    assert broker.read("covid").count() == 3
+    assert tuples(report.read(), "new_cases") == [(99,)]
+
+
 def lenient_items(raw):
     for encoding in ("utf-8", "latin-1"):
         with suppress(ValueError):
