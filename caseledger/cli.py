@@ -16,8 +16,8 @@ from caseledger.commands.topics import MESSAGE_VIEWS, TOPIC_VIEWS
 from caseledger.discovery import purpose
 from caseledger.operators.documents import IdStrategy, Route
 from caseledger.session import build_session
-from caseledger.sources.database import Database, JdbcDatabase, Warehouse
-from caseledger.sources.topics import Broker, FolderBroker, KafkaBroker
+from caseledger.sources.database import CONNECTIONS, Database, JdbcDatabase, Warehouse
+from caseledger.sources.topics import PARTITIONS, Broker, FolderBroker, KafkaBroker
 from caseledger.streaming.control import drain
 
 
@@ -30,7 +30,7 @@ def pair(text: str) -> tuple[str, str]:
 
 
 def route(text: str) -> Route:
-    """Parse ``COLLECTION[:generated|key|value]``."""
+    """Parse ``COLLECTION[:generated|key|whole-key|value]``."""
     collection, _, ids = text.partition(":")
     return Route(collection, IdStrategy(ids or IdStrategy.GENERATED))
 
@@ -54,12 +54,15 @@ _OPTIONS = {
     "cutoff": {"help": "the first day that counts", "type": date.fromisoformat},
     "data": {"help": "a dataset folder"},
     "database": {"help": "a JDBC URL, or a folder of Parquet tables"},
-    "default": {"help": "COLLECTION[:generated|key|value], the default route", "type": route},
+    "default": {"help": "the route: COLLECTION[:generated|key|whole-key|value]", "type": route},
     "delete_on_null": {"help": "let a null value delete its document", "action": "store_true"},
     "documents": {"help": "the collection's documents, in Parquet"},
     "exactly_once": {"help": "let no failure double a row", "action": "store_true"},
     "folder": {"help": "the folder in which CSV files land"},
     "interval": {"help": "keep running, with a micro-batch every '30 seconds', say"},
+    "key_allow": {"help": "the only fields of the key to keep", "nargs": "+"},
+    "key_block": {"help": "the fields of the key to drop", "nargs": "+"},
+    "keys": {"help": "the columns of the table's key", "nargs": "+"},
     "matches": {"help": "PATH=TEXT that a change must have", "type": pair, "nargs": "+"},
     "max_files": {"help": "files per micro-batch, 0 for all", "type": int},
     "messages": {"help": "a folder to which Parquet files of document messages are added"},
@@ -75,6 +78,7 @@ _OPTIONS = {
     "report_topic": {"help": "the topic that the report is exported to"},
     "snapshot": {"help": "the table's rows, in Parquet"},
     "snapshots": {"help": "TABLE=PATH of a table's first rows", "type": pair, "nargs": "+"},
+    "split_by": {"help": "the date or number column by which to read the table in parallel"},
     "start": {"help": "the UTC time to rewind to", "type": datetime.fromisoformat},
     "suffix": {"help": "the end of the topics' names"},
     "table": {"help": "the table's name"},
@@ -98,28 +102,40 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session(f"caseledger {args.command}")
     values = {name: getattr(args, name) for name in _parameters(args.function)}
     if values.get("broker") is not None:
-        values["broker"] = open_broker(spark, args.broker, dict(args.kafka_options))
+        values["broker"] = open_broker(
+            spark, args.broker, dict(args.kafka_options), args.partitions, args.max_bytes
+        )
     if "database" in values:
-        values["database"] = open_database(spark, args.database, args.jdbc_properties)
+        values["database"] = open_database(
+            spark, args.database, args.jdbc_properties, args.connections
+        )
     query = args.function(spark, **values)
     if query is not None:
         drain(query, args.timeout)
 
 
-def open_broker(spark: SparkSession, address: str, options: dict[str, str]) -> Broker:
-    """The broker at ``kafka://HOST:PORT`` or in a folder."""
+def open_broker(
+    spark: SparkSession,
+    address: str,
+    options: dict[str, str],
+    partitions: int = PARTITIONS,
+    max_bytes: int | None = None,
+) -> Broker:
+    """The broker at ``kafka://HOST:PORT``, with its options, or the one in a folder."""
     if address.startswith("kafka://"):
         return KafkaBroker(spark, address.removeprefix("kafka://"), options)
-    return FolderBroker(spark, address)
+    return FolderBroker(spark, address, partitions, max_bytes)
 
 
-def open_database(spark: SparkSession, address: str, properties: Path | None) -> Database:
+def open_database(
+    spark: SparkSession, address: str, properties: Path | None, connections: int = CONNECTIONS
+) -> Database:
     """The database at a JDBC URL or in a folder. Credentials come from the properties file."""
     if not address.startswith("jdbc:"):
         return Warehouse(spark, address)
     lines = properties.read_text().splitlines() if properties else []
     settings = [pair(line) for line in lines if line.strip() and not line.startswith("#")]
-    return JdbcDatabase(spark, address, dict(settings))
+    return JdbcDatabase(spark, address, dict(settings), connections)
 
 
 def _parameters(function: Callable) -> dict[str, inspect.Parameter]:
@@ -158,9 +174,15 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     if "broker" in parameters:
         text = "NAME=VALUE options for Spark's Kafka connector"
         command.add_argument("--kafka-options", type=pair, nargs="+", default=(), help=text)
+        text = "the partitions of each topic in a folder (default: %(default)s)"
+        command.add_argument("--partitions", type=int, default=PARTITIONS, help=text)
+        text = "the most bytes that a micro-batch takes from a topic in a folder"
+        command.add_argument("--max-bytes", type=int, help=text)
     if "database" in parameters:
         text = "a file of NAME=VALUE lines: credentials and options for Spark's JDBC source"
         command.add_argument("--jdbc-properties", type=Path, help=text)
+        text = "how many tasks may use the database at once (default: %(default)s)"
+        command.add_argument("--connections", type=int, default=CONNECTIONS, help=text)
     if inspect.signature(function).return_annotation is StreamingQuery:
         command.add_argument("--timeout", **_OPTIONS["timeout"])
 

@@ -4,14 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from caseledger.defaults import CHANGE_TOPIC_PREFIX, WATCHED_TABLE, WATCHED_TABLE_TOPIC
 from caseledger.jobs import exports
 from caseledger.operators.change_history import row_versions
-from caseledger.operators.changes import compact_changes, dedupe_changes, include_tables
+from caseledger.operators.changes import (
+    ROW_KEY,
+    change_layout,
+    compact_changes,
+    dedupe_changes,
+    include_tables,
+)
 from caseledger.schemas import ROW_CHANGE
 from caseledger.sources.database import Database
-from caseledger.sources.feeds import follow_feed, read_feed
+from caseledger.sources.feeds import feed_layout, follow_feed, read_feed
 from caseledger.sources.topics import Broker
 from caseledger.streaming import capture, replicas, totals
 from caseledger.streaming.control import write_folder
@@ -23,8 +30,21 @@ TABLE_VIEWS = {
 }
 
 
-def _frames(spark: SparkSession, paths: Sequence[tuple[str, str]]) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(path) for name, path in paths}
+def _follow_log(spark: SparkSession, folder: str, default: StructType = ROW_CHANGE) -> DataFrame:
+    return follow_feed(spark, folder, feed_layout(spark, folder, default))
+
+
+def _read_log(spark: SparkSession, folder: str) -> DataFrame:
+    return read_feed(spark, folder, feed_layout(spark, folder, ROW_CHANGE))
+
+
+def _log_and_snapshots(
+    spark: SparkSession, folder: str, paths: Sequence[tuple[str, str]], keys: Sequence[str]
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """A log that has no file yet takes its columns from the first snapshot."""
+    snapshots = {name: spark.read.parquet(path) for name, path in paths}
+    layouts = (change_layout(snapshot.schema, keys) for snapshot in snapshots.values())
+    return _follow_log(spark, folder, next(layouts, ROW_CHANGE)), snapshots
 
 
 def capture_tables(
@@ -36,12 +56,13 @@ def capture_tables(
     snapshots: Sequence[tuple[str, str]] = (),
     prefix: str = CHANGE_TOPIC_PREFIX,
     suffix: str | None = None,
+    keys: Sequence[str] = ROW_KEY,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Publish tables as keyed change topics: first their snapshots, then their changes."""
-    log, initial = follow_feed(spark, changes, ROW_CHANGE), _frames(spark, snapshots)
+    log, initial = _log_and_snapshots(spark, changes, snapshots, keys)
     return capture.capture_tables(
-        log, initial, broker, checkpoint, tables, prefix, suffix, interval
+        log, initial, broker, checkpoint, tables, prefix, suffix, interval, keys
     )
 
 
@@ -52,9 +73,23 @@ def poll_table(
     checkpoint: str,
     table: str = WATCHED_TABLE,
     prefix: str = CHANGE_TOPIC_PREFIX,
+    keys: Sequence[str] = ROW_KEY,
 ) -> None:
-    """Publish how a database table, keyed by row_id, has changed since the last poll."""
-    exports.poll_table(database.read(table, split_by="row_id"), broker, checkpoint, table, prefix)
+    """Publish how a database table has changed since the last poll."""
+    # A row that is updated during the read cannot move between ranges of its key.
+    exports.poll_table(database.read(table, keys[0]), broker, checkpoint, table, prefix, keys)
+
+
+def publish_log(
+    spark: SparkSession,
+    changes: str,
+    broker: Broker,
+    checkpoint: str,
+    prefix: str = CHANGE_TOPIC_PREFIX,
+    keys: Sequence[str] = ROW_KEY,
+) -> None:
+    """Publish a stored log's new changes in commit order, so each key's last message stands."""
+    capture.publish_log(_read_log(spark, changes), broker, checkpoint, prefix, keys)
 
 
 def route_changes(
@@ -65,11 +100,12 @@ def route_changes(
     tables: Sequence[str] = (WATCHED_TABLE,),
     prefix: str = CHANGE_TOPIC_PREFIX,
     suffix: str | None = None,
+    keys: Sequence[str] = ROW_KEY,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Send the changes of the listed tables to a topic each, redeliveries included."""
-    log = follow_feed(spark, changes, ROW_CHANGE)
-    return capture.forward_changes(log, broker, checkpoint, tables, prefix, suffix, interval)
+    log = _follow_log(spark, changes)
+    return capture.forward_changes(log, broker, checkpoint, tables, prefix, suffix, interval, keys)
 
 
 def record_changes(
@@ -78,10 +114,13 @@ def record_changes(
     output: str,
     checkpoint: str,
     topics: Sequence[str] = (WATCHED_TABLE_TOPIC,),
+    snapshot: str | None = None,
+    keys: Sequence[str] = ROW_KEY,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Turn published change topics into a folder of changes, which other commands can follow."""
-    return capture.record_changes(broker, topics, output, checkpoint, interval)
+    layout = change_layout(spark.read.parquet(snapshot).schema, keys) if snapshot else ROW_CHANGE
+    return capture.record_changes(broker, topics, output, checkpoint, interval, layout, keys)
 
 
 def dedupe_log(
@@ -90,10 +129,11 @@ def dedupe_log(
     output: str,
     checkpoint: str,
     within: str | None = None,
+    keys: Sequence[str] = ROW_KEY,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each change of a log to a folder once, however often it is delivered."""
-    unique = dedupe_changes(follow_feed(spark, changes, ROW_CHANGE), within)
+    unique = dedupe_changes(_follow_log(spark, changes), within, keys)
     return write_folder(unique, output, checkpoint, interval)
 
 
@@ -103,11 +143,12 @@ def replicate(
     output: str,
     checkpoint: str,
     snapshots: Sequence[tuple[str, str]] = (),
+    keys: Sequence[str] = ROW_KEY,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep replicas of all captured tables current."""
-    log, initial = follow_feed(spark, changes, ROW_CHANGE), _frames(spark, snapshots)
-    table = replicas.replica_table(spark, output)
+    log, initial = _log_and_snapshots(spark, changes, snapshots, keys)
+    table = replicas.replica_table(spark, output, log.schema, keys)
     return replicas.maintain_replicas(log, initial, table, checkpoint, interval)
 
 
@@ -123,7 +164,7 @@ def follow_table(
 ) -> StreamingQuery:
     """Keep the report or location totals current from a table's snapshot and changes."""
     job, store = TABLE_VIEWS[table_view]
-    log = include_tables(follow_feed(spark, changes, ROW_CHANGE), [table])
+    log = include_tables(_follow_log(spark, changes), [table])
     rows = spark.read.parquet(snapshot)
     return job(log, rows, store(spark, output), checkpoint, interval=interval)
 
@@ -138,18 +179,20 @@ def invalidate_caches(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Publish which report pages a table's changes made stale, and in which hour."""
-    log = include_tables(follow_feed(spark, changes, ROW_CHANGE), [table])
+    log = include_tables(_follow_log(spark, changes), [table])
     return capture.publish_invalidations(log, broker, checkpoint, target, interval)
 
 
-def compact_log(spark: SparkSession, changes: str, output: str) -> None:
+def compact_log(
+    spark: SparkSession, changes: str, output: str, keys: Sequence[str] = ROW_KEY
+) -> None:
     """Write a log shrunk to one net change per row, for consumers that are catching up."""
-    compact_changes(read_feed(spark, changes, ROW_CHANGE)).write.parquet(output)
+    compact_changes(_read_log(spark, changes), ["source_table", *keys]).write.parquet(output)
 
 
 def row_history(
     spark: SparkSession, changes: str, snapshot: str, output: str, table: str = WATCHED_TABLE
 ) -> None:
     """Write every version of a table's rows, each with the range in which it held."""
-    log = include_tables(read_feed(spark, changes, ROW_CHANGE), [table])
+    log = include_tables(_read_log(spark, changes), [table])
     row_versions(log, spark.read.parquet(snapshot)).write.parquet(output)

@@ -1,5 +1,7 @@
 """From tables to topics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,19 +13,19 @@ from caseledger.defaults import (
     SCHEMA_HISTORY_TOPIC,
     WATCHED_TABLE,
 )
-from caseledger.files import Folder
+from caseledger.files import Folder, HighWaterMark
 from caseledger.functions.dates import utc_now
 from caseledger.operators.change_messages import encode_changes, schema_history
 from caseledger.operators.changes import (
     ROW_KEY,
-    as_images,
+    change_layout,
     diff_snapshots,
     is_delete,
     route_changes,
 )
 from caseledger.operators.messages import encode_json
 from caseledger.operators.skew import with_rank
-from caseledger.schemas import LONG, REPORT, REPORT_FIELDS, STRING, TIMESTAMP, record, types_of
+from caseledger.schemas import LONG, REPORT, REPORT_FIELDS, STRING, record, types_of
 from caseledger.sources.database import Database
 from caseledger.sources.tables import REVISION, KeyedTable
 from caseledger.sources.topics import Broker
@@ -37,7 +39,7 @@ def export_table(
     broker: Broker,
     table: str = REPORT_TABLE,
     topic: str = REPORT_TOPIC,
-    split_by: str | None = "date",
+    split_by: str | None = None,
 ) -> None:
     """Publish every row of a table as a keyless JSON message, reading ranges of it in parallel."""
     broker.publish(encode_json(database.read(table, split_by), topic))
@@ -56,23 +58,22 @@ class _Outbox:
     A run that fails halfway is thus made good by the next one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.changes = KeyedTable(spark, f"{path}/changes", schema, ROW_KEY)
-        self._sent = Folder(spark, f"{path}/sent")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+        self.changes = KeyedTable(spark, f"{path}/changes", schema, keys)
+        self._sent = HighWaterMark(Folder(spark, f"{path}/sent"))
 
     def unsent(self) -> DataFrame:
-        last_sent = max(map(int, self._sent.names()), default=0)
-        return self.changes.merged_after(last_sent).drop(REVISION)
+        return self.changes.merged_after(self._sent.read() or 0).drop(REVISION)
 
     def mark_sent(self) -> None:
-        (self._sent / str(self.changes.revision)).create()
+        self._sent.raise_to(self.changes.revision)
 
 
 class IncrementalExport:
     """Publishes only the report rows that changed since the last export."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._outbox = _Outbox(spark, path, REPORT_CHANGE)
+        self._outbox = _Outbox(spark, path, REPORT_CHANGE, ROW_KEY)
 
     def assume_exported(self, report: DataFrame) -> None:
         """Start from a report that consumers already hold, unless there has been an export."""
@@ -96,23 +97,23 @@ def poll_table(
     state_folder: str,
     table: str = WATCHED_TABLE,
     prefix: str | None = CHANGE_TOPIC_PREFIX,
+    keys: Sequence[str] = ROW_KEY,
 ) -> None:
     """Publish how a table's ``rows`` differ from the last poll, as a keyed change topic.
 
     This captures changes where there is no access to the database's log, though it cannot see the
-    states between two polls. ``seq`` counts on from poll to poll, within one by ``row_id``.
+    states between two polls. ``seq`` counts on from poll to poll, within one by key.
     """
-    image = as_images(rows, ROW_KEY, "image").schema["image"].dataType
-    change = record(row_id=LONG, seq=LONG, op=STRING, ts=TIMESTAMP, before=image, after=image)
-    outbox = _Outbox(rows.sparkSession, state_folder, change)
+    layout = change_layout(rows.schema, keys)
+    change = StructType([field for field in layout if field.name not in ("tx_id", "source_table")])
+    outbox = _Outbox(rows.sparkSession, state_folder, change, keys)
     known = outbox.changes.read()
     last_seq = known.agg(F.max("seq")).first()[0] or 0
+    differences = diff_snapshots(known.where(~is_delete()).select(*keys, "after.*"), rows, keys)
     # Stored first, so that a table which is being written to is read only once.
-    differences = materialize(
-        diff_snapshots(known.where(~is_delete()).select("row_id", "after.*"), rows), "differences"
-    )
-    numbered = with_rank(differences, "row_id", "seq")
+    in_order = differences.orderBy(*keys).withColumn("_place", F.monotonically_increasing_id())
+    numbered = with_rank(materialize(in_order, "differences"), "_place", "seq")
     outbox.changes.merge(numbered.withColumns({"seq": F.col("seq") + last_seq, "ts": utc_now()}))
     unsent = outbox.unsent().withColumn("source_table", F.lit(table))
-    broker.publish(encode_changes(route_changes(unsent, prefix)))
+    broker.publish(encode_changes(route_changes(unsent, prefix), keys))
     outbox.mark_sent()

@@ -5,13 +5,18 @@ row's key, and its ``before`` and ``after`` images as structs. Only ``seq`` orde
 may arrive in any order and more than once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caseledger.defaults import CHANGE_TOPIC_PREFIX
 from caseledger.operators.keyed import latest_per_key
+from caseledger.schemas import ROW_CHANGE, record, types_of
 
 ROW_KEY = ("row_id",)
 TABLE_ROW_KEY = ("source_table", "row_id")
@@ -33,6 +38,18 @@ def as_images(snapshot: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return snapshot.select(*keys, F.struct(*fields).alias(name))
 
 
+def change_layout(table: StructType, keys: Sequence[str] = ROW_KEY) -> StructType:
+    """The columns of the change log of a table with these columns and keys."""
+    image = StructType([field for field in table if field.name not in keys])
+    return record(
+        **types_of(ROW_CHANGE, ["seq", "tx_id", "source_table"]),
+        **types_of(table, keys),
+        **types_of(ROW_CHANGE, ["op", "ts"]),
+        before=image,
+        after=image,
+    )
+
+
 def flat_images(changes: DataFrame) -> DataFrame:
     """Replace each image by ``has_<image>`` and one ``<image>_<field>`` column per field."""
     flat = []
@@ -63,23 +80,35 @@ def route_changes(
 def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key, in a batch or across the whole life of a stream.
 
-    A batch is reduced before its shuffle anyway. A stream is not, so it first drops copies per
-    input partition; otherwise all copies of a much repeated row would meet in one task.
+    A batch is reduced before its shuffle anyway. A stream is not, so each task first drops the
+    copies that it sees together, without state; otherwise all copies of a much repeated row would
+    meet in one task. The stream's one store then holds each key once.
     """
+    keys = list(keys)
     if rows.isStreaming:
-        spread = rows.withColumn("_origin", F.spark_partition_id())
-        rows = spread.dropDuplicates([*keys, "_origin"]).drop("_origin")
-    return rows.dropDuplicates(list(keys))
+        rows = rows.mapInArrow(partial(_first_of_each_key, keys), rows.schema)
+    return rows.dropDuplicates(keys)
 
 
-def dedupe_changes(changes: DataFrame, within: str | None = None) -> DataFrame:
+def _first_of_each_key(
+    keys: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+        yield batch.take(firsts["_row_min"].to_numpy())
+
+
+def dedupe_changes(
+    changes: DataFrame, within: str | None = None, keys: Sequence[str] = ROW_KEY
+) -> DataFrame:
     """Keep one delivery of each change.
 
     A stream remembers every change unless ``within``, such as ``"7 days"``, bounds how far behind
     the newest ``ts`` a change can arrive. State then expires, and later arrivals are dropped.
     """
     # The inserts of a snapshot share one seq, so the row is part of a change's identity.
-    identity = [name for name in ("seq", *TABLE_ROW_KEY) if name in changes.columns]
+    identity = [name for name in ("seq", "source_table", *keys) if name in changes.columns]
     if within is None or not changes.isStreaming:
         return drop_copies(changes, identity)
     return (

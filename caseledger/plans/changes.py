@@ -5,6 +5,7 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseledger.defaults import (
     CHANGE_TOPIC_PREFIX,
@@ -16,8 +17,9 @@ from caseledger.jobs.exports import export_schema_history, poll_table
 from caseledger.operators import change_history, changes
 from caseledger.operators.change_messages import decode_changes, decode_published
 from caseledger.operators.keyed import latest_per_key
-from caseledger.operators.messages import decode_json
+from caseledger.operators.messages import POSITION, decode_json
 from caseledger.operators.replay_groups import replay_groups
+from caseledger.operators.skew import sum_before, with_scans
 from caseledger.plans.sandbox import Sandbox
 from caseledger.schemas import BOOLEAN, DATE, LONG, ROW_CHANGE, STRING, TIMESTAMP, record
 from caseledger.sources.dataset import load, offset_ordered_deliveries, stream, unordered_deliveries
@@ -67,6 +69,19 @@ def route_changes(
     return events.select("topic", "source_table", "row_id", "seq", "op", "ts")
 
 
+def publish_changes_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored log in commit order; return each message with its place in its key."""
+    box = Sandbox(spark, "ordered-log")
+    capture.publish_log(load(spark, data_dir, "row_changes"), box.broker, box.checkpoint)
+    topics = map(box.broker.read, box.broker.topics() or [WATCHED_TABLE_TOPIC])
+    place = ["topic", *POSITION]
+    events = decode_published(reduce(DataFrame.union, topics), ["seq", "op", "ts"], keep=place)
+    events = materialize(events, "events")
+    events = with_scans(events, ["topic", "row_id"], "offset_no", earlier=sum_before(F.lit(1)))
+    key_position = (F.col("earlier") + 1).alias("key_position")
+    return events.select("seq", *place, "row_id", "op", "ts", key_position)
+
+
 def diff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that lead from the old snapshot to the new one."""
     old, new = load(spark, data_dir, "snapshot_old"), load(spark, data_dir, "snapshot_new")
@@ -107,11 +122,13 @@ def dedupe_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.flat_images(spark.read.schema(ROW_CHANGE).parquet(box.output))
 
 
-def evolve_replica_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def evolve_replica_schema(
+    spark: SparkSession, data_dir: str, feed: str = "change_messages"
+) -> DataFrame:
     """Replicate every table of the JSON change feed, learning its columns; return all rows."""
     box = Sandbox(spark, "evolving-replicas")
     tables = evolving_replicas.EvolvingReplicas(spark, box.output)
-    for messages in offset_ordered_deliveries(spark, data_dir, "change_messages"):
+    for messages in offset_ordered_deliveries(spark, data_dir, feed):
         drain(evolving_replicas.maintain_evolving_replicas(messages, tables, box.checkpoint))
     return tables.read_all()
 

@@ -2,6 +2,7 @@
 
 Messages are read with the columns of :data:`caseledger.schemas.MESSAGE` and a map of text
 ``headers``. They are published from the columns ``topic``, ``key``, ``value`` and ``headers``.
+If a batch also has an ``order`` column, the offsets of each key's messages rise with it.
 """
 
 import re
@@ -16,11 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from caseledger.files import Folder
+from caseledger.files import Folder, HighWaterMark
 from caseledger.functions.dates import from_epoch_millis, utc_now
-from caseledger.schemas import MESSAGE, STRING, record, types_of
+from caseledger.schemas import MESSAGE, MESSAGE_ORDER, STRING, record, types_of
+from caseledger.sources.feeds import folder_options
 
-_TOPIC_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
+PARTITIONS = 16
+
+# Any other topic lies in a folder that is named "~" and the hexadecimal digits of its name.
+_PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9._-]*"
 _STORED_MESSAGE = record(**types_of(MESSAGE), headers=T.MapType(STRING, STRING))
 
 # `monotonically_increasing_id` counts the rows of a task in its low 33 bits.
@@ -111,7 +116,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages as the rows that the connector writes."""
+    """Messages as the rows that the connector writes.
+
+    Kafka keeps order only within one producer, so an ordered key is sent by a single task.
+    """
+    if MESSAGE_ORDER in messages.columns:
+        messages = messages.repartition("topic", "key").sortWithinPartitions(MESSAGE_ORDER)
     headers = F.map_entries("headers").cast("array<struct<key: string, value: binary>>")
     return messages.select("topic", "key", "value", headers.alias("headers"))
 
@@ -119,17 +129,26 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 class FolderBroker:
     """Topics as Parquet folders on shared storage, for sites and tests without Kafka.
 
-    A batch published twice under one token is stored once. Each writing task is a partition, and
-    offsets rise from batch to batch as long as a topic has one producer at a time.
+    A batch published twice under one token is stored once. A key always falls into the same one of
+    the ``partitions``. Offsets have holes; they follow the order of a batch's rows, and rise from
+    batch to batch as long as a topic has one producer at a time. A subscriber's micro-batch takes
+    at most ``max_bytes``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partitions: int = PARTITIONS,
+        max_bytes: int | None = None,
+    ):
         self.spark = spark
         self._root = Folder(spark, path)
+        self._partitions, self._max_bytes = partitions, max_bytes
 
     def topics(self) -> list[str]:
         """The names of all topics."""
-        return self._root.names()
+        return sorted(map(_topic_of, self._root.names()))
 
     def subscribe(self, topic: str) -> DataFrame:
         return self._load(self.spark.readStream, topic)
@@ -139,33 +158,39 @@ class FolderBroker:
 
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
         token = token or uuid.uuid4().hex
-        batch_no = self._batch_number(token)
-        row_no = F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_TASK - 1)
-        stamped = messages.select(
-            "topic",
-            F.spark_partition_id().alias("partition_no"),
-            (row_no + batch_no * _ROWS_PER_TASK).alias("offset_no"),
-            utc_now().alias("sent_at"),
+        base = max((self._free_offset(name).read() or 0 for name in self._root.names()), default=0)
+        if MESSAGE_ORDER in messages.columns:
+            # Sorting the whole batch orders every key without giving a hot one to a single task.
+            messages = messages.orderBy(MESSAGE_ORDER)
+        stamped = messages.selectExpr(
+            rf"if(topic RLIKE r'\A{_PLAIN_NAME}\z', topic, '~' || hex(topic)) AS folder",
+            f"pmod(nvl2(key, hash(key), spark_partition_id()), {self._partitions}) AS partition_no",
+            f"monotonically_increasing_id() + {base} AS offset_no",
             "key",
             "value",
             "headers",
-        )
-        name = f"{batch_no:010d}-{token}"
-        self._root.commit_parts(stamped, "topic", lambda topic: f"{_checked(topic)}/{name}")
+        ).withColumn("sent_at", utc_now())
+
+        def reserve_offsets(folder: str, files: Folder) -> None:
+            # Spark names a file "part-<number of its task>-...".
+            tasks = max(int(name.split("-")[1]) for name in files.names()) + 1
+            self._free_offset(folder).raise_to(base + tasks * _ROWS_PER_TASK)
 
-    def _batch_number(self, token: str) -> int:
-        """The number that an earlier attempt gave this token, or else the next one."""
-        names = [name for topic in self.topics() for name in (self._root / topic).names()]
-        numbers = {known: int(number) for number, known in (name.split("-", 1) for name in names)}
-        return numbers.get(token, max(numbers.values(), default=-1) + 1)
+        self._root.commit_parts(stamped, "folder", lambda name: f"{name}/{token}", reserve_offsets)
+
+    def _free_offset(self, folder: str) -> HighWaterMark:
+        return HighWaterMark(self._root / f"{folder}/_free_offset")
 
     def _load(self, reader: DataFrameReader | DataStreamReader, topic: str) -> DataFrame:
-        folder = (self._root / _checked(topic)).create()
-        stored = reader.schema(_STORED_MESSAGE).parquet(folder.path, recursiveFileLookup=True)
+        folder = (self._root / _folder_of(topic)).create()
+        options = folder_options(self.spark, max_bytes=self._max_bytes)
+        stored = reader.schema(_STORED_MESSAGE).options(**options).parquet(folder.path)
         return stored.withColumn("topic", F.lit(topic))
 
 
-def _checked(topic: str) -> str:
-    if not _TOPIC_NAME.fullmatch(topic):
-        raise ValueError(f"not a valid topic name: {topic!r}")
-    return topic
+def _folder_of(topic: str) -> str:
+    return topic if re.fullmatch(_PLAIN_NAME, topic) else f"~{topic.encode().hex().upper()}"
+
+
+def _topic_of(folder: str) -> str:
+    return bytes.fromhex(folder[1:]).decode() if folder.startswith("~") else folder

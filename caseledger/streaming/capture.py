@@ -1,17 +1,19 @@
 """Publishing the changes of tables and document collections to topics."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from caseledger.defaults import CHANGE_TOPIC_PREFIX, WATCHED_TABLE
-from caseledger.files import Folder
+from caseledger.files import Folder, HighWaterMark
 from caseledger.operators.change_history import stale_pages
 from caseledger.operators.change_messages import decode_published, encode_changes
 from caseledger.operators.changes import (
+    ROW_KEY,
     dedupe_changes,
     include_tables,
     route_changes,
@@ -20,13 +22,24 @@ from caseledger.operators.changes import (
 )
 from caseledger.operators.documents import DOCUMENT_KEY, lookup_documents
 from caseledger.operators.messages import encode_json
-from caseledger.schemas import ROW_CHANGE
+from caseledger.schemas import MESSAGE_ORDER, ROW_CHANGE
 from caseledger.sources.topics import Broker, TopicSource, subscribe_all
 from caseledger.streaming.control import cached, write_batches, write_folder, write_topics
 
 INVALIDATION_TOPIC = "report-invalidations"
 
 
+def _write_in_order(
+    messages: DataFrame, broker: Broker, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    def publish(batch: DataFrame, token: str) -> None:
+        # Sorting looks at a batch twice, and a stateful stream must compute it only once.
+        with cached(batch):
+            broker.publish(batch, token)
+
+    return write_batches(messages, publish, checkpoint, interval)
+
+
 def forward_changes(
     changes: DataFrame,
     broker: Broker,
@@ -35,10 +48,11 @@ def forward_changes(
     prefix: str | None = CHANGE_TOPIC_PREFIX,
     suffix: str | None = None,
     interval: str | None = None,
+    keys: Sequence[str] = ROW_KEY,
 ) -> StreamingQuery:
     """Send every delivery of a change to a listed table to that table's topic, keyed by row."""
     routed = route_changes(include_tables(changes, tables), prefix, suffix)
-    return write_topics(encode_changes(routed), broker, checkpoint, interval)
+    return _write_in_order(encode_changes(routed, keys), broker, checkpoint, interval)
 
 
 def capture_tables(
@@ -50,25 +64,58 @@ def capture_tables(
     prefix: str | None = CHANGE_TOPIC_PREFIX,
     suffix: str | None = None,
     interval: str | None = None,
+    keys: Sequence[str] = ROW_KEY,
 ) -> StreamingQuery:
     """Publish each listed table's snapshot as inserts, and after that each of its changes once.
 
     A table without a snapshot starts empty. The checkpoint notes which snapshots have gone out.
+    Within a micro-batch, the changes of each row go out in the order of the log.
     """
 
     def messages(events: DataFrame, is_snapshot: bool) -> DataFrame:
         flagged = events.withColumn("is_snapshot", F.lit(is_snapshot))
-        return encode_changes(route_changes(flagged, prefix, suffix))
+        return encode_changes(route_changes(flagged, prefix, suffix), keys)
 
     progress = Folder(changes.sparkSession, checkpoint)
     published, capture_id = progress / "snapshots", _lasting_id(progress / "id")
     for table in tables:
         if table in snapshots and not (published / table).exists():
-            inserts = snapshot_changes(snapshots[table], table)
-            broker.publish(messages(inserts, is_snapshot=True), f"snapshot-{table}-{capture_id}")
+            inserts = messages(snapshot_changes(snapshots[table], table, keys), is_snapshot=True)
+            broker.publish(inserts.drop(MESSAGE_ORDER), f"snapshot-{table}-{capture_id}")
             (published / table).create()
-    log = dedupe_changes(include_tables(changes, tables))
-    return write_topics(messages(log, is_snapshot=False), broker, f"{checkpoint}/log", interval)
+    log = dedupe_changes(include_tables(changes, tables), keys=keys)
+    return _write_in_order(messages(log, is_snapshot=False), broker, f"{checkpoint}/log", interval)
+
+
+def publish_log(
+    log: DataFrame,
+    broker: Broker,
+    checkpoint: str,
+    prefix: str | None = CHANGE_TOPIC_PREFIX,
+    keys: Sequence[str] = ROW_KEY,
+) -> None:
+    """Publish each change of a stored log once and in commit order, on its table's topic.
+
+    A consumer that keeps each key's last message then holds the right state. A later run appends
+    only the changes beyond the last published ``seq``. The end of each run is noted before it
+    starts, so a run that failed is repeated with the same changes even if the log has grown.
+    """
+    progress, seq = Folder(log.sparkSession, checkpoint), F.col("seq")
+    planned, published = (HighWaterMark(progress / name) for name in ("planned", "published"))
+
+    def unpublished() -> DataFrame:
+        return log if published.read() is None else log.where(seq > published.read())
+
+    def publish_planned() -> None:
+        if (end := planned.read()) != published.read():
+            due = route_changes(dedupe_changes(unpublished().where(seq <= end), keys=keys), prefix)
+            broker.publish(encode_changes(due, keys), f"log-{end}-{_lasting_id(progress / 'id')}")
+            published.raise_to(end)
+
+    publish_planned()
+    if (newest := unpublished().agg(F.max(seq)).first()[0]) is not None:
+        planned.raise_to(newest)
+        publish_planned()
 
 
 def _lasting_id(folder: Folder) -> str:
@@ -84,15 +131,18 @@ def record_changes(
     folder: str,
     checkpoint: str,
     interval: str | None = None,
+    layout: StructType = ROW_CHANGE,
+    keys: Sequence[str] = ROW_KEY,
 ) -> StreamingQuery:
     """Append the changes that were published to some topics to a feed, for other jobs to follow."""
-    changes = decode_published(subscribe_all(source, topics)).dropna(subset=["seq", "row_id", "op"])
-    return write_folder(changes.select(ROW_CHANGE.names), folder, checkpoint, interval)
+    decoded = decode_published(subscribe_all(source, topics), layout=layout, keys=keys)
+    changes = decoded.dropna(subset=["seq", *keys, "op"]).select(layout.names)
+    return write_folder(changes, folder, checkpoint, interval)
 
 
 def publish_document_changes(
     changes: DataFrame,
-    documents: DataFrame,
+    open_collection: Callable[[], DataFrame],
     broker: Broker,
     checkpoint: str,
     namespace: str,
@@ -102,14 +152,15 @@ def publish_document_changes(
 ) -> StreamingQuery:
     """Publish each change of a collection once, with the full document looked up for updates.
 
-    ``namespace``, such as ``test.source``, names the database and the collection.
+    ``namespace``, such as ``test.source``, names the database and the collection. That is opened
+    anew for every micro-batch, so that documents which were added meanwhile are found.
     """
     topic = topic_name(prefix, namespace, suffix)
 
     def publish(batch: DataFrame, token: str) -> None:
         with cached(batch):
-            completed = lookup_documents(batch, documents)
-            broker.publish(encode_json(completed, topic, key=DOCUMENT_KEY), token)
+            completed = lookup_documents(batch, open_collection())
+            broker.publish(encode_json(completed, topic, key=DOCUMENT_KEY, order="seq"), token)
 
     return write_batches(dedupe_changes(changes), publish, checkpoint, interval)
 

@@ -3,7 +3,7 @@
 Deleted rows stay as markers, so a late, older change can neither overwrite nor revive a row.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -13,17 +13,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from caseledger.defaults import REPORT_CUTOFF
-from caseledger.operators.changes import ROW_KEY, TABLE_ROW_KEY, change_states, snapshot_states
+from caseledger.operators.changes import ROW_KEY, change_states, snapshot_states
 from caseledger.operators.report import with_rates
-from caseledger.schemas import LONG, REPORT, ROW, ROW_STATE, STRING, record, types_of
+from caseledger.schemas import LONG, REPORT, ROW_CHANGE, ROW_STATE, record, types_of
 from caseledger.sources.tables import KeyedTable
 from caseledger.streaming.control import write_batches
 
 
-def replica_table(spark: SparkSession, path: str, row: StructType = ROW) -> KeyedTable:
-    """The state of every row of all captured tables that share the layout ``row``."""
-    schema = record(source_table=STRING, row_id=LONG, **types_of(ROW_STATE), **types_of(row))
-    return KeyedTable(spark, path, schema, TABLE_ROW_KEY, order=["last_seq"])
+def replica_table(
+    spark: SparkSession, path: str, log: StructType = ROW_CHANGE, keys: Sequence[str] = ROW_KEY
+) -> KeyedTable:
+    """The state of every row of all tables in a change log with the columns ``log``."""
+    keys = ["source_table", *keys]
+    schema = record(**types_of(log, keys), **types_of(ROW_STATE), **types_of(log["after"].dataType))
+    return KeyedTable(spark, path, schema, keys, order=["last_seq"])
 
 
 def maintain_replicas(
@@ -40,7 +43,7 @@ def maintain_replicas(
     ]
     if initial:
         replicas.initialize(reduce(DataFrame.unionByName, initial))
-    states = change_states(changes, TABLE_ROW_KEY)
+    states = change_states(changes, replicas.keys)
     return write_batches(states, replicas.merge, checkpoint, interval)
 
 

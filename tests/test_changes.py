@@ -2,7 +2,9 @@ import json
 import math
 import random
 from collections import defaultdict
+from contextlib import suppress
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,7 +118,41 @@ def test_replicas_gain_and_widen_columns_without_losing_values(spark, tmp_path):
     [other] = rows_of(replicas.read("../Other"))
     assert list(other.values()) == ["../Other", 1, 3, 1, "many", None, 7]
     together = tuples(replicas.read_all(), "doses", "open")
-    assert together == [("0.5", True), ("5.0", None), ("many", None)]
+    assert together == [("0.5", True), ("5", None), ("many", None)]
+
+
+@pytest.mark.parametrize(
+    ("values", "expected"),
+    [
+        ([1, 2**53 + 1, 0.5], ["1", "9007199254740993", "0.5"]),
+        ([1, 2**64], [Decimal(1), Decimal(2**64)]),
+    ],
+)
+@pytest.mark.parametrize("step", [1, -1])
+def test_replicas_keep_every_digit_in_any_order_of_arrival(spark, tmp_path, values, expected, step):
+    feed = Inbox(spark, tmp_path / "feed", schemas.MESSAGE)
+    replicas = EvolvingReplicas(spark, tmp_path / "replicas")
+    for seq, doses in list(enumerate(values))[::step]:
+        event = {"source_table": "sites", "op": "c", "seq": seq, "after": {"doses": doses}}
+        feed.deliver(message(seq, event, key=json.dumps({"row_id": seq}).encode()))
+        drain(maintain_evolving_replicas(feed.stream, replicas, f"{tmp_path}/checkpoint"))
+    assert tuples(replicas.read("sites"), "row_id", "doses") == list(enumerate(expected))
+
+
+def test_a_feed_of_ever_changing_types_loses_no_value(spark, data_dir):
+    last = {}
+    for row in table_rows(data_dir, "drift_messages"):
+        with suppress(TypeError, ValueError, KeyError):
+            value = json.loads(row["value"])
+            event = value.get("payload", value)
+            last[event["source_table"], json.loads(row["key"])["row_id"], event["seq"]] = event
+    replicas = rows_of(plans.evolve_replica_schema(spark, data_dir, feed="drift_messages"))
+    assert replicas
+    for table, row_id, seq, *values in map(dict.values, replicas):
+        members = (last[table, row_id, seq].get("after") or {}).values()
+        assert sum(v is not None for v in values) == sum(m is not None for m in members)
+        long_integers = {str(m) for m in members if isinstance(m, int) and abs(m) > 2**53}
+        assert long_integers <= set(map(str, values))
 
 
 def test_a_quoted_infinity_leaves_its_column_a_number(spark, tmp_path):

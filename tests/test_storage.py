@@ -1,24 +1,30 @@
 import math
+from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from caseledger import workspace
+from caseledger.jobs.exports import export_table
 from caseledger.jobs.report_stores import backfill, monthly_report, store_report_documents
 from caseledger.operators.messages import encode_json
+from caseledger.plans import reports
+from caseledger.plans.sandbox import JDBC_URL_SETTING, Sandbox
 from caseledger.schemas import DATE, DOUBLE, LOADED_OBSERVATION, LONG, STRING, record
 from caseledger.sources import topics
 from caseledger.sources.database import Warehouse, embedded_database
 from caseledger.sources.dataset import load, offset_ordered_deliveries, unordered_deliveries
 from caseledger.sources.tables import AppendTable, KeyedTable
 from caseledger.streaming.control import drain, write_batches
-from tests.support import assert_same_rows, frame, rows_of, tuples
+from caseledger.streaming.report_loads import offset_spans
+from tests.support import assert_same_rows, frame, rows_of, settings, tuples, write_dataset
 
 ENTRY = record(key=STRING, version=LONG, text=STRING)
 READING = record(id=LONG, location=STRING, date=DATE, value=DOUBLE)
@@ -152,6 +158,65 @@ def test_ranges_of_days_are_equally_full_despite_a_busy_season_and_a_mistyped_ye
     assert max(sizes) < 1.2 * len(rows) / database.connections
 
 
+def task_sizes(rows):
+    return [size for (size,) in tuples(rows.groupBy(F.spark_partition_id()).count(), "count")]
+
+
+@pytest.mark.parametrize("busy_day", [date(2021, 1, 9), None])
+def test_a_day_with_half_of_the_rows_is_read_by_several_tasks(spark, tmp_path, busy_day):
+    days = [busy_day] * 100 + [date(2021, 1, 1) + timedelta(number) for number in range(100)]
+    rows = [{"id": number, "date": day} for number, day in enumerate(days)]
+    database = replace(embedded_database(spark, f"{tmp_path}/db"), connections=8)
+    database.append(frame(spark, READING, rows), "readings")
+    stored = database.read("readings")
+    assert_same_rows(stored.select("id", "date"), rows)
+    assert max(task_sizes(stored)) < 40
+
+
+def test_a_busy_partition_is_read_back_by_several_tasks(spark, tmp_path):
+    rows = spark.range(300).selectExpr("int(if(id < 150, 0, id % 5)) partition_no", "id offset_no")
+    database = embedded_database(spark, f"{tmp_path}/db")
+    database.append(rows, "report")
+    stored = database.read_spans("report", offset_spans(rows.where("offset_no >= 10")))
+    assert_same_rows(stored, rows.where("offset_no >= 10"))
+    assert len(task_sizes(stored.where("partition_no = 0"))) > 1
+
+
+@pytest.mark.parametrize("column", ["id", "string(id)"])
+def test_a_table_without_a_date_can_be_exported(spark, tmp_path, column):
+    database = embedded_database(spark, f"{tmp_path}/db")
+    database.append(spark.range(9).selectExpr(f"{column} AS code"), "sites")
+    broker = topics.FolderBroker(spark, tmp_path / "topics")
+    export_table(database, broker, "sites", "sites")
+    assert broker.read("sites").count() == 9
+
+
+def test_only_the_inserts_are_limited_to_the_connections(spark, tmp_path):
+    database = embedded_database(spark, f"{tmp_path}/db")
+    task = F.udf(lambda: TaskContext.get().partitionId(), "int")
+    database.append(spark.range(12, numPartitions=12).select(task().alias("task")), "tasks")
+    assert database.read("tasks").distinct().count() == 12 > database.connections
+
+
+def test_an_existing_table_keeps_its_own_columns(spark, tmp_path):
+    database = embedded_database(spark, f"{tmp_path}/db")
+    frame(spark, READING, []).write.jdbc(database.url, "readings")
+    database.append(frame(spark, READING, [{"value": 1.5}, {"value": math.nan}]), "readings")
+    stored = spark.read.jdbc(database.url, "readings")
+    assert stored.columns == READING.names and tuples(stored, "value") == [(None,), (1.5,)]
+
+
+def test_the_target_of_the_report_follows_the_settings_and_never_its_size(spark, tmp_path):
+    observation = {"obs_id": 1, "date": date(2021, 1, 2)}
+    for count in (10, 200_001):
+        data = write_dataset(tmp_path / f"data-{count}", observations=[observation] * count)
+        database = embedded_database(spark, f"{tmp_path}/db-{count}")
+        reports.export_report_to_topic(spark, data, jdbc_url=database.url)
+        assert database.read("covid_new_rate").count() == count
+    with settings(spark, {JDBC_URL_SETTING: database.url}):
+        assert Sandbox(spark, "configured").database().url == database.url
+
+
 def test_a_unique_key_is_enforced_and_can_be_declared_again(spark, tmp_path):
     database = embedded_database(spark, f"{tmp_path}/db")
     row = frame(spark, READING, [{"id": 1}])
@@ -170,8 +235,15 @@ def test_folder_topics_are_separate_ordered_and_skip_a_repeated_token(spark, tmp
     assert broker.topics() == ["Covid", "covid"]
     in_order = tuples(broker.read("covid"), "offset_no", "topic", "headers")
     assert [row[1:] for row in in_order] == [("covid", [("n", "1")]), ("covid", [("n", "2")])]
-    with pytest.raises(ValueError, match="topic name"):
-        broker.read("../elsewhere")
+
+
+def test_a_topic_of_any_name_stays_inside_the_brokers_folder(spark, tmp_path):
+    broker = topics.FolderBroker(spark, tmp_path / "topics")
+    names = ["", "../elsewhere", "_hidden", "a b*é"]
+    broker.publish(encode_json(entries(spark, *zip(names)), F.col("key")))
+    assert broker.topics() == names
+    assert [broker.read(name).count() for name in names] == [1] * 4
+    assert [path.name for path in tmp_path.iterdir()] == ["topics"]
 
 
 def test_kafka_records_convert_to_messages_and_back(spark):
