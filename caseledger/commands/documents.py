@@ -1,16 +1,20 @@
 """Commands that store keyed documents and publish their changes."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from caseledger.defaults import WATCHED_TABLE
 from caseledger.operators import documents as operators
+from caseledger.operators.changes import include_tables
 from caseledger.operators.documents import Route, Shape
-from caseledger.schemas import DOCUMENT_CHANGE, DOCUMENT_MESSAGE
-from caseledger.sources.feeds import follow_feed, read_feed
+from caseledger.schemas import DOCUMENT_CHANGE, DOCUMENT_MESSAGE, ROW_CHANGE
+from caseledger.sources.feeds import feed_layout, follow_feed, read_feed
 from caseledger.sources.topics import Broker, subscribe_all
-from caseledger.streaming import capture, document_sinks
+from caseledger.streaming import capture, document_sinks, schemaless_sinks, site_views
+from caseledger.streaming.schemaless_sinks import FieldLists
 
 
 def sink_documents(
@@ -26,6 +30,8 @@ def sink_documents(
     block: Sequence[str] = (),
     renames: Sequence[tuple[str, str]] = (),
     rename_patterns: Sequence[tuple[str, str]] = (),
+    key_allow: Sequence[str] | None = None,
+    key_block: Sequence[str] = (),
     delete_on_null: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -33,16 +39,60 @@ def sink_documents(
     if (broker is None) == (messages is None):
         raise ValueError("give either a broker or a folder of messages")
     if broker is None:
-        feed = follow_feed(spark, messages, DOCUMENT_MESSAGE)
+        feed = follow_feed(spark, messages, feed_layout(spark, messages, DOCUMENT_MESSAGE))
     else:
         feed = operators.decode_documents(subscribe_all(broker, topics))
-    shape = Shape(allow, block, dict(renames), rename_patterns)
+    shape = Shape(allow, block, dict(renames), rename_patterns, key_allow, key_block)
     store = document_sinks.DocumentStore(spark, output, shape, feed.schema)
     return document_sinks.sink_documents(
         feed, store, checkpoint, topics, default, dict(overrides), delete_on_null, interval
     )
 
 
+def store_json(
+    spark: SparkSession,
+    broker: Broker,
+    topics: Sequence[str],
+    output: str,
+    checkpoint: str,
+    key_allow: Sequence[str] | None = None,
+    key_block: Sequence[str] = (),
+    allow: Sequence[str] | None = None,
+    block: Sequence[str] = (),
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Stream JSON messages of any layout into one collection per topic, trimmed by field lists."""
+    collections = schemaless_sinks.JsonCollections(spark, output)
+    lists = FieldLists(key_allow, key_block), FieldLists(allow, block)
+    return schemaless_sinks.store_json_documents(
+        subscribe_all(broker, topics), collections, checkpoint, *lists, interval
+    )
+
+
+def follow_sites(
+    spark: SparkSession,
+    messages: str,
+    topics: Sequence[str],
+    documents: str,
+    changes: str,
+    snapshot: str,
+    output: str,
+    checkpoint: str,
+    table: str = WATCHED_TABLE,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep a view of sites with their location's latest rates current from both feeds."""
+    return site_views.maintain_site_view(
+        operators.from_topics(follow_feed(spark, messages, DOCUMENT_MESSAGE), topics),
+        spark.read.parquet(documents),
+        include_tables(follow_feed(spark, changes, ROW_CHANGE), [table]),
+        spark.read.parquet(snapshot),
+        site_views.SiteView(spark, output),
+        checkpoint,
+        interval,
+    )
+
+
 def follow_collection(
     spark: SparkSession,
     messages: str,
@@ -89,7 +139,7 @@ def publish_document_changes(
     """Publish a collection's changes, with the full document attached to each update."""
     feed = follow_feed(spark, changes, DOCUMENT_CHANGE)
     wanted = operators.filter_changes(feed, ops, dict(matches), collation)
-    stored = spark.read.parquet(documents)
+    stored = partial(spark.read.parquet, documents)
     return capture.publish_document_changes(
         wanted, stored, broker, checkpoint, namespace, prefix, suffix, interval
     )

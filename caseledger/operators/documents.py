@@ -116,12 +116,23 @@ def rename_fields_by_pattern(
 
 @dataclass(frozen=True)
 class Shape:
-    """How values are trimmed and then renamed before they are stored. Paths start inside them."""
+    """How values are trimmed and then renamed before they are stored. Paths start inside them.
+
+    Keys are trimmed by lists of their own, before an id is made of them.
+    """
 
     allow: Sequence[str] | None = None
     block: Sequence[str] = ()
     renames: Mapping[str, str] | None = None
     rename_patterns: Sequence[tuple[str, str]] = ()
+    key_allow: Sequence[str] | None = None
+    key_block: Sequence[str] = ()
+
+    def trim_keys(self, messages: DataFrame) -> DataFrame:
+        """The messages with their ``key`` trimmed."""
+        if self.key_allow is None and not self.key_block:
+            return messages
+        return project_fields(messages, "key", self.key_allow, self.key_block)
 
     def apply(self, messages: DataFrame) -> DataFrame:
         """The messages with their ``value`` in this shape."""
@@ -141,11 +152,14 @@ class IdStrategy(Enum):
     GENERATED = "generated"
     FROM_KEY = "key"
     FROM_VALUE = "value"
+    WHOLE_KEY = "whole-key"
 
     def document_id(self, messages: DataFrame) -> Column:
         """The id of a message. A generated one follows from its position, so retries agree."""
         if self is IdStrategy.GENERATED:
             return F.sha2(F.concat_ws("@", *message_identity(messages.schema)), 256)
+        if self is IdStrategy.WHOLE_KEY:
+            return F.nullif(F.to_json("key"), F.lit("{}"))
         return F.col("key.id" if self is IdStrategy.FROM_KEY else "value._id")
 
 

@@ -1,15 +1,15 @@
 """Document collections of health sites: shaping, storing and publishing them."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.defaults import WATCHED_TABLE_TOPIC
+from caseledger.defaults import WATCHED_TABLE, WATCHED_TABLE_TOPIC
 from caseledger.jobs.report_stores import store_report_documents
 from caseledger.operators import documents
-from caseledger.operators.changes import surviving
+from caseledger.operators.changes import include_tables, surviving
 from caseledger.operators.documents import IdStrategy, Route
 from caseledger.operators.messages import POSITION, decode_json
 from caseledger.plans.sandbox import Sandbox
@@ -17,8 +17,9 @@ from caseledger.schemas import DOCUMENT, DOCUMENT_CHANGE, record, types_of
 from caseledger.sources.dataset import load, stream, unordered_deliveries
 from caseledger.sources.tables import REVISION
 from caseledger.sources.topics import RecordedTopics
-from caseledger.streaming import capture, document_sinks
+from caseledger.streaming import capture, document_sinks, schemaless_sinks, site_views
 from caseledger.streaming.control import drain, write_folder
+from caseledger.streaming.schemaless_sinks import FieldLists
 from caseledger.workspace import materialize
 
 # The topic whose messages each add a document, and the one whose messages address theirs by id.
@@ -32,6 +33,15 @@ SITE_NAMES = {
     "value.props.k": "level",
 }
 
+# What is not stored of a change message: its description, the old row and who entered the new one.
+UNSTORED_MEMBERS = (
+    "schema",
+    "before",
+    "after.entered_by",
+    "payload.before",
+    "payload.after.entered_by",
+)
+
 
 def _keyed(messages: DataFrame) -> DataFrame:
     return documents.from_topics(messages, [KEYED_TOPIC])
@@ -61,7 +71,7 @@ def publish_document_changes(
 ) -> DataFrame:
     """Publish the collection's changes with their full documents; return the topic, decoded."""
     box = Sandbox(spark, "publish-documents")
-    stored = load(spark, data_dir, "stored_docs")
+    stored = partial(load, spark, data_dir, "stored_docs")
     for feed in unordered_deliveries(spark, data_dir, "doc_changes"):
         drain(capture.publish_document_changes(feed, stored, box.broker, box.checkpoint, namespace))
     copied = types_of(DOCUMENT_CHANGE, ["seq", "doc_id", "op", "ts", "removed"])
@@ -158,3 +168,30 @@ def report_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     observations = load(spark, data_dir, "observations")
     collection = store_report_documents(observations, Sandbox(spark, "report-documents").output)
     return collection.read().drop(REVISION)
+
+
+def store_schemaless_documents(
+    spark: SparkSession,
+    data_dir: str,
+    key_fields: FieldLists = FieldLists(allow=("row_id",)),
+    value_fields: FieldLists = FieldLists(block=UNSTORED_MEMBERS),
+) -> DataFrame:
+    """Store a feed of ever changing layout as JSON documents, one collection per topic."""
+    box = Sandbox(spark, "schemaless")
+    collections = schemaless_sinks.JsonCollections(spark, box.output)
+    for messages in unordered_deliveries(spark, data_dir, "drift_messages"):
+        job = (messages, collections, box.checkpoint, key_fields, value_fields)
+        drain(schemaless_sinks.store_json_documents(*job))
+    return collections.read().drop("sent_at")
+
+
+def site_view_from_two_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site with its location's latest rates, kept current while both feeds change."""
+    box = Sandbox(spark, "site-view")
+    view = site_views.SiteView(spark, box.output)
+    sites, figures = load(spark, data_dir, "stored_docs"), load(spark, data_dir, "snapshot_old")
+    feeds = (unordered_deliveries(spark, data_dir, t) for t in ("doc_messages", "row_changes"))
+    for messages, log in zip(*feeds, strict=True):
+        inputs = (_keyed(messages), sites, include_tables(log, [WATCHED_TABLE]), figures)
+        drain(site_views.maintain_site_view(*inputs, view, box.checkpoint))
+    return view.read()

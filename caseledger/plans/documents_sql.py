@@ -1,6 +1,14 @@
 """The results of :mod:`caseledger.plans.documents` in DuckDB SQL."""
 
-from caseledger.plans.shared_sql import DAYS, ENVELOPES, each, feed_image
+from caseledger.plans.shared_sql import (
+    DAYS,
+    ENVELOPES,
+    MORTALITY,
+    SINCE_CUTOFF,
+    VACCINATION,
+    each,
+    feed_image,
+)
 from caseledger.schemas import DOCUMENT
 
 _FIELDS = ", ".join(DOCUMENT.names)
@@ -134,3 +142,28 @@ SELECT location || '|' || strftime(month, '%Y-%m') AS doc_id, location, month,
        list(struct_pack(date, mortality_rate, vaccination_rate) ORDER BY date) AS days
 FROM report_days GROUP BY location, month
 """
+
+SITE_VIEW_FROM_TWO_FEEDS = f"""
+WITH site_versions AS (
+    SELECT doc_id, NULL AS seq, false AS gone, kind, location, amount FROM stored_docs
+    UNION ALL
+    SELECT key.id, seq, value IS NULL, value.kind, value.location, value.amount
+    FROM doc_messages WHERE topic = 'sourceB' AND key.id IS NOT NULL
+), sites AS (
+    FROM site_versions
+    QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY seq DESC NULLS LAST) = 1 AND NOT gone
+), figure_versions AS (
+    SELECT *, NULL AS seq, false AS gone FROM snapshot_old
+    UNION ALL
+    SELECT row_id, after.*, seq, op = 'd' FROM row_changes WHERE source_table = 'covid_data'
+), figures AS (
+    FROM figure_versions
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY seq DESC NULLS LAST) = 1 AND NOT gone
+), newest AS (
+    FROM figures WHERE {SINCE_CUTOFF}
+    QUALIFY row_number() OVER (PARTITION BY location ORDER BY date DESC, row_id DESC) = 1
+)
+SELECT doc_id, kind, location, amount, row_id, date,
+       {MORTALITY} AS mortality_rate, {VACCINATION} AS vaccination_rate
+FROM sites LEFT JOIN newest USING (location)
+"""

@@ -42,15 +42,15 @@ class DocumentStore:
         message: StructType = schemas.DOCUMENT_MESSAGE,
     ):
         self._spark, self._path = spark, path
-        self._shape = shape or Shape()
-        value = self._shape.apply(empty_frame(spark, message)).schema["value"].dataType
+        self.shape = shape or Shape()
+        value = self.shape.apply(empty_frame(spark, message)).schema["value"].dataType
         self._document = record(doc_id=STRING, seq=LONG, value=value)
         identity = message_identity(message)
         self.rejected = KeyedTable(spark, f"{path}/rejected", message, identity, order=["seq"])
 
     def merge(self, collection: str, messages: DataFrame, token: str) -> None:
         """Let each ``doc_id``'s latest message stand. One with a null value marks a delete."""
-        self._table(collection).merge(self._shape.apply(messages), token)
+        self._table(collection).merge(self.shape.apply(messages), token)
 
     def documents(self, collection: str) -> DataFrame:
         """A collection: per ``doc_id``, the ``value`` and the ``seq`` that wrote it."""
@@ -89,7 +89,8 @@ def sink_documents(
                 store.merge(name, batch.where(accepted & (F.col("collection") == name)), token)
             store.rejected.merge(batch.where(~accepted), token)
 
-    return write_batches(route_documents(wanted, default, overrides), write, checkpoint, interval)
+    routed = route_documents(store.shape.trim_keys(wanted), default, overrides)
+    return write_batches(routed, write, checkpoint, interval)
 
 
 def live_collection(

@@ -1,6 +1,7 @@
 """Every command runs through the real argument parser on small folders."""
 
 import shutil
+from datetime import date
 
 import pytest
 
@@ -63,6 +64,12 @@ def test_the_four_stages_one_by_one(spark, tmp_path, run, capsys):
             "t/db.sites.log",
         ),
         ("route-changes --changes ~/row_changes --broker ~/t", "t/covid.covid_data"),
+        ("publish-log --changes ~/row_changes --broker ~/t --partitions 3", "t/covid.covid_data"),
+        (
+            "follow-sites --messages ~/doc_messages --topics sourceB --changes ~/row_changes"
+            " --documents @/stored_docs.parquet --snapshot @/snapshot_old.parquet --output ~/out",
+            "out/view",
+        ),
         ("dedupe-log --changes ~/row_changes --output ~/out", "out"),
         ("invalidate-caches --changes ~/row_changes --broker ~/t --target stale", "t/stale"),
         (
@@ -103,6 +110,7 @@ def test_commands_that_read_folders(spark, tmp_path, run, line, written):
     [
         ("load-report --database ~/db --exactly-once --checkpoint ~/c", "db/covid_new_rate"),
         ("replay --start 2021-07-01T00:00 --target again --checkpoint ~/c", "t/again"),
+        ("store-json --topics covid --max-bytes 9 --output ~/out --checkpoint ~/c", "out/rejected"),
         ("dedupe-topic --target clean --checkpoint ~/c", "t/clean"),
         ("match-commits --changes ~/row_changes --output ~/out --checkpoint ~/c", "out/events"),
         (
@@ -195,3 +203,23 @@ def test_addresses_choose_the_connector_and_credentials_stay_out_of_logs(spark,
     assert database.properties == {"user": "loader", "password": "not=real"}
     assert "real" not in repr(database)
     assert open_broker(spark, "kafka://a:9092,b:9092", {}) == KafkaBroker(spark, "a:9092,b:9092")
+
+
+def test_a_table_with_its_own_columns_and_a_two_column_key_is_replicated(spark, tmp_path, run):
+    layout = "ward string, bed int, patient struct<age: int>, since date"
+    versions = [
+        [("east", 1, (70,), None), ("east", 2, None, None), ("west", 1, (8,), None)],
+        [("east", 1, (71,), date(2021, 1, 2)), ("west", 1, (8,), None), ("west", 2, (5,), None)],
+    ]
+    keys = "--keys ward bed"
+    for number, rows in enumerate(versions):
+        beds = spark.createDataFrame(rows, layout)
+        Warehouse(spark, tmp_path / f"db{number}").append(beds, "beds")
+        run(f"poll-table --database ~/db{number} --table beds --broker ~/t --checkpoint ~/p {keys}")
+    source = "--broker ~/t --topics covid.beds --snapshot ~/db0/beds"
+    run(f"record-changes {source} --output ~/log --checkpoint ~/record {keys}")
+    run(f"replicate --changes ~/log --output ~/replica --checkpoint ~/replicate {keys}")
+    log = spark.read.parquet(f"{tmp_path}/log").schema
+    replica = surviving(replica_table(spark, tmp_path / "replica", log, ["ward", "bed"]).read())
+    expected = spark.createDataFrame(versions[1], layout)
+    assert_same_rows(replica.select(expected.columns), expected)

@@ -82,6 +82,7 @@ def retried_batches(monkeypatch):
         "publish_document_changes",
         "replay_topic_from_time",
         "sink_documents",
+        "site_view_from_two_feeds",
         "stream_late_observations",
         "stream_message_to_commit",
         "stream_replicas",
@@ -226,6 +227,26 @@ def test_taking_back_a_huge_figure_leaves_the_small_ones_intact(spark, tmp_path)
     assert tuples(stored.read(), "location", "row_count", "cases") == [("Alba", 2, 0.3)]
 
 
+def test_two_huge_figures_of_different_size_both_cancel(spark, tmp_path):
+    log = Inbox(spark, tmp_path / "log", schemas.ROW_CHANGE)
+    rows = [{"row_id": 1, "new_cases": 1e300}, {"row_id": 2, "new_cases": 1e19}]
+    stored = totals.LocationTotals(spark, tmp_path / "totals")
+    job = (log.stream, frame(spark, schemas.SNAPSHOT, rows), stored, f"{tmp_path}/checkpoint")
+    for row_id, cases, total in [(1, 5, 1e19), (2, 7, 12)]:
+        log.deliver(change(row_id, row_id, "u", {"new_cases": cases}))
+        drain(totals.maintain_location_totals(*job))
+        assert tuples(stored.read(), "row_count", "cases") == [(2, total)]
+
+
+def test_deduplication_stores_each_change_once(spark, tmp_path):
+    log = Inbox(spark, tmp_path / "log", schemas.ROW_CHANGE)
+    for _ in range(2):
+        log.deliver(*(change(seq % 5, 1, "u") for seq in range(50)))
+    query = write_folder(dedupe_changes(log.stream), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    drain(query)
+    assert [store.numRowsTotal for store in query.lastProgress.stateOperators] == [5]
+
+
 def test_incremental_export_repeats_nothing_and_survives_a_failure(spark, tmp_path, monkeypatch):
     def report(**cases):
         day = date(2021, 1, 2)
