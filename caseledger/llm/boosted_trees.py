@@ -4,6 +4,7 @@ The trees are oblivious: all nodes of a level ask the same question, so a leaf's
 answers' bits and prediction needs no branching. Features are arrays with one row per feature.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,17 +23,19 @@ class BoostedTrees:
         cls,
         features: np.ndarray,
         labels: np.ndarray,
-        trees: int = 120,
+        trees: int = 200,
         depth: int = 6,
-        learning_rate: float = 0.25,
+        learning_rate: float = 0.2,
         ridge: float = 2.0,
         rows_per_tree: int = 6000,
+        feature_share: float = 1.0,
         seed: int = 0,
     ) -> "BoostedTrees":
         """Minimise logistic loss by Newton steps.
 
         Each tree picks its questions on about ``rows_per_tree`` rows, drawn by the size of their
-        error and weighted back, and then gets its leaf values from all rows.
+        error and weighted back, and then gets its leaf values from all rows. Offering each tree
+        only a ``feature_share`` keeps the model from resting on a few features.
         """
         rng = np.random.default_rng(seed)
         edges = [_bin_edges(row) for row in features]
@@ -44,8 +47,10 @@ class BoostedTrees:
             errors = np.abs(slopes[0]) + 1e-12
             odds = np.minimum(errors * rows_per_tree / errors.sum(), 1)
             drawn = np.flatnonzero(rng.random(len(odds)) < odds)
-            splits = _best_splits(bins[:, drawn], slopes[:, drawn] / odds[drawn], depth, ridge)
-            questions = [(feature, float(edges[feature][edge])) for feature, edge in splits]
+            offered = rng.permutation(len(bins))[: math.ceil(feature_share * len(bins))].tolist()
+            weighted = slopes[:, drawn] / odds[drawn]
+            splits = _best_splits(bins[offered][:, drawn], weighted, depth, ridge)
+            questions = [(offered[no], float(edges[offered[no]][edge])) for no, edge in splits]
             leaf = _leaves(features, questions)
             gradient, curvature = (np.bincount(leaf, slope, 1 << depth) for slope in slopes)
             values = np.float32(-learning_rate * gradient / (curvature + ridge))

@@ -63,6 +63,10 @@ _ENDS = {
 _TAG_CUES = {tag: CUE_BITS[cue] for cue, tags in TAG_GROUPS.items() for tag in tags.split()}
 _WORD_CUES = {word: CUE_BITS[cue] for cue, text in ATTRIBUTE_WORDS.items() for word in text.split()}
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as "has-sidebar" or "comments-open" tell of a part's state, not of what it is.
+_STATE_NAME = re.compile(
+    r"(?<!\S)((has|no|show|with|without)[-_]\S*|\S*[-_](closed|disabled|enabled|free|open)\b)"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -179,7 +183,7 @@ class _TreeBuilder(HTMLParser):
 
 def _attribute_cues(name: str, value: str) -> int:
     if name in ("class", "id", "role", "itemprop", "aria-label"):
-        words = _ATTRIBUTE_WORD.findall(value)
+        words = _ATTRIBUTE_WORD.findall(_STATE_NAME.sub("", value))
         return reduce(or_, (_WORD_CUES.get(word.lower(), 0) for word in words), 0)
     hides = name == "hidden" or (name, value) == ("aria-hidden", "true")
     return CUE_BITS["hidden"] if hides or (name == "style" and _HIDING_STYLE.search(value)) else 0

@@ -73,10 +73,11 @@ class Trees:
         content = has["article"] | has["main"] | has["content_word"]
         header = has["header"] | has["header_word"]
         titles = self.below(has["title"])
-        # A wrapper such as "has-sidebar" around the page's title is no furniture itself.
+        # A wrapper such as "sidebar-layout" around the page's title is no furniture itself.
         in_furniture = self.above(furniture & (titles == 0))
         in_header, in_content = self.above(header), self.above(content)
-        in_article = self.above(has["article"] | has["main"])
+        in_article = self.above(has["article"])
+        titled = content & (titles > 0)
         marks = self.below(content & (in_furniture == 0))
         articles = self.below(has["article"] & (in_furniture == 0))
 
@@ -86,7 +87,9 @@ class Trees:
         gathered = self.of_children(self.of_children(own_prose))
         densest = np.maximum.reduceat(gathered, self.roots)[self.page]
         is_densest = (gathered == densest) & (gathered > 0)
-        heads = self.of_children(has["title"] & (in_header == 0)) > 0
+        # The element that a title heads is its parent, or that of a header within the content.
+        headings = (has["title"] & (in_header == 0)) | (header & (titles > 0) & (in_content > 0))
+        heads = self.of_children(headings) > 0
         children = self.of_children(ones)
         titles_before = np.cumsum(has["title"])
 
@@ -123,6 +126,10 @@ class Trees:
             self.above(heads),
             self.above(link_density > 0.5),
             titles_before - titles_before[root],
+            (articles[root] > 0) & (articles == 0) & (in_article == 0),
+            (marks[root] > 0) & (marks == 0) & (in_content == 0),
+            self.above(has["main"]),
+            self.above(titled & (self.below(titled) == 1)),
             (np.arange(len(cues)) - root) / nodes[root],
             *(count[root] for count in (titles, marks, articles, prose)),
         ]

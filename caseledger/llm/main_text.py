@@ -20,7 +20,7 @@ _MAX_SAMPLED_BYTES = 1 << 18
 def fit_extractor(labelled_pages: list[str], seed: int = 0) -> BoostedTrees:
     """Learn which nodes hold main text, from pages with ``data-label="main"`` or ``"other"``."""
     trees = Trees(Forest.parse(labelled_pages))
-    return BoostedTrees.fit(trees.features(), trees.labels(), seed=seed)
+    return BoostedTrees.fit(trees.features(), trees.labels(), feature_share=0.3, seed=seed)
 
 
 def bootstrap_extractor(

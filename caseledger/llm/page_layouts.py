@@ -36,6 +36,7 @@ class _Composer:
         maybe, pick = self._maybe, self._rng.choice
         centre = maybe(0.15, self._menu) + maybe(0.3, self._advert) + maybe(0.94, self._article)
         centre += maybe(0.2, self._related) + maybe(0.4, self._comments)
+        centre += maybe(0.1, self._teasers)
         if self._chance(0.4):
             centre = self._box(centre, "main", pick(["content_word", None]))
         columns = [centre, maybe(0.5, self._sidebar)]
@@ -44,7 +45,7 @@ class _Composer:
         if self._chance(0.1):
             middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
         elif self._chance(0.4):
-            name = pick([*_NEUTRAL_NAMES, "has-sidebar", "no-ads"])
+            name = pick([*_NEUTRAL_NAMES, "sidebar-layout", "ad-frame"])
             middle = f'<div class="{name}">{middle}</div>'
         top = maybe(0.25, self._notice) + maybe(0.5, self._masthead) + maybe(0.7, self._menu)
         bottom = maybe(0.2, self._form) + maybe(0.85, self._footer) + maybe(0.15, self._notice)
@@ -52,8 +53,9 @@ class _Composer:
         return f"<html><head></head><body>{self._box(body) if self._chance(0.25) else body}</body>"
 
     def _article(self) -> str:
-        title = self._maybe(0.85, lambda: f"<h1>{self._words(1, 14)}</h1>")
-        if title and self._chance(0.15):
+        level = self._rng.choice(["h1", "h1", "h1", "h1", "h2"])
+        title = self._maybe(0.9, lambda: f"<{level}>{self._words(1, 14)}</{level}>")
+        if title and self._chance(0.25):
             title = self._box(title, "header", "header_word")
         tag = "div" if self._chance(0.1) else "p"
         blocks = []
@@ -63,11 +65,14 @@ class _Composer:
         body = "".join(blocks)
         if self._chance(0.2):
             body = self._box(body, "div", "content_word")
-        elif self._chance(0.15):
-            half = len(blocks) // 2
-            body = "".join(self._box("".join(b), "section") for b in (blocks[:half], blocks[half:]))
+        elif self._chance(0.2):
+            cut = self._rng.randint(0, len(blocks))
+            body = "".join(self._box("".join(b), "section") for b in (blocks[:cut], blocks[cut:]))
         if self._style != _ANONYMOUS:
-            body += self._maybe(0.1, self._footer) + self._maybe(0.1, self._comments)
+            # Unnamed, these could not be told from a further section of the article.
+            for cue, part in (("frame_word", self._footer), ("comment_word", self._comments)):
+                if self._chance(0.1):
+                    body += f'<div class="{self._name(cue)}">{part()}</div>'
         if title and self._chance(0.08):
             return f"<div{_MAIN}>{title}{self._box(body, 'div', 'content_word')}</div>"
         tag = self._rng.choice(["article", "article", "article", "main"])
@@ -129,6 +134,12 @@ class _Composer:
     def _related(self) -> str:
         return self._box(self._caption() + self._links(2, 10), "aside", "side_word", _OTHER)
 
+    def _teasers(self) -> str:
+        def teaser() -> str:
+            return self._box(f"<h3>{self._link(3, 9)}</h3>{self._blurb()}", "article")
+
+        return self._box(self._several(1, 5, teaser), "section", "side_word", _OTHER)
+
     def _sidebar(self) -> str:
         parts = [self._caption, self._blurb, self._paragraph, self._related, self._advert]
         inner = self._several(1, 4, lambda: self._rng.choice(parts)())
@@ -156,7 +167,8 @@ class _Composer:
             tag = "div"
         speaks_for_itself = tag not in ("div", "section", "li") and self._chance(0.75)
         # Sites also use names that no word list knows.
-        if self._style == _ANONYMOUS or speaks_for_itself or self._chance(0.08):
+        is_unknown = self._chance(0.2 if label == _OTHER else 0.08)
+        if self._style == _ANONYMOUS or speaks_for_itself or is_unknown:
             cue = None
         return f'<{tag} class="{self._name(cue)}"{label}>{inner}</{tag}>'
 

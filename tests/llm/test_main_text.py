@@ -39,6 +39,10 @@ LAYOUTS = {
     "insets": f"""<article><h1>The title</h1><p>{A}<div class="ad-slot">Buy more things today</div>
         <p>{B}<form><p>Join our list</p><button>Go</button></form><p>Short.<aside>{CHAT}</aside>
         <p style="display: none">{CHAT}<p>{C}<div class="comments"><p>{CHAT}</div></article>""",
+    "sections and teasers": f"""<main><article><header><h1>The title</h1></header><section>
+        <p>{A}<p>{B}</section><section><p>Short.<p>{C}</section></article></main>
+        <div><article><h3><a href="/">Read on</a></h3><p>{CHAT}</p></article></div>""",
+    "states": f'<div class="story ad-free comments-open">{BODY.replace("h1", "h2")}</div>',
     "bare": f"<title>Site</title><script>var a = '<p>no</p>'</script>{BODY}<!-- <p>no</p> -->",
 }
 
