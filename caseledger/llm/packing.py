@@ -21,29 +21,33 @@ _SEQUENCE_BITS = 36
 
 
 def pack_documents(
-    documents: DataFrame, encoder: Encoder, capacity: int = 2048, pool_size: int = 4096
+    documents: DataFrame,
+    encoder: Encoder,
+    capacity: int = 2048,
+    pool_size: int = 4096,
+    shuffle: bool = True,
 ) -> DataFrame:
     """Encode every document's ``text`` and place it in sequences of at most ``capacity`` tokens.
 
     Only longer documents are cut, into full sequences and a shorter rest. Documents are dealt by
     hash into pools of about ``pool_size``, each a fair sample of all lengths, and every pool is
     packed by :func:`match_and_fit`. That costs about one sequence a pool over packing all at once.
+    Without ``shuffle``, pools are stretches of the input as it lies. That moves no data, and keeps
+    the proportions of a stream that has already been mixed.
 
     Returns one row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (in its document),
     ``length``, ``token_ids`` (little-endian unsigned 32-bit integers), ``sequence_id`` and
     ``offset`` (in its sequence, without gaps). A null or empty text is the end id alone. Every row
-    is packed, whether its id is null or repeated. Equal lengths are placed in order of id and text.
+    is packed, whether its id is null or repeated. Equal lengths are placed in the order of the pool.
     Other columns are ignored, and no documents give no pieces.
     """
     if capacity < 1 or pool_size < 1:
         raise ValueError("capacity and pool_size must be positive")
-    pools = documents.count() // pool_size + 1
-    return (
-        documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        .repartitionById(pools, F.hash("doc_id", "text"))
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(partial(_pack_pool, encoder, capacity, 2 * pool_size), _PIECES)
-    )
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    if shuffle:
+        dealt = texts.repartitionById(documents.count() // pool_size + 1, F.hash("doc_id", "text"))
+        texts = dealt.sortWithinPartitions("doc_id", "text")
+    return texts.mapInArrow(partial(_pack_partition, encoder, capacity, 2 * pool_size), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -116,7 +120,7 @@ class _BySize:
         return self._values[size].pop()
 
 
-def _pack_pool(
+def _pack_partition(
     encoder: Encoder, capacity: int, max_held: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     next_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
@@ -137,7 +141,6 @@ def _lots(
         is_full = pieces["length"].to_numpy() == capacity
         yield pieces.filter(is_full)
         held.append(pieces.filter(~is_full))
-        # Identical rows share a hash, so they alone can overfill a pool.
         if sum(map(len, held)) >= max_held:
             yield pa.concat_tables(held)
             held = []

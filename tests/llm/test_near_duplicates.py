@@ -1,12 +1,13 @@
 import random
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from caseledger.llm import queries
+from caseledger.llm import queries, queries_sql
 from caseledger.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from caseledger.llm.set_sketch import SetSketch
 from caseledger.llm.similarity_tiles import Similarity
@@ -100,3 +101,6 @@ def test_the_corpus_matches_comparing_all_pairs(spark, data_dir):
     ]
     found = queries.near_duplicate_groups(spark, data_dir)
     assert tuples(found, "doc_id", "n_shingles", "component_id", "kept") == expected
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        assert sorted(connection.sql(queries_sql.NEAR_DUPLICATE_GROUPS).fetchall()) == expected

@@ -12,7 +12,7 @@ from caseledger.llm.packing import assemble_sequences, match_and_fit, pack_docum
 from caseledger.llm.token_ids import Encoder, tokenizer_file
 from tests.llm.plain import library_ids
 from tests.llm.support import ODD_DOCUMENTS, documents, with_clashes
-from tests.support import rows_of, table_rows, tuples
+from tests.support import physical_plan, rows_of, table_rows, tuples
 
 VOCABULARY = tokenizer_file(queries.PACKING_VOCABULARY)
 
@@ -56,6 +56,14 @@ def test_only_documents_beyond_the_capacity_are_cut(spark, encoder):
     assert tuples(pieces, "doc_id", "piece", "start", "length") == expected
 
 
+def test_a_mixed_stream_is_packed_stretch_by_stretch(spark, encoder):
+    stream = spark.range(40, numPartitions=4).selectExpr("id AS doc_id", "'a b' AS text")
+    pieces = pack_documents(stream, encoder, capacity=15, shuffle=False)
+    assert "Exchange" not in physical_plan(pieces)
+    sequences = tuples(assemble_sequences(pieces), "sequence_id", "doc_ids")
+    assert [ids for _, ids in sequences] == [list(range(n, n + 5)) for n in range(0, 40, 5)]
+
+
 def test_odd_rows_and_a_crowd_of_identical_ones(spark, encoder):
     given_rows = ODD_DOCUMENTS + [{"doc_id": 9, "text": "again"}] * 50
     rows = with_clashes(documents(spark, given_rows), "piece", "offset", "length")
