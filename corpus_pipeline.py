@@ -50,9 +50,9 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and pack them; one row per piece, with its ids and its place."""
+    """Pack the mixed stream stretch by stretch; one row per piece, with its ids and its place."""
     encoder = Encoder(spark, tokenizer_file(PACKING_VOCABULARY))
-    return packing.pack_documents(docs, encoder, SEQUENCE_LENGTH)
+    return packing.pack_documents(docs, encoder, SEQUENCE_LENGTH, shuffle=False)
 
 
 STAGES = [
