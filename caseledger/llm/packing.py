@@ -38,7 +38,7 @@ def pack_documents(
     Returns one row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (in its document),
     ``length``, ``token_ids`` (little-endian unsigned 32-bit integers), ``sequence_id`` and
     ``offset`` (in its sequence, without gaps). A null or empty text is the end id alone. Every row
-    is packed, whether its id is null or repeated. Equal lengths are placed in the order of the pool.
+    is packed, whether its id is null or repeated. Equal lengths are placed in their pool's order.
     Other columns are ignored, and no documents give no pieces.
     """
     if capacity < 1 or pool_size < 1:
