@@ -39,7 +39,7 @@ class BoostedTrees:
         """
         rng = np.random.default_rng(seed)
         edges = [_bin_edges(row) for row in features]
-        bins = np.uint8([edge.searchsorted(row) for edge, row in zip(edges, features)])
+        bins = np.array([edge.searchsorted(row) for edge, row in zip(edges, features)], np.uint8)
         scores, grown = np.zeros(len(labels)), []
         for _ in range(trees):
             chances = 1 / (1 + np.exp(-scores))
@@ -53,7 +53,7 @@ class BoostedTrees:
             questions = [(offered[no], float(edges[offered[no]][edge])) for no, edge in splits]
             leaf = _leaves(features, questions)
             gradient, curvature = (np.bincount(leaf, slope, 1 << depth) for slope in slopes)
-            values = np.float32(-learning_rate * gradient / (curvature + ridge))
+            values = (-learning_rate * gradient / (curvature + ridge)).astype(np.float32)
             scores += values[leaf]
             grown.append((questions, values))
         return cls(grown)

@@ -37,7 +37,8 @@ class ByteGru(NamedTuple):
         inputs[:, PADDING::_SYMBOLS] = 0
         recurrent = rng.normal(0, 0.5 / width**0.5, (_GATES, _DIRECTIONS, width, width))
         outputs = rng.normal(0, 1 / width**0.5, (_DIRECTIONS, classes, width))
-        return cls(*map(np.float32, (inputs, recurrent, outputs, np.zeros(classes))))
+        parts = inputs, recurrent, outputs, np.zeros(classes)
+        return cls(*(part.astype(np.float32) for part in parts))
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """Class probabilities, indexed by class, position and window."""

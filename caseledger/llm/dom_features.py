@@ -13,8 +13,8 @@ class Trees:
 
     def __init__(self, forest: Forest):
         self.forest = forest
-        self.parent, self.depth = np.int64(forest.parents), np.int64(forest.depths)
-        self.chars = np.float64([len(text) for text in forest.texts])
+        self.parent, self.depth = np.array([forest.parents, forest.depths], np.int64)
+        self.chars = np.array([len(text) for text in forest.texts], float)
         self.page = np.cumsum(self.depth == 0) - 1
         by_depth = np.argsort(self.depth, kind="stable")
         cuts = np.flatnonzero(run_starts(self.depth[by_depth]))[1:]
@@ -22,14 +22,14 @@ class Trees:
 
     def below(self, values: np.ndarray) -> np.ndarray:
         """The sum of values over each node and its descendants."""
-        sums = np.float64(values).copy()
+        sums = np.array(values, float)
         for level in reversed(self._levels):
             np.add.at(sums, self.parent[level], sums[level])
         return sums
 
     def above(self, values: np.ndarray) -> np.ndarray:
         """The sum of values over each node and its ancestors."""
-        sums = np.float64(values).copy()
+        sums = np.array(values, float)
         for level in self._levels:
             sums[level] += sums[self.parent[level]]
         return sums
@@ -55,17 +55,17 @@ class Trees:
         A paragraph that looks like prose cannot be kept inside a rejected comment section, while
         enough convincing paragraphs do carry a doubtful wrapper with them.
         """
-        best = np.float64(log_odds).copy()
+        best = np.array(log_odds, float)
         for level in reversed(self._levels):
             np.add.at(best, self.parent[level], np.maximum(best[level], 0))
         return self.above(best <= 0) == 0
 
     def features(self) -> np.ndarray:
         """One row per feature, one column per node."""
-        cues = np.int64(self.forest.cues)
+        cues = np.array(self.forest.cues, np.int64)
         has = {cue: (cues & bit) > 0 for cue, bit in CUE_BITS.items()}
         parent, root = self.parent, self.roots[self.page]
-        ones, links = np.ones(len(cues)), np.float64(self.forest.link_chars)
+        ones, links = np.ones(len(cues)), np.array(self.forest.link_chars, float)
         chars, nodes, runs = self.below(self.chars), self.below(ones), self.below(has["text"])
         link_density = _share(self.below(links), chars)
 

@@ -134,7 +134,7 @@ def _fit_excerpts(
         return LanguageModel([UNDETERMINED], ByteGru.random(width, 1, rng))
     names, texts = zip(*sorted(set(examples)))
     languages = sorted(set(names))
-    counts = np.int64([names.count(language) for language in languages])
+    counts = np.array([names.count(language) for language in languages], np.int64)
     data, bounds = utf8(pa.array(texts))
     data, firsts = lower_ascii(data), bounds_of(counts)
 

@@ -126,7 +126,8 @@ def _pack_partition(
     next_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
     for pieces in _lots(encoder, capacity, max_held, batches):
         bins, offsets = match_and_fit(pieces["length"].to_numpy().tolist(), capacity)
-        placed = pieces.append_column("sequence_id", pa.array(next_id + np.int64(bins)))
+        sequence_ids = next_id + np.array(bins, np.int64)
+        placed = pieces.append_column("sequence_id", pa.array(sequence_ids))
         yield from placed.append_column("offset", pa.array(offsets, pa.int64())).to_batches()
         next_id += max(bins, default=-1) + 1
 

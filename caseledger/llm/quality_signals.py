@@ -56,11 +56,11 @@ def _count(texts: pa.Array) -> pa.StructArray:
     words = split_words(data, bounds)
 
     def per_text(marked: np.ndarray) -> np.ndarray:
-        return np.int64([np.count_nonzero(part) for part in np.split(marked, bounds[1:-1])])
+        return np.array([np.count_nonzero(part) for part in np.split(marked, bounds[1:-1])], np.int64)
 
     capitals = is_between(data, "A", "Z")
     continuations = (data & 0xC0) == 0x80
-    lines = np.int64([_line_counts(text) for text in texts.cast(pa.binary()).to_pylist()])
+    lines = np.array([_line_counts(text) for text in texts.cast(pa.binary()).to_pylist()], np.int64)
     text_of_word = owners(words.counts)
     doubled = text_of_word[~run_starts(words.hashes, text_of_word)]
     counts = {

@@ -74,7 +74,7 @@ def sketch_texts(
     """Turn ``doc_id``, ``key`` and ``text`` into :data:`SKETCHES`; equal sets share a digest."""
     for batch in sliced(batches):
         sets = similarity.shingle_sets(batch["text"])
-        sizes = np.int64([len(own) for own in sets])
+        sizes = np.array([len(own) for own in sets], np.int64)
         registers = similarity.sketch.registers(np.concatenate(sets), sizes)
         yield pa.record_batch(
             {
@@ -127,7 +127,7 @@ def verify_tiles(
 
 
 def _as_links(links: list[tuple[int, int]]) -> pa.RecordBatch:
-    nodes, roots = np.int64(links).reshape(-1, 2).T
+    nodes, roots = np.array(links, np.int64).reshape(-1, 2).T
     return pa.record_batch({"node": nodes, "root": roots})
 
 

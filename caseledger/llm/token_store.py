@@ -88,7 +88,7 @@ def write_token_store(
         entries = materialize(_with_copy_numbers(places.drop("file")), "token-entries")
         entries.select("doc_id", "copy").write.parquet(f"{path}/keys")
         indexes = entries.repartitionById(index_count, _index_number(index_count)).mapInArrow(
-            partial(_write_index, path), "number int, file string, key_count long"
+            partial(_write_index, path), "number long, file string, key_count long"
         )
         manifest = {
             "dtype": encoder.dtype.str,
@@ -244,7 +244,7 @@ def _write_index(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     number, name = _attempt_name("index", "mph")
     with _create(path, name) as file:
         file.write(pilots.tobytes() + records.tobytes())
-    yield pa.record_batch({"number": np.int32([number]), "file": [name], "key_count": [len(keys)]})
+    yield pa.record_batch({"number": [number], "file": [name], "key_count": [len(keys)]})
 
 
 def _index_number(index_count: int) -> Column:

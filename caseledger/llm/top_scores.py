@@ -72,10 +72,10 @@ def merge_shortlists(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _ranked(query_ids: tuple, vec_ids: tuple, scores: tuple) -> pa.RecordBatch:
-    counts = np.int64([len(found) for found in vec_ids])
+    counts = np.array([len(found) for found in vec_ids], np.int64)
     return pa.record_batch(
         {
-            "query_id": np.int64(query_ids)[owners(counts)],
+            "query_id": np.array(query_ids, np.int64)[owners(counts)],
             "rank": ranges(1, counts).astype(np.int32),
             "vec_id": np.concatenate(vec_ids),
             "score": np.concatenate(scores),

@@ -85,7 +85,7 @@ def test_accuracy_on_held_out_layouts(extractor):
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([*"<>/&#;x -!?[", "<p>", "</p>", "<![", "<a ", "<td>", "<svg>"])))
 def test_broken_markup_never_fails(extractor, pieces):
-    assert len(main_texts(["".join(pieces), ""], extractor)) == 2
+    assert len(main_texts(["".join(pieces)], extractor)) == 1
 
 
 def test_odd_rows(spark, extractor):
