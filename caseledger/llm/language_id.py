@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseledger.llm.batches import bounds_of, owners, ranges, sliced, utf8, whole_text
+from caseledger.llm.batches import bounds_of, owners, ranges, run_starts, sliced, utf8, whole_text
 from caseledger.llm.byte_gru import PADDING, ByteGru, fit
 from caseledger.llm.words import lower_ascii
 from caseledger.operators import skew
@@ -27,14 +27,13 @@ class LanguageModel:
     languages: list[str]
     network: ByteGru
 
-    def label_bytes(self, text: str) -> list[str]:
-        """The most likely language at each byte of one text's UTF-8."""
-        data, bounds = utf8(pa.array([text]))
+    def label_bytes(self, texts: pa.Array) -> np.ndarray:
+        """The number of the most likely language at each byte of the texts, end to end."""
         labels = [
             probabilities.argmax(axis=0).T[is_real.T]
-            for _, probabilities, is_real in self._read(data, bounds)
+            for _, probabilities, is_real in self._read(*utf8(texts))
         ]
-        return [self.languages[label] for part in labels for label in part]
+        return np.concatenate([np.empty(0, np.intp), *labels])
 
     def pooled_probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text, the mean over all its bytes of every language's probability."""
@@ -117,6 +116,18 @@ def identify_languages(
     )
 
 
+def language_spans(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Cut every ``text`` into runs of bytes with the same label, to find its changes of language.
+
+    Returns ``doc_id``, ``start_byte``, exclusive ``end_byte`` and ``lang``. A null or empty text
+    has no runs; everything else is as in :func:`identify_languages`.
+    """
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return texts.mapInArrow(
+        partial(_span_batches, model), "doc_id long, start_byte long, end_byte long, lang string"
+    )
+
+
 def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
@@ -157,3 +168,20 @@ def _pool_batches(
         bounds = np.arange(len(batch) + 1) * len(model.languages)
         lists = pa.ListArray.from_arrays(bounds, pooled.ravel())
         yield batch.drop_columns("text").append_column("probabilities", lists)
+
+
+def _span_batches(
+    model: LanguageModel, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches):
+        _, bounds = utf8(batch["text"])
+        labels, text = model.label_bytes(batch["text"]), owners(np.diff(bounds))
+        starts = np.flatnonzero(run_starts(labels, text))
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(text[starts]),
+                "start_byte": starts - bounds[text[starts]],
+                "end_byte": np.append(starts, len(labels))[1:] - bounds[text[starts]],
+                "lang": pa.array(model.languages).take(labels[starts]),
+            }
+        )

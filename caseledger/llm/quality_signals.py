@@ -60,7 +60,7 @@ def _count(texts: pa.Array) -> pa.StructArray:
 
     capitals = is_between(data, "A", "Z")
     continuations = (data & 0xC0) == 0x80
-    lines = np.array([_line_counts(text) for text in texts.cast(pa.binary()).to_pylist()], np.int64)
+    lines = np.array([_line_counts(text) for text in texts.cast(pa.binary()).to_pylist()])
     text_of_word = owners(words.counts)
     doubled = text_of_word[~run_starts(words.hashes, text_of_word)]
     counts = {

@@ -5,9 +5,9 @@ import pytest
 
 from caseledger.llm import queries
 from caseledger.llm.byte_gru import PADDING, ByteGru
-from caseledger.llm.language_id import identify_languages, train_language_model
+from caseledger.llm.language_id import identify_languages, language_spans, train_language_model
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, with_clashes
-from tests.support import rows_of, table_rows, tuples
+from tests.support import all_tuples, rows_of, table_rows, tuples
 
 # Two made-up languages with the same letters in opposite order: only context tells them apart.
 RISING, FALLING = "abcde " * 60, "edcba " * 60
@@ -45,10 +45,12 @@ def test_padding_changes_no_real_position():
     assert network.probabilities(padded)[:, :3] == pytest.approx(network.probabilities(window))
 
 
-def test_every_position_is_labelled_by_its_context(model):
-    labels = model.label_bytes(RISING + FALLING)
+def test_every_position_is_labelled_by_its_context(spark, model):
+    spans = all_tuples(language_spans(documents(spark, [RISING + FALLING, None, ""]), model))
+    labels = [lang for _, start, end, lang in spans for _ in range(start, end)]
     assert len(labels) == 720
     assert set(labels[:300]) == {"up"} and set(labels[420:]) == {"down"}
+    assert rows_of(language_spans(documents(spark, [None]), model)) == []
 
 
 def test_the_whole_text_decides_and_not_its_beginning_or_its_label(spark, model):
