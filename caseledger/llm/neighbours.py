@@ -128,8 +128,9 @@ def _curve_keys(
 
 def _places(keyed: DataFrame, count: int) -> DataFrame:
     """For each point and curve, its ``place``: how many of the ``count`` vectors come before it."""
-    # Hashing the id spreads a crowd of equal keys, and the queries among them, over partitions.
-    order = ["curve", "key", F.xxhash64("id"), *_POINT]
+    # The id spreads a crowd of equal keys over partitions. Queries go before the crowd, next to
+    # the least ids, which win the ties.
+    order = ["curve", "key", F.desc("is_query"), "id", "variant"]
     parted = keyed.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
     parted = materialize(parted, "curve-ranges")
     sizes = dict(parted.groupBy("part").agg(F.count_if(~F.col("is_query"))).collect())

@@ -14,6 +14,7 @@ the files of attempts that Spark accepted, so a lost executor leaves at worst an
 
 import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -268,7 +269,9 @@ def _attempt_name(kind: str, extension: str) -> tuple[int, str]:
 
 
 def _locate_file(folder: str, name: str) -> tuple[FileSystem, str]:
-    system, base = FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
+    # What Hadoop calls s3a is s3 to PyArrow.
+    uri = re.sub("^s3a:", "s3:", folder) if ":/" in folder else os.path.abspath(folder)
+    system, base = FileSystem.from_uri(uri)
     return system, f"{base}/{name}"
 
 

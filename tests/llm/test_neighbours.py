@@ -74,9 +74,9 @@ def test_odd_rows_and_ties(spark):
 
 
 def test_a_crowd_of_equal_vectors_ties_to_the_smallest_ids(spark):
-    rows = vectors(spark, [(n, [0.1, 0.2, 0.3]) for n in range(300)])
-    found = nearest_neighbours(rows.where("vec_id = 1"), rows, 3, target_recall=1, block_size=32)
-    assert tuples(found, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
+    rows = vectors(spark, [(n, [0, 1, 0]) for n in range(300)])
+    found = nearest_neighbours(rows.where("vec_id = 1"), rows, 3, block_size=32)
+    assert tuples(found, "rank", "vec_id", "window") == [(1, 0, 4), (2, 2, 4), (3, 3, 4)]
 
 
 def test_recall_on_the_corpus(spark, data_dir):
