@@ -56,7 +56,7 @@ def _count(texts: pa.Array) -> pa.StructArray:
     words = split_words(data, bounds)
 
     def per_text(marked: np.ndarray) -> np.ndarray:
-        return np.array([np.count_nonzero(part) for part in np.split(marked, bounds[1:-1])], np.int64)
+        return np.array([np.count_nonzero(part) for part in np.split(marked, bounds[1:-1])])
 
     capitals = is_between(data, "A", "Z")
     continuations = (data & 0xC0) == 0x80
