@@ -13,7 +13,6 @@ from caseledger.llm import (
     quality_rules,
     secret_scan,
     token_store,
-    trigram_index,
 )
 from caseledger.llm.corpus import load
 from caseledger.llm.similarity_tiles import Similarity
@@ -67,7 +66,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds secrets, with counts and a digest of the base rules' spans."""
-    found = secret_scan.find_secrets(trigram_index.build_index(load(spark, data_dir, "documents")))
+    found = secret_scan.scan_documents(load(spark, data_dir, "documents"))
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
     return found.select(
         "doc_id",

@@ -1,7 +1,7 @@
 """Finding credentials in texts by regular expressions, with a trigram index to spare most texts."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from caseledger.llm.trigram_index import Postings
+from caseledger.llm.trigram_index import Postings, index_segments, indexed_columns
 from caseledger.llm.trigram_queries import Query, trigram_query
 
 MARKER = "[SECRET]"
@@ -81,12 +81,25 @@ def find_secrets(index: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
       start and then by the order of the rules. Kinds may overlap. Null and empty texts have none.
     - ``redacted``: the text with :data:`MARKER` for each run of overlapping spans; null if clean.
     """
+    search, found = _searcher(index.schema["documents"].dataType.elementType, rules)
+    return index.select("documents", "postings").mapInArrow(search, found)
+
+
+def scan_documents(
+    documents: DataFrame, rules: Sequence[Rule] = RULES, carry: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """:func:`find_secrets` without keeping the index: segments are searched as they are built."""
+    rows = indexed_columns(documents, carry)
+    search, found = _searcher(rows.schema, rules)
+    return rows.mapInArrow(lambda batches: search(index_segments(batches)), found)
+
+
+def _searcher(indexed: StructType, rules: Sequence[Rule]) -> tuple[Callable, StructType]:
+    """The function that searches segments with these columns, and the columns of its result."""
     searches = [(rule, trigram_query(rule.compiled())) for rule in rules]
-    indexed = index.schema["documents"].dataType.elementType
     kept = StructType([field for field in indexed if field.name.lower() not in _FINDINGS.names])
-    return index.select("documents", "postings").mapInArrow(
-        partial(_search, searches, kept.names), StructType([*kept, *from_arrow_schema(_FINDINGS)])
-    )
+    found = StructType([*kept, *from_arrow_schema(_FINDINGS)])
+    return partial(_search, searches, kept.names), found
 
 
 def _search(

@@ -25,13 +25,17 @@ _SEGMENT_DOCUMENTS = 256
 def build_index(documents: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Index every document's whole ``text``, and store the columns in ``carry`` beside it.
 
-    The segments (``documents``, ``postings``) can be searched at once, or written as Parquet and
-    searched again whenever the rules change. A null text has no trigrams, like an empty one.
+    The segments (``documents``, ``postings``) can be written as Parquet and searched again
+    whenever the rules change. A null text has no trigrams, like an empty one.
     """
-    text = F.when(F.col("text").isNotNull(), whole_text())
-    rows = documents.select(*carry, text.alias("text"))
+    rows = indexed_columns(documents, carry)
     layout = StructType().add("documents", ArrayType(rows.schema)).add("postings", "binary")
-    return rows.mapInArrow(_segments, layout)
+    return rows.mapInArrow(index_segments, layout)
+
+
+def indexed_columns(documents: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """What a segment stores of each document."""
+    return documents.select(*carry, F.when(F.col("text").isNotNull(), whole_text()).alias("text"))
 
 
 class Postings:
@@ -59,7 +63,8 @@ class Postings:
         return frozenset((self._postings[first:last] & 0xFF).tolist())
 
 
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn one task's :func:`indexed_columns` into segments."""
     for batch in sliced(batches, max_rows=_SEGMENT_DOCUMENTS):
         postings = postings_of(batch["text"].fill_null(""))
         yield pa.record_batch(

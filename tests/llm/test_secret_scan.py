@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from caseledger.llm import queries
-from caseledger.llm.secret_scan import RULES, Rule, find_secrets
+from caseledger.llm.secret_scan import RULES, Rule, find_secrets, scan_documents
 from caseledger.llm.trigram_index import Postings, build_index, postings_of
 from caseledger.llm.trigram_queries import EVERY_TEXT, trigram_query
 from tests.llm import plain
@@ -35,7 +35,8 @@ def candidates(pattern, texts):
 
 
 def spans_of(rows, rules=RULES):
-    found = rows_of(find_secrets(build_index(rows), rules))
+    found = rows_of(scan_documents(rows, rules))
+    assert found == rows_of(find_secrets(build_index(rows), rules))
     return {row["text"]: [tuple(span.values()) for span in row["spans"]] for row in found}
 
 
