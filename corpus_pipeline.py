@@ -14,7 +14,6 @@ from caseledger.llm import mixing, near_duplicates, packing, quality_rules, secr
 from caseledger.llm.corpus import load
 from caseledger.llm.queries import PACKING_VOCABULARY, SEQUENCE_LENGTH
 from caseledger.llm.token_ids import Encoder, tokenizer_file
-from caseledger.llm.trigram_index import build_index
 from caseledger.workspace import distil
 
 
@@ -33,7 +32,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a marker and correct ``n_chars``; clean rows pass unchanged."""
     rows = docs.select("text", F.struct("*").dropFields("text").alias("row"))
-    found = secret_scan.find_secrets(build_index(rows, carry=["row"]))
+    found = secret_scan.scan_documents(rows, carry=["row"])
     changed = {
         "text": F.coalesce("redacted", "text"),
         "n_chars": F.coalesce(F.length("redacted"), "row.n_chars"),
