@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseledger.functions.dates import in_calendar
+from caseledger.functions.evaluation import with_value
 from caseledger.functions.numbers import is_finite
 from caseledger.schemas import DATE, DOUBLE
 
@@ -37,16 +38,17 @@ def parse_line(line: Column, schema: StructType) -> Column:
         is_number = F.substring(F.lit(kinds), place + 1, 1) == "n"
         return F.when(~(is_number & text.rlike(_JAVA_SPELLING)), text)
 
+    def with_checked_dates(parsed: Column) -> Column:
+        """Spark lets signed and five-digit years through."""
+        for name in (field.name for field in schema if field.dataType == DATE):
+            day = in_calendar(parsed[name])
+            is_right = day.eqNullSafe(parsed[name])
+            parsed = F.when(is_right, parsed).otherwise(parsed.withField(name, day))
+        return parsed
+
     checked = join_fields(F.transform(split_fields(line), unless_misspelled))
     line = F.when(line.rlike(_JAVA_SPELLING), checked).otherwise(line)
-    return F.from_csv(line, schema.simpleString(), DIALECT)
-
-
-def checked_dates(schema: StructType) -> dict[str, Column]:
-    """The parsed date columns, without the signed and five-digit years that Spark lets through."""
-    return {
-        field.name: in_calendar(F.col(field.name)) for field in schema if field.dataType == DATE
-    }
+    return with_value(F.from_csv(line, schema.simpleString(), DIALECT), with_checked_dates)
 
 
 def split_fields(line: Column) -> Column:

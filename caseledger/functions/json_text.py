@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseledger.functions.evaluation import with_value
-from caseledger.schemas import STRING, record, types_of
+from caseledger.schemas import STRING, record
 
 _PARSE_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "mistyped"}
 _REST_OF_STRING = r'([^"\\]*+(?:\\.[^"\\]*+)*+")'
 # Outside strings, JSON has no capital N or I; Spark's parser takes NaN and infinities there.
 _BARE_NON_NUMBER = rf'\A(?:[^"NI]++|"{_REST_OF_STRING})*+[NI]'
-_SEAL = "_seal"
 
 # JSON types by the first character of a value; "s" is the mark that `members` gives strings.
 _TYPE_BY_INITIAL = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
@@ -31,32 +30,25 @@ def parse_object(raw: Column, layout: T.StructType | T.MapType) -> Column:
     wrong type is null in it, and makes ``mistyped`` true.
 
     ``from_json`` alone ignores whatever follows the first object and gives the same struct of
-    nulls for garbage as for ``{}``. So the input is parsed as the middle item of a list, between
-    two seals that hold its own hash. It cannot forge them, so they stand around exactly one item
-    only if it is a single value.
+    nulls for garbage as for ``{}``. So the input is parsed as the first value of a map whose two
+    keys are its own hash. It cannot forge that, so the map has just these keys only if the input
+    is a single value.
     """
-    is_struct = isinstance(layout, T.StructType)
-    item = record(**types_of(layout), **{_SEAL: STRING}) if is_struct else layout
-    schema = record(items=T.ArrayType(item), mistyped=STRING)
+    schema = record(sealed=T.MapType(STRING, layout), mistyped=STRING)
 
     def parse(text: Column) -> Column:
-        digest = F.xxhash64(text).cast("string")
+        seal = F.xxhash64(text).cast("string")
 
         def findings(parsed: Column) -> Column:
-            first, body, last = (F.get(parsed["items"], place) for place in range(3))
-            is_sealed = (first[_SEAL] == digest) & (last[_SEAL] == first[_SEAL])
-            body = body.dropFields(_SEAL) if is_struct else body
-            return F.struct(
-                F.when(is_sealed & (F.size(parsed["items"]) == 3), body).alias("body"),
-                parsed["mistyped"].isNotNull().alias("mistyped"),
-            )
+            sealed = parsed["sealed"]
+            body = F.when(F.map_keys(sealed) == F.array_repeat(seal, 2), F.map_values(sealed)[0])
+            return F.struct(body.alias("body"), parsed["mistyped"].isNotNull().alias("mistyped"))
 
         suspect = text.contains("NaN") | text.contains("INF") | text.contains("Infinity")
-        strict = F.when(~(suspect & text.rlike(_BARE_NON_NUMBER)), text)
-        seal = F.concat(F.lit(f'{{"{_SEAL}":"'), digest, F.lit('"}'))
-        parts = ['{"items":[', seal, ",", strict, ",", seal, "]}"]
-        enclosed = F.concat(*map(F.lit, parts))
-        return with_value(F.from_json(enclosed, schema, _PARSE_OPTIONS), findings)
+        opening, closing = F.lit('{"sealed":{"'), F.lit('":null}}')
+        enclosed = F.concat(opening, seal, F.lit('":'), text, F.lit(',"'), seal, closing)
+        strict = F.when(~(suspect & text.rlike(_BARE_NON_NUMBER)), enclosed)
+        return with_value(F.from_json(strict, schema, _PARSE_OPTIONS), findings)
 
     return with_value(F.try_validate_utf8(raw.cast("string")), parse)
 

@@ -36,8 +36,7 @@ def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 def bind_by_position(lines: DataFrame) -> DataFrame:
     """The typed observation that each line holds, with its ``file_id``."""
     parsed = evaluated_once(csv_text.parse_line(F.col("line"), OBSERVATION))
-    bound = lines.select("file_id", parsed.alias("parsed")).select("file_id", "parsed.*")
-    return bound.withColumns(csv_text.checked_dates(OBSERVATION))
+    return lines.select("file_id", parsed.alias("parsed")).select("file_id", "parsed.*")
 
 
 def bind_by_header(lines: DataFrame) -> DataFrame:

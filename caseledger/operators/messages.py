@@ -81,17 +81,22 @@ def encode_json(
     By default the value holds every column and the message has no key. Given the name of an
     ``order`` column, a broker keeps the messages of each key in that order.
     """
+    key_fields = F.struct(*key) if key else None
+    message = json_message(topic, key_fields, F.struct(*value or ["*"]), headers or {})
+    return rows.select(*message, *([F.col(order).alias(schemas.MESSAGE_ORDER)] if order else []))
 
-    def as_json(names: Sequence[str]) -> Column:
-        return F.to_json(F.struct(*names), _JSON_OPTIONS)
 
-    return rows.select(
+def json_message(
+    topic: str | Column, key: Column | None, value: Column, headers: dict[str, Column]
+) -> list[Column]:
+    """The columns of a message whose value, and key if it has one, are structs written as JSON."""
+    key_text = F.lit(None) if key is None else F.to_json(key, _JSON_OPTIONS)
+    return [
         F.lit(topic).alias("topic"),
-        (as_json(key) if key else F.lit(None)).cast("binary").alias("key"),
-        as_json(["*"] if value is None else value).cast("binary").alias("value"),
-        header_map(headers or {}),
-        *([F.col(order).alias(schemas.MESSAGE_ORDER)] if order else []),
-    )
+        key_text.cast("binary").alias("key"),
+        F.to_json(value, _JSON_OPTIONS).cast("binary").alias("value"),
+        header_map(headers),
+    ]
 
 
 def decode_json(

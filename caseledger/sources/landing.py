@@ -12,9 +12,6 @@ from caseledger.sources.feeds import folder_options
 
 LINES_PER_PIECE = 100_000
 
-# The places of this many files' headers take a few megabytes at most.
-_MAX_BROADCAST_FILES = 10_000
-
 
 def read_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Stream the raw lines of the files below a folder, ``max_files`` files per micro-batch.
@@ -33,14 +30,13 @@ def read_lines(spark: SparkSession, folder: str, max_files: int | None = None) -
 
 def skip_headers(batch: DataFrame, max_files: int | None) -> DataFrame:
     """A micro-batch of :func:`read_lines` without blank lines and each file's first other line."""
-    place = F.struct("split_start", F.monotonically_increasing_id().alias("row_no"))
+    place = F.expr("struct(split_start, monotonically_increasing_id() AS row_no)")
     filled = batch.withColumn("place", place).where(~is_blank(F.col("line")))
+    # The header of a single file is found by reading just up to it, if its first split has one.
+    if max_files == 1 and (header := filled.where("split_start = 0").first()):
+        return filled.where(F.col("place.row_no") != header.place.row_no)
     headers = filled.groupBy("file_id").agg(F.min("place").alias("header_place"))
-    if max_files and max_files <= _MAX_BROADCAST_FILES:
-        placed = filled.join(F.broadcast(headers), "file_id")
-    else:
-        placed = sized_lookup(filled, headers, ["file_id"], spread_by="place")
-    return placed.where("place > header_place").select("file_id", "line")
+    return sized_lookup(filled, headers, ["file_id"], "place").where("place > header_place")
 
 
 def number_lines(batch: DataFrame) -> DataFrame:

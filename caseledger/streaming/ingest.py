@@ -8,15 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caseledger.defaults import OBSERVATION_TOPIC
 from caseledger.files import Folder
+from caseledger.functions.csv_text import parse_line
 from caseledger.operators import csv_lines
-from caseledger.operators.messages import encode_json
+from caseledger.operators.messages import json_message
 from caseledger.operators.skew import sized_lookup
 from caseledger.schemas import (
     BOOLEAN,
     INT,
     LONG,
     OBSERVATION,
-    OBSERVATION_FIELDS,
     STRING,
     record,
     types_of,
@@ -44,10 +44,10 @@ def ingest(
     Fields bind by position and bad ones become null. A micro-batch takes ``max_files`` files;
     raise that to catch up on a backlog of many small ones.
     """
+    message = _line_message(topic, headers or {})
 
     def publish(batch: DataFrame, token: str) -> None:
-        observations = csv_lines.bind_by_position(landing.skip_headers(batch, max_files))
-        broker.publish(encode_json(observations.drop("file_id"), topic, headers=headers), token)
+        broker.publish(landing.skip_headers(batch, max_files).select(message), token)
 
     arrivals = landing.read_lines(spark, folder, max_files)
     return write_batches(arrivals, publish, checkpoint, interval)
@@ -68,10 +68,12 @@ def _for_each_numbered_batch(
     return write_batches(arrivals, number_and_write, checkpoint, interval)
 
 
+def _line_message(topic: str, headers: dict[str, Column]) -> list[Column]:
+    return json_message(topic, None, parse_line(F.col("line"), OBSERVATION), headers)
+
+
 def _line_messages(lines: DataFrame, topic: str) -> DataFrame:
-    observations = csv_lines.bind_by_position(lines)
-    origin = {SOURCE_FILE_HEADER: F.col("file_id")}
-    return encode_json(observations, topic, value=OBSERVATION_FIELDS, headers=origin)
+    return lines.select(_line_message(topic, {SOURCE_FILE_HEADER: F.col("file_id")}))
 
 
 class HeaderAudit:

@@ -150,11 +150,12 @@ def test_tail_returns_every_message_as_text_and_prints_whole_cells(spark, datase
         ('{"date":"2021-01-02","new_cases":+INF}', "malformed"),
         ('{"date":"2021-01-02","other":[-Infinity]}', "malformed"),
         ('{"date":"2021-01-02"},null]} junk', "malformed"),
-        ('1],"items":[{},{"date":"2021-01-02"}', "malformed"),
-        ('{"date":"2021-01-02"},{}],"more":[{}', "malformed"),
+        ('{"date":"2021-01-02"},"":null}} junk', "malformed"),
+        ('1},"sealed":{"":{"date":"2021-01-02"}', "malformed"),
+        ('{"date":"2021-01-02"},"":null},"more":{"":{}', "malformed"),
         ('{"date":"2021-01-02 junk"}', "bad_date"),
         ('{"date":"2021-01-02T10:30:00.5+01:00","location":"\\" NaN"}', "loaded"),
-        ('{"date":"2021-01-02","new_cases":"NaN","_seal":[1]}', "loaded"),
+        ('{"date":"2021-01-02","new_cases":"NaN"}', "loaded"),
     ],
 )
 def test_only_well_formed_json_is_loaded(spark, value, outcome):
