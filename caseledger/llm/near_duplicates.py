@@ -25,7 +25,7 @@ from caseledger.workspace import distil, materialize
 
 
 def near_duplicates(
-    documents: DataFrame, similarity: Similarity = Similarity(), block_size: int = 512
+    documents: DataFrame, similarity: Similarity = Similarity(), block_size: int = 128
 ) -> DataFrame:
     """Give every row of ``doc_id`` and ``text`` its group; other columns are ignored.
 
