@@ -16,9 +16,13 @@ from caseledger.llm.queries import PACKING_VOCABULARY, SEQUENCE_LENGTH
 from caseledger.llm.token_ids import Encoder, tokenizer_file
 from caseledger.workspace import distil
 
+# Spark's 10,000 rows are tens of megabytes of text, which the JVM and the worker both copy.
+_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, with cutoffs certified on the corpus's labels."""
+    _limit_batches(spark)
     policy = quality_rules.calibrate(docs, load(spark, sf_dir, "labels"))
     judged = quality_rules.judge(_beside_row(docs, "doc_id", "text", "lang"), policy)
     return judged.where("kept").select("row.*")
@@ -26,11 +30,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80 % of their five-word shingles, keep the one with the least id."""
+    _limit_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a marker and correct ``n_chars``; clean rows pass unchanged."""
+    _limit_batches(spark)
     rows = docs.select("text", F.struct("*").dropFields("text").alias("row"))
     found = secret_scan.scan_documents(rows, carry=["row"])
     changed = {
@@ -50,6 +56,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the mixed stream stretch by stretch; one row per piece, with its ids and its place."""
+    _limit_batches(spark)
     encoder = Encoder(spark, tokenizer_file(PACKING_VOCABULARY))
     return packing.pack_documents(docs, encoder, SEQUENCE_LENGTH, shuffle=False)
 
@@ -71,6 +78,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Keep the batches that go to Python workers small, unless the session has its own limit."""
+    if spark.conf.get(_BATCH_LIMIT[0], None) is None:
+        spark.conf.set(*_BATCH_LIMIT)
+
+
 def _beside_row(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, and the whole row out of reach of those that it adds."""
     return docs.select(*needed, F.struct("*").alias("row"))
