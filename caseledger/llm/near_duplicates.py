@@ -4,7 +4,9 @@
 2. Sets that agree in all registers of a band share a *bucket*.
 3. Each set is compared with one hub of its buckets. That joins most of any group of copies, at
    one comparison a document.
-4. Where a bucket still holds several components, each is compared with all the others, so no link
+4. A bucket that stays crowded, as under a common passage, sheds the members that have too much text
+   of their own for any link. The others are compared with the member that has the least.
+5. Where a bucket still holds several components, each is compared with all the others, so no link
    is lost. This is done in tiles of bounded size, and never within the bucket's main component.
 
 A comparison is first screened by the sketches' joint likelihood, and only then are the two texts
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from caseledger.llm import similarity_tiles as tiles
 from caseledger.llm.batches import whole_text
+from caseledger.llm.crowded_buckets import linkable_members
 from caseledger.llm.similarity_tiles import Similarity
 from caseledger.operators import skew
 from caseledger.operators.components import connected_components
@@ -63,13 +66,9 @@ def _find_groups(documents: DataFrame, similarity: Similarity, block_size: int)
     suspects = sets.join(members.select("key").distinct(), "key")
     suspects = materialize(suspects.withColumn("component", F.col("doc_id")), "suspects")
     suspect_texts = skew.matching_rows(texts.select("key", "text"), suspects.select("key"))
-    links_in = partial(_verified_links, similarity, materialize(suspect_texts.distinct(), "texts"))
-
-    stars = connected_components(links_in(suspects, _hub_tiles(members, block_size)))
-    suspects = _with_component(suspects, stars)
-    remaining_links = links_in(suspects, _remaining_tiles(members, suspects, block_size))
-    roots = connected_components(stars.union(remaining_links).union(copy_links))
-    return _with_component(sketches, roots).select(
+    suspect_texts = materialize(suspect_texts.distinct(), "texts")
+    links = _bucket_links(members, suspects, suspect_texts, similarity, block_size)
+    return _with_component(sketches, connected_components(links.union(copy_links))).select(
         "doc_id",
         "n_shingles",
         F.col("component").alias("component_id"),
@@ -77,6 +76,22 @@ def _find_groups(documents: DataFrame, similarity: Similarity, block_size: int)
     )
 
 
+def _bucket_links(
+    members: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int
+) -> DataFrame:
+    """Enough links to connect all near duplicates that share a bucket."""
+    links_in = partial(_verified_links, similarity, texts)
+    stars = connected_components(links_in(sets, _hub_tiles(members, block_size)))
+    sets = _with_component(sets, stars)
+    crowds = materialize(_crowds(members, sets, block_size), "crowds")
+    if not crowds.isEmpty():
+        linkable = materialize(linkable_members(crowds, texts, similarity), "linkable")
+        members = members.join(crowds, ["key", "band"], "left_anti").unionByName(linkable)
+        stars = connected_components(stars.union(links_in(sets, _hub_tiles(linkable, block_size))))
+        sets = _with_component(sets, stars)
+    return stars.union(links_in(sets, _remaining_tiles(_labelled(members, sets), block_size)))
+
+
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
@@ -129,18 +144,36 @@ def _hub_tiles(members: DataFrame, block_size: int) -> DataFrame:
     return best.select(tile.alias("tile"), F.lit(0).alias("band"), sides).distinct()
 
 
-def _remaining_tiles(members: DataFrame, sets: DataFrame, block_size: int) -> DataFrame:
-    """Tiles in which every two members of a bucket meet, unless both are in its main component."""
-    labelled = members.select("key", "band", "bucket").join(sets.select("key", "component"), "key")
+def _labelled(members: DataFrame, sets: DataFrame) -> DataFrame:
+    labels = sets.select("key", "component", "n_shingles")
+    return members.select("key", "band", "bucket").join(labels, "key")
+
+
+def _unsettled(labelled: DataFrame) -> DataFrame:
+    """The buckets with several components: the ``main`` one, its size and that of the others."""
     parts = labelled.groupBy("bucket", "component").count()
     buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("size")
+        F.max(F.struct("count", "component"))["component"].alias("main"),
+        F.max("count").alias("main_size"),
+        (F.sum("count") - F.max("count")).alias("minor_size"),
     )
-    unsettled = buckets.where(F.col("size") > F.col("main.count")).select(
+    return buckets.where(F.col("minor_size") > 0)
+
+
+def _crowds(members: DataFrame, sets: DataFrame, block_size: int) -> DataFrame:
+    """All members of the buckets whose minor components fill more than one block."""
+    large = _labelled(members.where(F.col("size") > block_size), sets)
+    crowded = _unsettled(large).where(F.col("minor_size") > block_size).select("bucket")
+    return skew.sized_lookup(large, crowded, ["bucket"], spread_by="key")
+
+
+def _remaining_tiles(labelled: DataFrame, block_size: int) -> DataFrame:
+    """Tiles in which every two members of a bucket meet, unless both are in its main component."""
+    unsettled = _unsettled(labelled).select(
         "bucket",
-        F.col("main.component").alias("main"),
-        _block_count("main.count", block_size).alias("main_blocks"),
-        _block_count(F.col("size") - F.col("main.count"), block_size).alias("minor_blocks"),
+        "main",
+        _block_count("main_size", block_size).alias("main_blocks"),
+        _block_count("minor_size", block_size).alias("minor_blocks"),
     )
     # The blocks of the minor components are numbered first, and only they meet all blocks.
     main_blocks, minor_blocks = F.col("main_blocks"), F.col("minor_blocks")

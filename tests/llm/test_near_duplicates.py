@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from caseledger.llm import queries, queries_sql
+from caseledger.llm.crowded_buckets import linkable_members
 from caseledger.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from caseledger.llm.set_sketch import SetSketch
 from caseledger.llm.similarity_tiles import Similarity
@@ -81,6 +82,30 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark, block_size):
     assert dict(tuples(found, "doc_id", "component_id")) == expected
 
 
+def test_no_link_is_lost_among_documents_with_a_common_passage(spark):
+    passage = prose(0, 150)
+    texts = [f"{passage} {prose(n, 5 + n % 70)}" for n in range(1, 160)]
+    texts = dict(enumerate(texts + [f"{text} again" for text in texts[::9]]))
+    expected = plain.duplicate_groups(texts, 5)
+    assert 40 < len(set(expected.values())) < 120
+    found = near_duplicates(documents(spark, texts.values()), block_size=4)
+    assert dict(tuples(found, "doc_id", "component_id")) == expected
+
+
+@pytest.mark.parametrize(
+    ("own_words", "linkable"), [([11, 11, 11], []), ([4, 16, 17], [0, 1]), ([0, 20, 21], [0, 1])]
+)
+def test_a_crowd_keeps_only_members_that_can_reach_the_threshold(spark, own_words, linkable):
+    passage = [f"common{n}" for n in range(80)]
+    rows = [
+        (key, 0, 0, key, 80 + count, " ".join(passage + [f"own{key}-{n}" for n in range(count)]))
+        for key, count in enumerate(own_words)
+    ]
+    crowd = spark.createDataFrame(rows, "key band bucket component n_shingles text".split())
+    found = linkable_members(crowd.drop("text"), crowd.select("key", "text"), Similarity(1))
+    assert tuples(found, "key", "hub") == [(key, 0) for key in linkable]
+
+
 def test_odd_rows(spark):
     rows = with_clashes(documents(spark, ODD_DOCUMENTS), "key", "kept", "row")
     lowest, highest = -(2**63), 2**63 - 1
