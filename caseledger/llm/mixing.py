@@ -17,6 +17,9 @@ from caseledger.workspace import materialize
 
 SCHEDULE_COLUMNS = ("share", "block", "release", "deadline", "slot", "position", "selected")
 
+_MIN_PERIOD = 2000
+_SLOTS_PER_SOURCE = 4
+
 
 def temperature_weights(documents: DataFrame, temperature: float = 2.0) -> DataFrame:
     """A ``weight`` for each ``source``: its document count to the power ``1 / temperature``."""
@@ -27,7 +30,7 @@ def mix_sources(
     documents: DataFrame,
     weights: DataFrame,
     block_size: int = 1,
-    period: int = 2000,
+    period: int | None = None,
     dry_share: float = 0.01,
     seed: int = 0,
 ) -> DataFrame:
@@ -35,9 +38,12 @@ def mix_sources(
 
     Each source's documents are shuffled by a seeded hash and cut into blocks of ``block_size``.
     Weights are rounded to shares of ``period`` slots, at least one each, so ``period`` must be
-    at least the number of weighted sources. The stream ends at the first empty slot of a source
-    that has run dry, except that sources with up to ``dry_share`` of the weight between them may
-    just leave their slots empty: one tiny source should not cut a whole corpus short.
+    at least the number of weighted sources. By default it is four slots a source, and at least
+    2000. Working out the period takes time in proportion to its slots times the sources.
+
+    The stream ends at the first empty slot of a source that has run dry, except that sources with
+    up to ``dry_share`` of the weight between them may just leave their slots empty: one tiny source
+    should not cut a whole corpus short.
 
     All rows are returned, with these columns added or replaced: ``share`` (the source's rounded
     target), ``block``, ``release``, ``deadline``, ``slot``, ``position`` (unique, in stream order)
@@ -57,7 +63,10 @@ def mix_sources(
     slices = materialize(shuffled.groupBy("key", "slice").count(), "mix-slices")
     blocks = _ceil_div(F.sum("count"), F.lit(block_size))
     sources = slices.groupBy("key").agg(blocks.alias("blocks")).join(_usable(weights), "key")
-    if (count := sources.count()) > period:
+    count = sources.count()
+    if period is None:
+        period = max(_SLOTS_PER_SOURCE * count, _MIN_PERIOD)
+    elif count > period:
         raise ValueError(f"{count} sources need a period of at least as many slots, not {period}")
     turns = materialize(_one_period(_with_quotas(sources, period), period), "mix-period")
     end = _stream_end(turns, period, dry_share)

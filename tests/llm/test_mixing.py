@@ -65,6 +65,13 @@ def test_a_tiny_source_gets_a_slot_and_does_not_end_the_stream(spark):
         mix_sources(rows, temperature_weights(rows), period=1)
 
 
+def test_the_default_period_grows_with_the_sources(spark):
+    rows = corpus(spark, **{f"site{n}": 1 for n in range(510)})
+    mixed = rows_of(mix_sources(rows, temperature_weights(rows)))
+    assert {row["share"] for row in mixed} == {1 / 510}
+    assert len(assert_fair(mixed)) == 510
+
+
 def test_unusable_weights_leave_their_sources_out(spark):
     given = [("a", 1), ("a", 2), ("b", 1), ("c", 0), ("d", math.nan), ("e", None), ("absent", 9)]
     mixed = mix_sources(corpus(spark, a=3, b=1, c=1, d=1, e=1, f=1), weights(spark, *given))
