@@ -1,12 +1,15 @@
 """Interleaving sources so that every prefix of the stream holds them in their target proportions.
 
-This is proportionate-fair ("Pfair") scheduling (Baruah et al., 1996) on one processor. Block ``j``
-(from 0) of a source with share ``w`` is released at slot ``floor(j / w)`` and due before slot
-``ceil((j + 1) / w)``. Each slot goes to the released block with the earliest deadline, which keeps
-every source less than one block from its share at all times.
-
-That rule is sequential, but with shares that are multiples of ``1 / period`` the schedule repeats.
-One period is worked out, and every block then computes its own slot. All of it is Spark SQL.
+This is proportionate-fair ("Pfair") scheduling (Baruah et al., 1996) on one processor. In the ideal
+stream, all sources that still have blocks flow at once, in proportion to their weights. A block is
+released in the slot where it would begin there, and is due where it would end: until a source runs
+dry, that is ``floor(j / w)`` and ``ceil((j + 1) / w)`` for block ``j`` (from 0) at share ``w``.
+Each slot goes to the released block with the earliest deadline, which keeps every source less than
+one block from the ideal stream at all times.
+
+That rule is sequential, but which blocks wait at a given slot follows from releases and deadlines
+alone. Stretches of slots are therefore scheduled side by side, with the result of a single pass.
+All of it is Spark SQL.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +22,8 @@ SCHEDULE_COLUMNS = ("share", "block", "release", "deadline", "slot", "position",
 
 _MIN_PERIOD = 2000
 _SLOTS_PER_SOURCE = 4
+# A time this close to a whole slot is that slot, so that floating-point error widens no window.
+_TOLERANCE = 1e-6
 
 
 def temperature_weights(documents: DataFrame, temperature: float = 2.0) -> DataFrame:
@@ -31,23 +36,22 @@ def mix_sources(
     weights: DataFrame,
     block_size: int = 1,
     period: int | None = None,
-    dry_share: float = 0.01,
+    *,
     seed: int = 0,
 ) -> DataFrame:
     """Give every document its place in a stream that follows ``weights`` (``source``, ``weight``).
 
     Each source's documents are shuffled by a seeded hash and cut into blocks of ``block_size``.
-    Weights are rounded to shares of ``period`` slots, at least one each, so ``period`` must be
-    at least the number of weighted sources. By default it is four slots a source, and at least
-    2000. Working out the period takes time in proportion to its slots times the sources.
+    When a source runs dry, the others share its weight in proportion to their own. The stream thus
+    holds every block once and has no empty slot; it ends with the sources that last longest.
 
-    The stream ends at the first empty slot of a source that has run dry, except that sources with
-    up to ``dry_share`` of the weight between them may just leave their slots empty: one tiny source
-    should not cut a whole corpus short.
+    ``period`` is the number of slots in a stretch and has no effect on the result. It must be at
+    least the number of weighted sources; by default it is four slots a source, and at least 2000.
+    Scheduling takes time in proportion to the blocks times the period.
 
-    All rows are returned, with these columns added or replaced: ``share`` (the source's rounded
-    target), ``block``, ``release``, ``deadline``, ``slot``, ``position`` (unique, in stream order)
-    and ``selected`` (whether the slot comes before the stream's end).
+    All rows are returned, with these columns added or replaced: ``share`` (the source's target
+    while none is dry), ``block``, ``release``, ``deadline``, ``slot``, ``position`` (unique, in
+    stream order) and ``selected`` (whether the row is in the stream).
 
     Null is a source like any other, and null ids and texts are scheduled like any others. Repeated
     rows get different positions. Repeated weights add up; a source without a positive, finite one
@@ -68,8 +72,9 @@ def mix_sources(
         period = max(_SLOTS_PER_SOURCE * count, _MIN_PERIOD)
     elif count > period:
         raise ValueError(f"{count} sources need a period of at least as many slots, not {period}")
-    turns = materialize(_one_period(_with_quotas(sources, period), period), "mix-period")
-    end = _stream_end(turns, period, dry_share)
+    sources = materialize(_with_shares(sources), "mix-sources")
+    tickets = materialize(_tickets(sources, count, period), "mix-tickets")
+    slots = materialize(_slots(tickets, period), "mix-slots")
 
     # A source is numbered in hash slices, so that a dominant one is spread over many tasks.
     earlier_slices = Window.partitionBy("key").orderBy("slice")
@@ -79,21 +84,25 @@ def mix_sources(
     ranked = shuffled.withColumn("within", within)
     ranked = skew.sized_lookup(ranked, offsets, ["key", "slice"], spread_by="order")
 
-    rank, quota = F.col("before") + F.col("within"), F.col("quota")
-    block = F.when(quota.isNotNull(), _floor_div(rank, F.lit(block_size)))
-    slot = _slot(block, period)
+    rank = F.col("before") + F.col("within")
+    # The broadcast holds one row for each source, whatever the size of the corpus.
+    placed = (
+        ranked.join(F.broadcast(sources.select("key", "source_no", "share")), "key", "left")
+        .withColumn("block", _floor_div(rank, F.lit(block_size)))
+        .join(slots.hint("shuffle_hash"), ["source_no", "block"], "left")
+    )
+    selected = F.col("slot").isNotNull()
     schedule = (
-        quota / period,
-        block,
-        _release(block, quota, period),
-        _deadline(block, quota, period),
-        slot,
-        slot * block_size + rank % block_size,
-        F.coalesce(slot < end, F.lit(False)),
+        F.col("share"),
+        F.when(selected, F.col("block")),
+        F.col("release"),
+        F.col("deadline"),
+        F.col("slot"),
+        F.col("slot") * block_size + rank % block_size,
+        selected,
     )
     own = [name for name in documents.columns if name.lower() not in SCHEDULE_COLUMNS]
-    # The broadcast holds one entry for each slot of the period, whatever the size of the corpus.
-    return ranked.join(F.broadcast(turns), "key", "left").select(
+    return placed.select(
         *(F.col("row")[name].alias(name) for name in own),
         *(column.alias(name) for name, column in zip(SCHEDULE_COLUMNS, schedule)),
     )
@@ -111,74 +120,141 @@ def _ceil_div(dividend: Column, divisor: Column) -> Column:
     return _floor_div(dividend + divisor - 1, divisor)
 
 
-def _release(block: Column, quota: Column, period: int) -> Column:
-    return _floor_div(block * period, quota)
+def _usable(weights: DataFrame) -> DataFrame:
+    weight = F.col("weight").cast("double")
+    usable = weights.where((weight > 0) & (weight < float("inf")))
+    return usable.groupBy(_source_key().alias("key")).agg(F.sum(weight).alias("weight"))
 
 
-def _deadline(block: Column, quota: Column, period: int) -> Column:
-    return _ceil_div((block + 1) * period, quota)
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are small but costly, which Spark would otherwise give to one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def _slot(block: Column, period: int) -> Column:
-    """Where a source's block falls, given its ``quota`` and its ``turns`` within one period."""
-    quota = F.col("quota")
-    return _floor_div(block, quota) * period + F.get("turns", (block % quota).cast("int"))
+def _with_shares(sources: DataFrame) -> DataFrame:
+    """Number the sources by key. A ``pace`` is a weight, scaled so that no quotient overflows."""
+    everyone, weight = Window.partitionBy(F.lit(0)), F.col("weight")
+    return sources.select(
+        "key",
+        "blocks",
+        F.row_number().over(everyone.orderBy("key")).alias("source_no"),
+        (weight / F.sum(weight).over(everyone)).alias("share"),
+        F.greatest(weight / F.max(weight).over(everyone), F.lit(1e-280)).alias("pace"),
+    )
 
 
-def _usable(weights: DataFrame) -> DataFrame:
-    weight = F.col("weight").cast("double")
-    usable = weights.where((weight > 0) & (weight < float("inf")))
-    return usable.groupBy(_source_key().alias("key")).agg(F.sum(weight).alias("weight"))
+def _phases(sources: DataFrame) -> DataFrame:
+    """The ideal stream as one row of ``phases``, each of which ends when a source runs dry.
+
+    A source gives ``pace`` blocks for each tick of a common clock. Up to the tick ``until``, the
+    stream holds the ``done`` blocks of the dry sources, and ``pace`` blocks a tick of the others.
+    """
+    first_dry_first = Window.partitionBy(F.lit(0)).orderBy("until", "source_no")
+    last_dry_first = Window.partitionBy(F.lit(0)).orderBy(F.desc("until"), F.desc("source_no"))
+    phases = sources.withColumn("until", F.col("blocks") / F.col("pace")).select(
+        "until",
+        (F.sum("blocks").over(first_dry_first) - F.col("blocks")).alias("done"),
+        F.sum("pace").over(last_dry_first).alias("pace"),
+    )
+    return phases.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("phases"))
+
+
+def _ideal_length(given: Column, phase_count: int) -> Column:
+    """How long the ideal stream is once a source has ``given`` so many blocks."""
+    tick = given / F.col("pace")
+    steps = [1 << bit for bit in reversed(range(max(phase_count.bit_length(), 1)))]
+
+    def advance(over: Column, step: Column) -> Column:
+        return F.when(F.get("phases", over + step - 1)["until"] < tick, over + step).otherwise(over)
+
+    def length(over: Column) -> Column:
+        phase = F.get("phases", over)
+        return phase["done"] + phase["pace"] * tick
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance, length)
+
+
+def _tickets(sources: DataFrame, count: int, period: int) -> DataFrame:
+    """Each block's ``ticket``, which sorts by urgency, and the ``stretch`` that releases it."""
+    starts = F.sequence(F.lit(0), F.col("blocks") - 1, F.lit(period))
+    runs = _spread(sources.withColumn("start", F.explode(starts)), "source_no", "start")
+    run = F.sequence("start", F.least(F.col("start") + period, "blocks") - 1)
+    blocks = runs.withColumn("block", F.explode(run)).crossJoin(F.broadcast(_phases(sources)))
+    windows = blocks.select(
+        F.ceil(_ideal_length(F.col("block") + 1, count) - _TOLERANCE).alias("deadline"),
+        "source_no",
+        "block",
+        F.floor(_ideal_length(F.col("block"), count) + _TOLERANCE).alias("release"),
+    )
+    stretch = _floor_div(F.col("release"), F.lit(period))
+    return windows.select(stretch.alias("stretch"), F.struct("*").alias("ticket"))
+
+
+def _carried_over(tickets: DataFrame, period: int) -> DataFrame:
+    """The tickets of earlier stretches that are still waiting when each ``stretch`` begins.
+
+    Every slot serves one block, so the length of the queue is known throughout: the blocks released
+    less the slots gone by. Whenever it shrinks, the least urgent stay. Only blocks due after a
+    stretch's end can outlast it, at most one a source, so only those need to be followed.
+    """
+    release, end = F.col("ticket.release"), (F.col("stretch") + 1) * period
+    released = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy("stretch"))
+    totals = tickets.groupBy("stretch").count().select("stretch", released.alias("released"))
+    latest_first = Window.partitionBy("stretch").orderBy(release.desc(), F.desc("ticket"))
+    arrival = F.col("released") - F.row_number().over(latest_first)
+    following = F.coalesce(F.lag(release).over(latest_first), end)
+    # "room" is the shortest that the queue gets from a block's arrival to the end of its stretch.
+    queued = (
+        tickets.join(totals, "stretch")
+        .withColumns({"arrival": arrival, "left": arrival + 1 - following})
+        .withColumn("room", F.min("left").over(latest_first))
+    )
+    shortest = queued.groupBy(F.col("stretch").alias("passed")).agg(
+        F.min(F.least("left", F.col("arrival") - release)).alias("shortest")
+    )
+
+    due_in = _floor_div(F.col("ticket.deadline") - 1, F.lit(period))
+    passed = F.explode(F.sequence("stretch", due_in - 1))
+    passing = queued.where(due_in > F.col("stretch")).withColumn("passed", passed)
+    room = F.when(F.col("passed") == F.col("stretch"), F.col("room")).otherwise(F.col("shortest"))
+    so_far = Window.partitionBy("arrival").orderBy("passed")
+    candidates = (
+        passing.join(shortest, "passed")
+        .withColumn("room", F.min(room).over(so_far).cast("int"))
+        .withColumn("stretch", F.col("passed") + 1)
+    )
+
+    def keep_least_urgent(queue: Column, block: Column) -> Column:
+        joined = F.sort_array(F.array_append(queue, block["ticket"]), asc=False)
+        return F.slice(joined, 1, block["room"])
+
+    listed = F.sort_array(F.collect_list(F.struct("arrival", "room", "ticket"))).alias("listed")
+    waiting = F.aggregate("listed", _no_tickets(tickets), keep_least_urgent)
+    stretches = _spread(candidates, "stretch").groupBy("stretch").agg(listed)
+    return stretches.select("stretch", F.explode(waiting).alias("ticket"))
+
+
+def _slots(tickets: DataFrame, period: int) -> DataFrame:
+    """Run earliest-deadline-first on one row a stretch; each ticket's fields, and its ``slot``."""
+
+    def admit(line: Column, arrivals: Column) -> Column:
+        # The line holds the blocks that are served, and behind them those that wait.
+        waiting = F.concat(F.slice(line, arrivals["at"] + 1, F.size(line)), arrivals["tickets"])
+        return F.concat(F.slice(line, 1, arrivals["at"]), F.sort_array(waiting))
+
+    start = F.col("stretch") * period
+    at = F.greatest(F.col("ticket.release") - start, F.lit(0)).cast("int")
+    stretches = (
+        _spread(tickets.unionByName(_carried_over(tickets, period)), "stretch")
+        .groupBy("stretch", at.alias("at"))
+        .agg(F.collect_list("ticket").alias("tickets"))
+        .groupBy("stretch")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "tickets"))).alias("arrivals"))
+    )
+    served = F.slice(F.aggregate("arrivals", _no_tickets(tickets), admit), 1, period)
+    turns = stretches.select("stretch", F.posexplode(served).alias("turn", "ticket"))
+    return turns.select("ticket.*", (start + F.col("turn")).alias("slot"))
 
 
-def _with_quotas(sources: DataFrame, period: int) -> DataFrame:
-    """Share out the period's slots by largest remainder, after giving one to each tiny source."""
-    lightest_first = Window.partitionBy(F.lit(0)).orderBy("weight", "key")
-    from_here = lightest_first.rowsBetween(0, Window.unboundedFollowing)
-    slots_left = period + 1 - F.row_number().over(lightest_first)
-    is_tiny = F.col("weight") / F.sum("weight").over(from_here) * slots_left < 1
-    everyone = Window.partitionBy(F.lit(0))
-    shared_slots = period - F.count_if("tiny").over(everyone)
-    shared_weight = F.sum(F.when(~F.col("tiny"), F.col("weight"))).over(everyone)
-    exact = F.when(F.col("tiny"), 1.0).otherwise(F.col("weight") / shared_weight * shared_slots)
-    whole = F.greatest(F.floor("exact"), F.lit(1))
-    claim = F.row_number().over(everyone.orderBy(whole - F.col("exact"), "key"))
-    quota = whole + (claim <= period - F.sum(whole).over(everyone)).cast("long")
-    return sources.withColumn("tiny", is_tiny).withColumn("exact", exact).withColumn("quota", quota)
-
-
-def _one_period(sources: DataFrame, period: int) -> DataFrame:
-    """Run earliest-deadline-first for one period, and list each source's ``turns`` in it."""
-
-    def serve(turns: Column, slot: Column) -> Column:
-        def deadline_if_released(own: Column, source: Column) -> Column:
-            block, quota = F.size(own).cast("long"), source["quota"]
-            released = _release(block, quota, period) <= slot
-            return F.when(released, F.struct(_deadline(block, quota, period), source["key"]))
-
-        def award(before: Column, winner: Column) -> Column:
-            return F.transform(
-                before,
-                lambda own, no: F.when(no == winner, F.array_append(own, slot)).otherwise(own),
-            )
-
-        # Arrays of one item bind the claims and the winner, so that each is computed only once.
-        claims = F.array(F.zip_with(turns, "sources", deadline_if_released))
-        winner = F.transform(claims, lambda due: F.array_position(due, F.array_min(due)) - 1)
-        return F.aggregate(winner, turns, award)
-
-    listed = sources.agg(F.sort_array(F.collect_list(F.struct("key", "quota", "blocks"))))
-    no_turns = F.array_repeat(F.array(), F.size("sources")).cast("array<array<int>>")
-    turns = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), no_turns, serve)
-    scheduled = listed.toDF("sources").withColumn("turns", turns)
-    return scheduled.select(F.inline(F.arrays_zip("sources", "turns"))).select("sources.*", "turns")
-
-
-def _stream_end(turns: DataFrame, period: int, dry_share: float) -> int:
-    """The first empty slot at which more than ``dry_share`` of the weight has run dry."""
-    dry_slots = turns.select(_slot(F.col("blocks"), period), "quota").collect()
-    end = dry = 0
-    for end, quota in sorted(dry_slots):
-        if (dry := dry + quota) > dry_share * period:
-            break
-    return end
+def _no_tickets(tickets: DataFrame) -> Column:
+    return F.array().cast(f"array<{tickets.schema['ticket'].dataType.simpleString()}>")

@@ -48,10 +48,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep, in stream order, the longest mix that weights sources by the root of their size."""
+    """Order all documents in a stream that weights sources, while they last, by root of size."""
     rows = _beside_row(docs, "doc_id", "text", "source")
     mixed = mixing.mix_sources(rows, mixing.temperature_weights(docs))
-    return mixed.where("selected").orderBy("position").select("row.*")
+    return mixed.orderBy("position").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

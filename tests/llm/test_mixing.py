@@ -22,16 +22,31 @@ def weights(spark, *pairs):
     return frame(spark, WEIGHT, [dict(zip(WEIGHT.names, pair)) for pair in pairs])
 
 
-def assert_fair(rows):
+def ideal_counts(target, sizes, length):
+    """Share ``length`` slots by weight, and share again what a source has too few blocks for."""
+    live, counts = dict(target), {}
+    while True:
+        free, total = length - sum(counts.values()), sum(live.values())
+        due = {name: free * weight / total for name, weight in live.items()}
+        if not (dry := {name: sizes[name] for name in live if due[name] > sizes[name]}):
+            return counts | due
+        counts |= dry
+        live = {name: weight for name, weight in live.items() if name not in dry}
+
+
+def assert_fair(rows, target=None):
     """Every slot holds one block within its window, and no source is ever a whole block off."""
-    blocks = {row["slot"]: row for row in rows if row["selected"]}
-    shares, served = {row["source"]: row["share"] for row in rows}, Counter()
+    blocks = {row["slot"]: row for row in rows}
+    target = target or {row["source"]: row["share"] for row in rows}
+    sizes, served = Counter(row["source"] for row in blocks.values()), Counter()
+    assert all(row["selected"] for row in rows)
     assert sorted(blocks) == list(range(len(blocks)))
     assert len({row["position"] for row in rows}) == len(rows)
     for slot, row in sorted(blocks.items()):
         assert row["release"] <= slot < row["deadline"] and row["block"] == served[row["source"]]
         served[row["source"]] += 1
-        assert all(abs(served[name] - share * (slot + 1)) < 1 for name, share in shares.items())
+        ideal = ideal_counts(target, sizes, slot + 1)
+        assert all(abs(served[name] - count) < 1 for name, count in ideal.items())
     return served
 
 
@@ -40,7 +55,7 @@ def test_a_heavy_source_waits_for_its_releases(spark):
     light = dict.fromkeys("bcdefghijk", 10)
     target = weights(spark, ("a", 10), *zip(light, [1] * 10))
     mixed = mix_sources(corpus(spark, a=500, **light), target)
-    assert assert_fair(rows_of(mixed)) == {"a": 101, **light}
+    assert assert_fair(rows_of(mixed)) == {"a": 500, **light}
     assert not re.search("Python|Pandas|MapInArrow|SinglePartition", physical_plan(mixed))
 
 
@@ -60,7 +75,7 @@ def test_a_tiny_source_gets_a_slot_and_does_not_end_the_stream(spark):
     rows = corpus(spark, big=900, tiny=1)
     mixed = mix_sources(rows, weights(spark, ("big", 1), ("tiny", 1e-9)), period=200)
     shares = tuples(mixed.select("source", "share", "selected").distinct(), "share", "selected")
-    assert shares == [(0.005, True), (0.995, True)]
+    assert shares == [(1e-9 / (1 + 1e-9), True), (1 / (1 + 1e-9), True)]
     with pytest.raises(ValueError, match="period"):
         mix_sources(rows, temperature_weights(rows), period=1)
 

@@ -30,8 +30,15 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     found = tuples(results["secret_scan"].where("doc_id = -4"), "text", "n_chars")
     assert found == [(redacted, len(redacted))]
     mixed = results["source_mixing"].groupBy("source").count()
-    assert tuples(mixed, "source", "count") == [("large", 9), ("small", 4)]
-    assert ids["packing"] == ids["source_mixing"]
+    assert tuples(mixed, "source", "count") == [("large", 16), ("small", 4)]
+    assert ids["packing"] == ids["source_mixing"] == ids["secret_scan"]
+
+
+def test_a_long_tail_of_tiny_sources_costs_no_document(spark, data_dir):
+    sources = ["web", "books"] * 300 + [f"site{n}" for n in range(21)]
+    rows = [{"doc_id": n, "source": source} for n, source in enumerate(sources)]
+    mixed = corpus_pipeline.mix_to_target_weights(spark, documents(spark, rows), data_dir)
+    assert tuples(mixed, "doc_id", "source") == tuples(rows, "doc_id", "source")
 
 
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd", "empty"])
