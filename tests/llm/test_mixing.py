@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
@@ -71,6 +72,37 @@ def test_uneven_weights_hold_over_many_periods(spark, block_size):
         assert tuples(again, "doc_id", "position") == tuples(mixed, "doc_id", "position")
 
 
+def test_a_hot_source_does_not_drift_from_the_given_weights(spark):
+    sizes = {"hot": 3800} | {f"site{n}": 400 for n in range(19)}
+    rows = corpus(spark, **sizes)
+    mixed = rows_of(mix_sources(rows, temperature_weights(rows)))
+    target = {name: math.sqrt(size) for name, size in sizes.items()}
+    early = Counter(row["source"] for row in mixed if row["slot"] < 8000)
+    assert all(abs(early[name] - 8000 * w / sum(target.values())) < 1 for name, w in target.items())
+    assert assert_fair(mixed, target) == sizes
+
+
+def test_stretches_give_the_schedule_of_a_single_pass(spark):
+    # The light sources wait through many stretches, and sources run dry all along the stream.
+    target = dict(zip("abcdefghijkl", [997, 431, 430, 211, 97, 53, 13, 11, 7, 3, 2, 1]))
+    sizes = dict(zip(target, [150, 200, 31, 120, 9, 40, 3, 12, 1, 5, 2, 7]))
+
+    def length(name, given):
+        return sum(min(sizes[s], Fraction(given * w, target[name])) for s, w in target.items())
+
+    pending = sorted(
+        (math.ceil(length(name, block + 1)), name, block, math.floor(length(name, block)))
+        for name, size in sizes.items()
+        for block in range(size)
+    )
+    expected = []
+    for slot in range(len(pending)):
+        pending.remove(winner := next(block for block in pending if block[-1] <= slot))
+        expected.append((slot, *winner))
+    mixed = mix_sources(corpus(spark, **sizes), weights(spark, *target.items()), period=12)
+    assert tuples(mixed, "slot", "deadline", "source", "block", "release") == expected
+
+
 def test_a_tiny_source_gets_a_slot_and_does_not_end_the_stream(spark):
     rows = corpus(spark, big=900, tiny=1)
     mixed = mix_sources(rows, weights(spark, ("big", 1), ("tiny", 1e-9)), period=200)
