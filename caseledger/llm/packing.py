@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from caseledger.llm.batches import binary_array, owners, ranges, sliced, whole_text
 from caseledger.llm.token_ids import SLICE_LIMITS, Encoder
+from caseledger.workspace import materialize
 
 _PIECES = (
     "doc_id long, piece int, start long, length long, token_ids binary, "
     "sequence_id long, offset long"
 )
 _SEQUENCE_BITS = 36
+_TIGHT_FILL = 0.99
 
 
 def pack_documents(
@@ -31,9 +33,11 @@ def pack_documents(
 
     Only longer documents are cut, into full sequences and a shorter rest. Documents are dealt by
     hash into pools of about ``pool_size``, each a fair sample of all lengths, and every pool is
-    packed by :func:`match_and_fit`. That costs about one sequence a pool over packing all at once.
-    Without ``shuffle``, pools are stretches of the input as it lies. That moves no data, and keeps
-    the proportions of a stream that has already been mixed.
+    packed by :func:`match_and_fit`. Without ``shuffle``, pools are stretches of the input as it
+    lies. That moves no text, and keeps the proportions of a stream that has already been mixed.
+
+    Each pool leaves about one sequence under 99 % full. A second pass packs these together, across
+    pools and stretches, again about ``pool_size`` pieces at a time.
 
     Returns one row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (in its document),
     ``length``, ``token_ids`` (little-endian unsigned 32-bit integers), ``sequence_id`` and
@@ -47,7 +51,13 @@ def pack_documents(
     if shuffle:
         dealt = texts.repartitionById(documents.count() // pool_size + 1, F.hash("doc_id", "text"))
         texts = dealt.sortWithinPartitions("doc_id", "text")
-    return texts.mapInArrow(partial(_pack_partition, encoder, capacity, 2 * pool_size), _PIECES)
+    pack = partial(_pack_partition, encoder, capacity, 2 * pool_size)
+    packed = materialize(texts.mapInArrow(pack, f"{_PIECES}, tight boolean"), "pieces")
+    tight, loose = (packed.where(kind).drop("tight") for kind in ("tight", "NOT tight"))
+    if not (count := loose.count()):
+        return tight
+    pools = loose.repartitionById(count // pool_size + 1, F.hash("sequence_id"))
+    return tight.union(pools.mapInArrow(partial(_repack, capacity), _PIECES))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -125,11 +135,31 @@ def _pack_partition(
 ) -> Iterator[pa.RecordBatch]:
     next_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
     for pieces in _lots(encoder, capacity, max_held, batches):
-        bins, offsets = match_and_fit(pieces["length"].to_numpy().tolist(), capacity)
-        sequence_ids = next_id + np.array(bins, np.int64)
-        placed = pieces.append_column("sequence_id", pa.array(sequence_ids))
-        yield from placed.append_column("offset", pa.array(offsets, pa.int64())).to_batches()
-        next_id += max(bins, default=-1) + 1
+        lengths = pieces["length"].to_numpy()
+        bins, offsets = match_and_fit(lengths.tolist(), capacity)
+        bins = np.array(bins, np.int64)
+        is_tight = np.bincount(bins, lengths) >= _TIGHT_FILL * capacity
+        placed = _placed(pieces, next_id + bins, offsets)
+        yield from placed.append_column("tight", pa.array(is_tight[bins])).to_batches()
+        next_id += len(is_tight)
+
+
+def _repack(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack whole sequences anew under the first of their ids, unless that saves none."""
+    if not (held := list(batches)):
+        return
+    pieces = pa.Table.from_batches(held)
+    pieces = pieces.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+    ids = np.unique(pieces["sequence_id"].to_numpy())
+    bins, offsets = match_and_fit(pieces["length"].to_pylist(), capacity)
+    if len(set(bins)) < len(ids):
+        pieces = _placed(pieces.drop_columns(["sequence_id", "offset"]), ids[bins], offsets)
+    yield from pieces.to_batches()
+
+
+def _placed(pieces: pa.Table, sequence_ids: np.ndarray, offsets: list[int]) -> pa.Table:
+    placed = pieces.append_column("sequence_id", pa.array(sequence_ids))
+    return placed.append_column("offset", pa.array(offsets, pa.int64()))
 
 
 def _lots(

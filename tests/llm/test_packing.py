@@ -1,13 +1,14 @@
 import math
 import zlib
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from caseledger.llm import queries
+from caseledger.llm import packing, queries
 from caseledger.llm.packing import assemble_sequences, match_and_fit, pack_documents
 from caseledger.llm.token_ids import Encoder, tokenizer_file
 from tests.llm.plain import library_ids
@@ -56,14 +57,24 @@ def test_only_documents_beyond_the_capacity_are_cut(spark, encoder):
     assert tuples(pieces, "doc_id", "piece", "start", "length") == expected
 
 
-def test_a_mixed_stream_is_packed_stretch_by_stretch(spark, encoder):
+def test_a_mixed_stream_is_packed_stretch_by_stretch(spark, encoder, monkeypatch):
+    monkeypatch.setattr(packing, "materialize", stored := Mock(wraps=packing.materialize))
     stream = spark.range(40, numPartitions=4).selectExpr("id AS doc_id", "'a b' AS text")
     pieces = pack_documents(stream, encoder, capacity=15, shuffle=False)
     assert "Exchange" not in physical_plan(pieces)
+    assert "Exchange" not in physical_plan(stored.call_args.args[0])
     sequences = tuples(assemble_sequences(pieces), "sequence_id", "doc_ids")
     assert [ids for _, ids in sequences] == [list(range(n, n + 5)) for n in range(0, 40, 5)]
 
 
+@pytest.mark.parametrize("shuffle", [False, True])
+def test_part_filled_sequences_of_different_pools_are_packed_together(spark, encoder, shuffle):
+    rows = spark.range(440, numPartitions=20).selectExpr("id AS doc_id", "'a b' AS text")
+    pieces = rows_of(pack_documents(rows, encoder, capacity=15, pool_size=50, shuffle=shuffle))
+    assert tuples(pieces, "doc_id") == [(n,) for n in range(440)]
+    assert fills(tuples(pieces, "sequence_id", "offset", "length"), 15) == [15] * 88
+
+
 def test_odd_rows_and_a_crowd_of_identical_ones(spark, encoder):
     given_rows = ODD_DOCUMENTS + [{"doc_id": 9, "text": "again"}] * 50
     rows = with_clashes(documents(spark, given_rows), "piece", "offset", "length")
