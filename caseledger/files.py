@@ -5,9 +5,20 @@ import re
 import uuid
 from collections.abc import Callable, Collection
 from contextlib import closing
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+# Only the subfolders of a divided write are kept, so nobody would see a marker beside them.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple:
+    """Hadoop's path class and settings, which take longer to look up than most operations do."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
 
 class Folder:
     """A folder, which need not exist yet. ``folder / name`` is a folder inside it."""
@@ -15,8 +26,9 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        locate, settings = _hadoop(spark.sparkContext)
+        self._location = locate(self.path)
+        self._system = self._location.getFileSystem(settings)
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -82,7 +94,7 @@ class Folder:
         ``prepare`` is given each value and its files just before they appear.
         """
         with closing(Scratch(self, "_staging")) as staged:
-            rows.write.partitionBy(column).parquet(staged.path)
+            rows.write.options(**_NO_MARKER).partitionBy(column).parquet(staged.path)
             for part in staged.names():
                 value = part.removeprefix(f"{column}=")
                 if prepare is not None:

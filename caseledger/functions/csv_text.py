@@ -15,7 +15,8 @@ DIALECT = {"escape": '"', "dateFormat": "yyyy-MM-dd", "enableDateTimeParsingFall
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+'
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 # What Java's number parser, and so Spark's, takes beyond decimals: type suffixes and hexadecimal.
-_JAVA_SPELLING = r"[\d.][dDfFxX]"
+# The rare letter is sought first, and only then the digit before it.
+_JAVA_SPELLING = r"[dDfFxX](?<=[\d.].)"
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Spellings that are valid at sight: no number or a short one, and a day that every month has.

@@ -24,7 +24,7 @@ from caseledger.schemas import (
 from caseledger.sources import landing
 from caseledger.sources.tables import AppendTable
 from caseledger.sources.topics import Broker
-from caseledger.streaming.control import cached, write_batches
+from caseledger.streaming.control import cached, checkpoint_settings, write_batches
 
 SOURCE_FILE_HEADER = "source_file"
 
@@ -49,7 +49,7 @@ def ingest(
     def publish(batch: DataFrame, token: str) -> None:
         broker.publish(landing.skip_headers(batch, max_files).select(message), token)
 
-    arrivals = landing.read_lines(spark, folder, max_files)
+    arrivals = landing.read_lines(spark, folder, max_files, checkpoint_settings(spark, checkpoint))
     return write_batches(arrivals, publish, checkpoint, interval)
 
 
@@ -111,7 +111,7 @@ def ingest_checking_headers(
             audit.quarantine.append(sized_lookup(lines, rejected, ["file_id"], "line_no"), token)
             audit.verdicts.append(verdicts, token)
 
-    arrivals = landing.read_lines(spark, folder, max_files)
+    arrivals = landing.read_lines(spark, folder, max_files, checkpoint_settings(spark, checkpoint))
     return _for_each_numbered_batch(arrivals, admit, checkpoint, interval)
 
 
@@ -144,7 +144,7 @@ def ingest_strictly(
     def admit(lines: DataFrame, token: str) -> None:
         publish_valid_lines(lines, broker, quarantine, token, topic)
 
-    arrivals = landing.read_lines(spark, folder, max_files)
+    arrivals = landing.read_lines(spark, folder, max_files, checkpoint_settings(spark, checkpoint))
     return _for_each_numbered_batch(arrivals, admit, checkpoint, interval)
 
 
@@ -163,7 +163,7 @@ def convert_by_header(
         by_year = csv_lines.bind_by_header(lines).withColumn("year", F.year("date"))
         table.commit_parts(by_year, "year", lambda year: f"year={year}/batch={token}")
 
-    arrivals = landing.read_lines(spark, folder, max_files)
+    arrivals = landing.read_lines(spark, folder, max_files, checkpoint_settings(spark, checkpoint))
     return _for_each_numbered_batch(arrivals, convert, checkpoint, interval)
 
 

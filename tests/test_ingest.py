@@ -1,3 +1,4 @@
+import json
 import os
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from caseledger.sources import landing
 from caseledger.sources.dataset import load
 from caseledger.sources.tables import AppendTable
 from caseledger.sources.topics import FolderBroker
-from caseledger.streaming import ingest
+from caseledger.streaming import control, ingest
 from caseledger.streaming.control import drain
 from tests.support import (
     HEADER,
@@ -22,6 +23,8 @@ from tests.support import (
     write_dataset,
 )
 
+OPEN_COST = "spark.sql.files.openCostInBytes"
+
 
 @pytest.fixture
 def broker(spark, tmp_path):
@@ -44,6 +47,75 @@ def test_files_are_admitted_one_per_batch_and_only_once(spark, tmp_path, broker)
     assert broker.read("covid").count() == 5
 
 
+@pytest.fixture
+def plain_session(spark):
+    """A session that splits files as Spark does by default on four cores."""
+    session = spark.newSession()
+    session.conf.unset(OPEN_COST)
+    session.conf.set("spark.sql.files.minPartitionNum", "4")
+    return session
+
+
+def ingest_long_file(session, tmp_path, *opening):
+    """Check that a file of 1.2 MB is published whole and in order; return the number of tasks."""
+    names = [f"{number:0>1000}" for number in range(1100)]
+    folder = land(tmp_path, "long.csv", *opening, HEADER, *map(csv_line, names))
+    broker, before = FolderBroker(session, tmp_path / "topics"), session.conf.getAll
+    query = ingest.ingest(session, folder, broker, f"{tmp_path}/checkpoint")
+    drain(query)
+    published = broker.read("covid")
+    values = tuples(published, "offset_no", "value")
+    assert [json.loads(value)["location"] for _, value in values] == names
+    assert query.lastProgress.batchId == 0
+    assert session.conf.getAll == before
+    return len(published.inputFiles())
+
+
+@pytest.mark.parametrize("blank_lines", [0, 600])
+def test_the_one_file_of_a_batch_is_shared_by_several_tasks(plain_session, tmp_path, blank_lines):
+    assert ingest_long_file(plain_session, tmp_path, *[" " * 1000] * blank_lines) >= 3
+
+
+def test_a_split_size_that_the_session_sets_is_respected(plain_session, tmp_path):
+    plain_session.conf.set(OPEN_COST, "8m")
+    assert ingest_long_file(plain_session, tmp_path) == 1
+
+
+def test_the_log_of_admitted_files_stays_short_and_forgets_none(plain_session, tmp_path, broker):
+    plain_session.conf.set("spark.sql.streaming.minBatchesToRetain", "2")
+    plain_session.conf.set("spark.sql.streaming.fileSource.log.compactInterval", "2")
+    for names in ("abcdefg", "h"):
+        for name in names:
+            folder = land(tmp_path, f"{name}.csv", HEADER, csv_line(name))
+        drain(ingest.ingest(plain_session, folder, broker, f"{tmp_path}/checkpoint"))
+    assert len(list(tmp_path.glob("checkpoint/sources/0/[0-9]*"))) <= 4
+    assert broker.read("covid").count() == 8
+
+
+def test_the_ingest_belongs_to_the_session_that_starts_it(spark, tmp_path, broker):
+    folder = land(tmp_path, "a.csv", HEADER, csv_line("Alba"))
+    query = ingest.ingest(spark, folder, broker, f"{tmp_path}/checkpoint", interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.id in [active.id for active in spark.streams.active]
+        assert spark.catalog.listTables("global_temp", "source_*") == []
+    finally:
+        query.stop()
+
+
+def test_a_cluster_renames_checkpoints_on_a_mounted_disk_directly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(control, "is_local", lambda session: False)
+    managers = []
+
+    def note(batch, token):
+        setting = "spark.sql.streaming.checkpointFileManagerClass"
+        managers.append(batch.sparkSession.conf.get(setting, "default").split(".")[-1])
+
+    arrivals = landing.read_lines(spark, land(tmp_path, "a.csv", HEADER))
+    drain(control.write_batches(arrivals, note, f"file://{tmp_path}/checkpoint"))
+    assert managers == ["FileSystemBasedCheckpointFileManager"]
+
+
 def test_a_file_that_lands_with_an_old_time_stamp_is_not_skipped(spark, tmp_path, broker):
     folder = land(tmp_path, "new.csv", HEADER, csv_line("New"))
     drain(ingest.ingest(spark, folder, broker, f"{tmp_path}/checkpoint"))
