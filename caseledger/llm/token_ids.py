@@ -6,21 +6,23 @@ distinct word only once.
 """
 
 import os
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from caseledger.llm.batches import binary_array, bounds_of, utf8
+from caseledger.llm.batches import binary_array, bounds_of, slices, utf8
 from caseledger.llm.words import is_between
 
 # Large slices repeat more of their words than small ones.
 SLICE_LIMITS = {"max_bytes": 1 << 22, "max_rows": 1 << 14}
 
 _WORDS_PER_CALL = 4096
+_MAX_CHUNKS = 64
 _PROBE = "It's  one of the 1 234 tests.\nNew York,\n\n\tcafé \xa0y! a.m., \n 's end. "
 
 
@@ -33,7 +35,7 @@ class Encoder:
     """A tokenizer that tasks can use. Its file need only be readable where the job starts.
 
     ``end_id`` is appended to every text, and no other special token is added. Each worker process
-    remembers the ids of up to ``cached_words`` words, at about 130 bytes a word. A tokenizer that
+    remembers the ids of up to ``cached_words`` words, at about 30 bytes a word. A tokenizer that
     gives other ids for a probe text when it is cut into words always gets whole texts.
     """
 
@@ -58,7 +60,11 @@ class Encoder:
 
 
 class _WordCache:
-    """The library's tokenizer, with the ids of the words that it has already seen."""
+    """The library's tokenizer, with the ids of the words that it has already seen.
+
+    Every core has a worker with its own cache, which it also holds while it is idle. So words and
+    ids stay in Arrow arrays; as Python objects they would take four times the memory.
+    """
 
     def __init__(self, definition: str, dtype: np.dtype, capacity: int):
         # Spark already runs one task on every core.
@@ -68,53 +74,74 @@ class _WordCache:
         self._tokenizer.no_padding()
         self._dtype = dtype
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
-        by_words, _ = self._encode_by_words(pa.array([_PROBE]))
-        self._may_cut = [by_words.tobytes()] == self._ask_library([_PROBE.encode()])
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
+        probe = pa.array([_PROBE])
+        self._may_cut = self._encode_by_words(probe).equals(self._ask_library(probe))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._may_cut:
-            return self._encode_by_words(texts)
-        return self._unpack(pa.array(self._ask_library(texts.cast(pa.binary()).to_pylist())))
-
-    def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, bounds = utf8(texts)
-        cuts = _cuts(data, bounds)
-        words = binary_array(data, cuts).dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = self._unpack(pa.array(distinct, pa.large_binary()).take(words.indices))
-        return ids, word_bounds[np.searchsorted(cuts, bounds)]
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
+        packed = self._encode_by_words(texts) if self._may_cut else self._ask_library(texts)
+        # Arrow would keep the freed working arrays, even while the worker waits for a task.
+        pa.default_memory_pool().release_unused()
+        return self._unpack(packed)
+
+    def _encode_by_words(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids. Only the look-up spans all texts; the rest goes slice by slice."""
+        parts = [_split(texts[rows]) for rows in slices(texts)]
+        words = pa.chunked_array([part for part, _ in parts], pa.binary())
+        words = words.dictionary_encode().combine_chunks()
+        distinct = self._look_up(words.dictionary)
+        packed, done = [], 0
+        for part, firsts in parts:
+            ids, word_bounds = self._unpack(distinct.take(words.indices.slice(done, len(part))))
+            packed.append(binary_array(ids, word_bounds[firsts]))
+            done += len(part)
+        return _joined(packed)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words."""
+        # Asked this way round, Arrow hashes the few words into a table and only scans the cache.
+        places = pc.index_in(self._known["word"], words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        new = words.take(missing)
+        known_ids, new_ids = self._known["ids"].filter(places.is_valid()), self._ask_library(new)
+        self._remember(new, new_ids)
+        return _joined([*known_ids.chunks, new_ids]).take(np.argsort(np.append(found, missing)))
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        is_short = pc.less_equal(pc.binary_length(words), 64)
+        new = pa.table({"word": words, "ids": ids}).filter(is_short)[: self._capacity]
         # Frequent words come early, so room is made among those that were seen last.
-        surplus = max(len(self._known) + len(missing) - self._capacity, 0)
-        for _ in range(min(surplus, len(self._known))):
-            self._known.popitem()
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            new = [words[place] for place in places]
-            encoded = self._ask_library(new)
-            for place, ids in zip(places, encoded):
-                found[place] = ids
-            short = (pair for pair in zip(new, encoded) if len(pair[0]) <= 64)
-            self._known.update(islice(short, self._capacity - len(self._known)))
-        return found
-
-    def _ask_library(self, texts: list[bytes]) -> list[bytes]:
-        decoded = list(map(bytes.decode, texts))
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        lists = [encoding.ids for encoding in encodings]
-        ids = np.fromiter(chain.from_iterable(lists), self._dtype)
-        packed = binary_array(ids, bounds_of(list(map(len, lists))))
-        return packed.to_numpy(zero_copy_only=False).tolist()
+        self._known = pa.concat_tables([self._known[: self._capacity - len(new)], new])
+        if self._known["word"].num_chunks > _MAX_CHUNKS:
+            self._known = self._known.combine_chunks()
+
+    def _ask_library(self, texts: pa.Array) -> pa.Array:
+        packed = []
+        for rows in slices(texts, max_rows=_WORDS_PER_CALL):
+            decoded = texts[rows].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+            lists = [encoding.ids for encoding in encodings]
+            ids = np.fromiter(chain.from_iterable(lists), self._dtype)
+            packed.append(binary_array(ids, bounds_of(list(map(len, lists)))))
+        return _joined(packed)
 
     def _unpack(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = utf8(packed)
         return data.view(self._dtype), bounds // self._dtype.itemsize
 
 
+def _joined(parts: list[pa.Array]) -> pa.Array:
+    return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of the texts, and the bounds of each text in them."""
+    data, bounds = utf8(texts)
+    cuts = _cuts(data, bounds)
+    return binary_array(data, cuts), np.searchsorted(cuts, bounds)
+
+
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The texts' bounds, the last space before each word, and punctuation that follows a letter."""
     before, after = data[:-1], data[1:]
